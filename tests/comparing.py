@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(expand(sql)).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    """Return the physical plan with the details of every operator."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Return rows as tuples, in an order that depends only on their values."""
     if isinstance(table, DataFrame):

@@ -15,6 +15,11 @@ def denoised(total: Column) -> Column:
     return F.round(total, _TRUSTED_DECIMALS)
 
 
+def exceeds(total: Column, limit: float) -> Column:
+    """Tell whether a sum of doubles is above a limit by more than noise."""
+    return total > limit + 10**-_TRUSTED_DECIMALS / 2
+
+
 def rounded(total: Column, *, per: int = 1, decimals: int = 0) -> Column:
     """Divide a sum by ``per`` and round it, exact halves away from zero.
 

@@ -5,14 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
-# Punctuation after which a new word starts.
+# Punctuation after which a new word starts, as it does after white space.
 WORD_BREAKS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
 # Characters that separate the entries of a genre list.
@@ -20,20 +13,25 @@ LIST_SEPARATORS = ";,&"
 
 
 def trim_white_space(text: Column | str) -> Column:
-    """Strip white space from both ends, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Strip Unicode white space from both ends, tabs and no-break spaces included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
 
 
 def title_case(text: Column | str) -> Column:
     """Lower-case the text and capitalise each word: ``sci-fi`` gives ``Sci-Fi``.
 
     ``initcap`` starts words only after a space, so one is lent to every other break and taken back.
+    That costs several times as much, and is skipped for plain words.
     """
-    word_break = f"([{re.escape(WORD_BREAKS)}{WHITE_SPACE.replace(' ', '')}])"
+    word_break = rf"(?U)([{re.escape(WORD_BREAKS)}]|[^\S ])"
     spaced = F.regexp_replace(text, word_break, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"{word_break} ", "$1")
+    punctuated = F.regexp_replace(F.initcap(spaced), f"{word_break} ", "$1")
+    return F.when(F.rlike(text, F.lit("[^A-Za-z ]")), punctuated).otherwise(F.initcap(text))
 
 
 def first_entry(text: Column | str) -> Column:
     """Return the first non-empty entry of a list, lower-cased and untrimmed, or null."""
-    return F.lower(F.regexp_substr(text, F.lit(f"[^{LIST_SEPARATORS}]+")))
+    entry = F.ltrim(text, F.lit(LIST_SEPARATORS))
+    for separator in LIST_SEPARATORS:
+        entry = F.substring_index(entry, separator, 1)
+    return F.lower(F.nullif(entry, F.lit("")))

@@ -88,10 +88,9 @@ def ad_rate_effect_on_viewing(
 
 def _weekly_panel(viewing: DataFrame, account_days: DataFrame) -> DataFrame:
     """One row per account, content type and week whose following week has been seen in full."""
+    secondary_genre = labels.secondary_genre(F.col("display_secondary_genre"), F.lit(False))
     content_type = labels.content_type(
-        F.col("franchise"),
-        F.col("display_primary_genre"),
-        labels.secondary_genre(F.col("display_secondary_genre"), F.lit(False)),
+        F.col("franchise"), F.col("display_primary_genre"), F.col("secondary_genre")
     )
     week = week_start(DAY).alias("week_start")
     tiers = (
@@ -108,6 +107,7 @@ def _weekly_panel(viewing: DataFrame, account_days: DataFrame) -> DataFrame:
     return (
         on_demand(viewing)
         .where(has_plausible_seconds())
+        .withColumn("secondary_genre", secondary_genre)
         .groupBy(ACCOUNT, content_type.alias("content_types"), week)
         .agg(*sums(NO_ADS), F.sum(ad_seconds()).alias("ad_seconds"))
         .withColumn("next_hours", next_seconds / HOUR)

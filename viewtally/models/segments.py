@@ -44,7 +44,8 @@ def _profiles(facts: DataFrame) -> DataFrame:
 
 def _with_segments(accounts: DataFrame, segments: int, seed: int) -> DataFrame:
     if accounts.isEmpty():
-        return accounts.withColumn("segment", F.lit(0))
+        return accounts.limit(0).withColumn("segment", F.lit(0))
     points = accounts.withColumn("features", array_to_vector(F.col("profile")))
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-    return k_means.fit(points).transform(points)
+    # The block solver fails when there are fewer different profiles than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row")
+    return k_means.fit(points).transform(points).withColumnRenamed("prediction", "segment")

@@ -1,11 +1,15 @@
 """Connected components of a graph of any size and depth."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.joins import join_dimension
+from viewtally.operators.joins import fits_broadcast, join_dimension
 from viewtally.sources import materialize
 
+_Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Map ``node`` to ``root``, the smallest node connected to it. Roots themselves get no row.
@@ -21,19 +25,26 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         )
         .distinct()
     )
+    # Links never multiply, so if they are small now, no later pass needs to measure them.
+    join = _join_by_broadcast if fits_broadcast(links) else join_dimension
     while True:
         has_forks, has_chains = _defects(links)
         if not (has_forks or has_chains):
             return links
         if has_chains:
-            links = materialize(_large_star(links))
+            links = materialize(_large_star(links, join))
         if has_forks:
-            links = materialize(_small_star(links))
+            links = materialize(_small_star(links, join))
+
+
+def _join_by_broadcast(links: DataFrame, lowest: DataFrame, on: list[str], how: str) -> DataFrame:
+    return links.join(F.broadcast(lowest), on, how)
 
 
 def _defects(links: DataFrame) -> tuple[bool, bool]:
     """Tell whether any node has several roots, and whether any root has a root of its own."""
-    ends = links.select("node", F.lit(True).alias("points")).union(links.select("root", F.lit(False)))
+    starts = links.select("node", F.lit(True).alias("points"))
+    ends = starts.union(links.select("root", F.lit(False)))
     nodes = ends.groupBy("node").agg(
         F.count_if("points").alias("roots"), F.count_if(~F.col("points")).alias("followers")
     )
@@ -47,15 +58,15 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: _Join) -> DataFrame:
     """Point every link past its root, at the lowest root that the root has itself."""
     lowest = _lowest_roots(links).withColumnRenamed("node", "root")
-    jumped = join_dimension(links, lowest, ["root"], "left")
+    jumped = join(links, lowest, ["root"], "left")
     return jumped.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: _Join) -> DataFrame:
     """Point every node, and all its other roots, at its lowest root."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = join_dimension(links, _lowest_roots(links), ["node"])
+    joined = join(links, _lowest_roots(links), ["node"], "inner")
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()

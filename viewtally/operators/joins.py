@@ -1,52 +1,47 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.operators.skew import hot_keys
+
 BROADCAST_SETTING = "spark.viewtally.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
-_SAMPLE_SHARE = 0.01
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# Decoded rows take at least this many times their size in Parquet.
+_LEAST_GROWTH = 16
+
+# What a broadcast hash table spends on a row besides its values.
+_ROW_OVERHEAD_BYTES = 48
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Check Spark's size estimate, which starts from file sizes, against the broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
+    """Tell whether a table's rows, once decoded, stay within the broadcast limit.
+
+    Spark's own estimate comes from file sizes, and repeated ids compress so well that it lets
+    millions of rows pass. So it only rules large tables out, and the others are measured.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate * _LEAST_GROWTH > limit:
+        return False
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    (measured,) = table.select(F.zeroifnull(F.sum(row_bytes))).first()
+    return measured <= limit
 
 
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join skewed ``rows`` to a table that has few rows per key.
-
-    A small dimension is broadcast. Otherwise the hot keys are found in a sample of ``rows``, their
-    rows are salted over several tasks, and only their dimension rows are copied to each task.
-    Adaptive execution cannot do this for us, as it does not split a join whose input is an
-    aggregate on the join keys, and dimensions are nearly always de-duplicated that way.
-    """
+    """Equi-join skewed ``rows`` to a table with few rows per key: by broadcast, or else salted."""
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"a {how} join cannot copy the dimension's rows")
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
-
-    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-    hot_keys = _hot_keys(rows, key)
-    if hot_keys is None:
-        return rows.join(dimension, list(on), how)
-
-    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.join(F.broadcast(hot_keys), key == F.col("_key"), "left")
-        return marked.select(*table.columns, salt.alias("_salt"))
-
-    splits = F.coalesce("_splits", F.lit(1))
-    # The partition number, unlike a random number, is the same when a lost task runs again.
-    salted = with_salt(rows, F.spark_partition_id() % splits)
-    copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return _salted_join(rows, dimension, on, how)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -54,7 +49,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
     This only saves work for a later step: rows with other keys may remain. Null equals null.
     """
-    hashes = wanted.select(F.xxhash64(*on).alias("_key"))
+    hashes = wanted.select(_hash_as_in(rows, on).alias("_key"))
     if not fits_broadcast(hashes):
         return rows
     return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key"), "left_semi")
@@ -66,19 +61,30 @@ def without_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return rows.join(keys, F.struct(*on) == F.col("_key"), "left_anti")
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> DataFrame | None:
-    """Find the keys that would fill over half a shuffle partition, and how to split each.
+def _salted_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Spread each hot key's rows over several tasks, and copy only its dimension rows to each.
 
-    There can be at most two such keys per partition, which bounds what is collected and broadcast.
+    Adaptive execution cannot do this for us: it does not split a join whose input is an aggregate
+    on the join keys, and dimensions are nearly always de-duplicated that way.
     """
-    spark = rows.sparkSession
-    halves = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key.alias("_key")).sample(_SAMPLE_SHARE, seed=1).rollup("_key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(halves + 1).collect())
-    sampled = largest.pop(None, 0)
-    hot = [
-        {"_key": hashed, "_splits": math.ceil(halves * count / sampled)}
-        for hashed, count in largest.items()
-        if halves * count > sampled
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
+    pieces = hot_keys(rows, on)
+    if not pieces:
+        return rows.join(dimension.hint("merge"), list(on), how)
+
+    hot = pa.table({"_key": list(pieces), "_pieces": list(pieces.values())})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+
+    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.join(hot, _hash_as_in(rows, on) == F.col("_key"), "left")
+        return marked.select(*table.columns, salt.alias("_salt"))
+
+    piece_count = F.coalesce("_pieces", F.lit(1))
+    # The partition number, unlike a random number, is the same when a lost task runs again.
+    salted = with_salt(rows, F.spark_partition_id() % piece_count)
+    copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), piece_count - 1)))
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hash_as_in(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Hash keys in the types that ``rows`` has for them; equal numbers of two types hash apart."""
+    return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])

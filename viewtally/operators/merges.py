@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from viewtally.functions.measures import sums
 from viewtally.operators.joins import narrow_to, without_keys
@@ -14,7 +15,7 @@ def add_totals(
     table: StoredTable, totals: DataFrame, keys: Sequence[str], days: Sequence[date], mark: Mark
 ) -> StoredTable:
     """Add totals, one row per key and all on ``days``, to the stored ones: once per mark."""
-    if _holds_any(table, days):
+    if table.has_any_of(days):
         measures = [name for name in totals.columns if name not in keys]
         totals = table.read(days).unionByName(totals).groupBy(*keys).agg(*sums(*measures))
     return table.replace_days(totals, mark=mark)
@@ -24,8 +25,11 @@ def upsert(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], days: Sequence[date], mark: Mark
 ) -> StoredTable:
     """Insert rows, one per key and all on ``days``, in place of any stored rows with their keys."""
-    if _holds_any(table, days):
-        rows = without_keys(table.read(days), rows, keys).unionByName(rows)
+    if table.has_any_of(days):
+        stored = table.read(days).withColumn("_is_old", F.lit(True))
+        both = stored.unionByName(rows.withColumn("_is_old", F.lit(False)))
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_is_old"))
+        rows = both.withColumn("_place", place).where(F.col("_place") == 1).select(*rows.columns)
     return table.replace_days(rows, mark=mark)
 
 
@@ -33,10 +37,6 @@ def insert_missing(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], days: Sequence[date], mark: Mark
 ) -> StoredTable:
     """Append those rows, one per key and all on ``days``, whose keys are not stored yet."""
-    if _holds_any(table, days):
+    if table.has_any_of(days):
         rows = without_keys(rows, narrow_to(table.read(days), rows, keys), keys)
     return table.append(rows, mark)
-
-
-def _holds_any(table: StoredTable, days: Sequence[date]) -> bool:
-    return not set(days).isdisjoint(table.days())

@@ -1,20 +1,22 @@
-"""Work on events in time order, without ever sorting all events of one key in one task.
+"""Work on events in time order. Events with a null key or time are left out.
 
-Each operator cuts time into fixed slots and summarises the slots first. A window over a key then
-sees one row per slot, which the calendar bounds however busy the key is.
+Ordinary keys need one shuffle and a window. A hot key would put all its events into one task that
+way, so its time is cut into slots that are summarised first. The window over a hot key then sees
+one row per slot, which the calendar bounds however busy the key is.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import seconds_between, time_slot
 from viewtally.functions.measures import sums
-from viewtally.functions.numbers import denoised
+from viewtally.functions.numbers import exceeds
+from viewtally.operators.skew import route_hot_keys, shuffle_partitions
 
-_SLOT_SECONDS = 600
+_SLOT_SECONDS = 60
 
 
 def sessions(
@@ -28,97 +30,96 @@ def sessions(
     """Split each key's events wherever they pause for more than ``max_pause_seconds``.
 
     Returns the key, ``session_start``, ``session_end``, ``event_count``, the ``summed`` columns and
-    ``distinct_count``, the number of different non-null values of ``counted``. Events with a null
-    key or time are left out.
+    ``distinct_count``, the number of different non-null values of ``counted``.
     """
-    # A slot as long as the allowed pause can never be split between two sessions.
-    slot = time_slot(time, max_pause_seconds).alias("_slot")
-    pieces = events.groupBy(key, slot, counted).agg(
-        F.min(time).alias("_first"),
-        F.max(time).alias("_last"),
-        F.count("*").alias("event_count"),
-        *sums(*summed),
-    )
-    slots = events.groupBy(key, slot).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-
-    in_order = Window.partitionBy(key).orderBy("_slot")
-    pause = F.col("_first") - F.lag("_last").over(in_order)
-    continues = pause <= F.lit(timedelta(seconds=max_pause_seconds))
-    opens_at = F.when(continues, None).otherwise(F.col("_first"))
-    starts = slots.select(key, "_slot", F.max(opens_at).over(in_order).alias("session_start"))
-
-    return (
-        pieces.join(starts, [key, "_slot"])
-        .groupBy(key, "session_start")
-        .agg(
-            F.max("_last").alias("session_end"),
-            *sums("event_count", *summed),
-            F.count_distinct(counted).alias("distinct_count"),
+    totals = sums("event_count", *summed)
+
+    def session_start(first: str, last: str) -> Column:
+        in_order = Window.partitionBy(key).orderBy(first)
+        pause = F.col(first) - F.lag(last).over(in_order)
+        continues = pause <= F.lit(timedelta(seconds=max_pause_seconds))
+        return F.max(F.when(continues, None).otherwise(F.col(first))).over(in_order)
+
+    def summarise(placed: DataFrame) -> DataFrame:
+        distinct_count = F.count_distinct(counted).alias("distinct_count")
+        by_session = placed.groupBy(key, "session_start")
+        return by_session.agg(F.max(time).alias("session_end"), *totals, distinct_count)
+
+    def directly(rows: DataFrame) -> DataFrame:
+        return summarise(rows.withColumn("session_start", session_start(time, time)))
+
+    def by_slot(rows: DataFrame) -> DataFrame:
+        # A slot as long as the allowed pause can never be split between two sessions.
+        slotted = rows.withColumn("_slot", time_slot(time, max_pause_seconds))
+        starts = _slot_spans(slotted, [key], time).select(
+            key, "_slot", session_start("_first", "_last").alias("session_start")
         )
-    )
+        pieces = slotted.groupBy(key, "_slot", counted).agg(F.max(time).alias(time), *totals)
+        return summarise(pieces.join(starts, [key, "_slot"]))
+
+    timed = _timed(events, [key], time, counted, *summed).withColumn("event_count", F.lit(1))
+    return route_hot_keys(timed, [key], directly, by_slot)
 
 
 def gaps(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Return the keys and ``gap``, the seconds from each distinct time of a key to its next."""
-    times = events.select(*keys, time, time_slot(time, _SLOT_SECONDS).alias("_slot")).distinct()
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time)
-    inside = times.select(
-        *keys, seconds_between(F.lag(time).over(in_slot), F.col(time)).alias("gap")
-    )
-
-    slots = times.groupBy(*keys, "_slot").agg(
-        F.min(time).alias("_first"), F.max(time).alias("_last")
-    )
-    in_key = Window.partitionBy(*keys).orderBy("_slot")
-    across = slots.select(
-        *keys, seconds_between(F.lag("_last").over(in_key), F.col("_first")).alias("gap")
-    )
-    return inside.union(across).where(F.col("gap").isNotNull())
+
+    def between(rows: DataFrame, groups: Sequence[str], first: str, last: str) -> DataFrame:
+        previous = F.lag(last).over(Window.partitionBy(*groups).orderBy(first))
+        gap = seconds_between(previous, F.col(first)).alias("gap")
+        return rows.select(*keys, gap).where(F.col("gap") > 0)
+
+    def directly(rows: DataFrame) -> DataFrame:
+        return between(rows, keys, time, time)
+
+    def by_slot(rows: DataFrame) -> DataFrame:
+        slotted = rows.withColumn("_slot", time_slot(time, _SLOT_SECONDS))
+        # One key's times compress so well that adaptive execution would gather them again.
+        spread = slotted.distinct().repartition(shuffle_partitions(rows), *keys, "_slot")
+        inside = between(spread, [*keys, "_slot"], time, time)
+        return inside.union(between(_slot_spans(slotted, keys, time), keys, "_first", "_last"))
+
+    return route_hot_keys(_timed(events, keys, time), keys, directly, by_slot)
 
 
 def threshold_crossings(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    amount: str,
-    threshold: float,
-    summed: Sequence[str] = (),
+    events: DataFrame, keys: Sequence[str], time: str, amount: str, threshold: float
 ) -> DataFrame:
-    """Find the non-null keys whose positive ``amount`` adds up to more than ``threshold``.
+    """Find the keys whose positive ``amount`` adds up to more than ``threshold``.
 
-    Returns the keys, the totals of ``amount`` and ``summed``, and ``crossed_at``: the first time
-    at which the running total, including everything at that time, is above the threshold.
+    Returns the keys, the total ``amount``, ``event_count`` and ``crossed_at``: the first time at
+    which the running total, including everything at that time, is above the threshold.
     """
     if threshold < 0:
         raise ValueError("the threshold must not be negative")
-    totals = [amount, *summed]
-    slotted = events.withColumn("_slot", time_slot(time, _SLOT_SECONDS))
-
-    in_key = Window.partitionBy(*keys).orderBy("_slot")
-    earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    crossing_slots = (
-        slotted.groupBy(*keys, "_slot")
-        .agg(*sums(*totals))
-        .select(
-            *keys,
-            "_slot",
-            F.col(amount).alias("_within"),
-            F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias("_before"),
-            F.struct(*[F.sum(name).over(whole).alias(name) for name in totals]).alias("_totals"),
+    totals = sums(amount, "event_count")
+
+    def directly(rows: DataFrame) -> DataFrame:
+        running = F.sum(amount).over(Window.partitionBy(*keys).orderBy(time))
+        return (
+            rows.withColumn("_above_at", F.when(exceeds(running, threshold), F.col(time)))
+            .groupBy(*keys)
+            .agg(*totals, F.min("_above_at").alias("crossed_at"))
+            .where(F.col("crossed_at").isNotNull())
         )
-        .where(F.col(f"_totals.{amount}") >= threshold)
-        .where(denoised(F.col("_before")) <= threshold)
-        .where(denoised(F.col("_before") + F.col("_within")) > threshold)
-    )
-
-    instants = slotted.groupBy(*keys, "_slot", time).agg(*sums(amount))
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time)
-    return (
-        instants.join(crossing_slots, [*keys, "_slot"])
-        .withColumn("_running", denoised(F.col("_before") + F.sum(amount).over(in_slot)))
-        .where(F.col("_running") > threshold)
-        .groupBy(*keys, "_slot", "_totals")
-        .agg(F.min(time).alias("crossed_at"))
-        .select(*keys, "_totals.*", "crossed_at")
-    )
+
+    def by_slot(rows: DataFrame) -> DataFrame:
+        # Find the slot of the crossing, then look again with only that slot at full resolution.
+        slotted = rows.withColumn("_slot", time_slot(time, _SLOT_SECONDS))
+        coarse = directly(slotted.groupBy(*keys, F.col("_slot").alias(time)).agg(*totals))
+        # There is one row per hot key, and ``hot_keys`` bounds their number.
+        located = slotted.join(F.broadcast(coarse.select(*keys, "crossed_at")), list(keys))
+        moment = F.when(F.col("_slot") == F.col("crossed_at"), F.col(time)).otherwise(F.col("_slot"))
+        return directly(located.groupBy(*keys, moment.alias(time)).agg(*totals))
+
+    timed = _timed(events, keys, time, amount).withColumn("event_count", F.lit(1))
+    return route_hot_keys(timed, keys, directly, by_slot)
+
+
+def _timed(events: DataFrame, keys: Sequence[str], time: str, *others: str) -> DataFrame:
+    return events.select(*keys, time, *others).dropna(subset=[*keys, time])
+
+
+def _slot_spans(slotted: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    by_slot = slotted.groupBy(*keys, "_slot")
+    return by_slot.agg(F.min(time).alias("_first"), F.max(time).alias("_last"))

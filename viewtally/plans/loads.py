@@ -70,7 +70,7 @@ def add_title_totals(table: StoredTable, viewing: DataFrame, mark: Mark) -> None
         F.sum(F.when(~_is_late(), F.col(WITH_ADS))).alias("timely_seconds"),
         F.sum(WITH_ADS).alias("seconds"),
     )
-    add_totals(table, totals, [DAY, TITLE], days_in(viewing), mark)
+    add_totals(table, totals, [DAY, TITLE], days_in(viewing) if table.exists() else [], mark)
 
 
 def account_tier_upsert(

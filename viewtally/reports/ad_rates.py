@@ -40,25 +40,27 @@ def ad_rate_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     ``total_level`` has one bit for each filter that is left open: 8 for the tier, 4 for the device
     class, 2 for the content type and 1 for the ad break. It tells subtotals from real nulls.
     """
-    filters = ("account_entitlement", "devices", "content_types", "ad_pod_name")
-    # Reduced first, so that the cube copies an account's totals sixteen times, not its records.
-    accounts = (
+    bits = {"account_entitlement": 8, "devices": 4, "content_types": 2, "ad_pod_name": 1}
+    totals = sums("ad_time_watched", WITH_ADS)
+    unless_open = {
+        name: F.when(F.col("total_level").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
+    # ``cube`` would shuffle sixteen copies of the data to count accounts. With each account's few
+    # totals in one partition, the copies are made and reduced again without leaving it.
+    return (
         read_table(spark, data_dir, "fact_history")
         .withColumn("content_types", F.lower("content_types"))
-        .groupBy(ACCOUNT, *filters)
-        .agg(*sums("ad_time_watched", WITH_ADS))
-    )
-    return (
-        accounts.cube(*filters)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.count_distinct(ACCOUNT).alias("account_count"),
-            ad_minutes(),
-            hours(),
-        )
-        .select(
-            "total_level", *filters, "account_count", "ad_minutes", "hours", ad_minutes_per_hour()
-        )
+        .groupBy(ACCOUNT, *bits)
+        .agg(*totals)
+        .repartition(ACCOUNT)
+        .withColumn("total_level", F.explode(F.lit(list(range(2 ** len(bits))))))
+        .withColumns(unless_open)
+        .groupBy(ACCOUNT, "total_level", *bits)
+        .agg(*totals)
+        .groupBy("total_level", *bits)
+        .agg(F.count(ACCOUNT).alias("account_count"), ad_minutes(), hours())
+        .select("*", ad_minutes_per_hour())
     )
 
 

@@ -83,6 +83,7 @@ def sports_news_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     widened = labels.content_type(*inputs, tv_genres=("tv", "sports", "news"))
     return (
         read_table(spark, data_dir, "fact_history")
+        .where(F.col("secondary_genre").isin("Sports", "Kids"))
         .where(widened != labels.content_type(*inputs))
         .groupBy(TITLE, widened.alias("new_label"))
         .agg(record_count(), hours(), ad_minutes())
@@ -129,7 +130,7 @@ def originals_label_drift(
     )
 
     viewing = on_demand(read_table(spark, data_dir, "viewing_records"))
-    unthemed = viewing.where(labels.genre_theme(F.col("display_secondary_genre")).isNull())
+    is_unthemed = labels.genre_theme(F.col("display_secondary_genre")).isNull()
     timely, rebuilt = F.col("hit").isNotNull(), F.col("rebuilt")
     outcomes = {
         "kept_rows": timely & rebuilt,
@@ -137,9 +138,9 @@ def originals_label_drift(
         "gained_rows": ~timely & rebuilt,
     }
     return (
-        narrow_to(unthemed, programs, [TITLE])
+        narrow_to(viewing, programs, [TITLE])
         .groupBy(TITLE, DAY)
-        .agg(record_count())
+        .agg(F.count_if(is_unthemed).alias("record_count"))
         .join(in_timely_run, [TITLE, DAY], "left")
         .join(in_rebuild, TITLE)
         .groupBy(TITLE)

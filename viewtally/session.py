@@ -11,6 +11,18 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # Small inputs should still use every core, and not reserve 64 MB for each sort or aggregate.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.buffer.pageSize": "4m",
+    # Listing local folders is quicker than starting a Spark job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Let jobs share generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that takes its master, memory and partitions from ``spark-submit``."""
@@ -20,14 +32,5 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session sized for one machine."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.ui.showConsoleProgress": "false",
-            # Keep all cores busy on small shuffles, and list local folders without a Spark job.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            **(settings or {}),
-        }
-    )
+    size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**size, **_LOCAL_SETTINGS, **(settings or {})})

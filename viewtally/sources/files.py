@@ -19,6 +19,19 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def first_data_file(self) -> str | None:
+        """Return a file at or under the path that Spark would read, without listing them all."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.getPath().getName().startswith(("_", ".")):
+                continue
+            path = entry.getPath().toString()
+            found = path if entry.isFile() else SharedPath(self._spark, path).first_data_file()
+            if found:
+                return found
+        return None
+
     def names(self) -> list[str]:
         """List the entries of a folder in name order; a missing folder has none."""
         if not self.exists():

@@ -21,8 +21,13 @@ def read_table(
     nulls or reject only in the middle of a job. ``days`` restricts a dated table to those days.
     """
     stored = StoredTable(spark, f"{data_dir}/{name}")
-    rows = stored.read() if stored.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")
-    rows = rows.select(*_declared_schema(name, rows.schema).names)
+    if stored.exists():
+        schema, rows = _declared_schema(name, stored.schema), stored.read()
+    else:
+        path = f"{data_dir}/{name}.parquet"
+        schema = _checked_against_files(spark, path, name)
+        rows = spark.read.schema(schema).parquet(path)
+    rows = rows.select(*schema.names)
     if days is None:
         return rows
     return rows.where(on_days("report_date" if name == "account_days" else schemas.DAY, days))
@@ -33,7 +38,7 @@ def read_stream(
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, one file or a folder that files arrive in, as a stream."""
     path = f"{data_dir}/{name}.parquet"
-    schema = _declared_schema(name, spark.read.parquet(path).schema)
+    schema = _checked_against_files(spark, path, name)
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -43,6 +48,15 @@ def read_stream(
     return reader.parquet(path).select(*schema.names)
 
 
+def _checked_against_files(spark: SparkSession, path: str, name: str) -> StructType:
+    location = SharedPath(spark, path)
+    sample = location.first_data_file() if location.exists() else None
+    if sample is None:
+        raise FileNotFoundError(f"{path} holds no data files")
+    reader = spark.read if location.is_file() else spark.read.option("basePath", path)
+    return _declared_schema(name, reader.parquet(sample).schema)
+
+
 def _declared_schema(name: str, found: StructType) -> StructType:
     declared = schemas.TABLES[name]
     if declared is schemas.DAILY_DASH and schemas.has_duration_ranges(found):

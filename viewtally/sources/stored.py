@@ -50,10 +50,7 @@ class _Write(NamedTuple):
 
 def days_in(rows: DataFrame) -> list[date]:
     """List the days that have rows. The calendar bounds the list, however many rows there are."""
-    days = [row[DAY] for row in rows.select(DAY).distinct().collect()]
-    if None in days:
-        raise ValueError(f"{DAY} must not be null")
-    return sorted(days)
+    return _without_nulls([row[DAY] for row in rows.select(DAY).distinct().collect()])
 
 
 class StoredTable:
@@ -85,6 +82,10 @@ class StoredTable:
         """List the days that have rows, without reading any."""
         return sorted({day for write in self._writes for day in write.days})
 
+    def has_any_of(self, days: Iterable[date]) -> bool:
+        """Tell whether there are rows on any of the days."""
+        return not set(self.days()).isdisjoint(days)
+
     def unused_folders(self) -> list[str]:
         """List the folders of failed and outdated writes, for a retention policy to act on."""
         used = {write.folder for write in self._writes}
@@ -135,7 +136,7 @@ class StoredTable:
             rows = self._conform(rows)
             added = [self._write(rows)]
             days = added[0].days.union(days)
-            if keep is not None and not days.isdisjoint(self.days()):
+            if keep is not None and self.has_any_of(days):
                 added.append(self._write(self.read(days).where(keep), grouped_by_day=True))
             self._publish([*self._without(days), *added], rows.schema, mark)
         return self
@@ -181,8 +182,7 @@ class StoredTable:
             # Rebalancing gathers small days into few files and splits a huge day over many tasks.
             rows = rows if grouped_by_day else rows.hint("rebalance", DAY)
             rows.write.partitionBy(DAY).parquet(target)
-            names = [name for name in SharedPath(self._spark, target).names() if "=" in name]
-            days = [date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in names]
+            days = _partition_days(SharedPath(self._spark, target).names())
         elif DAY in rows.columns:
             rows.sortWithinPartitions(DAY).write.parquet(target)
             days = days_in(self._spark.read.schema(rows.schema).parquet(target))
@@ -232,5 +232,16 @@ class StoredTable:
         ]
 
 
+def _partition_days(names: Iterable[str]) -> list[date]:
+    values = [name.partition("=")[2] for name in names if name.startswith(f"{DAY}=")]
+    return _without_nulls([date.fromisoformat(v) if v[0].isdigit() else None for v in values])
+
+
+def _without_nulls(days: list[date | None]) -> list[date]:
+    if None in days:
+        raise ValueError(f"{DAY} must not be null")
+    return sorted(days)
+
+
 def _parse_days(days: Iterable[str]) -> frozenset[date]:
     return frozenset(map(date.fromisoformat, days))

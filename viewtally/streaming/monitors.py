@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import time_slot
-from viewtally.functions.measures import HOUR, ad_seconds, ad_units, hours, record_count, sums
+from viewtally.functions.measures import HOUR, ad_seconds, ad_units, hours, record_count
 from viewtally.functions.numbers import ratio_or_zero
 from viewtally.operators.joins import narrow_to
 from viewtally.operators.merges import upsert
@@ -74,16 +74,13 @@ def stream_ad_cap_alerts(
 
     def update(records: DataFrame, mark: Mark) -> None:
         days = days_in(records)
-        breaks.append(
-            records.groupBy(*ACCOUNT_DAY, "event_time").agg(
-                *sums("ad_seconds"), F.count("*").alias("break_count")
-            ),
-            mark,
-        )
-        affected = narrow_to(breaks.read(days), records, ACCOUNT_DAY)
+        has_earlier_breaks = breaks.has_any_of(days)
+        affected = breaks.append(records, mark).read(days)
+        if has_earlier_breaks:
+            affected = narrow_to(affected, records, ACCOUNT_DAY)
         over_cap = threshold_crossings(
-            affected, ACCOUNT_DAY, "event_time", "ad_seconds", cap_seconds, ["break_count"]
-        )
+            affected, ACCOUNT_DAY, "event_time", "ad_seconds", cap_seconds
+        ).withColumnRenamed("event_count", "break_count")
         upsert(alerts, over_cap, ACCOUNT_DAY, days, mark)
 
     with_ads = (
