@@ -12,6 +12,7 @@ from viewtally.functions.dates import DateRange
 from viewtally.operators.columns import rename_column, with_duration_ranges
 from viewtally.plans import backfills, builds, history, loads, maintenance
 from viewtally.plans.refresh import Refresh, Stage
+from viewtally.reports.completeness import dash_reconciliation
 from viewtally.schemas import DAILY_DASH, VIEWING_RECORDS, SchemaError
 from viewtally.sources import Warehouse, read_table
 
@@ -53,6 +54,7 @@ def stored(spark, out_dir):
         builds.main_build_run,
         backfills.dash_backfill_missing_days,
         backfills.dash_replace_days,
+        backfills.dash_restate_late_days,
         maintenance.dash_relabel_content_types,
         maintenance.lookup_duration_fix,
         maintenance.dash_duration_to_range,
@@ -117,6 +119,21 @@ def test_replaced_days_lose_all_tiers_even_without_new_facts(spark, data_dir):
     assert_same_rows(dash.select("adobe_date", "hours_watched"), [(JULY[29], 1.5), (AUGUST_1, 0.18)])
 
 
+def test_reconciliation_follows_a_day_through_its_repairs(spark, data_dir):
+    def outcomes() -> list[str]:
+        counts = dash_reconciliation(spark, data_dir).where(F.col("adobe_date") == AUGUST_1).first()
+        return [name for name, n in counts.asDict().items() if name.endswith("_cells") and n]
+
+    assert outcomes() == ["missing_cells"]
+    backfills.dash_backfill_day(spark, data_dir, data_dir)
+    assert outcomes() == ["differing_cells"]
+    backfills.dash_backfill_day(spark, data_dir, data_dir)
+    assert outcomes() == ["doubled_cells"]
+    maintenance.dash_duration_to_range(spark, data_dir, data_dir)
+    backfills.dash_restate_late_days(spark, data_dir, data_dir, loaded_since=datetime(2023, 8, 1))
+    assert outcomes() == ["equal_cells"]
+
+
 def test_removing_double_loads_stores_no_helper_column(spark, data_dir, out_dir, stored):
     kept = maintenance.dash_remove_double_loads(spark, data_dir, out_dir)
     assert_same_rows(kept.select("hours_watched", "load_count"), [(1.5, 1), (1.5, 2)])

@@ -71,6 +71,13 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def clock_time(time: datetime) -> Column:
+    """Return a time without a zone as a literal. ``lit`` would place it in this machine's zone."""
+    if time.tzinfo is not None:
+        raise ValueError(f"clock time {time} must not have a time zone")
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def time_slot(time: Column | str, seconds: int) -> Column:
     """Return the start of the fixed-length slot that holds a clock time."""
     return F.window(time, f"{seconds} seconds")["start"]

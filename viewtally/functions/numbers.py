@@ -15,7 +15,7 @@ def denoised(total: Column) -> Column:
     return F.round(total, _TRUSTED_DECIMALS)
 
 
-def exceeds(total: Column, limit: float) -> Column:
+def exceeds(total: Column, limit: Column | float) -> Column:
     """Tell whether a sum of doubles is above a limit by more than noise."""
     return total > limit + 10**-_TRUSTED_DECIMALS / 2
 

@@ -7,9 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.labels import PREMIUM
 from viewtally.functions.measures import HOUR, MINUTE, ad_seconds
-from viewtally.operators.tiers import ACCOUNT_DAY, snapshots
+from viewtally.operators.tiers import reported_days
 from viewtally.operators.viewing import has_plausible_seconds, on_demand
 from viewtally.schemas import ACCOUNT, DAY, WITH_ADS
 from viewtally.sources import materialize, read_table
@@ -57,9 +56,7 @@ def _membership(account_days: DataFrame, cutoffs: Column) -> DataFrame:
     days_after, is_premium = F.datediff(DAY, "cutoff"), F.col("is_premium")
     premium_days = F.count_if(is_premium & (days_after <= 0))
     return (
-        snapshots(account_days)
-        .groupBy(*ACCOUNT_DAY)
-        .agg(F.bool_or(F.col("entitlement").eqNullSafe(PREMIUM)).alias("is_premium"))
+        reported_days(account_days)
         .withColumn("cutoff", cutoffs)
         .groupBy(ACCOUNT, "cutoff")
         .agg(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewtally.functions.labels import current_spelling, duration_range, legacy_spelling
 from viewtally.schemas import SchemaError, has_duration_ranges
@@ -26,6 +27,11 @@ def with_duration_ranges(table: DataFrame) -> DataFrame:
     return rename_column(table, "duration_range", "set_duration")
 
 
+def in_form_of(stored: StructType, cells: DataFrame) -> DataFrame:
+    """Give newly built cells text durations if the stored table has been migrated to them."""
+    return with_duration_ranges(cells) if has_duration_ranges(stored) else cells
+
+
 def with_current_spellings(table: DataFrame) -> DataFrame:
     """Update the legacy spellings in ``content_types``."""
     return table.withColumn("content_types", current_spelling(F.col("content_types")))

@@ -23,6 +23,12 @@ def member_days(account_days: DataFrame, tier: str = PREMIUM) -> DataFrame:
     return snapshots(account_days, tier).select(*ACCOUNT_DAY).distinct()
 
 
+def reported_days(account_days: DataFrame) -> DataFrame:
+    """List once each account and day with any snapshot, and whether one ``is_premium``."""
+    is_premium = F.bool_or(F.col("entitlement").eqNullSafe(PREMIUM))
+    return snapshots(account_days).groupBy(*ACCOUNT_DAY).agg(is_premium.alias("is_premium"))
+
+
 def keep_tier(viewing: DataFrame, account_days: DataFrame, tier: str = PREMIUM) -> DataFrame:
     """Keep the viewing of accounts that held the tier that day. Snapshots never multiply it."""
     kept = join_dimension(viewing, member_days(account_days, tier), ACCOUNT_DAY, "left_semi")
@@ -47,11 +53,21 @@ def weigh_by_snapshots(
     return kept.withColumn("account_entitlement", F.lit(tier))
 
 
+def is_other_tier(tier: str) -> Column:
+    """Tell whether a fact or cell belongs to any other tier, an unknown one included."""
+    return ~F.col("account_entitlement").eqNullSafe(tier)
+
+
 def tier_precedence() -> Column:
     """Sort key for tiers reported on the same day: Premium first, then in code point order."""
     return F.struct((F.col("entitlement") != PREMIUM).alias("is_other"), "entitlement")
 
 
+def last_reported_tier(day: str) -> Column:
+    """Aggregate to the tier of the latest day, going by ``tier_precedence`` if it has several."""
+    return F.min_by("entitlement", F.struct(-F.unix_date(day), tier_precedence()))
+
+
 def tier_extents(account_days: DataFrame) -> DataFrame:
     """Find the first and last day on which each account was reported with each known tier."""
     return (
@@ -68,9 +84,8 @@ def latest_tiers(extents: DataFrame) -> DataFrame:
     The result has the shape of the input, and neither order nor repeats matter, so stored results
     and new extents can be reduced together.
     """
-    newest_first = F.struct(-F.unix_date("last_date"), tier_precedence())
     return extents.groupBy(ACCOUNT).agg(
-        F.min_by("entitlement", newest_first).alias("entitlement"),
+        last_reported_tier("last_date").alias("entitlement"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )

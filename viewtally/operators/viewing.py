@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.labels import device_class, first_match
-from viewtally.schemas import ACCOUNT, NO_ADS, TITLE, WITH_ADS
+from viewtally.schemas import ACCOUNT, DAY, NO_ADS, TITLE, WITH_ADS
 
 ACCEPTED = "accepted"
 
+# A record is late if it is loaded more than this many calendar days after its day of viewing.
+GRACE_DAYS = 1
+
 # A longer stretch of playback means that a player was left running.
 LONGEST_STRETCH_SECONDS = 6 * 3600
 
@@ -40,6 +43,16 @@ def load_status() -> Column:
     )
 
 
+def days_until_loaded() -> Column:
+    """Count the calendar days from a record's day of viewing to its arrival."""
+    return F.datediff(F.col("loaded_at").cast("date"), DAY)
+
+
+def is_late() -> Column:
+    """Tell whether a record arrived too late for the build of its day."""
+    return days_until_loaded() > GRACE_DAYS
+
+
 def has_plausible_seconds() -> Column:
     """Tell whether a record's play times can be learned from: not empty, swapped or runaway."""
     with_ads, no_ads = F.col(WITH_ADS), F.col(NO_ADS)

@@ -1,19 +1,20 @@
 """Finding and filling the gaps that late data leaves in the daily dashboard table."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import DateRange, on_days
+from viewtally.functions.dates import DateRange, clock_time, on_days
+from viewtally.functions.labels import PREMIUM
 from viewtally.functions.measures import record_count, sums
 from viewtally.operators.cells import HoursBasis, daily_cells
-from viewtally.operators.columns import with_duration_ranges
+from viewtally.operators.columns import in_form_of
 from viewtally.operators.facts import FactInputs, build_facts
-from viewtally.operators.tiers import ACCOUNT_DAY, member_days
+from viewtally.operators.tiers import ACCOUNT_DAY, is_other_tier, member_days
 from viewtally.operators.viewing import on_demand
-from viewtally.schemas import DAY, has_duration_ranges
-from viewtally.sources import StoredTable, Warehouse, days_in, read_table
+from viewtally.schemas import DAY
+from viewtally.sources import Warehouse, days_in, read_table
 
 RESTATED_DAYS = DateRange(date(2023, 7, 30), date(2023, 8, 1))
 
@@ -63,7 +64,7 @@ def dash_backfill_missing_days(
     missing = days_in(_unreported_days(inputs.viewing_records, inputs.account_days, dash.days()))
     for start in range(0, len(missing), days_per_commit):
         facts = build_facts(inputs.on(missing[start : start + days_per_commit]), run_day)
-        dash.append(_in_form_of(dash, daily_cells(facts, HoursBasis.NO_ADS)))
+        dash.append(in_form_of(dash.schema, daily_cells(facts, HoursBasis.NO_ADS)))
     return dash.read()
 
 
@@ -82,7 +83,28 @@ def dash_replace_days(
     """
     facts = build_facts(FactInputs.read(spark, data_dir).on(days), run_day)
     dash = Warehouse(spark, out_dir).working_copy(data_dir, "daily_dash")
-    return dash.replace_days(_in_form_of(dash, daily_cells(facts, hours_basis)), days).read()
+    return dash.replace_days(in_form_of(dash.schema, daily_cells(facts, hours_basis)), days).read()
+
+
+def dash_restate_late_days(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    loaded_since: datetime = datetime(2023, 8, 6),
+    run_day: date = date(2023, 8, 6),
+) -> DataFrame:
+    """Recompute the Premium cells in ``daily_dash`` of each day that has received records lately.
+
+    Given the start of the previous run as ``loaded_since``, on the clock of ``loaded_at``, it keeps
+    the table current without anyone having to notice a late day. Other tiers' rows stay.
+    """
+    inputs = FactInputs.read(spark, data_dir)
+    arrived = inputs.viewing_records.where(F.col("loaded_at") >= clock_time(loaded_since))
+    facts = build_facts(inputs.on(days_in(on_demand(arrived))), run_day)
+    dash = Warehouse(spark, out_dir).working_copy(data_dir, "daily_dash")
+    restated = in_form_of(dash.schema, daily_cells(facts))
+    return dash.replace_days(restated, keep=is_other_tier(PREMIUM)).read()
 
 
 def _unreported_days(
@@ -101,7 +123,3 @@ def _unreported_days(
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-
-
-def _in_form_of(dash: StoredTable, new_cells: DataFrame) -> DataFrame:
-    return with_duration_ranges(new_cells) if has_duration_ranges(dash.schema) else new_cells

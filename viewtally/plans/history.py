@@ -12,6 +12,7 @@ from viewtally.functions.text import first_entry
 from viewtally.operators.facts import FactInputs, build_facts
 from viewtally.operators.joins import join_dimension
 from viewtally.operators.lookups import conflicting_durations, settled_durations
+from viewtally.operators.tiers import is_other_tier
 from viewtally.schemas import DAY, TITLE
 from viewtally.sources import Warehouse, days_in, read_table
 
@@ -31,7 +32,7 @@ def history_roll_forward(
     """
     history = Warehouse(spark, out_dir).working_copy(data_dir, "fact_history")
     facts = build_facts(FactInputs.read(spark, data_dir), run_day, tier)
-    history.replace_days(facts, keep=~F.col("account_entitlement").eqNullSafe(tier))
+    history.replace_days(facts, keep=is_other_tier(tier))
     return (
         history.read()
         .groupBy(DAY, "account_entitlement", "content_types")

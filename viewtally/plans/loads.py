@@ -1,19 +1,16 @@
 """Loads that take raw deliveries into stored tables, however late or often they come."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import DateRange, on_days
 from viewtally.functions.measures import HOUR, ad_units, content_start, hours, record_count
 from viewtally.operators.merges import add_totals
 from viewtally.operators.tiers import latest_tiers, tier_extents
-from viewtally.operators.viewing import ACCEPTED, is_reportable, load_status, on_demand
+from viewtally.operators.viewing import ACCEPTED, is_late, is_reportable, load_status, on_demand
 from viewtally.schemas import ACCOUNT, DAY, TITLE, WITH_ADS
 from viewtally.sources import Mark, StoredTable, Warehouse, days_in, read_table
 
-# A record is late if it is loaded more than this many calendar days after its day of viewing.
-GRACE_DAYS = 1
-
 _SAMPLE_BUCKETS = 1_000_000
 
 
@@ -44,8 +41,8 @@ def late_rows_restatement(
     """
     totals = Warehouse(spark, out_dir).table("daily_title_totals")
     viewing = on_demand(read_table(spark, data_dir, "viewing_records"))
-    add_title_totals(totals, viewing.where(~_is_late()), Mark(f"{delivery}/timely"))
-    add_title_totals(totals, viewing.where(_is_late()), Mark(f"{delivery}/late"))
+    add_title_totals(totals, viewing.where(~is_late()), Mark(f"{delivery}/timely"))
+    add_title_totals(totals, viewing.where(is_late()), Mark(f"{delivery}/late"))
     is_new = F.col("late_count") == F.col("record_count")
     return (
         totals.read()
@@ -66,8 +63,8 @@ def add_title_totals(table: StoredTable, viewing: DataFrame, mark: Mark) -> None
     """Add ``on_demand`` viewing to the totals per day and title, once per mark."""
     totals = viewing.groupBy(DAY, TITLE).agg(
         record_count(),
-        F.count_if(_is_late()).alias("late_count"),
-        F.sum(F.when(~_is_late(), F.col(WITH_ADS))).alias("timely_seconds"),
+        F.count_if(is_late()).alias("late_count"),
+        F.sum(F.when(~is_late(), F.col(WITH_ADS))).alias("timely_seconds"),
         F.sum(WITH_ADS).alias("seconds"),
     )
     add_totals(table, totals, [DAY, TITLE], days_in(viewing) if table.exists() else [], mark)
@@ -119,7 +116,3 @@ def account_sample_extract(
     chosen = viewing.where(is_reportable() & (bucket < share * _SAMPLE_BUCKETS))
     extract = Warehouse(spark, out_dir).table("sampled_viewing").replace(chosen)
     return extract.read().groupBy(ACCOUNT).agg(record_count(), ad_units(), hours())
-
-
-def _is_late() -> Column:
-    return F.datediff(F.col("loaded_at").cast("date"), DAY) > GRACE_DAYS

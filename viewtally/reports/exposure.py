@@ -1,11 +1,14 @@
 """Ad exposure as single accounts experience it: how much, how often and how close together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import week_start
 from viewtally.functions.labels import first_match
 from viewtally.functions.measures import MINUTE, ad_seconds, sums
+from viewtally.functions.numbers import exceeds
 from viewtally.operators.percentiles import exact_percentiles
 from viewtally.operators.timelines import gaps, sessions
 from viewtally.operators.viewing import on_demand
@@ -121,3 +124,58 @@ def ad_break_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
         "median_gap",
         F.col("min_value").alias("min_gap"),
     )
+
+
+def ad_break_abandonment(
+    spark: SparkSession, data_dir: str, *, band_seconds: int = 30, longest_band: int = 240
+) -> DataFrame:
+    """Show how often viewers go no further in a title after an ad break, by its place and length.
+
+    A viewer stopped if the title has no later record of theirs that day. Plays also end by
+    themselves, so lengths are comparable only within one ``ad_pod_name``. ``seconds_from`` is the
+    lower limit of the band of lengths, and repeated records count once.
+    """
+    play = [ACCOUNT, TITLE, DAY]
+    band = F.floor(F.least(ad_seconds(), F.lit(longest_band)) / band_seconds) * band_seconds
+    seconds_from = F.when(ad_seconds() > 0, band.cast("int")).alias("seconds_from")
+    kind = ["ad_pod_name", "seconds_from"]
+    # After grouping, a play has one row per kind of break, however many records it has.
+    is_last = F.col("latest") == F.max("latest").over(Window.partitionBy(*play))
+    return (
+        on_demand(read_table(spark, data_dir, "viewing_records"))
+        .dropna(subset=[TITLE, "event_time"])
+        .withColumnRenamed("promo_video_position", "ad_pod_name")
+        .groupBy(*play, "ad_pod_name", seconds_from)
+        .agg(F.count_distinct("event_time").alias("breaks"), F.max("event_time").alias("latest"))
+        .withColumn("is_last", is_last)
+        .where(F.col("seconds_from").isNotNull())
+        .groupBy(*kind)
+        .agg(F.sum("breaks").alias("break_count"), F.count_if("is_last").alias("stop_count"))
+        .withColumn("stop_rate", F.col("stop_count") / F.col("break_count"))
+    )
+
+
+def daily_ad_cap_impact(
+    spark: SparkSession, data_dir: str, *, cap_minutes: Sequence[int] = (5, 10, 15, 20, 30)
+) -> DataFrame:
+    """Show per week whom each daily cap on ad minutes would have spared, and what it would cost.
+
+    A viewer day is an account's day with any ads; ``lost_minutes`` is the ad time above the cap.
+    """
+    cap_seconds, seconds = MINUTE * F.col("cap_minutes"), F.col("seconds")
+    lost_seconds = F.sum(F.greatest(seconds - cap_seconds, F.lit(0)))
+    return (
+        on_demand(read_table(spark, data_dir, "viewing_records"))
+        .where(ad_seconds() > 0)
+        .groupBy(ACCOUNT, DAY)
+        .agg(F.sum(ad_seconds()).alias("seconds"))
+        .withColumn("cap_minutes", F.explode(F.lit(sorted(set(cap_minutes)))))
+        .groupBy(week_start(DAY).alias("week_start"), "cap_minutes")
+        .agg(
+            F.count("*").alias("viewer_days"),
+            F.count_if(exceeds(seconds, cap_seconds)).alias("capped_days"),
+            (F.sum(seconds) / MINUTE).alias("ad_minutes"),
+            (lost_seconds / MINUTE).alias("lost_minutes"),
+            (lost_seconds / F.sum(seconds)).alias("lost_share"),
+        )
+    )

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from viewtally.functions.dates import month_start
 from viewtally.functions.labels import first_match
 from viewtally.functions.measures import MINUTE, ad_seconds, hours, record_count, sums
-from viewtally.operators.tiers import ACCOUNT_DAY, member_days, snapshots, tier_precedence
+from viewtally.operators.tiers import (
+    ACCOUNT_DAY,
+    last_reported_tier,
+    member_days,
+    snapshots,
+    tier_precedence,
+)
 from viewtally.operators.viewing import on_demand
 from viewtally.schemas import ACCOUNT, DAY, NO_ADS, WITH_ADS
 from viewtally.sources import read_table
@@ -31,6 +37,7 @@ def tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(ACCOUNT, "entitlement").orderBy(DAY))
     return (
         _known_tiers(spark, data_dir)
+        .distinct()
         .withColumn("spell", F.unix_date(DAY) - position)
         .groupBy(ACCOUNT, "entitlement", "spell")
         .agg(
@@ -42,6 +49,29 @@ def tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accounts that go from each tier to each other one between a month and the next.
+
+    An account's tier in a month is that of its last snapshot there. ``to_tier`` is null if it has
+    none in the next month. The latest month has no next one yet, and is left out.
+    """
+    tiers = _known_tiers(spark, data_dir)
+    latest_month = tiers.select(month_start(F.max(DAY))).scalar()
+    in_order = Window.partitionBy(ACCOUNT).orderBy("month_start")
+    continues = F.lead("month_start").over(in_order) == F.add_months("month_start", 1)
+    return (
+        tiers.groupBy(ACCOUNT, month_start(DAY).alias("month_start"), "entitlement")
+        .agg(F.max(DAY).alias("last_date"))
+        .repartition(ACCOUNT)
+        .groupBy(ACCOUNT, "month_start")
+        .agg(last_reported_tier("last_date").alias("from_tier"))
+        .withColumn("to_tier", F.when(continues, F.lead("from_tier").over(in_order)))
+        .where(F.col("month_start") < latest_month)
+        .groupBy("month_start", "from_tier", "to_tier")
+        .agg(F.count("*").alias("account_count"))
+    )
+
+
 def viewing_by_last_known_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each day's viewing by the last tier known for the account, however old.
 
@@ -65,7 +95,7 @@ def viewing_by_last_known_tier(spark: SparkSession, data_dir: str) -> DataFrame:
         "none",
     )
     return (
-        viewing.unionByName(_known_tiers(spark, data_dir), allowMissingColumns=True)
+        viewing.unionByName(_known_tiers(spark, data_dir).distinct(), allowMissingColumns=True)
         .withColumn("known", F.last(snapshot, ignorenulls=True).over(so_far))
         .where(is_viewing)
         .select(DAY, "known.entitlement", match_kind.alias("match_kind"), "record_count", WITH_ADS)
@@ -106,4 +136,4 @@ def premium_exit_by_ad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _known_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     account_days = read_table(spark, data_dir, "account_days")
-    return snapshots(account_days).where(F.col("entitlement").isNotNull()).distinct()
+    return snapshots(account_days).where(F.col("entitlement").isNotNull())
