@@ -43,7 +43,8 @@ GENRE_LISTS = [
 PODS = [None, "", "Preroll", "preroll", "Midroll 1"]
 CONSUMPTION = [*["VOD"] * 8, "vod", "Vod", "VOD ", "Live", "", None]
 TIERS = [*["Premium"] * 6, "Free", "Premium Plus", "premium", "Premium ", "", None]
-LABELS = [None, "", "tv-kids", "Tv-Sports ", "Tv-News", *LEGACY_SPELLINGS, *LEGACY_SPELLINGS.values()]
+ODD_LABELS = [None, "", "tv-kids", "Tv-Sports ", "Tv-News"]
+LABELS = [*ODD_LABELS, *LEGACY_SPELLINGS, *LEGACY_SPELLINGS.values()]
 DURATIONS = [None, 20, 40, 50, 60, 90, 120, 150, 210, 240]
 ADS = [None, 0, 0.25, 0.5, 1, 2.5, 10, -0.5]
 AD_LENGTHS = [None, math.nan, 0, 11.9, 12, 20, 20.5, 40, 65, 80, 95, 95.1]

@@ -66,7 +66,8 @@ def test_facts_of_all_tiers_keep_viewers_without_a_snapshot(inputs):
     facts = build_facts(inputs, RUN_DAY, tier=None)
     counts = facts.groupBy("account_entitlement").count()
     assert_same_rows(counts, [("Premium", 5), ("Free", 1), (None, 1)])
-    assert_same_rows(facts.where("account_entitlement = 'Free'"), build_facts(inputs, RUN_DAY, "Free"))
+    free = facts.where("account_entitlement = 'Free'")
+    assert_same_rows(free, build_facts(inputs, RUN_DAY, "Free"))
 
 
 def test_the_run_day_decides_which_originals_are_recent(inputs):

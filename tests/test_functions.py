@@ -84,9 +84,9 @@ def test_halves_are_rounded_away_from_zero(assert_maps):
 
 
 def test_noise_from_the_order_of_addition_decides_nothing(assert_maps):
-    just_below, just_above = math.nextafter(30, 0), math.nextafter(30, 60)
-    assert_maps(lambda total: numbers.rounded(total, per=60), "double", {just_below: 1, 29.999: 0})
-    assert_maps(lambda total: numbers.exceeds(total, 30), "double", {just_above: False, 30.001: True})
+    below, above = math.nextafter(30, 0), math.nextafter(30, 60)
+    assert_maps(lambda total: numbers.rounded(total, per=60), "double", {below: 1, 29.999: 0})
+    assert_maps(lambda total: numbers.exceeds(total, 30), "double", {above: False, 30.001: True})
 
 
 def test_decimal_ratio_is_rounded_once(assert_maps):

@@ -42,7 +42,8 @@ def test_factors_reproduce_every_margin_and_are_a_product(spark, request, folder
 
 @pytest.mark.parametrize("max_newton_levels", [0, 1000])
 def test_both_ways_of_fitting_find_the_known_answer(spark, max_newton_levels):
-    rows = [("a", None, 1.0, 10.0), ("a", "y", 1.0, 30.0), ("", None, 1.0, 40.0), ("", "y", 1.0, 20.0)]
+    rows = [("a", None, 1.0, 10.0), ("a", "y", 1.0, 30.0)]
+    rows += [("", None, 1.0, 40.0), ("", "y", 1.0, 20.0)]
     cells = spark.createDataFrame(rows, "first string, second string, hours double, minutes double")
     fitted = fit_factors(cells, ["first", "second"], "hours", "minutes", max_newton_levels)
     assert_same_rows(fitted, [(*row, 20.0 if row[0] else 30.0) for row in rows])
@@ -50,11 +51,10 @@ def test_both_ways_of_fitting_find_the_known_answer(spark, max_newton_levels):
 
 def test_factors_fit_sparse_cells_with_wildly_different_rates(spark):
     random = Random(5)
-    rows = [
-        (f"a{(n + 1) // 2}", f"b{n // 2}", None, 10 ** random.uniform(-3, 6), 10 ** random.uniform(-2, 6))
-        for n in range(12)
-    ]
-    cells = spark.createDataFrame(rows, "a string, b string, c string, hours double, minutes double")
+    sizes = [(10 ** random.uniform(-3, 6), 10 ** random.uniform(-2, 6)) for _ in range(12)]
+    rows = [(f"a{(n + 1) // 2}", f"b{n // 2}", None, *size) for n, size in enumerate(sizes)]
+    schema = "a string, b string, c string, hours double, minutes double"
+    cells = spark.createDataFrame(rows, schema)
     fitted = fit_factors(cells, ["a", "b", "c"], "hours", "minutes").toPandas()
     for name in "ab":
         margins = fitted.groupby(name)[["expected", "minutes"]].sum()
@@ -82,7 +82,11 @@ def test_held_out_and_conflicting_durations_are_not_learned(spark, tmp_path):
     data_dir = write_tables(tmp_path, viewing_records=viewing, title_durations=lookup)
     assert_same_rows(
         title_duration_model(spark, data_dir),
-        [("abc", 1, 40, "train", 40), ("abcde", 1, 90, "test", 40), ("ab", 2, None, "unlabelled", 40)],
+        [
+            ("abc", 1, 40, "train", 40),
+            ("abcde", 1, 90, "test", 40),
+            ("ab", 2, None, "unlabelled", 40),
+        ],
     )
 
 
@@ -172,33 +176,32 @@ def test_the_forecast_follows_rhythm_and_growth_through_an_outage(spark, tmp_pat
     )
 
 
-def test_a_planted_effect_of_ads_is_found_despite_differences_between_tiers(spark, tmp_path):
+def test_a_planted_effect_of_ads_is_found_despite_habits_and_seasons(spark, tmp_path):
     random = Random(6)
-    sunday = date(2023, 7, 2)
+    saturdays = [date(2023, 7, 1) + timedelta(weeks=n) for n in range(5)]
     effects = {"Movies": -0.2, "TV": 0.0}
-    viewing, tiers, next_hours = [], [], Counter()
-    for account in map(str, range(1500)):
-        # Free accounts see more ads and watch more, which on its own suggests that ads help.
-        tier, usual_rate, usual_hours = random.choice([("Free", 9, 4), ("Premium", 4, 2)])
-        tiers.append(snapshot(account, sunday, tier))
+    viewing, tiers, later_hours = [], [], Counter()
+    for account in map(str, range(400)):
+        tiers += [snapshot(account, day) for day in saturdays]
         for genre, effect in effects.items():
-            extra = random.uniform(-2, 2)
-            hours = usual_hours + effect * extra + random.uniform(-0.5, 0.5)
-            next_hours[genre] += hours
-            who = {"account": account, "display_primary_genre": genre}
-            ad_seconds, seconds = 60 * (usual_rate + extra), 3600 * hours
-            viewing += [
-                record(**who, day=sunday, with_ads=3600, no_ads=3600 - ad_seconds),
-                record(**who, day=sunday + timedelta(days=13), with_ads=seconds, no_ads=seconds),
-            ]
+            # Keen viewers and late weeks have more ads and more hours, as if ads drew viewers in.
+            keenness, extra = random.uniform(0, 2), 0
+            for week, day in enumerate(saturdays):
+                hours = 1.5 + keenness + 0.1 * week + effect * extra + random.uniform(-0.5, 0.5)
+                later_hours[genre] += hours if week else 0
+                extra = random.uniform(-2, 2)
+                ad_share = (3 + 2 * keenness + 0.5 * week + extra) / 60
+                seconds = {"no_ads": 3600 * hours, "with_ads": 3600 * hours / (1 - ad_share)}
+                who = {"account": account, "display_primary_genre": genre}
+                viewing.append(record(day=day, **who, **seconds))
     data_dir = write_tables(tmp_path, viewing_records=viewing, account_days=tiers)
     found = ad_rate_effect_on_viewing(spark, data_dir, rate_changes=[-2]).toPandas()
     found = found.set_index("content_types").rename({"TV-Others": "TV"})
 
     for genre, effect in effects.items():
         row = found.loc[genre]
-        assert row.standard_error == pytest.approx(0.25 / math.sqrt(1500), rel=0.1)
+        assert row.standard_error == pytest.approx(0.25 / math.sqrt(3 * 400), rel=0.15)
         assert row.hours_per_ad_minute == pytest.approx(effect, abs=3 * row.standard_error)
-        assert row.weekly_hours == pytest.approx(next_hours[genre])
-        assert row.hours_change == pytest.approx(-2 * 1500 * row.hours_per_ad_minute)
+        assert row.weekly_hours == pytest.approx(later_hours[genre] / 4)
+        assert row.hours_change == pytest.approx(-2 * 400 * row.hours_per_ad_minute)
         assert row.hours_change_low < row.hours_change < row.hours_change_high

@@ -28,8 +28,9 @@ def test_percentiles_are_exact_in_groups_of_any_size(spark, monkeypatch, bracket
     rows = pa.table({"key": [*keys, "pair", "no values"], "value": [*values, None, None]})
 
     found = percentiles.exact_percentiles(spark.createDataFrame(rows), ["key"], "value", SHARES)
+    shares = list(SHARES.values())
     expected = [
-        (key, len(v), *map(float, [v.mean(), v.min(), v.max(), *np.quantile(v, [*SHARES.values()])]))
+        (key, len(v), *map(float, [v.mean(), v.min(), v.max(), *np.quantile(v, shares)]))
         for key, v in groups.items()
     ]
     assert_same_rows(found, expected)

@@ -80,7 +80,7 @@ def test_running_twice_equals_running_once(spark, data_dir, out_dir, job):
         (history.history_roll_forward, "fact_history"),
     ],
 )
-def test_a_failed_update_leaves_the_old_table(spark, data_dir, out_dir, stored, crash_at, job, name):
+def test_a_failed_update_changes_nothing(spark, data_dir, out_dir, stored, crash_at, job, name):
     crash_at(2)
     with pytest.raises(OSError, match="simulated crash"):
         job(spark, data_dir, out_dir)
@@ -115,8 +115,8 @@ def test_a_stopped_backfill_resumes_after_its_last_day(spark, data_dir, out_dir,
 
 
 def test_replaced_days_lose_all_tiers_even_without_new_facts(spark, data_dir):
-    dash = backfills.dash_replace_days(spark, data_dir)
-    assert_same_rows(dash.select("adobe_date", "hours_watched"), [(JULY[29], 1.5), (AUGUST_1, 0.18)])
+    dash = backfills.dash_replace_days(spark, data_dir).select("adobe_date", "hours_watched")
+    assert_same_rows(dash, [(JULY[29], 1.5), (AUGUST_1, 0.18)])
 
 
 def test_reconciliation_follows_a_day_through_its_repairs(spark, data_dir):

@@ -75,7 +75,7 @@ def test_an_overtaken_label_is_removed(spark, tmp_path, out_dir):
 
     write_tables(tmp_path, fact_history=[fact(content_types="Movies")])
     assert_same_rows(leaders(), [("movies",)])
-    deliver(tmp_path, "fact_history", [fact(content_types="TV-Kids"), fact(content_types="tv-kids")])
+    deliver(tmp_path, "fact_history", [fact(content_types=kids) for kids in ("TV-Kids", "tv-kids")])
     assert_same_rows(leaders(), [("tv-kids",)])
     deliver(tmp_path, "fact_history", [fact(content_types=None)] * 3)
     assert_same_rows(leaders(), [])

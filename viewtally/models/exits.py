@@ -1,5 +1,6 @@
 """The risk that a Premium account leaves the tier."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -7,18 +8,21 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.measures import HOUR, MINUTE, ad_seconds
-from viewtally.operators.tiers import reported_days
-from viewtally.operators.viewing import has_plausible_seconds, on_demand
-from viewtally.schemas import ACCOUNT, DAY, WITH_ADS
+from viewtally.functions.labels import PREMIUM
+from viewtally.functions.numbers import ratio_or_zero
+from viewtally.operators.tiers import ACCOUNT_DAY, snapshots
+from viewtally.operators.viewing import on_demand
+from viewtally.schemas import ACCOUNT, DAY
 from viewtally.sources import materialize, read_table
 
-# A member has left if it is Premium on none of these days after the cut-off.
+# A member has left if it is never Premium in this span of days after the cut-off.
 OUTCOME_DAYS = (22, 28)
 
-_RECENT_DAYS = 14
+# Every account starts with this much ordinary history, so that a few records decide little.
+_PRIOR_BREAKS = 5
+_PRIOR_DAYS = 7
 
-# Exits are rare and the features overlap, so the coefficients are held back firmly.
+# Exits are rare, so the coefficients are held back firmly.
 _REGULARISATION = 0.05
 
 
@@ -31,19 +35,16 @@ def premium_exit_model(
 ) -> DataFrame:
     """Score the Premium members of ``score_cutoff`` by their chance of being gone in four weeks.
 
-    A logistic regression learns from what became of the members of ``train_cutoff``, given their
-    viewing, ad exposure and tier history until then. Nothing after ``score_cutoff`` enters a score;
-    ``exited`` shows what really happened, for evaluation.
+    A logistic regression learns what became of the members of ``train_cutoff``, from how often they
+    watched, how many ads their breaks held and how steadily they were Premium. Nothing after
+    ``score_cutoff`` enters a score; ``exited`` shows what really happened, for evaluation.
     """
     if train_cutoff + timedelta(days=OUTCOME_DAYS[1]) > score_cutoff:
         raise ValueError(f"the outcome of {train_cutoff} is not yet known on {score_cutoff}")
-    cutoffs = F.explode(F.lit([train_cutoff, score_cutoff]))
-    membership = _membership(read_table(spark, data_dir, "account_days"), cutoffs)
-    habits = _habits(on_demand(read_table(spark, data_dir, "viewing_records")), cutoffs)
-    members = materialize(membership.join(habits, [ACCOUNT, "cutoff"], "left").fillna(0))
-
-    features = [name for name in members.columns if name not in (ACCOUNT, "cutoff", "exited")]
-    members = members.withColumn("features", array_to_vector(F.array(*features)))
+    days = _daily_history(
+        read_table(spark, data_dir, "viewing_records"), read_table(spark, data_dir, "account_days")
+    )
+    members = materialize(_members(days, [train_cutoff, score_cutoff]))
     scored = _scored(
         training=members.where(F.col("cutoff") == train_cutoff),
         members=members.where(F.col("cutoff") == score_cutoff),
@@ -51,48 +52,62 @@ def premium_exit_model(
     return scored.select(ACCOUNT, "exited", "exit_score")
 
 
-def _membership(account_days: DataFrame, cutoffs: Column) -> DataFrame:
-    """Return each cut-off's members with their outcome and their tier history until then."""
-    days_after, is_premium = F.datediff(DAY, "cutoff"), F.col("is_premium")
-    premium_days = F.count_if(is_premium & (days_after <= 0))
+def _daily_history(viewing: DataFrame, account_days: DataFrame) -> DataFrame:
+    """Bring viewing and snapshots together in one row per account and day."""
+    served = F.when(F.col("ad_served") > 0, F.col("ad_served")).alias("served")
+    records = on_demand(viewing).select(*ACCOUNT_DAY, served, F.lit(True).alias("is_viewing"))
+    reports = snapshots(account_days).withColumn("is_viewing", F.lit(False))
     return (
-        reported_days(account_days)
-        .withColumn("cutoff", cutoffs)
-        .groupBy(ACCOUNT, "cutoff")
+        records.unionByName(reports, allowMissingColumns=True)
+        .groupBy(*ACCOUNT_DAY)
         .agg(
-            F.bool_or(is_premium & (days_after == 0)).alias("is_member"),
-            (~F.bool_or(is_premium & days_after.between(*OUTCOME_DAYS))).alias("exited"),
-            F.try_divide(premium_days, F.count_if(days_after <= 0)).alias("premium_share"),
+            F.bool_or("is_viewing").alias("has_watched"),
+            F.bool_or(~F.col("is_viewing")).alias("is_reported"),
+            F.bool_or(F.col("entitlement").eqNullSafe(PREMIUM)).alias("is_premium"),
+            F.sum("served").alias("ads"),
+            F.count("served").alias("breaks"),
         )
-        .where("is_member")
-        .drop("is_member")
     )
 
 
-def _habits(viewing: DataFrame, cutoffs: Column) -> DataFrame:
-    """Describe how much each account had watched by each cut-off, and with how many ads."""
-    days_before, seconds = F.datediff("cutoff", DAY), F.col(WITH_ADS)
-    served = F.when(F.col("ad_served") > 0, F.col("ad_served"))
+def _members(days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Return each cut-off's members with their outcome, and their totals up to the cut-off."""
+    days_after, is_premium = F.datediff(DAY, "cutoff"), F.col("is_premium")
+    is_past = days_after <= 0
     return (
-        viewing.where(has_plausible_seconds())
-        .withColumn("cutoff", cutoffs)
-        .where(days_before >= 0)
+        days.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .groupBy(ACCOUNT, "cutoff")
         .agg(
-            F.log1p(F.sum(seconds) / HOUR).alias("hours"),
-            F.log1p(F.sum(F.when(days_before < _RECENT_DAYS, seconds)) / HOUR).alias("recent_hours"),
-            (MINUTE * F.sum(ad_seconds()) / F.sum(seconds)).alias("ad_minutes_per_hour"),
-            F.avg(served).alias("ads_per_break"),
-            (F.count(served) > 0).cast("double").alias("has_seen_ads"),
+            F.bool_or(is_premium & (days_after == 0)).alias("is_member"),
+            (~F.bool_or(is_premium & days_after.between(*OUTCOME_DAYS))).alias("exited"),
+            F.count_if(is_past & F.col("is_reported")).alias("reported_days"),
+            F.count_if(is_past & F.col("has_watched")).alias("viewing_days"),
+            F.count_if(is_past & is_premium).alias("premium_days"),
+            *[
+                F.sum(F.when(is_past & is_premium, F.col(name))).alias(f"premium_{name}")
+                for name in ("ads", "breaks")
+            ],
         )
+        .where("is_member")
+        .fillna(0)
     )
 
 
+def _features(usual_ads_per_break: float) -> Column:
+    ads = F.col("premium_ads") + _PRIOR_BREAKS * usual_ads_per_break
+    ads_per_break = ads / (F.col("premium_breaks") + _PRIOR_BREAKS)
+    viewing_share = (F.col("viewing_days") + 1) / (F.col("reported_days") + _PRIOR_DAYS)
+    premium_share = F.col("premium_days") / F.col("reported_days")
+    return array_to_vector(F.array(ads_per_break, F.log(viewing_share), premium_share))
+
+
 def _scored(training: DataFrame, members: DataFrame) -> DataFrame:
-    exits, total = training.select(F.count_if("exited"), F.count("*")).first()
+    ads_per_break = ratio_or_zero(F.sum("premium_ads"), F.sum("premium_breaks"))
+    exits, total, usual = training.select(F.count_if("exited"), F.count("*"), ads_per_break).first()
     if exits in (0, total):
         return members.withColumn("exit_score", F.lit((exits + 1) / (total + 2)))
-    examples = training.withColumn("label", F.col("exited").cast("double"))
+    features = _features(usual)
+    examples = training.withColumns({"features": features, "label": F.col("exited").cast("int")})
     model = LogisticRegression(regParam=_REGULARISATION).fit(examples)
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(members).withColumn("exit_score", chance)
+    predicted = model.transform(members.withColumn("features", features))
+    return predicted.withColumn("exit_score", vector_to_array(F.col("probability"))[1])

@@ -55,7 +55,8 @@ def fit_factors(
         return cells.withColumn("expected", F.col(exposure))
     if len(levels) > max_newton_levels:
         return _fit_proportionally(cells, dimensions, exposure, observed)
-    return _fit_by_newton(cells, _level_numbers(dimensions, levels), len(levels), exposure, observed)
+    numbers = _level_numbers(dimensions, levels)
+    return _fit_by_newton(cells, numbers, len(levels), exposure, observed)
 
 
 def _level_numbers(dimensions: Sequence[str], levels: Sequence[tuple]) -> list[Column]:

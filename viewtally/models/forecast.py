@@ -30,7 +30,7 @@ def ad_units_forecast(
     Growth is the median change over four weeks in all history. A weekday's level is the median of
     its last ``level_weeks`` values, each brought forward by that growth. Medians keep outages and
     premieres from bending either. ``baseline_units``, the mean of the last four weeks, and
-    ``actual_units`` are there to judge the forecast by.
+    ``actual_units`` are there to compare the forecast with.
     """
     days = DateRange(cutoff + timedelta(days=1), cutoff + timedelta(days=horizon_days))
     every_day = (

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from viewtally.functions import labels
 from viewtally.functions.dates import week_start
 from viewtally.functions.measures import HOUR, MINUTE, ad_seconds, sums
-from viewtally.functions.numbers import denoised
+from viewtally.functions.numbers import denoised, exceeds
 from viewtally.operators.joins import join_dimension
 from viewtally.operators.tiers import snapshots
 from viewtally.operators.viewing import has_plausible_seconds, on_demand
-from viewtally.schemas import ACCOUNT, DAY, NO_ADS, TITLE
+from viewtally.schemas import ACCOUNT, DAY, NO_ADS, TITLE, WITH_ADS
 from viewtally.sources import materialize, read_table
 
 # Standard errors on either side of an estimate that make a 95% interval.
@@ -51,16 +51,17 @@ def ad_rate_effect_on_viewing(
     """Estimate the weekly hours that each content type would gain or lose at another ad rate.
 
     The rate that an account saw in one week is related to the content hours it watched in the next;
-    the same week's hours would be the rate's own denominator. Accounts are compared only with those
-    of the same week, tier and level of activity. What else sets them apart is not controlled for,
+    the same week's hours would be the rate's own denominator. Heavy and light viewers see different
+    rates for reasons of taste, so each account is compared only with itself on the same tier, and
+    what all viewers share in a week is taken out. Other causes that vary from week to week remain,
     so the result is a guide for planning an experiment, not a substitute for one.
 
-    One row per content type and change in ad minutes per hour. ``hours_per_ad_minute`` is the change
-    in a viewer's weekly hours for one more ad minute per hour, and ``standard_error`` allows for an
+    One row per content type and change in ad minutes per hour. ``hours_per_ad_minute`` is how a
+    viewer's weekly hours move with one more ad minute per hour; ``standard_error`` allows for an
     account's weeks being related. ``hours_change``, with the 95% interval ``hours_change_low`` to
     ``hours_change_high``, applies it to the ``weekly_hours`` of returning viewers. Estimates are
-    null where comparable accounts never saw different rates. Originals are not told apart, as that
-    label depends on the day of the run.
+    null if no account's rate ever varied. Originals are not told apart, as that label depends on
+    the day of the run.
     """
     panel = _weekly_panel(
         read_table(spark, data_dir, "viewing_records"), read_table(spark, data_dir, "account_days")
@@ -87,56 +88,62 @@ def ad_rate_effect_on_viewing(
 
 
 def _weekly_panel(viewing: DataFrame, account_days: DataFrame) -> DataFrame:
-    """One row per account, content type and week whose following week has been seen in full."""
+    """One row per account, content type and week whose following week has been seen in full.
+
+    ``x`` and ``y`` are ``rate`` and ``next_hours`` less the account's usual values on its tier.
+    """
     secondary_genre = labels.secondary_genre(F.col("display_secondary_genre"), F.lit(False))
     content_type = labels.content_type(
         F.col("franchise"), F.col("display_primary_genre"), F.col("secondary_genre")
     )
     week = week_start(DAY).alias("week_start")
+    # Only the sameness of two weeks' tiers matters, and numbers aggregate faster than text.
+    tier = F.xxhash64("entitlement")
     tiers = (
         snapshots(account_days)
-        .select(ACCOUNT, week, "entitlement")
-        .distinct()
-        .groupBy(ACCOUNT, "week_start")
-        .agg(F.min("entitlement").alias("first_tier"), F.max("entitlement").alias("last_tier"))
+        .groupBy(ACCOUNT, week)
+        .agg(F.struct(F.min(tier).alias("lowest"), F.max(tier).alias("highest")).alias("tiers"))
     )
     timeline = Window.partitionBy(ACCOUNT, "content_types").orderBy(F.unix_date("week_start"))
+    same_tiers = Window.partitionBy(ACCOUNT, "content_types", "tiers")
     next_seconds = F.zeroifnull(F.sum(NO_ADS).over(timeline.rangeBetween(7, 7)))
-    last_day = viewing.select(F.max(DAY)).scalar()
-    activity = F.floor(F.log2(NO_ADS)).alias("activity")
     return (
         on_demand(viewing)
         .where(has_plausible_seconds())
         .withColumn("secondary_genre", secondary_genre)
         .groupBy(ACCOUNT, content_type.alias("content_types"), week)
-        .agg(*sums(NO_ADS), F.sum(ad_seconds()).alias("ad_seconds"))
-        .withColumn("next_hours", next_seconds / HOUR)
-        .where(F.date_add("week_start", 13) <= last_day)
+        .agg(*sums(NO_ADS), (MINUTE * F.sum(ad_seconds()) / F.sum(WITH_ADS)).alias("rate"))
         .join(tiers, [ACCOUNT, "week_start"], "left")
-        .select(
-            ACCOUNT,
-            F.struct("content_types", "week_start", "first_tier", "last_tier", activity).alias(
-                "peers"
-            ),
-            (MINUTE * F.col("ad_seconds") / (F.col("ad_seconds") + F.col(NO_ADS))).alias("rate"),
-            "next_hours",
+        .withColumn("next_hours", next_seconds / HOUR)
+        .where(F.date_add("week_start", 13) <= viewing.select(F.max(DAY)).scalar())
+        .withColumns(
+            {
+                "x": F.col("rate") - F.avg("rate").over(same_tiers),
+                "y": F.col("next_hours") - F.avg("next_hours").over(same_tiers),
+            }
         )
+        .select(ACCOUNT, "content_types", "week_start", "rate", "next_hours", "x", "y")
     )
 
 
 def _effects(panel: DataFrame) -> DataFrame:
-    """Regress ``next_hours`` on ``rate`` among peers, with errors clustered by account."""
-    peer_means = panel.groupBy("peers").agg(
-        F.avg("rate").alias("peer_rate"), F.avg("next_hours").alias("peer_hours")
+    """Regress ``y`` on ``x`` within each week, with errors clustered by account."""
+    weeks = materialize(
+        panel.groupBy("content_types", "week_start").agg(
+            F.avg("x").alias("week_x"),
+            F.avg("y").alias("week_y"),
+            F.count("*").alias("viewers"),
+            *sums("rate", "next_hours"),
+        )
     )
-    x, y = F.col("rate") - F.col("peer_rate"), F.col("next_hours") - F.col("peer_hours")
+    x, y = F.col("x") - F.col("week_x"), F.col("y") - F.col("week_y")
     accounts = (
-        join_dimension(panel, peer_means, ["peers"])
-        .groupBy("peers.content_types", ACCOUNT)
+        join_dimension(panel, weeks, ["content_types", "week_start"])
+        .groupBy("content_types", ACCOUNT)
         .agg(F.sum(x * y).alias("xy"), F.sum(x * x).alias("xx"))
     )
     xy, xx = F.col("xy"), F.col("xx")
-    spread = F.when(denoised(F.sum(xx)) > 0, F.sum(xx))
+    spread = F.when(exceeds(F.sum(xx), 0), F.sum(xx))
     slope = F.sum(xy) / spread
     misfit = F.sum(xy * xy) - 2 * slope * F.sum(xy * xx) + slope * slope * F.sum(xx * xx)
     slopes = accounts.groupBy("content_types").agg(
@@ -144,10 +151,9 @@ def _effects(panel: DataFrame) -> DataFrame:
         slope.alias("hours_per_ad_minute"),
         (F.sqrt(F.greatest(misfit, F.lit(0))) / spread).alias("standard_error"),
     )
-    weeks = F.count_distinct("peers.week_start")
-    sizes = panel.groupBy("peers.content_types").agg(
-        F.avg("rate").alias("ad_minutes_per_hour"),
-        (F.count("*") / weeks).alias("weekly_viewers"),
-        (F.sum("next_hours") / weeks).alias("weekly_hours"),
+    sizes = weeks.groupBy("content_types").agg(
+        (F.sum("rate") / F.sum("viewers")).alias("ad_minutes_per_hour"),
+        F.avg("viewers").alias("weekly_viewers"),
+        F.avg("next_hours").alias("weekly_hours"),
     )
     return slopes.join(sizes, "content_types")

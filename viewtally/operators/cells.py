@@ -116,7 +116,7 @@ def shown_hours(seconds: Column) -> Column:
 
 
 def with_hourly_rates(cells: DataFrame) -> DataFrame:
-    """Add ads and ad minutes per hour, from the displayed measures so that readers can check them."""
+    """Add ads and ad minutes per hour, from the displayed measures so that they tally."""
     return cells.withColumns(
         {
             f"{measure}_per_hour": decimal_ratio(F.col(measure), F.col("hours_watched"))
@@ -130,9 +130,9 @@ def collapse_double_loads(dash: DataFrame) -> DataFrame:
 
     The row with most hours wins, which prefers a main build's hours to a backfill's.
     """
-    preference = F.struct("hours_watched", "content_start", "ad_unit", "ad_minutes_watched")
+    ranking = F.struct("hours_watched", "content_start", "ad_unit", "ad_minutes_watched")
     return (
         dash.groupBy(*DAILY_KEYS)
-        .agg(F.max(preference).alias("kept"), F.count("*").alias("load_count"))
+        .agg(F.max(ranking).alias("kept"), F.count("*").alias("load_count"))
         .select(*DAILY_KEYS, *[f"kept.{measure}" for measure in MEASURES], "load_count")
     )

@@ -109,7 +109,8 @@ def threshold_crossings(
         coarse = directly(slotted.groupBy(*keys, F.col("_slot").alias(time)).agg(*totals))
         # There is one row per hot key, and ``hot_keys`` bounds their number.
         located = slotted.join(F.broadcast(coarse.select(*keys, "crossed_at")), list(keys))
-        moment = F.when(F.col("_slot") == F.col("crossed_at"), F.col(time)).otherwise(F.col("_slot"))
+        slot = F.col("_slot")
+        moment = F.when(slot == F.col("crossed_at"), F.col(time)).otherwise(slot)
         return directly(located.groupBy(*keys, moment.alias(time)).agg(*totals))
 
     timed = _timed(events, keys, time, amount).withColumn("event_count", F.lit(1))

@@ -1,4 +1,4 @@
-"""Selecting and judging raw viewing records."""
+"""Selecting and checking raw viewing records."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

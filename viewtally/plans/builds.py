@@ -51,7 +51,7 @@ def daily_dash_build(
 def title_dash_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, source: str = "fact_history"
 ) -> DataFrame:
-    """Replace ``title_dash`` with cells by title, each title under its most watched content type."""
+    """Replace ``title_dash`` with cells by title, each under its most watched content type."""
     dash = cells.title_cells(keep_dominant_labels(read_table(spark, data_dir, source)))
     return Warehouse(spark, out_dir).table("title_dash").replace(dash).read()
 

@@ -73,8 +73,8 @@ def fact_history_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     history = read_table(spark, data_dir, "fact_history")
     checks = _audit_checks()
     failed = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
-    failures = Warehouse(spark, out_dir).table("fact_audit_failures")
-    failures.replace(history.where(F.greatest(*checks.values())).withColumn("failed_checks", failed))
+    failing = history.where(F.greatest(*checks.values())).withColumn("failed_checks", failed)
+    failures = Warehouse(spark, out_dir).table("fact_audit_failures").replace(failing)
 
     faults = (
         failures.read()

@@ -23,10 +23,10 @@ def viewing_load_validated(
     counted by day and status.
     """
     warehouse = Warehouse(spark, out_dir)
-    judged = read_table(spark, data_dir, "viewing_records").withColumn("status", load_status())
+    marked = read_table(spark, data_dir, "viewing_records").withColumn("status", load_status())
     is_accepted = F.col("status") == ACCEPTED
-    accepted = warehouse.table("accepted_viewing").replace(judged.where(is_accepted).drop("status"))
-    quarantined = warehouse.table("quarantined_viewing").replace(judged.where(~is_accepted))
+    accepted = warehouse.table("accepted_viewing").replace(marked.where(is_accepted).drop("status"))
+    quarantined = warehouse.table("quarantined_viewing").replace(marked.where(~is_accepted))
     stored = accepted.read().withColumn("status", F.lit(ACCEPTED)).unionByName(quarantined.read())
     return stored.groupBy(DAY, "status").agg(record_count(), content_start())
 

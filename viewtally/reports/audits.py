@@ -116,7 +116,7 @@ def entitlement_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def franchise_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, day by day, the wrestling franchise's Premium starts in raw viewing and dashboard."""
+    """Compare the wrestling franchise's daily Premium starts in raw viewing and the dashboard."""
     raw = (
         on_demand(read_table(spark, data_dir, "viewing_records"))
         .where(is_wrestling(F.col("franchise")))

@@ -1,4 +1,4 @@
-"""Answers from sketches of bounded size, where an exact one would shuffle every account or value."""
+"""Answers from sketches of bounded size, where exact ones would shuffle every account or value."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -92,7 +92,7 @@ def rolling_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewing_sessions(
     spark: SparkSession, data_dir: str, *, max_pause_seconds: int = 1800
 ) -> DataFrame:
-    """Group each account's viewing into sittings, across titles and devices, and total their ads."""
+    """Group each account's viewing into sittings, across titles and devices, with their ads."""
     viewing = on_demand(read_table(spark, data_dir, "viewing_records")).withColumns(
         {
             "ad_units": F.col("ad_viewed"),

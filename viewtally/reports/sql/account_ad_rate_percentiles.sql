@@ -2,7 +2,8 @@ WITH rates AS (
     SELECT adobe_tracking_id, account_entitlement, devices,
            60 * sum(ad_time_watched) / sum(num_seconds_played_with_ads) AS rate
     FROM fact_history
-    WHERE adobe_tracking_id IS NOT NULL AND ad_time_watched + num_seconds_played_with_ads IS NOT NULL
+    WHERE adobe_tracking_id IS NOT NULL
+      AND ad_time_watched + num_seconds_played_with_ads IS NOT NULL
     GROUP BY ALL
     HAVING sum(num_seconds_played_with_ads) > 0
 )

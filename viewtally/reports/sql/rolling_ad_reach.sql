@@ -1,4 +1,6 @@
-WITH reached AS (SELECT DISTINCT adobe_tracking_id, adobe_date FROM ${on_demand} WHERE ad_viewed > 0),
+WITH reached AS (
+    SELECT DISTINCT adobe_tracking_id, adobe_date FROM ${on_demand} WHERE ad_viewed > 0
+),
 aged AS (
     SELECT days.adobe_date, adobe_tracking_id, days.adobe_date - reached.adobe_date AS age
     FROM (SELECT DISTINCT adobe_date FROM reached) AS days

@@ -7,6 +7,7 @@ WITH days AS (
 SELECT adobe_tracking_id, entitlement, valid_from, max(report_date) AS valid_to,
        count(*)::INTEGER AS day_count
 FROM (SELECT *, max(report_date) FILTER (opens)
-                OVER (PARTITION BY adobe_tracking_id, entitlement ORDER BY report_date) AS valid_from
+                OVER (PARTITION BY adobe_tracking_id, entitlement ORDER BY report_date)
+                AS valid_from
       FROM days)
 GROUP BY ALL

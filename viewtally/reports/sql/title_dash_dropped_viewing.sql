@@ -6,5 +6,6 @@ SELECT adobe_date,
        count(*) AS record_count, sum(num_views_started)::BIGINT AS content_start, ${hours} AS hours
 FROM facts
 LEFT JOIN ${ranked_labels} AS ranked
-    ON ranked.display_name = facts.display_name AND ranked.content_types = lower(facts.content_types)
+    ON ranked.display_name = facts.display_name
+   AND ranked.content_types = lower(facts.content_types)
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH watched AS (
 covered AS (
     SELECT watched.display_name, record_count, count(listed.display_name) AS lookup_rows,
            count(DISTINCT set_duration) AS duration_count
-    FROM watched LEFT JOIN ${listed_durations} AS listed ON listed.display_name = watched.display_name
+    FROM watched
+    LEFT JOIN ${listed_durations} AS listed ON listed.display_name = watched.display_name
     GROUP BY ALL
 )
 SELECT *, if(lookup_rows = 0, 0, record_count * (lookup_rows - 1)) AS extra_rows,

@@ -5,7 +5,8 @@ WITH cells AS (
         adobe_tracking_id, device_name, display_primary_genre, display_secondary_genre, franchise,
         display_name, promo_video_position, consumption_type_detail))
 )
-SELECT column_name, count(*) - count(text) AS null_count, count(*) FILTER (text = '') AS empty_count,
+SELECT column_name, count(*) - count(text) AS null_count,
+       count(*) FILTER (text = '') AS empty_count,
        count(*) FILTER (regexp_matches(text, ${padding_pattern})) AS padded_count,
        count(DISTINCT text) AS distinct_count, count(DISTINCT lower(trimmed)) AS folded_count,
        max(length(text))::INTEGER AS max_length

@@ -36,7 +36,7 @@ def read_table(
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, one file or a folder that files arrive in, as a stream."""
+    """Stream ``<data_dir>/<name>.parquet``, which is one file or a folder that files arrive in."""
     path = f"{data_dir}/{name}.parquet"
     schema = _checked_against_files(spark, path, name)
     if SharedPath(spark, path).is_file():

@@ -50,7 +50,7 @@ def stream_daily_dash(
 ) -> DataFrame:
     """Keep the Premium cells of ``live_daily_dash`` current, so that late days need no backfill.
 
-    Batches are added to unrounded sums, from which the cells of the days they touch are rounded anew.
+    A batch is added to unrounded sums, from which the cells of its days are rounded anew.
     """
     warehouse = Warehouse(spark, out_dir)
     cell_sums, dash = warehouse.table("live_cell_sums"), warehouse.table("live_daily_dash")
