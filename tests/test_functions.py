@@ -59,6 +59,17 @@ def test_weeks_start_on_sunday_in_every_kind_of_year(assert_maps):
     assert_maps(dates.week_start, "date", sundays)
 
 
+def test_a_month_of_days_survives_its_mask(spark):
+    january = {n: date(2023, 1, n) for n in range(1, 32)}
+    held = [january[n] for n in (1, 2, 2, 15, 29, 30, 31)]
+    days = spark.createDataFrame([(day,) for day in held], "day date")
+    mask = days.select(dates.day_mask("day").alias("mask"))
+    runs = mask.select(F.inline(dates.runs_in_mask(F.lit(january[1]), F.col("mask")))).collect()
+    assert [(first.day, last.day) for first, last in runs] == [(1, 2), (15, 15), (29, 31)]
+    found = mask.select(*[dates.is_in_mask(F.lit(day), "mask") for day in january.values()]).first()
+    assert list(found) == [day in held for day in january.values()]
+
+
 def test_run_day_follows_the_business_zone():
     assert dates.run_day_at(datetime(2023, 8, 2, 2, tzinfo=UTC)) == date(2023, 8, 1)
     assert dates.run_day_at(datetime(2023, 8, 2, 4, tzinfo=UTC)) == date(2023, 8, 2)

@@ -71,6 +71,28 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def day_mask(day: Column | str) -> Column:
+    """Aggregate days of one month into a number whose bit n stands for day n."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day)))
+
+
+def is_in_mask(day: Column | str, mask: Column | str) -> Column:
+    """Tell whether a day is in the ``day_mask`` of its month."""
+    return F.bit_get(mask, F.dayofmonth(day)) == 1
+
+
+def runs_in_mask(month: Column | str, mask: Column) -> Column:
+    """List the unbroken runs in a month's ``day_mask``, each as its ``first`` and ``last`` day."""
+
+    def days_of(bits: Column) -> Column:
+        numbers = F.filter(F.sequence(F.lit(1), F.lit(31)), lambda n: F.bit_get(bits, n) == 1)
+        return F.transform(numbers, lambda n: F.date_add(month, n - 1))
+
+    firsts = days_of(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1))))
+    lasts = days_of(mask.bitwiseAND(F.bitwise_not(F.shiftright(mask, 1))))
+    return F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
+
+
 def clock_time(time: datetime) -> Column:
     """Return a time without a zone as a literal. ``lit`` would place it in this machine's zone."""
     if time.tzinfo is not None:

@@ -9,7 +9,7 @@ from viewtally.functions import labels
 from viewtally.functions.dates import week_start
 from viewtally.functions.measures import HOUR, MINUTE, ad_seconds, sums
 from viewtally.functions.numbers import denoised, exceeds
-from viewtally.operators.joins import join_dimension
+from viewtally.operators.joins import join_dimension, with_true_size
 from viewtally.operators.tiers import snapshots
 from viewtally.operators.viewing import has_plausible_seconds, on_demand
 from viewtally.schemas import ACCOUNT, DAY, NO_ADS, TITLE, WITH_ADS
@@ -128,7 +128,7 @@ def _weekly_panel(viewing: DataFrame, account_days: DataFrame) -> DataFrame:
 
 def _effects(panel: DataFrame) -> DataFrame:
     """Regress ``y`` on ``x`` within each week, with errors clustered by account."""
-    weeks = materialize(
+    weeks = with_true_size(
         panel.groupBy("content_types", "week_start").agg(
             F.avg("x").alias("week_x"),
             F.avg("y").alias("week_y"),

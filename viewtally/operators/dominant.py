@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.measures import record_count
 from viewtally.operators.cells import shown_hours
-from viewtally.operators.joins import join_dimension
+from viewtally.operators.joins import join_dimension, with_true_size
 from viewtally.schemas import TITLE, WITH_ADS
-from viewtally.sources import materialize
 
 
 def label_totals(facts: DataFrame) -> DataFrame:
@@ -36,7 +35,6 @@ def dominant_labels(totals: DataFrame) -> DataFrame:
 def keep_dominant_labels(facts: DataFrame) -> DataFrame:
     """Keep the facts whose label, in any case, is a dominant one of their title."""
     labels = dominant_labels(label_totals(facts))
-    # Once stored, the labels show their true size, and usually spare the facts a shuffle.
-    wanted = materialize(labels.select(TITLE, F.col("content_types").alias("_label")))
+    wanted = with_true_size(labels.select(TITLE, F.col("content_types").alias("_label")))
     keyed = facts.withColumn("_label", F.lower("content_types"))
     return join_dimension(keyed, wanted, [TITLE, "_label"], "left_semi").select(*facts.columns)

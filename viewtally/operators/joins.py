@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.skew import hot_keys
+from viewtally.sources import materialize
 
 BROADCAST_SETTING = "spark.viewtally.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -24,13 +25,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     Spark's own estimate comes from file sizes, and repeated ids compress so well that it lets
     millions of rows pass. So it only rules large tables out, and the others are measured.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate * _LEAST_GROWTH > limit:
+    if _seems_large(table):
         return False
     row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
     (measured,) = table.select(F.zeroifnull(F.sum(row_bytes))).first()
-    return measured <= limit
+    return measured <= _broadcast_limit(table)
+
+
+def with_true_size(summary: DataFrame) -> DataFrame:
+    """Give a summary of a large table its chance to be broadcast.
+
+    Spark takes an aggregate to be about as large as its input, until it has been stored.
+    """
+    return materialize(summary) if _seems_large(summary) else summary
 
 
 def join_dimension(
@@ -61,6 +68,15 @@ def without_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return rows.join(keys, F.struct(*on) == F.col("_key"), "left_anti")
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _seems_large(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate * _LEAST_GROWTH > _broadcast_limit(table)
+
+
 def _salted_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Spread each hot key's rows over several tasks, and copy only its dimension rows to each.
 

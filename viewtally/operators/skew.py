@@ -47,3 +47,10 @@ def route_hot_keys(
         return ordinary(rows)
     is_hot = F.xxhash64(*keys).isin(hashes)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def within_keys(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run several groupings inside ``keys`` on one shuffle; hot keys get one for each instead."""
+    return route_hot_keys(rows, keys, lambda ordinary: steps(ordinary.repartition(*keys)), steps)

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.dates import day_mask, is_in_mask, month_start
 from viewtally.functions.labels import PREMIUM
-from viewtally.operators.joins import join_dimension
+from viewtally.operators.joins import join_dimension, with_true_size
 from viewtally.schemas import ACCOUNT, DAY
 
 ACCOUNT_DAY = [ACCOUNT, DAY]
+ACCOUNT_MONTH = [ACCOUNT, "month_start"]
 
 
 def snapshots(account_days: DataFrame, tier: str | None = None) -> DataFrame:
@@ -18,9 +20,21 @@ def snapshots(account_days: DataFrame, tier: str | None = None) -> DataFrame:
     return rows.select(ACCOUNT, F.col("report_date").alias(DAY), "entitlement")
 
 
-def member_days(account_days: DataFrame, tier: str = PREMIUM) -> DataFrame:
-    """List once each account and day on which the account held the tier."""
-    return snapshots(account_days, tier).select(*ACCOUNT_DAY).distinct()
+def known_tiers(account_days: DataFrame) -> DataFrame:
+    """Return the ``snapshots`` that name a tier."""
+    return snapshots(account_days).where(F.col("entitlement").isNotNull())
+
+
+def member_months(account_days: DataFrame, tier: str = PREMIUM) -> DataFrame:
+    """Pack the days on which each account held the tier into one ``held_days`` mask per month.
+
+    Joining to this instead of the snapshots moves up to thirty times fewer of their rows.
+    """
+    return (
+        snapshots(account_days, tier)
+        .groupBy(ACCOUNT, month_start(DAY).alias("month_start"))
+        .agg(day_mask(DAY).alias("held_days"))
+    )
 
 
 def reported_days(account_days: DataFrame) -> DataFrame:
@@ -31,8 +45,21 @@ def reported_days(account_days: DataFrame) -> DataFrame:
 
 def keep_tier(viewing: DataFrame, account_days: DataFrame, tier: str = PREMIUM) -> DataFrame:
     """Keep the viewing of accounts that held the tier that day. Snapshots never multiply it."""
-    kept = join_dimension(viewing, member_days(account_days, tier), ACCOUNT_DAY, "left_semi")
-    return kept.withColumn("account_entitlement", F.lit(tier))
+    months = with_true_size(member_months(account_days, tier))
+    return (
+        join_dimension(viewing.withColumn("month_start", month_start(DAY)), months, ACCOUNT_MONTH)
+        .where(is_in_mask(DAY, "held_days"))
+        .select(*viewing.columns, F.lit(tier).alias("account_entitlement"))
+    )
+
+
+def on_member_days(totals: DataFrame, months: DataFrame) -> DataFrame:
+    """Join totals per account and day, which cannot be skewed, to their ``member_months`` row.
+
+    Totals of days on which the tier was not held are dropped.
+    """
+    joined = totals.withColumn("month_start", month_start(DAY)).join(months, ACCOUNT_MONTH)
+    return joined.where(is_in_mask(DAY, "held_days"))
 
 
 def attach_all_tiers(viewing: DataFrame, account_days: DataFrame) -> DataFrame:
@@ -71,8 +98,7 @@ def last_reported_tier(day: str) -> Column:
 def tier_extents(account_days: DataFrame) -> DataFrame:
     """Find the first and last day on which each account was reported with each known tier."""
     return (
-        snapshots(account_days)
-        .where(F.col("entitlement").isNotNull())
+        known_tiers(account_days)
         .groupBy(ACCOUNT, "entitlement")
         .agg(F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date"))
     )

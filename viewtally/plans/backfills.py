@@ -11,7 +11,7 @@ from viewtally.functions.measures import record_count, sums
 from viewtally.operators.cells import HoursBasis, daily_cells
 from viewtally.operators.columns import in_form_of
 from viewtally.operators.facts import FactInputs, build_facts
-from viewtally.operators.tiers import ACCOUNT_DAY, is_other_tier, member_days
+from viewtally.operators.tiers import ACCOUNT_DAY, is_other_tier, member_months, on_member_days
 from viewtally.operators.viewing import on_demand
 from viewtally.schemas import DAY
 from viewtally.sources import Warehouse, days_in, read_table
@@ -110,12 +110,13 @@ def dash_restate_late_days(
 def _unreported_days(
     viewing: DataFrame, account_days: DataFrame, reported: list[date]
 ) -> DataFrame:
-    is_missing = ~on_days(DAY, reported)
-    return (
-        on_demand(viewing.where(is_missing))
+    daily = (
+        on_demand(viewing.where(~on_days(DAY, reported)))
         .groupBy(*ACCOUNT_DAY)
         .agg(record_count(), F.max("loaded_at").alias("loaded_at"))
-        .join(member_days(account_days).where(is_missing), ACCOUNT_DAY, "left_semi")
+    )
+    return (
+        on_member_days(daily, member_months(account_days.where(~on_days("report_date", reported))))
         .groupBy(DAY)
         .agg(
             *sums("record_count"),

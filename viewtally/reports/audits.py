@@ -9,7 +9,7 @@ from viewtally.functions.numbers import HUNDREDTHS, denoised
 from viewtally.functions.text import trim_white_space
 from viewtally.operators.cells import daily_sums, shown_hours, shown_minutes
 from viewtally.operators.lookups import listed_durations
-from viewtally.operators.tiers import ACCOUNT_DAY, member_days, snapshots
+from viewtally.operators.tiers import ACCOUNT_DAY, member_months, on_member_days, snapshots
 from viewtally.operators.viewing import on_demand
 from viewtally.schemas import DAY, NO_ADS, TITLE, WITH_ADS
 from viewtally.sources import read_table
@@ -28,10 +28,14 @@ def viewing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "empty_count": value == "",
         "padded_count": value != trimmed,
     }
+    every_column = spark.range(1).select(
+        F.explode(F.lit(text_columns)).alias("column_name"), F.lit(0).alias("record_count")
+    )
     return (
         viewing.unpivot([], text_columns, "column_name", "value")
         .groupBy("column_name", "value")
         .agg(record_count())
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name", F.lower(trimmed).alias("folded"))
         .agg(
             *[
@@ -117,13 +121,13 @@ def entitlement_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def franchise_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the wrestling franchise's daily Premium starts in raw viewing and the dashboard."""
-    raw = (
+    wrestling = (
         on_demand(read_table(spark, data_dir, "viewing_records"))
         .where(is_wrestling(F.col("franchise")))
         .groupBy(*ACCOUNT_DAY)
         .agg(content_start())
-        .join(member_days(read_table(spark, data_dir, "account_days")), ACCOUNT_DAY)
     )
+    raw = on_member_days(wrestling, member_months(read_table(spark, data_dir, "account_days")))
     dash = read_table(spark, data_dir, "daily_dash").where(
         (F.col("account_entitlement") == PREMIUM) & (F.lower("content_types") == "tv-wwe")
     )

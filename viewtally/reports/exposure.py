@@ -10,6 +10,7 @@ from viewtally.functions.labels import first_match
 from viewtally.functions.measures import MINUTE, ad_seconds, sums
 from viewtally.functions.numbers import exceeds
 from viewtally.operators.percentiles import exact_percentiles
+from viewtally.operators.skew import within_keys
 from viewtally.operators.timelines import gaps, sessions
 from viewtally.operators.viewing import on_demand
 from viewtally.schemas import ACCOUNT, DAY, TITLE, WITH_ADS
@@ -138,18 +139,24 @@ def ad_break_abandonment(
     play = [ACCOUNT, TITLE, DAY]
     band = F.floor(F.least(ad_seconds(), F.lit(longest_band)) / band_seconds) * band_seconds
     seconds_from = F.when(ad_seconds() > 0, band.cast("int")).alias("seconds_from")
-    kind = ["ad_pod_name", "seconds_from"]
-    # After grouping, a play has one row per kind of break, however many records it has.
-    is_last = F.col("latest") == F.max("latest").over(Window.partitionBy(*play))
-    return (
+    records = (
         on_demand(read_table(spark, data_dir, "viewing_records"))
-        .dropna(subset=[TITLE, "event_time"])
         .withColumnRenamed("promo_video_position", "ad_pod_name")
-        .groupBy(*play, "ad_pod_name", seconds_from)
-        .agg(F.count_distinct("event_time").alias("breaks"), F.max("event_time").alias("latest"))
-        .withColumn("is_last", is_last)
+        .select(*play, "event_time", "ad_pod_name", seconds_from)
+        .dropna(subset=[TITLE, "event_time"])
+    )
+
+    def by_kind_of_break(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*play, "ad_pod_name", "seconds_from")
+            .agg(F.count_distinct("event_time").alias("breaks"), F.max("event_time").alias("end"))
+            .withColumn("is_last", F.col("end") == F.max("end").over(Window.partitionBy(*play)))
+        )
+
+    return (
+        within_keys(records, play, by_kind_of_break)
         .where(F.col("seconds_from").isNotNull())
-        .groupBy(*kind)
+        .groupBy("ad_pod_name", "seconds_from")
         .agg(F.sum("breaks").alias("break_count"), F.count_if("is_last").alias("stop_count"))
         .withColumn("stop_rate", F.col("stop_count") / F.col("break_count"))
     )

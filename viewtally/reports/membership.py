@@ -1,16 +1,17 @@
 """Which tier accounts hold over time, and who leaves Premium."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import month_start
+from viewtally.functions.dates import day_mask, month_start, runs_in_mask
 from viewtally.functions.labels import first_match
 from viewtally.functions.measures import MINUTE, ad_seconds, hours, record_count, sums
 from viewtally.operators.tiers import (
     ACCOUNT_DAY,
+    known_tiers,
     last_reported_tier,
-    member_days,
-    snapshots,
+    member_months,
+    on_member_days,
     tier_precedence,
 )
 from viewtally.operators.viewing import on_demand
@@ -33,17 +34,21 @@ def account_day_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the snapshots into unbroken runs of days on which an account held a tier."""
-    # Along an unbroken run, a day minus its position stays the same.
-    position = F.row_number().over(Window.partitionBy(ACCOUNT, "entitlement").orderBy(DAY))
+    # Runs that adjoin across months have the same number of missed days before them.
+    in_order = Window.partitionBy(ACCOUNT, "entitlement").orderBy("first")
+    spell = F.unix_date("last") - F.sum("day_count").over(in_order)
     return (
-        _known_tiers(spark, data_dir)
-        .distinct()
-        .withColumn("spell", F.unix_date(DAY) - position)
+        known_tiers(read_table(spark, data_dir, "account_days"))
+        .groupBy(ACCOUNT, "entitlement", month_start(DAY).alias("month_start"))
+        .agg(day_mask(DAY).alias("held_days"))
+        .select(ACCOUNT, "entitlement", F.inline(runs_in_mask("month_start", F.col("held_days"))))
+        .withColumn("day_count", F.datediff("last", "first") + 1)
+        .withColumn("spell", spell)
         .groupBy(ACCOUNT, "entitlement", "spell")
         .agg(
-            F.min(DAY).alias("valid_from"),
-            F.max(DAY).alias("valid_to"),
-            F.count("*").cast("int").alias("day_count"),
+            F.min("first").alias("valid_from"),
+            F.max("last").alias("valid_to"),
+            F.sum("day_count").cast("int").alias("day_count"),
         )
         .drop("spell")
     )
@@ -55,17 +60,16 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     An account's tier in a month is that of its last snapshot there. ``to_tier`` is null if it has
     none in the next month. The latest month has no next one yet, and is left out.
     """
-    tiers = _known_tiers(spark, data_dir)
+    tiers = known_tiers(read_table(spark, data_dir, "account_days"))
     latest_month = tiers.select(month_start(F.max(DAY))).scalar()
-    in_order = Window.partitionBy(ACCOUNT).orderBy("month_start")
-    continues = F.lead("month_start").over(in_order) == F.add_months("month_start", 1)
+    next_tier = F.when(_has_next_month(), F.lead("from_tier").over(_months_in_order()))
     return (
         tiers.groupBy(ACCOUNT, month_start(DAY).alias("month_start"), "entitlement")
         .agg(F.max(DAY).alias("last_date"))
         .repartition(ACCOUNT)
         .groupBy(ACCOUNT, "month_start")
         .agg(last_reported_tier("last_date").alias("from_tier"))
-        .withColumn("to_tier", F.when(continues, F.lead("from_tier").over(in_order)))
+        .withColumn("to_tier", next_tier)
         .where(F.col("month_start") < latest_month)
         .groupBy("month_start", "from_tier", "to_tier")
         .agg(F.count("*").alias("account_count"))
@@ -83,6 +87,7 @@ def viewing_by_last_known_tier(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*ACCOUNT_DAY)
         .agg(record_count(), *sums(WITH_ADS))
     )
+    tiers = known_tiers(read_table(spark, data_dir, "account_days")).distinct()
     is_viewing = F.col("entitlement").isNull()
     so_far = (
         Window.partitionBy(ACCOUNT)
@@ -95,7 +100,7 @@ def viewing_by_last_known_tier(spark: SparkSession, data_dir: str) -> DataFrame:
         "none",
     )
     return (
-        viewing.unionByName(_known_tiers(spark, data_dir).distinct(), allowMissingColumns=True)
+        viewing.unionByName(tiers, allowMissingColumns=True)
         .withColumn("known", F.last(snapshot, ignorenulls=True).over(so_far))
         .where(is_viewing)
         .select(DAY, "known.entitlement", match_kind.alias("match_kind"), "record_count", WITH_ADS)
@@ -111,29 +116,31 @@ def premium_exit_by_ad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot has no next month yet, and is left out.
     """
     account_days = read_table(spark, data_dir, "account_days")
-    members = member_days(account_days)
     latest_month = account_days.select(month_start(F.max("report_date"))).scalar()
-    stays = members.select(
-        ACCOUNT, F.add_months(month_start(DAY), -1).alias("month_start"), F.lit(1).alias("stays")
-    ).distinct()
-    rate = MINUTE * F.col("ad_seconds") / F.col(WITH_ADS)
-    rate_band = F.least(F.greatest(rate, F.lit(0)), F.lit(TOP_RATE_BAND)).cast("int")
-    return (
+    months = member_months(account_days).withColumn("exits", ~_has_next_month())
+    daily = (
         on_demand(read_table(spark, data_dir, "viewing_records"))
         .dropna(subset=[WITH_ADS, NO_ADS])
         .groupBy(*ACCOUNT_DAY)
         .agg(F.sum(ad_seconds()).alias("ad_seconds"), *sums(WITH_ADS))
-        .join(members, ACCOUNT_DAY, "left_semi")
-        .groupBy(ACCOUNT, month_start(DAY).alias("month_start"))
+    )
+    rate = MINUTE * F.col("ad_seconds") / F.col(WITH_ADS)
+    rate_band = F.least(F.greatest(rate, F.lit(0)), F.lit(TOP_RATE_BAND)).cast("int")
+    return (
+        on_member_days(daily, months)
+        .groupBy(ACCOUNT, "month_start", "exits")
         .agg(*sums("ad_seconds", WITH_ADS))
         .where((F.col(WITH_ADS) > 0) & (F.col("month_start") < latest_month))
-        .join(stays, [ACCOUNT, "month_start"], "left")
         .groupBy("month_start", rate_band.alias("rate_band"))
-        .agg(F.count("*").alias("account_count"), F.count_if(F.isnull("stays")).alias("exit_count"))
+        .agg(F.count("*").alias("account_count"), F.count_if("exits").alias("exit_count"))
         .withColumn("exit_rate", F.col("exit_count") / F.col("account_count"))
     )
 
 
-def _known_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    account_days = read_table(spark, data_dir, "account_days")
-    return snapshots(account_days).where(F.col("entitlement").isNotNull())
+def _months_in_order() -> WindowSpec:
+    return Window.partitionBy(ACCOUNT).orderBy("month_start")
+
+
+def _has_next_month() -> Column:
+    following = F.lead("month_start").over(_months_in_order())
+    return following.eqNullSafe(F.add_months("month_start", 1))
