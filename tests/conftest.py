@@ -12,18 +12,10 @@ from viewtally.operators.joins import BROADCAST_SETTING
 from viewtally.session import local_session
 from viewtally.sources import StoredTable
 
-# Thousands of tiny queries finish sooner without the JVM's optimising compiler.
-JVM_SETTINGS = {
-    "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
-}
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = local_session(4, JVM_SETTINGS)
+    session = local_session(4, {"spark.driver.memory": "3g"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

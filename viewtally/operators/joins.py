@@ -13,7 +13,7 @@ BROADCAST_SETTING = "spark.viewtally.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Decoded rows take at least this many times their size in Parquet.
-_LEAST_GROWTH = 16
+_LEAST_GROWTH = 4
 
 # What a broadcast hash table spends on a row besides its values.
 _ROW_OVERHEAD_BYTES = 48
