@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -24,9 +22,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def plan_of(result: DataFrame) -> str:
     """Return the physical plan with the details of every operator."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    execution = result._jdf.queryExecution()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:

@@ -47,3 +47,20 @@ def test_a_result_is_shown_or_saved(spark, tmp_path, out_dir, capsys):
     assert "Show|" in capsys.readouterr().out
     main(["lookup_duration_fix", data_dir, "--save-to", str(tmp_path / "result")])
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("Show", 40)]
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("weekly_top_titles", "fact_history.parquet holds no data files"),
+        ("dash_backfill_missing_days --days-per-commit -1", "must be at least 1, not -1"),
+        ("approx_heavy_titles --share 0", "must be above 0"),
+        ("fact_table_build --run-at 2023-06-06", "needs a time zone"),
+    ],
+)
+@pytest.mark.usefixtures("spark")
+def test_a_refusal_is_explained_in_one_line(tmp_path, capsys, command, message):
+    with pytest.raises(SystemExit, match="1"):
+        main([*command.split(), str(tmp_path)])
+    (line,) = capsys.readouterr().err.splitlines()
+    assert message in line

@@ -12,12 +12,18 @@ from viewtally.functions.dates import DateRange, run_day_at
 from viewtally.jobs import all_jobs
 from viewtally.session import build_session
 
+_FORMS = {date: "DATE|today", datetime: "TIME|now", DateRange: "FIRST..LAST"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then show the start of its result or save all of it."""
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
     job, save_to, show = options.pop("job"), options.pop("save_to"), options.pop("show")
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -32,6 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -50,6 +57,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         type=_reader(kind),
         nargs="+" if get_origin(parameter.annotation) is Sequence else None,
         default=default,
+        metavar="|".join(kind.__members__).lower() if issubclass(kind, Enum) else _FORMS.get(kind),
         help=f"default: {default.name.lower() if isinstance(default, Enum) else default}",
     )
 
@@ -71,7 +79,7 @@ def day(text: str) -> date:
 
 
 def instant(text: str) -> datetime:
-    """Read an ISO time with an offset, or ``now``."""
+    """Read an ISO time, or ``now``."""
     return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
 
 

@@ -53,7 +53,8 @@ def on_days(day: str, days: Iterable[date]) -> Column:
     """Test a date column against literal days, in a form that prunes files and partitions."""
     if isinstance(days, DateRange):
         return F.col(day).between(days.first, days.last)
-    return F.col(day).isin(list(days))
+    literals = ", ".join(f"DATE '{listed.isoformat()}'" for listed in days)
+    return F.expr(f"`{day}` IN ({literals})") if literals else F.lit(False)
 
 
 def sunday_week(day: Column | str) -> Column:

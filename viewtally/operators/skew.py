@@ -1,6 +1,5 @@
 """Finding the keys that hold too many rows for one task."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,13 +25,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     halves = 2 * shuffle_partitions(rows)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_SHARE, seed=1)
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(halves + 1))
-    sampled = largest.pop(None, 0)
-    return {
-        key: math.ceil(halves * count / sampled)
-        for key, count in largest.items()
-        if count >= _MIN_SAMPLED_ROWS and halves * count > sampled
-    }
+    counts = sample.groupBy("key").count()
+    pieces = F.ceil(halves * F.col("count") / counts.select(F.sum("count")).scalar())
+    hot = counts.where((F.col("count") >= _MIN_SAMPLED_ROWS) & (pieces > 1))
+    return dict(hot.select("key", pieces).collect())
 
 
 def route_hot_keys(

@@ -59,6 +59,8 @@ def dash_backfill_missing_days(
     Days become visible whole, a group at a time, and what is missing is read from the table itself,
     so a stopped run simply continues when it is started again. New hours leave ads out.
     """
+    if days_per_commit < 1:
+        raise ValueError(f"days_per_commit must be at least 1, not {days_per_commit}")
     inputs = FactInputs.read(spark, data_dir)
     dash = Warehouse(spark, out_dir).working_copy(data_dir, "daily_dash")
     missing = days_in(_unreported_days(inputs.viewing_records, inputs.account_days, dash.days()))

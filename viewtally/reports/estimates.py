@@ -85,6 +85,8 @@ def approx_heavy_titles(spark: SparkSession, data_dir: str, *, share: float = 0.
     The cut is made a quarter lower, so that the sketch's error cannot hide such a title. Titles
     just under ``share`` may therefore appear too.
     """
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, not {share}")
     cut = 0.75 * share
     candidates = int(1 / cut) + 1
     tracked = max(_TRACKED_TITLES, 32 * candidates)
