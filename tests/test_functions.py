@@ -100,6 +100,11 @@ def test_noise_from_the_order_of_addition_decides_nothing(assert_maps):
     assert_maps(lambda total: numbers.exceeds(total, 30), "double", {above: False, 30.001: True})
 
 
+def test_values_that_cancel_are_not_divided_by(assert_maps):
+    cases = {(1.0, 0.1 + 0.2 - 0.3): None, (1.0, 0.0): None, (1.0, None): None, (1.0, -0.5): -2.0}
+    assert_maps(numbers.ratio_or_null, "double double", cases)
+
+
 def test_decimal_ratio_is_rounded_once(assert_maps):
     cases = {
         (49996.0, 10_000_000.0): 0.0,

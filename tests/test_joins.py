@@ -90,3 +90,10 @@ def test_null_and_nan_keys_equal_themselves(spark):
     rows = spark.createDataFrame([(None, 1.0), ("a", math.nan), ("a", None), ("", 1.0)], schema)
     others = spark.createDataFrame([(None, 1.0), ("a", math.nan)], schema)
     assert_same_rows(without_keys(rows, others, rows.columns), [("a", None), ("", 1.0)])
+
+
+def test_keys_differ_by_where_their_nulls_and_boundaries_are(spark):
+    keys = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc")]
+    rows = spark.createDataFrame(keys, "first string, second string")
+    others = spark.createDataFrame(keys[::2], rows.schema)
+    assert_same_rows(without_keys(rows, others, rows.columns), keys[1::2])

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Digits of a sum beyond these are noise from the order in which doubles were added.
 _TRUSTED_DECIMALS = 6
 
+# Below this a sum is 0, even if it has been turned from seconds into hours.
+_CANCELLED = 1e-10
+
 # Two such operands leave a quotient 20 decimals, enough for it to be rounded only once.
 HUNDREDTHS = "decimal(18,2)"
 
@@ -29,9 +32,19 @@ def rounded(total: Column, *, per: int = 1, decimals: int = 0) -> Column:
     return F.round(denoised(total) * scale / per) / scale
 
 
+def is_positive(total: Column) -> Column:
+    """Tell whether a sum is above 0, and not just what is left of values that cancel."""
+    return total > _CANCELLED
+
+
+def ratio_or_null(numerator: Column | str, denominator: Column | str) -> Column:
+    """Divide by a sum, giving null when an operand is null or the sum's values cancel to 0."""
+    return F.when(is_positive(F.abs(denominator)), F.try_divide(numerator, denominator))
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
-    """Divide, giving 0 when an operand is null or the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+    """Divide like ``ratio_or_null``, but give 0 where the quotient is undefined."""
+    return F.coalesce(ratio_or_null(numerator, denominator), F.lit(0.0))
 
 
 def decimal_ratio(numerator: Column, denominator: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import ad_minutes, hours
+from viewtally.functions.numbers import is_positive
 from viewtally.operators.joins import join_dimension
 from viewtally.sources import materialize, read_table
 
@@ -26,7 +27,7 @@ def ad_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("content_types", F.lower("content_types"))
         .groupBy(*dimensions)
         .agg(hours(), ad_minutes())
-        .where((F.col("hours") > 0) & (F.col("ad_minutes") > 0))
+        .where(is_positive(F.col("hours")) & is_positive(F.col("ad_minutes")))
     )
     return (
         fit_factors(cells, dimensions, exposure="hours", observed="ad_minutes")

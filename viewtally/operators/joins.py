@@ -63,9 +63,15 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def without_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key is not in ``others``. Null equals null and NaN equals NaN."""
-    keys = others.select(F.struct(*on).alias("_key"))
-    return rows.join(keys, F.struct(*on) == F.col("_key"), "left_anti")
+    """Keep the rows whose key is not in ``others``. Null equals null and NaN equals NaN.
+
+    Only a 128-bit fingerprint of each key in ``others`` is shuffled, however wide the key is.
+    """
+    # The hash passes over nulls, so their places are hashed as well.
+    parts = [part for name in on for part in (F.isnull(name), F.col(name))]
+    first, second = (F.xxhash64(F.lit(seed), *parts) for seed in (1, 2))
+    known = others.select(first.alias("_first"), second.alias("_second"))
+    return rows.join(known, (first == F.col("_first")) & (second == F.col("_second")), "left_anti")
 
 
 def _broadcast_limit(table: DataFrame) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.dates import month_start, week_start
 from viewtally.functions.labels import DEVICE_CLASSES, PREMIUM, first_match
 from viewtally.functions.measures import HOUR, MINUTE, ad_minutes, ad_minutes_per_hour, hours, sums
-from viewtally.functions.numbers import HUNDREDTHS
+from viewtally.functions.numbers import HUNDREDTHS, is_positive, ratio_or_null
 from viewtally.operators.cells import with_hourly_rates
 from viewtally.operators.columns import with_duration_ranges
 from viewtally.operators.viewing import on_demand
@@ -94,7 +94,7 @@ def ad_rate_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(ad_minutes(), hours())
         .select("*", ad_minutes_per_hour())
         .withColumn("previous_rate", F.max("ad_minutes_per_hour").over(week_before))
-        .withColumn("rate_ratio", F.try_divide("ad_minutes_per_hour", "previous_rate"))
+        .withColumn("rate_ratio", ratio_or_null("ad_minutes_per_hour", "previous_rate"))
     )
 
 
@@ -165,7 +165,7 @@ def ad_rate_anomaly_days(
         on_demand(read_table(spark, data_dir, "viewing_records"))
         .groupBy(DAY, "devices")
         .agg(*sums("ad_viewed", WITH_ADS))
-        .where(F.col(WITH_ADS) > 0)
+        .where(is_positive(F.col(WITH_ADS)))
         .select(DAY, "devices", ads_per_hour.alias("ads_per_hour"))
         .withColumn("baseline_days", baseline_days)
         .withColumn("baseline", F.when(F.col("baseline_days") >= min_baseline_days, median))

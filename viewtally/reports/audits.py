@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.labels import PREMIUM, first_match, is_wrestling
 from viewtally.functions.measures import HOUR, MINUTE, content_start, hours, record_count, sums
-from viewtally.functions.numbers import HUNDREDTHS, denoised
+from viewtally.functions.numbers import HUNDREDTHS, denoised, ratio_or_null
 from viewtally.functions.text import trim_white_space
 from viewtally.operators.cells import daily_sums, shown_hours, shown_minutes
 from viewtally.operators.lookups import listed_durations
@@ -163,7 +163,7 @@ def hours_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
             hours_with_ads.alias("hours_with_ads"),
             (F.sum(NO_ADS) / HOUR).alias("hours_no_ads"),
             gap_hours.alias("gap_hours"),
-            F.try_divide(gap_hours, hours_with_ads).alias("gap_share"),
+            ratio_or_null(gap_hours, hours_with_ads).alias("gap_share"),
             F.count_if(F.isnull(WITH_ADS) != F.isnull(NO_ADS)).alias("one_sided_rows"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.dates import week_start
 from viewtally.functions.labels import first_match
 from viewtally.functions.measures import MINUTE, ad_seconds, sums
-from viewtally.functions.numbers import exceeds
+from viewtally.functions.numbers import denoised, exceeds, is_positive
 from viewtally.operators.percentiles import exact_percentiles
 from viewtally.operators.skew import within_keys
 from viewtally.operators.timelines import gaps, sessions
@@ -34,7 +34,7 @@ def weekly_ad_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         on_demand(read_table(spark, data_dir, "viewing_records"))
         .groupBy(week_start(DAY).alias("week_start"), ACCOUNT)
-        .agg(F.zeroifnull(F.sum("ad_viewed")).alias("ad_units"))
+        .agg(F.zeroifnull(denoised(F.sum("ad_viewed"))).alias("ad_units"))
         .groupBy("week_start", band.alias("frequency_band"))
         .agg(F.count("*").alias("account_count"), *sums("ad_units"))
         .withColumn("account_share", F.col("account_count") / weekly_accounts)
@@ -49,7 +49,7 @@ def account_ad_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
         .dropna(subset=[ACCOUNT, "ad_time_watched", WITH_ADS])
         .groupBy(ACCOUNT, *keys)
         .agg(*sums("ad_time_watched", WITH_ADS))
-        .where(F.col(WITH_ADS) > 0)
+        .where(is_positive(F.col(WITH_ADS)))
         .withColumn("rate", F.try_divide(MINUTE * F.col("ad_time_watched"), WITH_ADS))
     )
     percentiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

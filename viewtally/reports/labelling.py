@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewtally.functions import labels
 from viewtally.functions.dates import on_days, run_day_at, sunday_week
 from viewtally.functions.measures import ad_minutes, ad_units, hours, record_count, sums
+from viewtally.functions.numbers import ratio_or_null
 from viewtally.functions.text import first_entry, title_case, trim_white_space
 from viewtally.operators import lookups
 from viewtally.operators.dominant import label_totals, rank_labels
@@ -73,7 +74,7 @@ def content_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         facts.groupBy(stored_label, content_type.alias("content_type"))
         .agg(record_count(), hours())
-        .withColumn("hours_share", F.try_divide("hours", facts.select(hours()).scalar()))
+        .withColumn("hours_share", ratio_or_null("hours", facts.select(hours()).scalar()))
     )
 
 
@@ -101,7 +102,7 @@ def ad_length_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             labels.ad_length(F.col("promo_length")).alias("silver_ad_duration"),
         )
         .agg(record_count(), ad_units())
-        .withColumn("unit_share", F.try_divide("ad_units", weekly_units))
+        .withColumn("unit_share", ratio_or_null("ad_units", weekly_units))
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from viewtally.functions.dates import day_mask, month_start, runs_in_mask
 from viewtally.functions.labels import first_match
 from viewtally.functions.measures import MINUTE, ad_seconds, hours, record_count, sums
+from viewtally.functions.numbers import is_positive
+from viewtally.operators.skew import route_hot_keys, within_keys
 from viewtally.operators.tiers import (
     ACCOUNT_DAY,
     known_tiers,
@@ -24,12 +26,13 @@ TOP_RATE_BAND = 10
 
 def account_day_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the snapshots to distinct rows. ``tier_count`` above 1 marks conflicting tiers."""
-    return (
-        read_table(spark, data_dir, "account_days")
-        .groupBy(ACCOUNT, "report_date", "entitlement")
-        .agg(F.count("*").alias("copy_count"))
-        .withColumn("tier_count", F.count("*").over(Window.partitionBy(ACCOUNT, "report_date")))
-    )
+    keys = [ACCOUNT, "report_date"]
+
+    def count_tiers(rows: DataFrame) -> DataFrame:
+        tiers = rows.groupBy(*keys, "entitlement").agg(F.count("*").alias("copy_count"))
+        return tiers.withColumn("tier_count", F.count("*").over(Window.partitionBy(*keys)))
+
+    return within_keys(read_table(spark, data_dir, "account_days"), keys, count_tiers)
 
 
 def tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,9 @@ def viewing_by_last_known_tier(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*ACCOUNT_DAY)
         .agg(record_count(), *sums(WITH_ADS))
     )
-    tiers = known_tiers(read_table(spark, data_dir, "account_days")).distinct()
+    tiers = known_tiers(read_table(spark, data_dir, "account_days"))
+    # Repeated snapshots change nothing, so only a hot account's are worth a shuffle to remove.
+    tiers = route_hot_keys(tiers, [ACCOUNT], lambda rows: rows, lambda rows: rows.distinct())
     is_viewing = F.col("entitlement").isNull()
     so_far = (
         Window.partitionBy(ACCOUNT)
@@ -130,7 +135,7 @@ def premium_exit_by_ad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         on_member_days(daily, months)
         .groupBy(ACCOUNT, "month_start", "exits")
         .agg(*sums("ad_seconds", WITH_ADS))
-        .where((F.col(WITH_ADS) > 0) & (F.col("month_start") < latest_month))
+        .where(is_positive(F.col(WITH_ADS)) & (F.col("month_start") < latest_month))
         .groupBy("month_start", rate_band.alias("rate_band"))
         .agg(F.count("*").alias("account_count"), F.count_if("exits").alias("exit_count"))
         .withColumn("exit_rate", F.col("exit_count") / F.col("account_count"))

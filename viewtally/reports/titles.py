@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.dates import week_start
 from viewtally.functions.measures import MINUTE, ad_units, hours, record_count, sums
-from viewtally.functions.numbers import denoised
+from viewtally.functions.numbers import denoised, ratio_or_null
 from viewtally.operators.components import connected_components
 from viewtally.operators.joins import join_dimension
 from viewtally.operators.lookups import listed_durations, program_days
@@ -61,7 +61,7 @@ def weekly_top_titles(spark: SparkSession, data_dir: str, *, top: int = 10) -> D
             TITLE,
             "title_rank",
             (F.col("seconds") / MINUTE).alias("ad_minutes"),
-            F.try_divide("seconds", "chart_seconds").alias("minute_share"),
+            ratio_or_null("seconds", "chart_seconds").alias("minute_share"),
         )
     )
 

@@ -5,4 +5,7 @@ with that ``out_dir``, and returns. No row is dropped for arriving late or out o
 watermark could ever release state. Jobs whose state grows with the records therefore keep it in
 tables stored by day, and touch only the days of each batch; Spark's state store is used where the
 keys are few.
+
+A run is one batch unless ``files_per_batch`` is given. Smaller batches lose less work in a failure,
+but each of them reads the stored days of its late records again.
 """

@@ -14,7 +14,7 @@ from viewtally.operators.tiers import ACCOUNT_DAY
 from viewtally.operators.timelines import threshold_crossings
 from viewtally.operators.viewing import is_reportable, on_demand
 from viewtally.sources import Mark, Warehouse, days_in, read_stream
-from viewtally.streaming.runner import FILES_PER_BATCH, drain
+from viewtally.streaming.runner import drain
 
 
 def stream_hourly_ad_rate(
@@ -23,7 +23,7 @@ def stream_hourly_ad_rate(
     out_dir: str | None = None,
     *,
     max_delay_hours: int = 24,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ads per hour of viewing, by clock hour and device class, in ``hourly_ad_rates``.
 
@@ -62,7 +62,7 @@ def stream_ad_cap_alerts(
     out_dir: str | None = None,
     *,
     cap_seconds: float = 600,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep one alert in ``ad_cap_alerts`` for each account and day with more ads than the cap.
 

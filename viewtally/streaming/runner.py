@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame
 
 from viewtally.sources import Mark
 
-# Bounds the work that a failure can undo while a large backlog is caught up.
-FILES_PER_BATCH = 2000
-
 
 def drain(
     stream: DataFrame,

@@ -15,7 +15,7 @@ from viewtally.operators.tiers import ACCOUNT_DAY, snapshots
 from viewtally.operators.viewing import is_reportable
 from viewtally.schemas import DAY, VIEWING_RECORDS, WITH_ADS
 from viewtally.sources import Mark, Warehouse, days_in, read_stream, read_table
-from viewtally.streaming.runner import FILES_PER_BATCH, drain
+from viewtally.streaming.runner import drain
 
 RUN_DAY = date(2023, 8, 6)
 
@@ -26,7 +26,7 @@ def stream_fact_append(
     out_dir: str | None = None,
     *,
     run_day: date = RUN_DAY,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append the Premium facts of arriving viewing records to ``facts``, and return that table."""
     warehouse = Warehouse(spark, out_dir)
@@ -35,8 +35,8 @@ def stream_fact_append(
     def append(viewing: DataFrame, mark: Mark) -> None:
         facts.append(_facts_of(viewing, data_dir, days_in(viewing), run_day), mark)
 
-    arriving = read_stream(spark, data_dir, "viewing_records", files_per_batch)
-    drain(arriving.where(is_reportable()), warehouse.checkpoint("facts"), append)
+    arriving = _fact_records(read_stream(spark, data_dir, "viewing_records", files_per_batch))
+    drain(arriving, warehouse.checkpoint("facts"), append)
     return facts.read()
 
 
@@ -46,7 +46,7 @@ def stream_daily_dash(
     out_dir: str | None = None,
     *,
     run_day: date = RUN_DAY,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the Premium cells of ``live_daily_dash`` current, so that late days need no backfill.
 
@@ -61,8 +61,8 @@ def stream_daily_dash(
         add_totals(cell_sums, new_sums, DAILY_KEYS, days, mark)
         dash.replace_days(round_cells(cell_sums.read(days), DAILY_KEYS), mark=mark)
 
-    arriving = read_stream(spark, data_dir, "viewing_records", files_per_batch)
-    drain(arriving.where(is_reportable()), warehouse.checkpoint("live_daily_dash"), update)
+    arriving = _fact_records(read_stream(spark, data_dir, "viewing_records", files_per_batch))
+    drain(arriving, warehouse.checkpoint("live_daily_dash"), update)
     return dash.read()
 
 
@@ -71,7 +71,7 @@ def stream_viewing_dedup(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Store each viewing record once in ``distinct_viewing``, however long after it comes again.
 
@@ -96,7 +96,7 @@ def stream_entitlement_join(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``daily_tier_viewing`` current from a stream of viewing and one of tier snapshots.
 
@@ -131,7 +131,7 @@ def stream_dominant_label(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each title's most watched content types in ``dominant_labels`` as facts arrive.
 
@@ -148,6 +148,11 @@ def stream_dominant_label(
     return leaders.read()
 
 
+def _fact_records(viewing: DataFrame) -> DataFrame:
+    """Filter and prune on the stream itself; what is done to a batch no longer reaches the scan."""
+    return viewing.where(is_reportable()).drop("event_time", "loaded_at")
+
+
 def _facts_of(viewing: DataFrame, data_dir: str, days: Sequence[date], run_day: date) -> DataFrame:
     """Build a batch's facts from the other tables as they are now, reading only its days."""
     at_rest = [
