@@ -111,11 +111,13 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path | str, name: str, rows: Sequence[dict]) -> None:
-    """Add one more file to an input table."""
+def deliver(folder: Path | str, name: str, rows: Sequence[dict]) -> Path:
+    """Add one more file to an input table, and return it."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    file = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(_arrow_table(name, rows), file)
+    return file
 
 
 def _arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:

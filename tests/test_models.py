@@ -20,6 +20,14 @@ from viewtally.models.forecast import ad_units_forecast
 from viewtally.models.regressions import ad_rate_effect_on_viewing
 from viewtally.models.segments import viewer_segments
 
+# Records that no model may trip over or learn much from.
+ODD_RECORDS = [
+    record(account=None, ad_viewed=1e6, day=date(2023, 7, 20)),
+    record(consumption_type_detail="Live", ad_viewed=1e6, day=date(2023, 7, 20)),
+    record(account="", title="", day=date(2000, 1, 1), ad_viewed=None, with_ads=-1, no_ads=0),
+    record(title=None, day=date(2023, 6, 1), ad_viewed=None, ad_served=None, no_ads=None),
+]
+
 
 def cut_off_after(day: date, data_dir: str, folder) -> str:
     """Copy the raw tables without anything dated after a day."""
@@ -75,6 +83,25 @@ def test_durations_of_held_out_titles_beat_the_commonest_guess(spark, request, f
     assert_same_rows(title_duration_model(spark, data_dir), result)
 
 
+def test_the_shape_of_plays_gives_away_the_slot_length(spark, tmp_path):
+    random = Random(7)
+    slots = {"t" * length: random.choice([20, 60, 120]) for length in range(1, 61)}
+    viewing = [
+        record(title=title, num_views_started=int(n == 0), no_ads=random.uniform(500, 660))
+        for title, minutes in slots.items()
+        for _ in range(5)
+        for n in range(minutes // 10 - random.randrange(2))
+    ]
+    viewing += [record(title=title, with_ads=90_000, no_ads=90_000) for title in list(slots)[::7]]
+    lookup = [listed(title.upper(), minutes) for title, minutes in list(slots.items())[:45]]
+    data_dir = write_tables(tmp_path, viewing_records=viewing + ODD_RECORDS, title_durations=lookup)
+    titles = title_duration_model(spark, data_dir).toPandas().set_index("display_name")
+    assert titles.predicted_duration.notna().all()
+    unseen = titles.loc[list(slots)].query("data_split != 'train'")
+    assert len(unseen) == 24
+    assert (unseen.predicted_duration == unseen.index.map(slots)).mean() >= 0.9
+
+
 def test_held_out_and_conflicting_durations_are_not_learned(spark, tmp_path):
     lookup = [listed("ABC", 50), listed("abc", 40), listed("abcde", 90)]
     lookup += [listed("ab", 20), listed("ab", 60)]
@@ -108,6 +135,21 @@ def test_exit_scores_rank_leavers_first_without_seeing_the_future(spark, large_d
     np.testing.assert_allclose(blind.exit_score[members.index], members.exit_score, atol=1e-9)
 
 
+def test_members_who_resemble_earlier_leavers_score_highest(spark, tmp_path):
+    viewing, tiers = list(ODD_RECORDS), [snapshot(None, date(2023, 7, 8))]
+    for cutoff in (date(2023, 6, 10), date(2023, 7, 8)):
+        for number in range(40):
+            account, leaves = f"{cutoff} {number}", number < 10
+            outcome = "premium" if leaves else "Premium"
+            tiers += [snapshot(account, cutoff)] * 2
+            tiers += [snapshot(account, cutoff + timedelta(days=22), outcome)]
+            ads = (6 if leaves else 1) + number % 3
+            viewing += [record(account=account, day=cutoff, ad_served=ads)] * 10
+    data_dir = write_tables(tmp_path, viewing_records=viewing, account_days=tiers)
+    members = premium_exit_model(spark, data_dir).toPandas().sort_values("exit_score")
+    assert list(members.exited) == [False] * 30 + [True] * 10
+
+
 def test_every_member_gets_its_outcome_and_a_score(spark, awkward_dir):
     outcomes = """
         SELECT adobe_tracking_id, NOT bool_or(report_date - DATE '2023-07-08' BETWEEN 22 AND 28)
@@ -145,6 +187,19 @@ def test_segments_are_tight_and_hold_their_nearest_accounts(spark, request, fold
     assert (found.distance**2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_planted_tastes_come_back_as_segments(spark, tmp_path):
+    random = Random(8)
+    tastes = {str(number): CONTENT_TYPES[number % 4] for number in range(120)}
+    facts = [fact(account=None), fact(with_ads=-1), fact(with_ads=None), fact(content_types="")]
+    for account, taste in tastes.items():
+        facts.append(fact(account=account, content_types=taste.upper(), with_ads=5000))
+        facts.append(fact(account=account, with_ads=random.uniform(1, 1000)))
+    found = viewer_segments(spark, write_tables(tmp_path, fact_history=facts)).collect()
+    pairs = {(tastes[row.adobe_tracking_id], row.segment) for row in found}
+    assert len(found) == 120
+    assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3]
+
+
 def test_accounts_with_one_taste_form_one_segment(spark, tmp_path):
     data_dir = write_tables(tmp_path, fact_history=[fact(account=name) for name in ("", "a")])
     segments = viewer_segments(spark, data_dir).select("segment", "distance")
@@ -170,7 +225,7 @@ def test_the_forecast_follows_rhythm_and_growth_through_an_outage(spark, tmp_pat
     baseline = sum(ads[day] for day in DateRange(date(2023, 6, 25), date(2023, 7, 22))) / 28
     horizon = DateRange(date(2023, 7, 23), date(2023, 8, 5))
     assert_same_rows(
-        ad_units_forecast(spark, write_tables(tmp_path, viewing_records=viewing)),
+        ad_units_forecast(spark, write_tables(tmp_path, viewing_records=viewing + ODD_RECORDS)),
         [("Web", day, ads.get(day, 0.0), baseline, ads_on(day)) for day in horizon]
         + [(devices, day, 0.0, 0.0, 0.0) for devices in ("TV", "Mobile") for day in horizon],
     )
@@ -180,7 +235,7 @@ def test_a_planted_effect_of_ads_is_found_despite_habits_and_seasons(spark, tmp_
     random = Random(6)
     saturdays = [date(2023, 7, 1) + timedelta(weeks=n) for n in range(5)]
     effects = {"Movies": -0.2, "TV": 0.0}
-    viewing, tiers, later_hours = [], [], Counter()
+    viewing, tiers, later_hours = list(ODD_RECORDS), [], Counter()
     for account in map(str, range(400)):
         tiers += [snapshot(account, day) for day in saturdays]
         for genre, effect in effects.items():

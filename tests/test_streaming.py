@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input arrives and wherever they are stopped."""
 
+import os
 from datetime import datetime
 from random import Random
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.building import AUGUST_1, deliver, fact, record, snapshot, write_tables
+from tests.building import AUGUST_1, deliver, fact, frame, record, snapshot, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from viewtally.jobs import all_jobs
 from viewtally.sources import Warehouse
@@ -42,6 +43,22 @@ def test_crashes_neither_lose_nor_double_rows(spark, scattered_dir, out_dir, cra
     assert_matches_sql(result, sql_for(name), scattered_dir)
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, viewing_records=[record()])
+    tables.stream_viewing_dedup(spark, data_dir, out_dir)
+    copy = record(loaded_at=datetime(2024, 1, 1))
+    restored = deliver(tmp_path, "viewing_records", [copy, record(account="b")])
+    os.utime(restored, (at(0).timestamp(),) * 2)
+    assert tables.stream_viewing_dedup(spark, data_dir, out_dir).first().record_count == 2
+
+
+def test_an_input_partitioned_by_day_can_be_streamed(spark, tmp_path):
+    viewing = frame(spark, "viewing_records", [record()] * 2)
+    viewing.write.partitionBy("adobe_date").parquet(str(tmp_path / "viewing_records.parquet"))
+    totals = tables.stream_viewing_dedup(spark, str(tmp_path))
+    assert_same_rows(totals.select("adobe_date", "record_count"), [(AUGUST_1, 1)])
+
+
 def test_a_late_record_corrects_an_alert(spark, tmp_path, out_dir):
     def alerts():
         return monitors.stream_ad_cap_alerts(spark, str(tmp_path), out_dir, cap_seconds=120)

@@ -11,6 +11,9 @@ from viewtally.functions.dates import on_days
 from viewtally.sources.files import SharedPath
 from viewtally.sources.stored import StoredTable
 
+# By default a stream ignores files dated a week before its newest one, such as restored ones.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, days: Iterable[date] | None = None
@@ -42,7 +45,7 @@ def read_stream(
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).select(*schema.names)

@@ -87,7 +87,7 @@ class StoredTable:
         return not set(self.days()).isdisjoint(days)
 
     def unused_folders(self) -> list[str]:
-        """List the folders of failed and outdated writes, for a retention policy to act on."""
+        """List the folders of outdated, failed and still running writes, for a retention policy."""
         used = {write.folder for write in self._writes}
         names = SharedPath(self._spark, self.path).names()
         return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in used]
