@@ -70,6 +70,14 @@ def test_facts_of_all_tiers_keep_viewers_without_a_snapshot(inputs):
     assert_same_rows(free, build_facts(inputs, RUN_DAY, "Free"))
 
 
+def test_inputs_can_come_from_the_catalog_and_the_run_day_from_the_clock(spark, inputs):
+    for name, table in vars(inputs).items():
+        table.createOrReplaceTempView(name)
+    facts = build_facts(FactInputs(*map(spark.table, vars(inputs))), tier="Free")
+    cells = daily_cells(facts).select("account_entitlement", "content_types")
+    assert_same_rows(cells, [("Free", "TV-Others")])
+
+
 def test_the_run_day_decides_which_originals_are_recent(inputs):
     def originals_on(run_day: date):
         facts = build_facts(inputs, run_day, tier=None)

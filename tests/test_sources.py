@@ -122,6 +122,14 @@ def test_replaced_days_stay_replaced_through_later_changes(table, rows, stored):
     assert stored([]) == ""
 
 
+def test_replacing_days_by_themselves_gathers_their_files(table, rows, stored):
+    table.append(rows("2e")).append(rows("2f"))
+    table.replace_days(table.read([MAY[2]]))
+    assert stored() == "1a 2b 2c 2e 2f 3d"
+    assert all("/write=v4-" in file for file in table.read([MAY[2]]).inputFiles())
+    assert len(table.unused_folders()) == 2
+
+
 def test_some_rows_of_a_replaced_day_can_be_kept(table, rows, stored):
     table.replace_days(rows("2x 4y"), keep=F.col("value") == "c")
     assert stored() == "1a 2c 2x 3d 4y"

@@ -44,6 +44,7 @@ def _profiles(facts: DataFrame) -> DataFrame:
 
 def _with_segments(accounts: DataFrame, segments: int, seed: int) -> DataFrame:
     if accounts.isEmpty():
+        # The limit tells the planner, too, that there is nothing to join.
         return accounts.limit(0).withColumn("segment", F.lit(0))
     points = accounts.withColumn("features", array_to_vector(F.col("profile")))
     # The block solver fails when there are fewer different profiles than segments.

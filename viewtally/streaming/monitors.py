@@ -68,6 +68,7 @@ def stream_ad_cap_alerts(
 
     A late record can move the moment at which the cap was crossed, so all breaks are kept in
     ``ad_breaks`` and the alerts of the accounts and days in a batch are worked out again.
+    Earlier alerts are not revisited, so another cap needs another ``out_dir``.
     """
     warehouse = Warehouse(spark, out_dir)
     breaks, alerts = warehouse.table("ad_breaks"), warehouse.table("ad_cap_alerts")
