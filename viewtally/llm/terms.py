@@ -6,29 +6,50 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from viewtally.llm.rows import TEXT
-from viewtally.llm.words import ALPHANUMERIC, Words, as_lists, distinct, per_text, spaced_out
+from viewtally.llm.words import (
+    ALPHANUMERIC,
+    Words,
+    as_lists,
+    distinct,
+    hash_spans,
+    mix,
+    per_text,
+    spaced_out,
+)
 
 # Shorter words are mostly function words, which every topic shares.
 _CONTENT_WORD_BYTES = 6
+_STEM_BYTES = 5
 
 
-def terms_of(texts: pa.Array) -> Words:
-    """Split texts into terms: runs of letters and digits in lower case."""
-    return Words.of(pc.utf8_lower(spaced_out(texts)), ALPHANUMERIC)
+def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes of all terms, and for each the number of its text, in ascending order.
+
+    Terms are runs of letters and digits in lower case, and the stems of the longer ones, through
+    which a model knows other forms of the words that it has seen.
+    """
+    words = _words(texts)
+    is_long = words.ends - words.starts > _STEM_BYTES
+    hashes = np.repeat(words.hashes(), 1 + is_long)
+    starts = words.starts[is_long]
+    stem_places = (np.cumsum(1 + is_long) - 1)[is_long]
+    hashes[stem_places] = mix(hash_spans(words.data, starts, starts + _STEM_BYTES))
+    return hashes, np.repeat(words.owners(), 1 + is_long)
 
 
 def distinct_terms(text: Column | str) -> Column:
     """Return the hashes of a text's distinct terms."""
 
     def listed(texts: pa.Array) -> pa.Array:
-        terms = terms_of(texts)
-        return as_lists([distinct(own) for own in np.split(terms.hashes(), terms.bounds[1:])[:-1]])
+        hashes, owners = terms_of(texts)
+        ends = np.searchsorted(owners, np.arange(len(texts)), side="right")
+        return as_lists([distinct(own) for own in np.split(hashes, ends)[:-1]])
 
     return per_text(listed, "array<long>", text)
 
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Add stand-ins for tables that lack them: ``n_tokens``, the number of terms, and ``topic``.
+    """Add stand-ins for tables that lack them: ``n_tokens``, the number of words, and ``topic``.
 
     Content words are hashed into ``topics`` groups, and a text's topic is the group that it uses
     most (the first of equal ones), so texts that dwell on the same words meet. A text without
@@ -36,12 +57,16 @@ def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        terms = terms_of(texts)
-        is_content = terms.ends - terms.starts >= _CONTENT_WORD_BYTES
-        slots = terms.owners() * topics + (terms.hashes() % np.uint64(topics)).view(np.int64)
+        words = _words(texts)
+        is_content = words.ends - words.starts >= _CONTENT_WORD_BYTES
+        slots = words.owners() * topics + (words.hashes() % np.uint64(topics)).view(np.int64)
         use = np.bincount(slots[is_content], minlength=len(texts) * topics).reshape(-1, topics)
         topic = pa.array(use.argmax(axis=1), mask=~use.any(axis=1))
-        return pa.record_batch({"n_tokens": terms.counts(), "topic": topic}).to_struct_array()
+        return pa.record_batch({"n_tokens": words.counts(), "topic": topic}).to_struct_array()
 
     described = per_text(describe, "n_tokens long, topic long", TEXT)
     return docs.withColumns({"n_tokens": described["n_tokens"], "topic": described["topic"]})
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(spaced_out(texts)), ALPHANUMERIC)

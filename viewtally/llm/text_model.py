@@ -44,9 +44,9 @@ class TextModel:
         known, weights = self.terms.view(np.uint64), self.term_weights
 
         def score(texts: pa.Array) -> pa.Array:
-            terms = terms_of(texts)
-            columns = pc.index_in(terms.hashes(), pa.array(known)).fill_null(-1).to_numpy()
-            entries = distinct((terms.owners() * len(known) + columns)[columns >= 0])
+            terms, owners = terms_of(texts)
+            columns = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
+            entries = distinct((owners * len(known) + columns)[columns >= 0])
             owners, columns = np.divmod(entries, max(len(known), 1))
             return pa.array(np.bincount(owners, weights[columns], len(texts)), pa.float64())
 
