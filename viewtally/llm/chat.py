@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.arrays import let, running
 from viewtally.llm.rows import as_text
-from viewtally.operators.joins import join_dimension, with_true_size
+from viewtally.operators.joins import stored_for_join
 
 _LAST_TURN = 2**63 - 1
 
@@ -105,7 +105,7 @@ def _with_parts(rows: DataFrame, segment_turns: int) -> DataFrame:
         .withColumn("earlier", F.sum("tied").over(in_segment.orderBy("place")) - F.col("tied"))
     )
     rank = F.col("earlier") + F.pmod(F.xxhash64("speaker", "text"), F.col("tied"))
-    placed = join_dimension(rows, with_true_size(crowded), ["segment", "place"], "left")
+    placed = rows.join(stored_for_join(crowded), ["segment", "place"], "left")
     return placed.withColumn("part", F.zeroifnull(F.floor(rank / segment_turns)))
 
 

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from viewtally.llm.rows import CONTENT, ID, TEXT, as_text, content_hash, without_rows
 from viewtally.llm.templates import WORD, Templates
 from viewtally.llm.words import chunks
-from viewtally.operators.joins import join_dimension
-from viewtally.sources import materialize
+from viewtally.operators.joins import stored_for_join
 
 _ITEM_ID = "item_id"
 _MIN_FIXED_WORDS = 4
@@ -61,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     columns are ignored.
     """
     window = rules.window
-    items = materialize(
+    items = stored_for_join(
         _windows(
             benchmark,
             _ITEM_ID,
@@ -79,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     per_width = dict(items.groupBy("width").count().collect())
     sieve = _bitmap_sieve(items, sum(per_width.values()))
     passages = _windows(docs, ID, sorted(per_width), sieve).drop("kinds", "width")
-    words = join_dimension(passages, items, ["window"]).select(
+    words = passages.join(items, "window").select(
         ID,
         CONTENT,
         "item",
@@ -102,13 +101,13 @@ def flag_contamination(
     """
     figures = ("matched_words", "coverage", "changed_slots")
     longest_first = F.struct((-F.col("matched_words")).alias("rank"), _ITEM_ID, *figures)
-    found = materialize(
+    found = stored_for_join(
         find_leaks(docs, benchmark, rules)
         .groupBy(F.struct(ID, CONTENT).alias("row"))
         .agg(F.count("*").alias("n_items"), F.min(longest_first).alias("leak"))
     )
     rows = docs.select(F.struct(ID, content_hash(TEXT).alias(CONTENT)).alias("row"))
-    return join_dimension(rows, found, ["row"], "left").select(
+    return rows.join(found, "row", "left").select(
         f"row.{ID}",
         F.isnotnull("n_items").alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -121,8 +120,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """Return the rows in which ``find_leaks`` finds nothing, with all their columns."""
-    leaking = materialize(find_leaks(docs, benchmark, rules).select(ID, CONTENT))
-    return without_rows(docs, leaking, [TEXT])
+    return without_rows(docs, find_leaks(docs, benchmark, rules), [TEXT])
 
 
 def _windows(table: DataFrame, id_column: str, widths: Sequence[int], sieve: _Sieve) -> DataFrame:

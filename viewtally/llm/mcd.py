@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.joins import join_dimension
-from viewtally.sources import materialize
+from viewtally.operators.joins import stored_for_join
 
 _SHELLS_PER_E_FOLD = 8
-_SETTLED_LOG_DETERMINANT = 0.02
+_SETTLED_LOG_DETERMINANT = 0.05
 _REWEIGHTING_LEVEL = 0.975
 _QUARTILE_GAP_IN_SIGMAS = 1.349
 
@@ -39,7 +38,7 @@ def fit_mcd(
     squared ``tolerances`` are added to each covariance's diagonal, as in the regularised estimator
     of Boudt et al. (2020), because a feature that is mostly constant would make it singular.
     """
-    estimates = materialize(_from_medians(points, tolerances))
+    estimates = stored_for_join(_from_medians(points, tolerances))
     for _ in range(max_steps):
         estimates = _refit(points, estimates, tolerances, support)
         if estimates.where(F.abs("progress") > _SETTLED_LOG_DETERMINANT).isEmpty():
@@ -112,7 +111,7 @@ def _refit(
     terms += [f"{a} * {b}" for a, b in combinations_with_replacement(terms, 2)]
     sums = F.expr(f"array(double(count(*)), {', '.join(f'sum({term})' for term in terms)})")
     shells = (
-        join_dimension(points, estimates, ["group"])
+        points.join(estimates, "group")
         .groupBy("group", shell.alias("shell"))
         .agg(sums.alias("sums"), F.max("log_determinant").alias("before"))
     )
@@ -120,7 +119,7 @@ def _refit(
     def solve(group: pa.Table) -> pa.Table:
         return _estimate(group.sort_by("shell"), np.array(tolerances), support)
 
-    return materialize(shells.groupBy("group").applyInArrow(solve, _ESTIMATES))
+    return stored_for_join(shells.groupBy("group").applyInArrow(solve, _ESTIMATES))
 
 
 def _estimate(shells: pa.Table, tolerances: np.ndarray, support: float | None) -> pa.Table:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from viewtally.llm.mcd import chi_square_quantile, fit_mcd, squared_distance
 from viewtally.llm.rows import CONTENT, ID, TEXT, content_hash, without_rows
 from viewtally.llm.text_statistics import COUNTS, FEATURES, feature_vector, text_counts
-from viewtally.operators.joins import join_dimension
 from viewtally.sources import materialize
 
 
@@ -88,7 +87,7 @@ def _peer_groups(rules: QualityRules) -> Column:
 def _with_closest_model(rows: DataFrame, models: DataFrame, rules: QualityRules) -> DataFrame:
     names = [f"model_{level}" for level in range(len(rules.peer_columns) + 1)]
     for level, name in enumerate(names):
-        usable = models.where(F.col("model.points") >= (rules.min_peers if level else 0))
         keyed = rows.withColumn("group", F.col("groups")[level])
-        rows = join_dimension(keyed, usable.withColumnRenamed("model", name), ["group"], "left")
-    return rows.withColumn("model", F.coalesce(*reversed(names)))
+        rows = keyed.join(models.withColumnRenamed("model", name), "group", "left")
+    populous = [F.when(F.col(name)["points"] >= rules.min_peers, F.col(name)) for name in names]
+    return rows.withColumn("model", F.coalesce(*reversed(populous), names[0]))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.joins import fits_broadcast
+from viewtally.operators.joins import stored_for_join
 
 ID = "doc_id"
 TEXT = "text"
@@ -28,8 +28,6 @@ def without_rows(docs: DataFrame, unwanted: DataFrame, content: Sequence[str]) -
 
     Texts are shuffled only if the names are too many to broadcast.
     """
-    names = unwanted.select(F.col(ID).alias("id"), F.col(CONTENT).alias("hash"))
-    if fits_broadcast(names):
-        names = F.broadcast(names)
+    names = stored_for_join(unwanted.select(F.col(ID).alias("id"), F.col(CONTENT).alias("hash")))
     own_hash = content_hash(*[docs[column] for column in content])
     return docs.join(names, docs[ID].eqNullSafe(names["id"]) & (own_hash == names["hash"]), "anti")

@@ -19,7 +19,7 @@ from viewtally.llm.text_model import (
     telling_terms,
 )
 from viewtally.llm.text_statistics import FEATURES, feature_vector, text_counts
-from viewtally.operators.joins import join_dimension
+from viewtally.operators.joins import stored_for_join
 from viewtally.sources import materialize
 
 # Sites that differ no more than chance would make them get this many pseudo-documents.
@@ -72,7 +72,7 @@ def score_quality(
         )
     ).withColumn("p", _sigmoid(F.col("log_odds")))
 
-    sections = materialize(
+    sections = stored_for_join(
         texts.dropDuplicates(["site", "section", "content"])
         .groupBy("site", "section")
         .agg(
@@ -81,7 +81,7 @@ def score_quality(
             F.sum(F.col("p") ** 2).alias("squares"),
         )
     )
-    sites = materialize(_sites(sections))
+    sites = stored_for_join(_sites(sections))
     corpus_rate, site_strength, section_strength = _priors(sites)
 
     def shrunk(level: str, towards: Column, strength: float) -> Column:
@@ -95,8 +95,8 @@ def score_quality(
     evidence = F.col("log_odds") - math.log((good + 1) / (bad + 1))
     quality = F.round(_sigmoid(evidence + F.log(prior / (1 - prior))), 6)
 
-    placed = join_dimension(texts, sections.drop("squares"), ["site", "section"])
-    return join_dimension(placed, sites.select("site", "site_n", "site_sum"), ["site"]).select(
+    placed = texts.join(sections.drop("squares"), ["site", "section"])
+    return placed.join(sites.select("site", "site_n", "site_sum"), "site").select(
         F.col("id").alias(id_column),
         (quality >= 0.5).alias("kept"),
         quality.alias("quality"),
