@@ -73,12 +73,13 @@ def rotate_perspectives(
             F.sort_array(F.collect_set(F.struct("place", "speaker", "text"))).alias("turns"),
         )
     )
+    participant = F.col("participant")
     speakers = F.array_distinct(F.array_compact("turns.speaker"))
     views = segments.withColumn(
         "participant", F.explode(F.array_remove(speakers, template.system_role))
     )
     views = views.withColumn(
-        "messages", F.transform("turns", lambda turn: _message(turn, F.col("participant"), template))
+        "messages", F.transform("turns", lambda turn: _message(turn, participant, template))
     )
     rendered = F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n")))
     examples = views.select(

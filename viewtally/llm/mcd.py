@@ -64,7 +64,8 @@ def chi_square_cdf(value: float, degrees: int) -> float:
     if half <= 0:
         return 0.0
     later_terms = np.cumprod(half / (shape + np.arange(1, 50 + 3 * math.ceil(half))))
-    return math.exp(shape * math.log(half) - half - math.lgamma(shape + 1)) * (1 + later_terms.sum())
+    first_term = math.exp(shape * math.log(half) - half - math.lgamma(shape + 1))
+    return first_term * (1 + later_terms.sum())
 
 
 def chi_square_quantile(level: float, degrees: int) -> float:
@@ -88,7 +89,9 @@ def _from_medians(points: DataFrame, tolerances: Sequence[float]) -> DataFrame:
         for i, t in enumerate(tolerances)
     ]
     centre = ", ".join(f"q{i}[1]" for i in dimensions)
-    diagonal = ", ".join(f"1 / {spreads[i]}" if i == j else "0D" for i in dimensions for j in dimensions)
+    diagonal = ", ".join(
+        f"1 / {spreads[i]}" if i == j else "0D" for i in dimensions for j in dimensions
+    )
     return (
         points.groupBy("group")
         .agg(F.count("*").alias("points"), *quartiles)

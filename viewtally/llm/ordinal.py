@@ -35,9 +35,10 @@ def fit_cumulative_link(
     scale = 1 / np.sqrt(np.bincount(columns, values**2, n_features) / 50 + penalty)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Thresholds are held as the first one and the logarithms of the gaps, so they stay sorted."""
+        """Thresholds stay sorted by being held as the first one and the logarithms of the gaps."""
         cuts = point[n_features:]
-        return point[:n_features] * scale, np.concatenate([cuts[:1], np.exp(cuts[1:].clip(-30, 30))])
+        gaps = np.concatenate([cuts[:1], np.exp(cuts[1:].clip(-30, 30))])
+        return point[:n_features] * scale, gaps
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = unpack(point)

@@ -52,7 +52,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     measured = measured.withColumns(
         {"base_failed": (words < rules.min_words) | is_repetitive, "x": feature_vector()}
     )
-    peers = materialize(measured.where(~F.col("base_failed")).select(CONTENT, "groups", "x").distinct())
+    passing = measured.where(~F.col("base_failed"))
+    peers = materialize(passing.select(CONTENT, "groups", "x").distinct())
     models = fit_mcd(
         peers.select(F.explode("groups").alias("group"), "x"),
         [feature.tolerance for feature in FEATURES.values()],

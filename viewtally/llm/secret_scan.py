@@ -20,7 +20,10 @@ CORE_KINDS = ("assign", "access", "hex")
 
 # What credentials look like: generic forms first, then well-known formats.
 _PATTERNS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"(?i:password|passwd|secret|token|api_?key)"
+        r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": "AKIA[A-Z0-9]{12,}",
     "hex": "[0-9a-f]{32,}",
     "pem": (
@@ -82,7 +85,7 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        changed = [_redacted(text, found, marker) if found else None for text, found in _scanned(texts)]
+        changed = [_redacted(t, found, marker) if found else None for t, found in _scanned(texts)]
         return pa.array(changed, pa.string())
 
     return docs.withColumn(TEXT, F.coalesce(per_text(redact, "string", TEXT), F.col(TEXT)))

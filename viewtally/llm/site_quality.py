@@ -55,7 +55,8 @@ def score_quality(
 
     A null text is judged as an empty one; texts of any length are read whole. Null is an id, host
     or path like any other. Repeated rows stay repeated, and copies within a path count once. With
-    no labels every probability is one half. An empty table gives no rows. Other columns are ignored.
+    no labels every probability is one half. An empty table gives no rows. Other columns are
+    ignored.
     """
     measured = docs.select(
         F.col(id_column).alias("id"),

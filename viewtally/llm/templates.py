@@ -82,7 +82,8 @@ class Templates:
             return _flags(pc.is_in(folded, pa.array(listed)))
 
         kinds, owners = np.full(len(written), WORD, np.int8), words.owners()
-        is_capitalised = _flags(pc.and_not(pc.not_equal(written, folded), pc.utf8_is_upper(written)))
+        has_capital = pc.not_equal(written, folded)
+        is_capitalised = _flags(pc.and_not(has_capital, pc.utf8_is_upper(written)))
         kinds[(is_capitalised & ~is_among(_SENTENCE_OPENERS)) | is_among(_PRONOUNS)] = NAME
         is_number = byte_table(string.digits)[words.data[words.starts]] | is_among(_NUMBER_WORDS)
         follows_number = np.roll(is_number, 1) & (np.diff(owners, prepend=-1) == 0)

@@ -57,7 +57,9 @@ class TextModel:
         return sum((features[i] * w for i, w in enumerate(self.feature_weights)), F.lit(0.0))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Training) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, training: Training
+) -> DataFrame:
     """Return the ``example`` key, ``grade``, ``text`` and ``terms`` of the documents to learn from.
 
     Labels that are null, negative or without an id are left out; of an id's several labels the
@@ -87,7 +89,7 @@ def telling_terms(examples: DataFrame, training: Training) -> DataFrame:
     )
 
     def entropy(*parts: Column) -> Column:
-        return sum(F.when(part > 0, -part * F.log(part / sum(parts))).otherwise(0.0) for part in parts)
+        return sum(F.when(n > 0, -n * F.log(n / sum(parts))).otherwise(0.0) for n in parts)
 
     having = (F.col("raised"), F.col("plain"))
     lacking = (raised - having[0], total - raised - having[1])

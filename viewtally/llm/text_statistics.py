@@ -96,7 +96,7 @@ def _count(texts: pa.Array) -> pa.Array:
         "n_repeat_words": per_owner(owners[_in_repeated_window(hashes, owners)]),
         "n_lines": per_owner(line_owners),
         "n_distinct_words": words.counts() - per_owner(owners[_repeats(hashes, owners)[1]]),
-        **{name: bytes_per_text(kind.take(words.data)) for name, kind in _CHARACTER_CLASSES.items()},
+        **{n: bytes_per_text(table.take(words.data)) for n, table in _CHARACTER_CLASSES.items()},
     }
     return pa.record_batch(counts).to_struct_array()
 
