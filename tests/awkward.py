@@ -7,12 +7,12 @@ import math
 from datetime import date, datetime, time, timedelta
 from random import Random
 
-from tests.building import cell, fact, listed, original, record, snapshot
+from tests.building import cell, fact, listed, original, record, request, snapshot
 from viewtally.functions.labels import LEGACY_SPELLINGS
 
 HOT_ACCOUNT, HOT_TITLE, HOT_DAY = "0" * 32, "The Hit", date(2023, 5, 13)
 
-# The edges of the jobs' default ranges, of years and of summer time, and a reset clock.
+# The edges of the replayed ranges, of years and of summer time, and a reset clock.
 DAYS = [
     date.fromisoformat(day)
     for day in """
@@ -74,6 +74,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "original_programs": [original(pick(TITLES[:16]), pick(reported)) for _ in range(150)],
         "fact_history": history + history[:50],
         "daily_dash": dash + dash[:40] + reloaded,
+        "erasure_requests": [request(account) for account in (None, "", "a1", "a1", "a2 ", "A3")],
     }
 
 

@@ -99,6 +99,11 @@ def original(program: str | None, day: date | None) -> dict:
     return {"program": program, "base_date": day}
 
 
+def request(account: str | None) -> dict:
+    """A request for erasure."""
+    return {"adobe_tracking_id": account, "request_date": AUGUST_1}
+
+
 def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
     """Return rows as a DataFrame with the declared schema of an input table."""
     return spark.createDataFrame(_arrow_table(name, rows), TABLES[name])

@@ -1,16 +1,23 @@
 """The shared Spark session and input folders."""
 
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 from viewtally.operators.joins import BROADCAST_SETTING
 from viewtally.session import local_session
-from viewtally.sources import StoredTable
+from viewtally.sources import StoredTable, Warehouse
+
+
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
@@ -23,12 +30,12 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +53,26 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def stored(spark, out_dir) -> Callable[[str], StoredTable]:
+    """Open a table of ``out_dir`` as a newly started job would find it."""
+    return lambda name: Warehouse(spark, out_dir).table(name)
+
+
+@pytest.fixture(scope="module")
+def written_plans(spark) -> Iterator[dict[SparkSession, list[str]]]:
+    """Record, by session, the physical plan of every DataFrame that is written."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans[writer._spark].append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""

@@ -4,11 +4,14 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.building import fact, frame, listed, record, write_tables
+from tests.building import deliver, fact, frame, listed, record, write_tables
 from tests.comparing import plan_of, rows_of
 from viewtally.schemas import VIEWING_RECORDS, SchemaError
 from viewtally.sources import Mark, StoredTable, Warehouse, materialize, read_stream, read_table
@@ -53,6 +56,48 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path, read):
         read(spark, str(tmp_path), "viewing_records")
 
 
+@pytest.mark.parametrize("read", [read_table, read_stream])
+@pytest.mark.parametrize(
+    ("place", "spoil", "message"),
+    [
+        (0, lambda table: table.drop_columns("week"), "week is missing"),
+        (1, lambda table: table.drop_columns("week"), "week is missing"),
+        (2, lambda table: table.set_column(2, "week", [["31"]]), "week is string"),
+        (2, lambda table: table.append_column("note", [["x"]]), "note is not expected"),
+    ],
+)
+def test_every_file_of_a_folder_is_checked(spark, tmp_path, read, place, spoil, message):
+    files = [deliver(tmp_path / "a b", "fact_history", [fact()]) for _ in range(3)]
+    pq.write_table(spoil(pq.read_table(files[place])), files[place])
+    with pytest.raises(SchemaError, match=f"{files[place].name}: {message}"):
+        read(spark, str(tmp_path / "a b"), "fact_history")
+
+
+def test_files_are_checked_in_a_store_that_only_spark_can_read(spark, tmp_path):
+    files = [deliver(tmp_path, "viewing_records", [record()]) for _ in range(2)]
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./in", tmp_path.as_uri())
+    assert read_table(spark, "viewfs://lake/in", "viewing_records").count() == 2
+    pq.write_table(pq.read_table(files[1]).drop_columns("franchise"), files[1])
+    with pytest.raises(SchemaError, match="franchise is missing"):
+        read_table(spark, "viewfs://lake/in", "viewing_records")
+
+
+def test_a_plain_read_of_a_stored_table_fails_instead_of_mixing_versions(spark, table, rows):
+    table.replace_days(rows("2x"))
+    for reader in (spark.read, spark.read.schema(table.schema)):
+        with pytest.raises(Py4JJavaError, match="READ_ME"):
+            reader.parquet(table.path).collect()
+    with pytest.raises(pa.ArrowInvalid, match="READ_ME"):
+        pq.read_table(table.path)
+
+
+def test_a_table_knows_which_days_have_changed(spark, table, rows):
+    table.append(rows("4x")).drop_days([MAY[1]])
+    reopened = StoredTable(spark, table.path)
+    changes = [reopened.days_changed_after(version) for version in (1, 2, 3)]
+    assert changes == [[MAY[1], MAY[4]], [MAY[1]], []]
+
+
 def test_order_case_and_extra_columns_of_raw_inputs_do_not_matter(spark, tmp_path):
     viewing = frame(spark, "viewing_records", [record()])
     shuffled = viewing.select(F.lit(1).alias("new"), *[c.upper() for c in viewing.columns[::-1]])
@@ -127,7 +172,7 @@ def test_replacing_days_by_themselves_gathers_their_files(table, rows, stored):
     table.replace_days(table.read([MAY[2]]))
     assert stored() == "1a 2b 2c 2e 2f 3d"
     assert all("/write=v4-" in file for file in table.read([MAY[2]]).inputFiles())
-    assert len(table.unused_folders()) == 2
+    assert len([name for name in table.unused_folders() if "/write=v1-" not in name]) == 2
 
 
 def test_some_rows_of_a_replaced_day_can_be_kept(table, rows, stored):

@@ -50,6 +50,8 @@ TITLE_DURATIONS = _schema(display_name=_TEXT, set_duration=_INT)
 
 ORIGINAL_PROGRAMS = _schema(program=_TEXT, base_date=_DATE)
 
+ERASURE_REQUESTS = _schema(adobe_tracking_id=_TEXT, request_date=_DATE)
+
 FACTS = _schema(
     adobe_tracking_id=_TEXT,
     adobe_date=_DATE,
@@ -104,6 +106,7 @@ TABLES = {
     "fact_history": FACTS,
     "facts": FACTS,
     "daily_dash": DAILY_DASH,
+    "erasure_requests": ERASURE_REQUESTS,
 }
 
 

@@ -1,6 +1,6 @@
 """Reading input tables and storing results."""
 
-from viewtally.sources.inputs import read_stream, read_table
+from viewtally.sources.inputs import read_hand_kept, read_stream, read_table
 from viewtally.sources.scratch import materialize
 from viewtally.sources.stored import Mark, StoredTable, days_in
 from viewtally.sources.warehouse import Warehouse
@@ -11,6 +11,7 @@ __all__ = [
     "Warehouse",
     "days_in",
     "materialize",
+    "read_hand_kept",
     "read_stream",
     "read_table",
 ]

@@ -19,18 +19,19 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
-    def first_data_file(self) -> str | None:
-        """Return a file at or under the path that Spark would read, without listing them all."""
-        entries = self._fs.listStatusIterator(self._path)
-        while entries.hasNext():
+    def data_files(self, limit: int) -> list[str]:
+        """Name up to ``limit`` files here that Spark would read, without listing them all."""
+        if not self.exists():
+            return []
+        found, entries = [], self._fs.listStatusIterator(self._path)
+        while len(found) < limit and entries.hasNext():
             entry = entries.next()
             if entry.getPath().getName().startswith(("_", ".")):
                 continue
             path = entry.getPath().toString()
-            found = path if entry.isFile() else SharedPath(self._spark, path).first_data_file()
-            if found:
-                return found
-        return None
+            inner = SharedPath(self._spark, path)
+            found += [path] if entry.isFile() else inner.data_files(limit - len(found))
+        return found
 
     def names(self) -> list[str]:
         """List the entries of a folder in name order; a missing folder has none."""
@@ -55,3 +56,15 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")
+
+    def move_to(self, path: str) -> None:
+        """Rename to a path that is not taken, making its parent folder if need be."""
+        target = SharedPath(self._spark, path)
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self._path.toString()} to {path}")
+
+    def delete(self) -> None:
+        """Delete a folder that this run has made, with all that is in it."""
+        if not self._fs.delete(self._path, True):
+            raise OSError(f"could not delete {self._path.toString()}")

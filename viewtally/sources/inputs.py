@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from viewtally import schemas
 from viewtally.functions.dates import on_days
 from viewtally.sources.files import SharedPath
+from viewtally.sources.layouts import one_file_per_layout
 from viewtally.sources.stored import StoredTable
 
 # By default a stream ignores files dated a week before its newest one, such as restored ones.
@@ -20,28 +21,36 @@ def read_table(
 ) -> DataFrame:
     """Read the table that a job stored as ``<data_dir>/<name>``, else ``<name>.parquet`` there.
 
-    Raises ``SchemaError`` for missing or mistyped columns, which Parquet would otherwise read as
-    nulls or reject only in the middle of a job. ``days`` restricts a dated table to those days.
+    Raises ``SchemaError`` if any file lacks or mistypes a column, which Parquet would otherwise
+    read as nulls or reject only in the middle of a job. ``days`` restricts a dated table.
     """
     stored = StoredTable(spark, f"{data_dir}/{name}")
     if stored.exists():
-        schema, rows = _declared_schema(name, stored.schema), stored.read()
+        rows = stored.read().select(*_declared_schema(name, stored.schema).names)
     else:
-        path = f"{data_dir}/{name}.parquet"
-        schema = _checked_against_files(spark, path, name)
-        rows = spark.read.schema(schema).parquet(path)
-    rows = rows.select(*schema.names)
+        rows = _read_files(spark, data_dir, name)
     if days is None:
         return rows
     return rows.where(on_days("report_date" if name == "account_days" else schemas.DAY, days))
 
 
+def read_hand_kept(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that people edit: from its files, if there are any, not from a stored copy."""
+    has_files = SharedPath(spark, f"{data_dir}/{name}.parquet").exists()
+    return (_read_files if has_files else read_table)(spark, data_dir, name)
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream ``<data_dir>/<name>.parquet``, which is one file or a folder that files arrive in."""
+    """Stream ``<data_dir>/<name>.parquet``, which is one file or a folder that files arrive in.
+
+    Once a stored table has taken the place of those files they are out of date, and are refused.
+    """
+    if StoredTable(spark, f"{data_dir}/{name}").exists():
+        raise ValueError(f"{name} is a stored table in {data_dir}, which a stream cannot follow")
     path = f"{data_dir}/{name}.parquet"
-    schema = _checked_against_files(spark, path, name)
+    schema = check_files(spark, data_dir, name)
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -51,19 +60,41 @@ def read_stream(
     return reader.parquet(path).select(*schema.names)
 
 
-def _checked_against_files(spark: SparkSession, path: str, name: str) -> StructType:
-    location = SharedPath(spark, path)
-    sample = location.first_data_file() if location.exists() else None
-    if sample is None:
+def check_files(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """Hold every file of an input table to the declared schema, and return that."""
+    found = file_schemas(spark, f"{data_dir}/{name}.parquet")
+    declared = _form_of(name, next(iter(found.values())))
+    for file, schema in found.items():
+        _require(f"{name} in {file}", schema, declared)
+    return declared
+
+
+def file_schemas(spark: SparkSession, path: str) -> dict[str, StructType]:
+    """Return each schema that occurs at or under ``path``, by the name of a file that has it."""
+    examples = one_file_per_layout(spark, path)
+    if not examples:
         raise FileNotFoundError(f"{path} holds no data files")
-    reader = spark.read if location.is_file() else spark.read.option("basePath", path)
-    return _declared_schema(name, reader.parquet(sample).schema)
+    is_folder = not SharedPath(spark, path).is_file()
+    reader = spark.read.option("basePath", path) if is_folder else spark.read
+    return {file: reader.parquet(file).schema for file in examples}
+
+
+def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    schema = check_files(spark, data_dir, name)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(*schema.names)
 
 
 def _declared_schema(name: str, found: StructType) -> StructType:
-    declared = schemas.TABLES[name]
-    if declared is schemas.DAILY_DASH and schemas.has_duration_ranges(found):
-        declared = schemas.RANGED_DAILY_DASH
-    # Stored facts are carried into later builds whole, so an unknown column would be lost.
-    schemas.require_columns(name, found, declared, allow_extra=declared is not schemas.FACTS)
+    declared = _form_of(name, found)
+    _require(name, found, declared)
     return declared
+
+
+def _form_of(name: str, found: StructType) -> StructType:
+    is_migrated = name == "daily_dash" and schemas.has_duration_ranges(found)
+    return schemas.RANGED_DAILY_DASH if is_migrated else schemas.TABLES[name]
+
+
+def _require(table: str, found: StructType, declared: StructType) -> None:
+    # Stored facts are carried into later builds whole, so an unknown column would be lost.
+    schemas.require_columns(table, found, declared, allow_extra=declared is not schemas.FACTS)

@@ -5,10 +5,11 @@ replaces. So each change here writes a new folder and then publishes a small ver
 lists the folders and days that are current::
 
     daily_dash/_versions/0000000002.json
-    daily_dash/write=v1-5f0c2a9e/part-...parquet
-    daily_dash/write=v2-91be44d7/part-...parquet
+    daily_dash/_data/write=v1-5f0c2a9e/part-...parquet
+    daily_dash/_data/write=v2-91be44d7/part-...parquet
 
-Nothing is deleted, so readers of an earlier version are never disturbed.
+No change deletes anything, so readers of an earlier version are never disturbed. A plain Parquet
+reader would mix the versions, so it finds only a note in the table's folder, on which it fails.
 """
 
 import json
@@ -27,6 +28,11 @@ from viewtally.functions.dates import on_days
 from viewtally.schemas import DAY, require_columns
 from viewtally.sources.files import SharedPath
 
+_NOTE = (
+    "This folder holds several versions of a table and is not meant for Parquet readers.\n"
+    "Open it with viewtally's Warehouse, or publish it as a plain folder.\n"
+)
+
 
 @dataclass(frozen=True)
 class Mark:
@@ -63,20 +69,27 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, *, day_folders: bool = False) -> None:
         self.path = path
+        self._data = f"{path}/_data"
         self._spark = spark
         self._day_folders = day_folders
-        self._version = 0
+        self.version = 0
         self.schema = StructType()
         self._writes: list[_Write] = []
-        self._marks: dict[str, int] = {}
+        self.marks: dict[str, int] = {}
+        self._changed_in: dict[date, int] = {}
+        self._own_folders: list[str] = []
         self._load_latest()
 
     def exists(self) -> bool:
-        return self._version > 0
+        return self.version > 0
 
     def has(self, mark: Mark | None) -> bool:
         """Tell whether the marked change is already part of the table."""
-        return mark is not None and self._marks.get(mark.source, -1) >= mark.position
+        return mark is not None and self.marks.get(mark.source, -1) >= mark.position
+
+    def latest_position(self, prefix: str) -> int:
+        """Return the highest position of the marks whose source starts with ``prefix``, else 0."""
+        return max((n for source, n in self.marks.items() if source.startswith(prefix)), default=0)
 
     def days(self) -> list[date]:
         """List the days that have rows, without reading any."""
@@ -86,11 +99,18 @@ class StoredTable:
         """Tell whether there are rows on any of the days."""
         return not set(self.days()).isdisjoint(days)
 
+    def days_changed_after(self, version: int) -> list[date]:
+        """List the days that have gained or lost rows since a version."""
+        return sorted(day for day, changed_in in self._changed_in.items() if changed_in > version)
+
     def unused_folders(self) -> list[str]:
         """List the folders of outdated, failed and still running writes, for a retention policy."""
-        used = {write.folder for write in self._writes}
-        names = SharedPath(self._spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in used]
+        return self._outdated(SharedPath(self._spark, self._data).names())
+
+    def discard_own_outdated_files(self) -> None:
+        """Delete those ``unused_folders`` that were written through this very object."""
+        for folder in self._outdated(self._own_folders):
+            SharedPath(self._spark, folder).delete()
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """Return the current rows, or only those of some days."""
@@ -151,9 +171,31 @@ class StoredTable:
             self._publish([*self._without(days), added], self.schema, None)
         return self
 
+    def drop_days(self, days: Iterable[date], mark: Mark | None = None) -> "StoredTable":
+        """Take some days out of the table without reading or writing any rows."""
+        if not self.has(mark):
+            self._publish(self._without(frozenset(days)), self.schema, mark)
+        return self
+
+    def note(self, mark: Mark) -> "StoredTable":
+        """Record a mark without changing any rows."""
+        return self.drop_days([], mark)
+
+    def _outdated(self, folders: Iterable[str]) -> list[str]:
+        replaced = {write.folder: write.replaced for write in self._writes}
+        outdated = []
+        for folder in folders:
+            path = f"{self._data}/{folder}"
+            present = SharedPath(self._spark, path).names()
+            if folder not in replaced and present:
+                outdated.append(path)
+            lost = {f"{DAY}={day}" for day in replaced.get(folder, ())}
+            outdated += [f"{path}/{name}" for name in present if name in lost]
+        return outdated
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        reader = self._spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{f}" for f in folders]).select(*self.schema.names)
+        reader = self._spark.read.schema(self.schema).option("basePath", self._data)
+        return reader.parquet(*[f"{self._data}/{f}" for f in folders]).select(*self.schema.names)
 
     def _scan_days(self, wanted: frozenset[date]) -> DataFrame:
         """Read folders that mix days. Folders that lost the same days share one scan."""
@@ -176,8 +218,9 @@ class StoredTable:
         return rows.select(*self.schema.names)
 
     def _write(self, rows: DataFrame, *, grouped_by_day: bool = False) -> _Write:
-        folder = f"write=v{self._version + 1}-{uuid4().hex[:8]}"
-        target = f"{self.path}/{folder}"
+        folder = f"write=v{self.version + 1}-{uuid4().hex[:8]}"
+        target = f"{self._data}/{folder}"
+        self._own_folders.append(folder)
         if self._day_folders:
             # Rebalancing gathers small days into few files and splits a huge day over many tasks.
             rows = rows if grouped_by_day else rows.hint("rebalance", DAY)
@@ -202,36 +245,47 @@ class StoredTable:
         return SharedPath(self._spark, f"{self.path}/_versions/{version:010d}.json")
 
     def _publish(self, writes: list[_Write], schema: StructType, mark: Mark | None) -> None:
-        marks = {**self._marks, mark.source: mark.position} if mark else self._marks
+        marks = {**self.marks, mark.source: mark.position} if mark else self.marks
+        differing = _placed_days(writes) ^ _placed_days(self._writes)
+        changed_in = {**self._changed_in, **{day: self.version + 1 for _, day in differing}}
+        note = SharedPath(self._spark, f"{self.path}/READ_ME.txt")
+        if not self.exists() and not note.exists():
+            note.publish_text(_NOTE)
         state = {
             "schema": schema.jsonValue(),
             "day_folders": self._day_folders,
             "marks": marks,
+            "changed_in": {str(day): version for day, version in changed_in.items()},
             "writes": {
                 write.folder: {"days": sorted(write.days), "replaced": sorted(write.replaced)}
                 for write in writes
             },
         }
-        self._version_file(self._version + 1).publish_text(json.dumps(state, default=str))
-        self._version += 1
-        self.schema, self._writes, self._marks = schema, writes, marks
+        self._version_file(self.version + 1).publish_text(json.dumps(state, default=str))
+        self.version += 1
+        self.schema, self._writes, self.marks, self._changed_in = schema, writes, marks, changed_in
 
     def _load_latest(self) -> None:
         names = SharedPath(self._spark, f"{self.path}/_versions").names()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         if not versions:
             return
-        self._version = max(versions)
-        state = json.loads(self._version_file(self._version).read_text())
+        self.version = max(versions)
+        state = json.loads(self._version_file(self.version).read_text())
         self.schema = StructType.fromJson(state["schema"])
         self._day_folders = state["day_folders"]
-        self._marks = state["marks"]
+        self.marks = state["marks"]
+        self._changed_in = {date.fromisoformat(day): n for day, n in state["changed_in"].items()}
         self._writes = [
             _Write(folder, _parse_days(entry["days"]), _parse_days(entry["replaced"]))
             for folder, entry in state["writes"].items()
         ]
 
 
+def _placed_days(writes: Iterable[_Write]) -> set[tuple[str, date]]:
+    return {(write.folder, day) for write in writes for day in write.days}
+
+
 def _partition_days(names: Iterable[str]) -> list[date]:
     values = [name.partition("=")[2] for name in names if name.startswith(f"{DAY}=")]
     return _without_nulls([date.fromisoformat(v) if v[0].isdigit() else None for v in values])

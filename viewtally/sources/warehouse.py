@@ -6,9 +6,18 @@ from viewtally.sources.inputs import read_table
 from viewtally.sources.scratch import new_shared_folder
 from viewtally.sources.stored import StoredTable
 
-# Tables with a row for each viewing record. They are partitioned by day.
+# Tables with a row for each viewing record or account and day. They are partitioned by day.
 _RECORD_LEVEL = frozenset(
-    {"facts", "fact_history", "all_tier_facts", "accepted_viewing", "distinct_viewing"}
+    {
+        "facts",
+        "live_facts",
+        "fact_history",
+        "all_tier_facts",
+        "accepted_viewing",
+        "distinct_viewing",
+        "ad_breaks",
+        "account_day_ledger",
+    }
 )
 
 
