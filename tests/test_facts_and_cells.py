@@ -8,8 +8,8 @@ import pytest
 from tests.building import AUGUST_1, fact, frame, listed, original, record, snapshot, write_tables
 from tests.comparing import assert_same_rows, plan_of
 from viewtally.functions.dates import DateRange
-from viewtally.operators.cells import MEASURES, HoursBasis, daily_cells, title_cells
-from viewtally.operators.dominant import keep_dominant_labels
+from viewtally.operators.cells import MEASURES, HoursBasis, daily_cells
+from viewtally.operators.dominant import title_cells
 from viewtally.operators.facts import FactInputs, build_facts, with_history
 from viewtally.plans.builds import legacy_ad_rate_table
 from viewtally.schemas import SchemaError
@@ -136,7 +136,7 @@ def test_titles_keep_their_top_labels_with_ties(spark):
         (None, "Movies", 9999),
     ]
     facts = [fact(title=title, content_types=label, with_ads=n) for title, label, n in rows]
-    dash = title_cells(keep_dominant_labels(frame(spark, "fact_history", facts)))
+    dash = title_cells(frame(spark, "fact_history", facts))
     assert_same_rows(
         dash.select("display_name", "content_type", "hours_watched"),
         [

@@ -6,8 +6,19 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import AUGUST_1, cell, fact, frame, listed, record, snapshot, write_tables
+from tests.building import (
+    AUGUST_1,
+    cell,
+    deliver,
+    fact,
+    frame,
+    listed,
+    record,
+    snapshot,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, rows_of
+from viewtally import replays
 from viewtally.functions.dates import DateRange
 from viewtally.operators.columns import rename_column, with_duration_ranges
 from viewtally.plans import backfills, builds, history, loads, maintenance
@@ -42,23 +53,18 @@ def data_dir(tmp_path) -> str:
     )
 
 
-@pytest.fixture
-def stored(spark, out_dir):
-    return lambda name: Warehouse(spark, out_dir).table(name)
-
-
 @pytest.mark.parametrize(
     "job",
     [
-        builds.fact_table_build,
-        builds.main_build_run,
-        backfills.dash_backfill_missing_days,
-        backfills.dash_replace_days,
-        backfills.dash_restate_late_days,
+        replays.fact_table_build,
+        replays.main_build_run,
+        replays.dash_backfill_missing_days,
+        replays.dash_replace_days,
+        replays.dash_restate_late_days,
         maintenance.dash_relabel_content_types,
         maintenance.lookup_duration_fix,
         maintenance.dash_duration_to_range,
-        history.history_roll_forward,
+        replays.history_roll_forward,
         history.history_duration_merge,
         loads.viewing_load_validated,
         loads.late_rows_restatement,
@@ -77,7 +83,7 @@ def test_running_twice_equals_running_once(spark, data_dir, out_dir, job):
     [
         (maintenance.dash_relabel_content_types, "daily_dash"),
         (maintenance.lookup_duration_fix, "title_durations"),
-        (history.history_roll_forward, "fact_history"),
+        (replays.history_roll_forward, "fact_history"),
     ],
 )
 def test_a_failed_update_changes_nothing(spark, data_dir, out_dir, stored, crash_at, job, name):
@@ -88,14 +94,14 @@ def test_a_failed_update_changes_nothing(spark, data_dir, out_dir, stored, crash
 
 
 def test_a_plain_backfill_adds_its_day_every_time(spark, data_dir, out_dir):
-    assert backfills.dash_backfill_day(spark, data_dir, out_dir).count() == 4
-    assert backfills.dash_backfill_day(spark, data_dir, out_dir).count() == 5
+    assert replays.dash_backfill_day(spark, data_dir, out_dir).count() == 4
+    assert replays.dash_backfill_day(spark, data_dir, out_dir).count() == 5
 
 
 def test_a_plain_backfill_refuses_text_durations(spark, data_dir, out_dir):
     maintenance.dash_duration_to_range(spark, data_dir, out_dir)
     with pytest.raises(SchemaError, match="set_duration is int, not string"):
-        backfills.dash_backfill_day(spark, data_dir, out_dir)
+        replays.dash_backfill_day(spark, data_dir, out_dir)
 
 
 def test_a_stopped_backfill_resumes_after_its_last_day(spark, data_dir, out_dir, stored, crash_at):
@@ -115,7 +121,7 @@ def test_a_stopped_backfill_resumes_after_its_last_day(spark, data_dir, out_dir,
 
 
 def test_replaced_days_lose_all_tiers_even_without_new_facts(spark, data_dir):
-    dash = backfills.dash_replace_days(spark, data_dir).select("adobe_date", "hours_watched")
+    dash = replays.dash_replace_days(spark, data_dir).select("adobe_date", "hours_watched")
     assert_same_rows(dash, [(JULY[29], 1.5), (AUGUST_1, 0.18)])
 
 
@@ -125,9 +131,9 @@ def test_reconciliation_follows_a_day_through_its_repairs(spark, data_dir):
         return [name for name, n in counts.asDict().items() if name.endswith("_cells") and n]
 
     assert outcomes() == ["missing_cells"]
-    backfills.dash_backfill_day(spark, data_dir, data_dir)
-    assert outcomes() == ["differing_cells"]
-    backfills.dash_backfill_day(spark, data_dir, data_dir)
+    replays.dash_backfill_day(spark, data_dir, data_dir)
+    assert outcomes() == ["backfilled_cells"]
+    replays.dash_backfill_day(spark, data_dir, data_dir)
     assert outcomes() == ["doubled_cells"]
     maintenance.dash_duration_to_range(spark, data_dir, data_dir)
     backfills.dash_restate_late_days(spark, data_dir, data_dir, loaded_since=datetime(2023, 8, 1))
@@ -191,7 +197,7 @@ def test_a_further_delivery_adds_to_the_stored_totals(spark, tmp_path, out_dir):
     late = record(with_ads=1800, loaded_at=datetime(2023, 8, 3))
     second = write_tables(tmp_path / "second", viewing_records=[late])
     assert loads.late_rows_restatement(spark, first, out_dir).isEmpty()
-    restated = loads.late_rows_restatement(spark, second, out_dir, delivery="second")
+    restated = loads.late_rows_restatement(spark, second, out_dir)
     assert_same_rows(restated, [(AUGUST_1, "show", "update", 2, 1, 1.0, 1.5)])
 
 
@@ -213,14 +219,13 @@ def test_tier_deliveries_can_come_in_any_order_and_again(spark, stored):
 def test_a_refresh_that_crashes_in_every_stage_ends_like_an_unbroken_one(
     spark, data_dir, tmp_path, out_dir, stored, crash_at
 ):
-    def refresh(folder: str, run_id: str = "nightly") -> Refresh:
-        return Refresh(spark, data_dir, folder, RUN_DAY, run_id)
+    def refresh(folder: str) -> Refresh:
+        return Refresh(spark, data_dir, folder, RUN_DAY)
 
     unbroken = str(tmp_path / "unbroken")
     assert refresh(unbroken).run(Stage.FACTS) == [Stage.LOOKUP, Stage.FACTS]
     assert refresh(unbroken).run() == [Stage.DAILY_DASH, Stage.DASH_LABELS, Stage.TITLE_DASH]
-    assert refresh(unbroken).run() == []
-    assert refresh(unbroken, "again").run() == list(Stage)
+    assert refresh(unbroken).run() == list(Stage)
 
     for _ in range(len(Stage) - 1):
         crash_at(2)
@@ -233,3 +238,43 @@ def test_a_refresh_that_crashes_in_every_stage_ends_like_an_unbroken_one(
         assert_same_rows(stored(name).read(), Warehouse(spark, unbroken).table(name).read())
     labels = stored("daily_dash").read().select("content_types", "set_duration").distinct()
     assert_same_rows(labels, [("TV-Others", "40-59"), ("TV-Others", "50"), ("TV-Others", None)])
+
+
+def test_a_late_file_in_the_same_folder_is_merged_once(spark, tmp_path):
+    late = record(with_ads=1800, loaded_at=datetime(2023, 8, 3))
+    data_dir = write_tables(tmp_path, viewing_records=[record(with_ads=3600), late])
+    loads.late_rows_restatement(spark, data_dir, data_dir)
+    deliver(data_dir, "viewing_records", [late])
+    for _ in range(2):
+        restated = loads.late_rows_restatement(spark, data_dir, data_dir)
+        assert_same_rows(restated, [(AUGUST_1, "show", "update", 3, 2, 1.0, 2.0)])
+
+
+def test_a_second_refresh_sees_new_viewing_and_an_edited_lookup(spark, tmp_path):
+    data_dir = write_tables(tmp_path, viewing_records=[record()], account_days=[snapshot()])
+    replays.full_refresh_with_restart(spark, data_dir, data_dir)
+    deliver(data_dir, "viewing_records", [record()])
+    deliver(data_dir, "title_durations", [listed("show", 50)])
+    dash = replays.full_refresh_with_restart(spark, data_dir, data_dir)
+    assert_same_rows(dash.select("set_duration", "content_start"), [(40, 2)])
+
+
+def test_restating_clears_stale_cells_but_spares_a_day_without_its_viewing(
+    spark, tmp_path, out_dir, stored
+):
+    late = [record(day=day, loaded_at=datetime(2023, 8, 6, 1)) for day in (MAY_20, AUGUST_1)]
+    data_dir = write_tables(
+        tmp_path,
+        viewing_records=[record(), *late],
+        account_days=[snapshot(tier="Free"), snapshot(day=MAY_20)],
+        daily_dash=[cell(), cell(account_entitlement="Free"), cell(day=MAY_20)],
+    )
+    dash = replays.dash_restate_late_days(spark, data_dir, out_dir)
+    kept = dash.select("adobe_date", "account_entitlement", "content_start")
+    assert_same_rows(kept, [(MAY_20, "Premium", 7), (AUGUST_1, "Free", 7)])
+    assert_same_rows(stored("unrestated_days").read(), [(MAY_20, 1)])
+
+
+def test_rolling_forward_can_be_limited_to_some_days(spark, data_dir):
+    totals = history.history_roll_forward(spark, data_dir, days=DateRange(AUGUST_1, AUGUST_1))
+    assert {row.adobe_date for row in totals.collect()} == {MAY_20, JULY[29], AUGUST_1}

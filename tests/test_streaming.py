@@ -1,21 +1,24 @@
 """Streams end with the same tables however their input arrives and wherever they are stopped."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.building import AUGUST_1, deliver, fact, frame, record, snapshot, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
+from viewtally import replays
 from viewtally.jobs import all_jobs
+from viewtally.plans import builds, history
 from viewtally.sources import Warehouse
 from viewtally.sqltext import sql_for
-from viewtally.streaming import monitors, tables
+from viewtally.streaming import monitors, runner, tables
 
-STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+STREAMS = {n: getattr(replays, n, job) for n, job in all_jobs().items() if n.startswith("stream_")}
 
 
 def at(hour: int) -> datetime:
@@ -107,3 +110,66 @@ def test_records_that_are_too_late_are_set_aside_once(spark, tmp_path, out_dir):
         assert_same_rows(rates.select("hour_start", "record_count"), [(at(12), 1)])
     set_aside = Warehouse(spark, out_dir).table("set_aside_viewing").read()
     assert_same_rows(set_aside.select("event_time"), [(None,), (at(11),)])
+
+
+def test_builds_beside_the_stream_neither_double_nor_lose_facts(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, viewing_records=[record()] * 2, account_days=[snapshot()])
+    for job in (builds.fact_table_build, tables.stream_fact_append) * 2:
+        assert job(spark, data_dir, out_dir).count() == 2
+
+
+def test_a_changed_cap_applies_to_earlier_days_too(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, viewing_records=[record()] * 3)
+    for cap, alerts in [(600, 0), (100, 1), (100, 1), (600, 0)]:
+        raised = monitors.stream_ad_cap_alerts(spark, data_dir, out_dir, cap_seconds=cap)
+        assert raised.count() == alerts
+
+
+def test_a_history_that_has_become_a_stored_table_is_refused(spark, tmp_path):
+    data_dir = write_tables(tmp_path, fact_history=[fact()])
+    history.history_duration_merge(spark, data_dir, data_dir)
+    with pytest.raises(ValueError, match="a stream cannot follow"):
+        tables.stream_dominant_label(spark, data_dir, data_dir)
+
+
+def test_a_bad_file_that_arrives_as_the_stream_starts_is_refused(spark, tmp_path, out_dir):
+    feed = runner.Feed(spark, write_tables(tmp_path, viewing_records=[record()]), None)
+    stream, batches = feed.read("viewing_records"), []
+    file = deliver(tmp_path, "viewing_records", [record()])
+    pq.write_table(pq.read_table(file).drop_columns("franchise"), file)
+    with pytest.raises(StreamingQueryException, match="franchise is missing"):
+        feed.drain(stream, out_dir, lambda batch, _: batches.append(batch))
+    assert not batches
+
+
+@pytest.mark.parametrize("accounts", [10, 10_000])
+def test_one_late_record_writes_one_ledger_row(spark, tmp_path, out_dir, stored, accounts):
+    data_dir = write_tables(tmp_path, account_days=[snapshot(str(n)) for n in range(accounts)])
+    tables.stream_entitlement_join(spark, data_dir, out_dir)
+    before = set(stored("account_day_ledger").read().inputFiles())
+    deliver(tmp_path, "viewing_records", [record(account="7")])
+    assert tables.stream_entitlement_join(spark, data_dir, out_dir).first().record_count == 1
+    after = set(stored("account_day_ledger").read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 1
+
+
+def test_the_breaks_of_one_day_are_read_without_those_of_others(spark, tmp_path, out_dir, stored):
+    data_dir = write_tables(tmp_path, viewing_records=[record(), record(day=date(2023, 7, 1))])
+    monitors.stream_ad_cap_alerts(spark, data_dir, out_dir)
+    assert spark.read.parquet(*stored("ad_breaks").read([AUGUST_1]).inputFiles()).count() == 1
+
+
+def test_only_the_titles_of_a_batch_are_ranked_again(spark, tmp_path, out_dir, monkeypatch):
+    data_dir = write_tables(tmp_path, fact_history=[fact(title=title) for title in "abc"])
+    tables.stream_dominant_label(spark, data_dir, out_dir)
+    ranked, rank = [], tables.dominant_labels
+
+    def recording(totals):
+        ranked.extend(row.display_name for row in totals.collect())
+        return rank(totals)
+
+    monkeypatch.setattr(tables, "dominant_labels", recording)
+    deliver(tmp_path, "fact_history", [fact(title="b")])
+    leaders = tables.stream_dominant_label(spark, data_dir, out_dir)
+    assert ranked == ["b"]
+    assert_same_rows(leaders.select("display_name", "record_count"), [("a", 1), ("b", 2), ("c", 1)])

@@ -2,17 +2,20 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from enum import Enum
+from pathlib import Path
 from types import NoneType
 from typing import get_args, get_origin
 
 from viewtally.functions.dates import DateRange, run_day_at
+from viewtally.functions.rules import Rules
 from viewtally.jobs import all_jobs
 from viewtally.session import build_session
 
-_FORMS = {date: "DATE|today", datetime: "TIME|now", DateRange: "FIRST..LAST"}
+_FORMS = {date: "DATE|today", datetime: "TIME|now", DateRange: "FIRST..LAST", Rules: "FILE"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -70,7 +73,7 @@ def _reader(kind: type) -> Callable[[str], object]:
 
     if issubclass(kind, Enum):
         return choice
-    return {date: day, datetime: instant, DateRange: day_range}.get(kind, kind)
+    return {date: day, datetime: instant, DateRange: day_range, Rules: rules_file}.get(kind, kind)
 
 
 def day(text: str) -> date:
@@ -87,3 +90,11 @@ def day_range(text: str) -> DateRange:
     """Read ``FIRST..LAST`` or a single day."""
     first, _, last = text.partition("..")
     return DateRange(day(first), day(last or first))
+
+
+def rules_file(path: str) -> Rules:
+    """Read labelling rules from a JSON file."""
+    try:
+        return Rules.from_settings(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, ValueError) as refusal:
+        raise argparse.ArgumentTypeError(str(refusal)) from refusal

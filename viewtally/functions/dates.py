@@ -32,6 +32,14 @@ class DateRange:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=offset) for offset in range(len(self)))
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
+    @classmethod
+    def before(cls, day: date, length: int) -> "DateRange":
+        """Return the ``length`` days that end on the eve of ``day``."""
+        return cls(day - timedelta(days=length), day - timedelta(days=1))
+
     def split(self, parts: int) -> list["DateRange"]:
         """Cut the range into ``parts`` adjoining ranges, or into single days if it is shorter."""
         if parts < 1:

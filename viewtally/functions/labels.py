@@ -31,6 +31,9 @@ LEGACY_SPELLINGS = {
 }
 CONTENT_TYPES = tuple(LEGACY_SPELLINGS)
 
+# The lower-case primary genres that can be TV-Sports or TV-Kids.
+TV_GENRES = ("tv",)
+
 # Slot lengths in minutes and the range shown for each. Other lengths are shown as digits.
 DURATION_RANGES = {
     20: "20-39",
@@ -48,9 +51,8 @@ DURATION_SLIPS = {50: 40}
 
 def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """Return the value of the first rule whose condition holds. A null condition does not."""
-    (condition, value), *others = rules
-    result = F.when(condition, value)
-    for condition, value in others:
+    result = F.when(F.lit(False), default)
+    for condition, value in rules:
         result = result.when(condition, value)
     return result.otherwise(default)
 
@@ -61,11 +63,11 @@ def recode(value: Column, mapping: Mapping, default: Column | None = None) -> Co
     return first_match(rules, value if default is None else default)
 
 
-def device_class(device_name: Column) -> Column:
+def device_class(
+    device_name: Column, classes: Mapping[str, Sequence[str]] = DEVICE_NAMES
+) -> Column:
     """Sort a player into Mobile, Web or TV."""
-    return first_match(
-        [(device_name.isin(*names), label) for label, names in DEVICE_NAMES.items()], "TV"
-    )
+    return first_match([(device_name.isin(*names), to) for to, names in classes.items()], "TV")
 
 
 def ad_length(seconds: Column) -> Column:
@@ -105,24 +107,26 @@ def is_wrestling(franchise: Column) -> Column:
 
 
 def content_type(
-    franchise: Column, genre: Column, secondary: Column, tv_genres: Sequence[str] = ("tv",)
+    franchise: Column,
+    genre: Column,
+    secondary: Column,
+    tv_genres: Sequence[str] = TV_GENRES,
+    spellings: Mapping[str, str] | None = None,
 ) -> Column:
-    """Classify viewing into one of ``CONTENT_TYPES``.
-
-    ``tv_genres`` lists the lower-case primary genres that can be TV-Sports or TV-Kids.
-    """
+    """Classify viewing into one of ``CONTENT_TYPES``, or what ``spellings`` shows for it."""
     is_tv = F.lower(genre).isin(*tv_genres)
     is_movie = F.lower(genre) == "movies"
+    shown = {label: label for label in CONTENT_TYPES} | dict(spellings or {})
     return first_match(
         [
-            (is_wrestling(franchise), "TV-Wwe"),
-            (is_tv & (secondary == "Sports"), "TV-Sports"),
-            (is_tv & (secondary == "Kids"), "TV-Kids"),
-            (is_movie & (secondary == "Kids"), "Movies-Kids"),
-            (secondary == "Tv-original", "TV-Originals"),
-            (is_movie & secondary.isNotNull(), "Movies"),
+            (is_wrestling(franchise), shown["TV-Wwe"]),
+            (is_tv & (secondary == "Sports"), shown["TV-Sports"]),
+            (is_tv & (secondary == "Kids"), shown["TV-Kids"]),
+            (is_movie & (secondary == "Kids"), shown["Movies-Kids"]),
+            (secondary == "Tv-original", shown["TV-Originals"]),
+            (is_movie & secondary.isNotNull(), shown["Movies"]),
         ],
-        "TV-Others",
+        shown["TV-Others"],
     )
 
 
@@ -141,11 +145,11 @@ def canonical_spelling(label: Column) -> Column:
     return recode(F.lower(label), {current.lower(): current for current in CONTENT_TYPES})
 
 
-def duration_range(minutes: Column) -> Column:
+def duration_range(minutes: Column, ranges: Mapping[int, str] = DURATION_RANGES) -> Column:
     """Show a slot length as its text range."""
-    return recode(minutes, DURATION_RANGES, minutes.cast("string"))
+    return recode(minutes, ranges, minutes.cast("string"))
 
 
-def corrected_duration(minutes: Column) -> Column:
+def corrected_duration(minutes: Column, slips: Mapping[int, int] = DURATION_SLIPS) -> Column:
     """Undo the known slips of the title lookup."""
-    return recode(minutes, DURATION_SLIPS)
+    return recode(minutes, slips)

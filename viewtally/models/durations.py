@@ -9,7 +9,7 @@ from viewtally.functions.labels import first_match
 from viewtally.functions.measures import record_count
 from viewtally.operators.lookups import settled_durations
 from viewtally.operators.viewing import has_plausible_seconds, on_demand
-from viewtally.schemas import NO_ADS, TITLE
+from viewtally.schemas import NO_ADS, TITLE, WITH_ADS
 from viewtally.sources import materialize, read_table
 
 # One labelled title in this many, chosen by the length of its name, is held out from training.
@@ -18,6 +18,8 @@ _HOLD_OUT_EVERY = 5
 # A title's averages are taken as fully reliable from this many records on.
 _RELIABLE_RECORDS = 50
 
+_LONGEST_STRETCH_SECONDS = 6 * 3600
+
 
 def title_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every watched title's slot length from the shape of its plays.
@@ -47,7 +49,9 @@ def title_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _play_shape() -> Column:
-    stretch = F.zeroifnull(F.avg(F.when(has_plausible_seconds(), F.col(NO_ADS))))
+    """Describe a title's plays. Players left running count as records but not for the length."""
+    is_watched = has_plausible_seconds() & (F.col(WITH_ADS) <= _LONGEST_STRETCH_SECONDS)
+    stretch = F.zeroifnull(F.avg(F.when(is_watched, F.col(NO_ADS))))
     stretches_per_play = F.count("*") / F.greatest(F.sum("num_views_started"), F.lit(1))
     return F.array(
         F.log1p(stretch), F.log(stretches_per_play), F.log1p(stretch * stretches_per_play)

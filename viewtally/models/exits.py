@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.dates import run_day_at
 from viewtally.functions.labels import PREMIUM
 from viewtally.functions.numbers import ratio_or_zero
 from viewtally.operators.tiers import ACCOUNT_DAY, snapshots
@@ -30,15 +31,18 @@ def premium_exit_model(
     spark: SparkSession,
     data_dir: str,
     *,
-    train_cutoff: date = date(2023, 6, 10),
-    score_cutoff: date = date(2023, 7, 8),
+    train_cutoff: date | None = None,
+    score_cutoff: date | None = None,
 ) -> DataFrame:
     """Score the Premium members of ``score_cutoff`` by their chance of being gone in four weeks.
 
     A logistic regression learns what became of the members of ``train_cutoff``, from how often they
     watched, how many ads their breaks held and how steadily they were Premium. Nothing after
-    ``score_cutoff`` enters a score; ``exited`` shows what really happened, for evaluation.
+    ``score_cutoff`` enters a score; ``exited`` shows what really happened, for evaluation. By
+    default it is yesterday, and ``train_cutoff`` the last day whose outcome was known by then.
     """
+    score_cutoff = score_cutoff or run_day_at() - timedelta(days=1)
+    train_cutoff = train_cutoff or score_cutoff - timedelta(days=OUTCOME_DAYS[1])
     if train_cutoff + timedelta(days=OUTCOME_DAYS[1]) > score_cutoff:
         raise ValueError(f"the outcome of {train_cutoff} is not yet known on {score_cutoff}")
     days = _daily_history(

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import DateRange
+from viewtally.functions.dates import DateRange, run_day_at
 from viewtally.functions.labels import DEVICE_CLASSES
 from viewtally.operators.viewing import on_demand
 from viewtally.schemas import DAY
@@ -21,7 +21,7 @@ def ad_units_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoff: date = date(2023, 7, 22),
+    cutoff: date | None = None,
     horizon_days: int = 14,
     level_weeks: int = 8,
 ) -> DataFrame:
@@ -30,8 +30,9 @@ def ad_units_forecast(
     Growth is the median change over four weeks in all history. A weekday's level is the median of
     its last ``level_weeks`` values, each brought forward by that growth. Medians keep outages and
     premieres from bending either. ``baseline_units``, the mean of the last four weeks, and
-    ``actual_units`` are there to compare the forecast with.
+    ``actual_units`` are there to compare the forecast with. ``cutoff`` is by default yesterday.
     """
+    cutoff = cutoff or run_day_at() - timedelta(days=1)
     days = DateRange(cutoff + timedelta(days=1), cutoff + timedelta(days=horizon_days))
     every_day = (
         spark.range(1)

@@ -65,10 +65,17 @@ def daily_sums(facts: DataFrame, hours_basis: HoursBasis = HoursBasis.WITH_ADS)
     return sum_cells(facts.withColumn("week", sunday_week(DAY)), DAILY_KEYS, hours_basis)
 
 
-def title_cells(facts: DataFrame) -> DataFrame:
-    """Roll facts up by title as well, with all spellings of a content type taken together."""
+def cells_on_both_bases(facts: DataFrame) -> DataFrame:
+    """Return the ``daily_cells`` with ``hours_less_ads`` as well, the hours of a backfill."""
+    less_ads = shown_hours(F.sum(NO_ADS)).alias("hours_less_ads")
+    sums = sum_cells(facts.withColumn("week", sunday_week(DAY)), DAILY_KEYS, further=[less_ads])
+    return round_cells(sums, [*DAILY_KEYS, "hours_less_ads"])
+
+
+def title_sums(facts: DataFrame) -> DataFrame:
+    """Sum facts by title as well, with all spellings of a content type taken together."""
     spelled = facts.withColumn("content_type", canonical_spelling(F.col("content_types")))
-    return round_cells(sum_cells(spelled, TITLE_KEYS), TITLE_KEYS)
+    return sum_cells(spelled.where(F.col(TITLE).isNotNull()), TITLE_KEYS)
 
 
 def sum_cells(
@@ -76,6 +83,7 @@ def sum_cells(
     keys: Sequence[str],
     hours_basis: HoursBasis = HoursBasis.WITH_ADS,
     weight: Column | None = None,
+    further: Sequence[Column] = (),
 ) -> DataFrame:
     """Sum facts by ``keys``, with the genre trimmed. Unlike rounded cells, these can be added."""
 
@@ -90,6 +98,7 @@ def sum_cells(
             total("ad_viewed").alias("ads"),
             total("ad_time_watched").alias("ad_seconds"),
             total(hours_basis.value).alias("played_seconds"),
+            *further,
         )
     )
 

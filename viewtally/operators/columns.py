@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtally.functions.labels import current_spelling, duration_range, legacy_spelling
+from viewtally.functions.rules import STANDARD_RULES, Rules
 from viewtally.schemas import SchemaError, has_duration_ranges
 
 
@@ -16,20 +17,20 @@ def rename_column(table: DataFrame, old: str, new: str) -> DataFrame:
     return table.withColumnRenamed(old, new)
 
 
-def with_duration_ranges(table: DataFrame) -> DataFrame:
+def with_duration_ranges(table: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Swap the numeric ``set_duration`` for its text range, as the last column.
 
     Steps that are already done are skipped, so a table in any state of the migration ends the same.
     """
     if "set_duration" in table.columns and not has_duration_ranges(table.schema):
-        ranges = duration_range(F.col("set_duration"))
+        ranges = duration_range(F.col("set_duration"), rules.duration_ranges)
         table = table.withColumn("duration_range", ranges).drop("set_duration")
     return rename_column(table, "duration_range", "set_duration")
 
 
-def in_form_of(stored: StructType, cells: DataFrame) -> DataFrame:
+def in_form_of(stored: StructType, cells: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Give newly built cells text durations if the stored table has been migrated to them."""
-    return with_duration_ranges(cells) if has_duration_ranges(stored) else cells
+    return with_duration_ranges(cells, rules) if has_duration_ranges(stored) else cells
 
 
 def with_current_spellings(table: DataFrame) -> DataFrame:

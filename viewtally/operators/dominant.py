@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import record_count
-from viewtally.operators.cells import shown_hours
-from viewtally.operators.joins import join_dimension, with_true_size
+from viewtally.operators.cells import TITLE_KEYS, round_cells, shown_hours, title_sums
+from viewtally.operators.joins import join_dimension
 from viewtally.schemas import TITLE, WITH_ADS
+from viewtally.sources import materialize
+
+TITLE_LABEL = [TITLE, "content_type"]
 
 
 def label_totals(facts: DataFrame) -> DataFrame:
@@ -32,9 +35,20 @@ def dominant_labels(totals: DataFrame) -> DataFrame:
     return ranked.where(is_dominant).drop("label_rank")
 
 
-def keep_dominant_labels(facts: DataFrame) -> DataFrame:
-    """Keep the facts whose label, in any case, is a dominant one of their title."""
-    labels = dominant_labels(label_totals(facts))
-    wanted = with_true_size(labels.select(TITLE, F.col("content_types").alias("_label")))
-    keyed = facts.withColumn("_label", F.lower("content_types"))
-    return join_dimension(keyed, wanted, [TITLE, "_label"], "left_semi").select(*facts.columns)
+def title_cells(facts: DataFrame) -> DataFrame:
+    """Roll facts up into the title dashboard. They are read once; only their sums are joined."""
+    sums = materialize(title_sums(facts))
+    return leading_cells(sums, leading_labels(sums))
+
+
+def leading_labels(sums: DataFrame) -> DataFrame:
+    """Store each title's dominant ``content_type`` values, given all its ``title_sums``."""
+    totals = sums.groupBy(TITLE, F.col("content_type").alias("content_types")).agg(
+        shown_hours(F.sum("played_seconds")).alias("hours_watched")
+    )
+    return materialize(dominant_labels(totals).drop("hours_watched").toDF(*TITLE_LABEL))
+
+
+def leading_cells(sums: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Round those ``title_sums`` whose label is one of the ``leading_labels``."""
+    return round_cells(join_dimension(sums, leaders, TITLE_LABEL, "left_semi"), TITLE_KEYS)

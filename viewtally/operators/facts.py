@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from viewtally.functions import labels
 from viewtally.functions.dates import DateRange, on_days, run_day_at, sunday_week
 from viewtally.functions.measures import ad_seconds
+from viewtally.functions.rules import STANDARD_RULES, Rules
 from viewtally.functions.text import first_entry, title_case
 from viewtally.operators.lookups import attach_durations, attach_secondary_genre
 from viewtally.operators.tiers import attach_all_tiers, keep_tier
@@ -32,8 +33,10 @@ class FactInputs:
         """Read the four tables from a folder."""
         return cls(*[read_table(spark, data_dir, table.name) for table in fields(cls)])
 
-    def on(self, days: DateRange | Collection[date]) -> "FactInputs":
-        """Restrict both large tables to some days, so that neither is read in full."""
+    def on(self, days: DateRange | Collection[date] | None) -> "FactInputs":
+        """Restrict both large tables to some days, if given, so that neither is read in full."""
+        if days is None:
+            return self
         return replace(
             self,
             viewing_records=self.viewing_records.where(on_days(DAY, days)),
@@ -42,26 +45,34 @@ class FactInputs:
 
 
 def build_facts(
-    inputs: FactInputs, run_day: date | None = None, tier: str | None = labels.PREMIUM
+    inputs: FactInputs,
+    run_day: date | None = None,
+    tier: str | None = labels.PREMIUM,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Build the facts of one tier's on-demand viewing, or with ``tier=None`` of everyone's.
 
-    ``run_day``, by default today, decides which originals are recent.
+    ``run_day``, by default today, decides which originals are recent. The lookup is used as it is.
     """
-    viewing = on_demand(inputs.viewing_records)
+    viewing = on_demand(inputs.viewing_records, rules)
     if tier is None:
         viewing = attach_all_tiers(viewing, inputs.account_days)
     else:
         viewing = keep_tier(viewing, inputs.account_days, tier)
     viewing = attach_durations(viewing, inputs.title_durations)
-    return classify(viewing, inputs.original_programs, run_day).select(*FACTS.names)
+    return classify(viewing, inputs.original_programs, run_day, rules).select(*FACTS.names)
 
 
 def classify(
-    viewing: DataFrame, original_programs: DataFrame, run_day: date | None = None
+    viewing: DataFrame,
+    original_programs: DataFrame,
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Add the week, genres, ad length, ad time and content type to ``on_demand`` viewing."""
     themed = attach_secondary_genre(viewing, original_programs, run_day or run_day_at())
+    grounds = map(F.col, ("franchise", "display_primary_genre", "secondary_genre"))
+    content_type = labels.content_type(*grounds, rules.tv_genres, rules.spellings)
     return themed.withColumns(
         {
             "week": sunday_week(DAY),
@@ -70,9 +81,7 @@ def classify(
             "silver_ad_duration": labels.ad_length(F.col("promo_length")),
             "ad_pod_name": F.col("promo_video_position"),
             "ad_time_watched": ad_seconds(),
-            "content_types": labels.content_type(
-                F.col("franchise"), F.col("display_primary_genre"), F.col("secondary_genre")
-            ),
+            "content_types": content_type,
         }
     )
 

@@ -3,13 +3,14 @@
 Titles are matched in lower case and untrimmed, and a null title matches nothing.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import DateRange, on_days
 from viewtally.functions.labels import corrected_duration, secondary_genre
+from viewtally.functions.rules import STANDARD_RULES, Rules
 from viewtally.operators.joins import join_dimension
 from viewtally.schemas import TITLE
 
@@ -23,20 +24,21 @@ def listed_durations(title_durations: DataFrame) -> DataFrame:
     return named.select(F.lower(TITLE).alias(TITLE), "set_duration")
 
 
-def correct_durations(title_durations: DataFrame) -> DataFrame:
+def correct_durations(title_durations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Undo the lookup's known slips, row by row."""
-    return title_durations.withColumn("set_duration", corrected_duration(F.col("set_duration")))
+    corrected = corrected_duration(F.col("set_duration"), rules.duration_corrections)
+    return title_durations.withColumn("set_duration", corrected)
 
 
-def settled_durations(title_durations: DataFrame) -> DataFrame:
+def settled_durations(title_durations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """List the titles whose corrected rows agree, each with its ``known_duration``."""
-    agreed = _duration_spread(title_durations).where(F.col("shortest") == F.col("longest"))
+    agreed = _duration_spread(title_durations, rules).where(F.col("shortest") == F.col("longest"))
     return agreed.select(TITLE, F.col("shortest").alias("known_duration"))
 
 
-def conflicting_durations(title_durations: DataFrame) -> DataFrame:
+def conflicting_durations(title_durations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """List the titles whose corrected rows disagree, with the ``shortest`` and ``longest`` slot."""
-    return _duration_spread(title_durations).where(F.col("shortest") < F.col("longest"))
+    return _duration_spread(title_durations, rules).where(F.col("shortest") < F.col("longest"))
 
 
 def attach_durations(viewing: DataFrame, title_durations: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def program_days(original_programs: DataFrame) -> DataFrame:
 
 def recent_days(run_day: date) -> DateRange:
     """Return the days whose originals are recent for a build on ``run_day``."""
-    return DateRange(run_day - timedelta(days=RECENT_DAYS), run_day - timedelta(days=1))
+    return DateRange.before(run_day, RECENT_DAYS)
 
 
 def attach_secondary_genre(
@@ -70,9 +72,9 @@ def attach_secondary_genre(
     return flagged.withColumn("secondary_genre", label).drop("_is_recent")
 
 
-def _duration_spread(title_durations: DataFrame) -> DataFrame:
+def _duration_spread(title_durations: DataFrame, rules: Rules) -> DataFrame:
     return (
-        listed_durations(correct_durations(title_durations))
+        listed_durations(correct_durations(title_durations, rules))
         .groupBy(TITLE)
         .agg(F.min("set_duration").alias("shortest"), F.max("set_duration").alias("longest"))
     )

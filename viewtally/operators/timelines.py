@@ -82,6 +82,29 @@ def gaps(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return route_hot_keys(_timed(events, keys, time), keys, directly, by_slot)
 
 
+def with_next_time(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Return the distinct events with ``next_time``, the earliest later time of their key."""
+
+    def next_among(groups: Sequence[str], times: str) -> Column:
+        backwards = Window.partitionBy(*groups).orderBy(F.desc(times))
+        later = F.lag(times).over(backwards)
+        return F.min(F.when(later > F.col(times), later)).over(backwards)
+
+    def directly(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*keys).distinct().withColumn("next_time", next_among(keys, time))
+
+    def by_slot(rows: DataFrame) -> DataFrame:
+        slotted = rows.withColumn("_slot", time_slot(time, _SLOT_SECONDS))
+        slot = [*keys, "_slot"]
+        spans = _slot_spans(slotted, keys, time)
+        beyond = spans.select(*slot, next_among(keys, "_first").alias("_next"))
+        spread = slotted.distinct().repartition(shuffle_partitions(rows), *slot)
+        next_time = F.coalesce(next_among(slot, time), "_next").alias("next_time")
+        return spread.join(beyond, slot).select(*rows.columns, next_time)
+
+    return route_hot_keys(events.dropna(subset=[*keys, time]), keys, directly, by_slot)
+
+
 def threshold_crossings(
     events: DataFrame, keys: Sequence[str], time: str, amount: str, threshold: float
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.labels import device_class, first_match
+from viewtally.functions.rules import STANDARD_RULES, Rules
 from viewtally.schemas import ACCOUNT, DAY, NO_ADS, TITLE, WITH_ADS
 
 ACCEPTED = "accepted"
@@ -11,19 +12,16 @@ ACCEPTED = "accepted"
 # A record is late if it is loaded more than this many calendar days after its day of viewing.
 GRACE_DAYS = 1
 
-# A longer stretch of playback means that a player was left running.
-LONGEST_STRETCH_SECONDS = 6 * 3600
-
 
 def is_reportable() -> Column:
     """Tell whether a record is on-demand viewing by a known account; only that is reported on."""
     return F.col(ACCOUNT).isNotNull() & _is_on_demand()
 
 
-def on_demand(viewing: DataFrame) -> DataFrame:
+def on_demand(viewing: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Keep the reportable records, lower-case their titles and add their device class."""
     return viewing.where(is_reportable()).withColumns(
-        {TITLE: F.lower(TITLE), "devices": device_class(F.col("device_name"))}
+        {TITLE: F.lower(TITLE), "devices": device_class(F.col("device_name"), rules.device_names)}
     )
 
 
@@ -54,9 +52,9 @@ def is_late() -> Column:
 
 
 def has_plausible_seconds() -> Column:
-    """Tell whether a record's play times can be learned from: not empty, swapped or runaway."""
+    """Tell whether a record's play times can be learned from: not missing, empty or swapped."""
     with_ads, no_ads = F.col(WITH_ADS), F.col(NO_ADS)
-    return (no_ads > 0) & with_ads.between(no_ads, LONGEST_STRETCH_SECONDS)
+    return (no_ads > 0) & (with_ads >= no_ads)
 
 
 def _is_on_demand() -> Column:

@@ -2,4 +2,5 @@
 
 Each takes ``(spark, data_dir, out_dir)``. Tables are kept under ``out_dir``, so a later run with
 the same folder continues from them; without one, a run starts afresh on shared storage.
+``run_day``, which decides what counts as a recent original, is today in New York unless given.
 """

@@ -1,22 +1,23 @@
 """Finding and filling the gaps that late data leaves in the daily dashboard table."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import DateRange, clock_time, on_days
+from viewtally.functions.dates import DateRange, clock_time, on_days, run_day_at
 from viewtally.functions.labels import PREMIUM
 from viewtally.functions.measures import record_count, sums
+from viewtally.functions.rules import STANDARD_RULES, Rules
 from viewtally.operators.cells import HoursBasis, daily_cells
 from viewtally.operators.columns import in_form_of
 from viewtally.operators.facts import FactInputs, build_facts
 from viewtally.operators.tiers import ACCOUNT_DAY, is_other_tier, member_months, on_member_days
-from viewtally.operators.viewing import on_demand
+from viewtally.operators.viewing import is_late, on_demand
 from viewtally.schemas import DAY
 from viewtally.sources import Warehouse, days_in, read_table
 
-RESTATED_DAYS = DateRange(date(2023, 7, 30), date(2023, 8, 1))
+_RESTATED_DAYS = 3
 
 
 def dash_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +34,18 @@ def dash_backfill_day(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    day: date = date(2023, 8, 1),
-    run_day: date = date(2023, 8, 2),
+    day: date | None = None,
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Compute one day from raw viewing and append it to ``daily_dash``, with hours less ads.
 
     Stored rows of the day stay, so a second run doubles it; ``dash_replace_days`` does not.
-    A table whose durations are already text is refused.
+    A table whose durations are already text is refused. ``day`` is by default the run day's eve.
     """
-    facts = build_facts(FactInputs.read(spark, data_dir).on([day]), run_day)
+    run_day = run_day or run_day_at()
+    days = [day] if day else DateRange.before(run_day, 1)
+    facts = build_facts(FactInputs.read(spark, data_dir).on(days), run_day, rules=rules)
     dash = Warehouse(spark, out_dir).working_copy(data_dir, "daily_dash")
     return dash.append(daily_cells(facts, HoursBasis.NO_ADS)).read()
 
@@ -51,7 +55,8 @@ def dash_backfill_missing_days(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_day: date = date(2023, 8, 6),
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
     days_per_commit: int = 31,
 ) -> DataFrame:
     """Add every missing day to ``daily_dash``, whether its durations are numbers or text ranges.
@@ -65,8 +70,9 @@ def dash_backfill_missing_days(
     dash = Warehouse(spark, out_dir).working_copy(data_dir, "daily_dash")
     missing = days_in(_unreported_days(inputs.viewing_records, inputs.account_days, dash.days()))
     for start in range(0, len(missing), days_per_commit):
-        facts = build_facts(inputs.on(missing[start : start + days_per_commit]), run_day)
-        dash.append(in_form_of(dash.schema, daily_cells(facts, HoursBasis.NO_ADS)))
+        days = missing[start : start + days_per_commit]
+        facts = build_facts(inputs.on(days), run_day, rules=rules)
+        dash.append(in_form_of(dash.schema, daily_cells(facts, HoursBasis.NO_ADS), rules))
     return dash.read()
 
 
@@ -75,17 +81,22 @@ def dash_replace_days(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    days: DateRange = RESTATED_DAYS,
-    run_day: date = date(2023, 8, 2),
+    days: DateRange | None = None,
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
     hours_basis: HoursBasis = HoursBasis.WITH_ADS,
 ) -> DataFrame:
     """Recompute some days from raw viewing in place of all their rows in ``daily_dash``.
 
-    The files of other days are not touched, and running it again changes nothing.
+    The files of other days are not touched, and running it again changes nothing. ``days`` are by
+    default the three before the run day.
     """
-    facts = build_facts(FactInputs.read(spark, data_dir).on(days), run_day)
+    run_day = run_day or run_day_at()
+    days = days or DateRange.before(run_day, _RESTATED_DAYS)
+    facts = build_facts(FactInputs.read(spark, data_dir).on(days), run_day, rules=rules)
     dash = Warehouse(spark, out_dir).working_copy(data_dir, "daily_dash")
-    return dash.replace_days(in_form_of(dash.schema, daily_cells(facts, hours_basis)), days).read()
+    cells = in_form_of(dash.schema, daily_cells(facts, hours_basis), rules)
+    return dash.replace_days(cells, days).read()
 
 
 def dash_restate_late_days(
@@ -93,20 +104,38 @@ def dash_restate_late_days(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    loaded_since: datetime = datetime(2023, 8, 6),
-    run_day: date = date(2023, 8, 6),
+    loaded_since: datetime | None = None,
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Recompute the Premium cells in ``daily_dash`` of each day that has received records lately.
 
     Given the start of the previous run as ``loaded_since``, on the clock of ``loaded_at``, it keeps
-    the table current without anyone having to notice a late day. Other tiers' rows stay.
+    the table current without anyone having to notice a late day; the default is the start of the
+    run day's eve. Other tiers' rows stay. A stored day of which nothing is left but the new late
+    records has lost its raw viewing. It stays as it is and is listed in ``unrestated_days``.
     """
-    inputs = FactInputs.read(spark, data_dir)
-    arrived = inputs.viewing_records.where(F.col("loaded_at") >= clock_time(loaded_since))
-    facts = build_facts(inputs.on(days_in(on_demand(arrived))), run_day)
-    dash = Warehouse(spark, out_dir).working_copy(data_dir, "daily_dash")
-    restated = in_form_of(dash.schema, daily_cells(facts))
-    return dash.replace_days(restated, keep=is_other_tier(PREMIUM)).read()
+    run_day = run_day or run_day_at()
+    loaded_since = loaded_since or datetime.combine(DateRange.before(run_day, 1).first, time())
+    warehouse, inputs = Warehouse(spark, out_dir), FactInputs.read(spark, data_dir)
+    dash = warehouse.working_copy(data_dir, "daily_dash")
+
+    is_new = F.col("loaded_at") >= clock_time(loaded_since)
+    touched = days_in(on_demand(inputs.viewing_records.where(is_new)))
+    reported = days_in(dash.read(touched).where(~is_other_tier(PREMIUM)))
+    purged = (
+        inputs.on(reported)
+        .viewing_records.groupBy(DAY)
+        .agg(record_count(), F.bool_and(is_new & is_late()).alias("is_purged"))
+        .where("is_purged")
+        .drop("is_purged")
+    )
+    unrestated = warehouse.table("unrestated_days").replace(purged).days()
+
+    days = [day for day in touched if day not in unrestated]
+    cells = daily_cells(build_facts(inputs.on(days), run_day, rules=rules))
+    restated = in_form_of(dash.schema, cells, rules)
+    return dash.replace_days(restated, days, keep=is_other_tier(PREMIUM)).read()
 
 
 def _unreported_days(

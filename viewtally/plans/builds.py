@@ -1,26 +1,27 @@
 """Builds of the fact table and of the dashboard tables that are rolled up from it."""
 
-from datetime import UTC, date, datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import DateRange, run_day_at
 from viewtally.functions.labels import PREMIUM
+from viewtally.functions.rules import STANDARD_RULES, Rules
 from viewtally.operators import cells
-from viewtally.operators.columns import with_legacy_spellings
-from viewtally.operators.dominant import keep_dominant_labels
+from viewtally.operators.columns import with_duration_ranges, with_legacy_spellings
+from viewtally.operators.dominant import title_cells
 from viewtally.operators.facts import FactInputs, build_facts, classify, with_history
+from viewtally.operators.lookups import correct_durations
 from viewtally.operators.tiers import weigh_by_snapshots
 from viewtally.operators.viewing import on_demand
-from viewtally.schemas import DAY
+from viewtally.plans.dashboards import facts_for_dashboards, with_archived_facts
+from viewtally.schemas import DAY, RANGED_DAILY_DASH
 from viewtally.sources import Warehouse, read_table
 
-MAIN_BUILD_DAYS = DateRange(date(2023, 5, 13), date(2023, 6, 4))
-MAIN_BUILD_INSTANT = datetime(2023, 6, 6, 2, tzinfo=UTC)
-MAIN_BUILD_RUN_DAY = run_day_at(MAIN_BUILD_INSTANT)
-EXTRACT_DAYS = DateRange(date(2023, 5, 1), date(2023, 5, 12))
-FIRST_VERSION_DAYS = DateRange(date(2023, 4, 1), date(2023, 4, 10))
+# Without a range of their own, the two small tables cover so many days before the run day.
+_EXTRACT_DAYS, _FIRST_VERSION_DAYS = 12, 10
 
 
 def fact_table_build(
@@ -28,15 +29,16 @@ def fact_table_build(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    days: DateRange = MAIN_BUILD_DAYS,
+    days: DateRange | None = None,
     tier: str = PREMIUM,
-    run_at: datetime | None = MAIN_BUILD_INSTANT,
+    run_at: datetime | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Replace ``facts`` with one tier's on-demand viewing on ``days`` plus all earlier facts.
 
-    History is added as it is, even on days that are built anew. ``run_at=None`` means now.
+    History is added as it is, even on days that are built anew. Without ``days``, all are built.
     """
-    facts = _facts_with_history(spark, data_dir, days, tier, run_day_at(run_at))
+    facts = _facts_with_history(spark, data_dir, days, tier, run_day_at(run_at), rules)
     return Warehouse(spark, out_dir).table("facts").replace(facts).read()
 
 
@@ -44,7 +46,7 @@ def daily_dash_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, source: str = "fact_history"
 ) -> DataFrame:
     """Replace ``daily_dash`` with the starts, ads, ad minutes and hours of a stored fact table."""
-    dash = cells.daily_cells(read_table(spark, data_dir, source))
+    dash = cells.daily_cells(facts_for_dashboards(source, spark, data_dir))
     return Warehouse(spark, out_dir).table("daily_dash").replace(dash).read()
 
 
@@ -52,7 +54,7 @@ def title_dash_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, source: str = "fact_history"
 ) -> DataFrame:
     """Replace ``title_dash`` with cells by title, each under its most watched content type."""
-    dash = cells.title_cells(keep_dominant_labels(read_table(spark, data_dir, source)))
+    dash = title_cells(facts_for_dashboards(source, spark, data_dir))
     return Warehouse(spark, out_dir).table("title_dash").replace(dash).read()
 
 
@@ -61,15 +63,36 @@ def main_build_run(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    days: DateRange = MAIN_BUILD_DAYS,
+    days: DateRange | None = None,
     tier: str = PREMIUM,
-    run_day: date = MAIN_BUILD_RUN_DAY,
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Build ``facts`` from raw viewing, then ``daily_dash`` from them, and return the latter."""
     warehouse = Warehouse(spark, out_dir)
     facts = warehouse.table("facts")
-    facts.replace(_facts_with_history(spark, data_dir, days, tier, run_day))
-    return warehouse.table("daily_dash").replace(cells.daily_cells(facts.read())).read()
+    facts.replace(_facts_with_history(spark, data_dir, days, tier, run_day, rules))
+    dash = cells.daily_cells(with_archived_facts(facts.read(), Warehouse(spark, data_dir)))
+    return warehouse.table("daily_dash").replace(dash).read()
+
+
+def dash_build_from_user_rules(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
+    run_day: date | None = None,
+) -> DataFrame:
+    """Replace ``daily_dash`` with the Premium cells of all raw viewing, under editable ``rules``.
+
+    Slot lengths are corrected and turned into text ranges before the facts are grouped.
+    """
+    inputs = FactInputs.read(spark, data_dir)
+    lookup = with_duration_ranges(correct_durations(inputs.title_durations, rules), rules)
+    facts = build_facts(replace(inputs, title_durations=lookup), run_day, rules=rules)
+    dash = cells.daily_cells(facts).select(*RANGED_DAILY_DASH.names)
+    return Warehouse(spark, out_dir).table("daily_dash").replace(dash).read()
 
 
 def all_tier_extract(
@@ -77,14 +100,18 @@ def all_tier_extract(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    days: DateRange = EXTRACT_DAYS,
-    run_day: date = date(2023, 5, 13),
+    days: DateRange | None = None,
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Replace ``all_tier_facts`` with everyone's facts on a few days, for inspection.
 
     Viewers without a snapshot stay, with a null tier. Content types have their legacy spelling.
+    ``days`` are by default the twelve before the run day.
     """
-    facts = build_facts(FactInputs.read(spark, data_dir).on(days), run_day, tier=None)
+    run_day = run_day or run_day_at()
+    inputs = FactInputs.read(spark, data_dir).on(days or DateRange.before(run_day, _EXTRACT_DAYS))
+    facts = build_facts(inputs, run_day, tier=None, rules=rules)
     extract = Warehouse(spark, out_dir).table("all_tier_facts")
     return extract.replace(with_legacy_spellings(facts)).read()
 
@@ -94,14 +121,17 @@ def legacy_ad_rate_table(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    days: DateRange = FIRST_VERSION_DAYS,
-    run_day: date = date(2023, 4, 11),
+    days: DateRange | None = None,
+    run_day: date | None = None,
 ) -> DataFrame:
     """Replace ``ad_length_rates``, the first-version report of ads per hour; newest days first.
 
     It is kept as it was published: cells go by ad length, hours leave ads out, spellings are the
     legacy ones, and viewing counts once for every Premium snapshot of its day, repeats included.
+    ``days`` are by default the ten before the run day.
     """
+    run_day = run_day or run_day_at()
+    days = days or DateRange.before(run_day, _FIRST_VERSION_DAYS)
     viewing = weigh_by_snapshots(
         on_demand(read_table(spark, data_dir, "viewing_records", days)),
         read_table(spark, data_dir, "account_days", days),
@@ -115,8 +145,12 @@ def legacy_ad_rate_table(
 
 
 def _facts_with_history(
-    spark: SparkSession, data_dir: str, days: DateRange, tier: str, run_day: date
+    spark: SparkSession,
+    data_dir: str,
+    days: DateRange | None,
+    tier: str,
+    run_day: date | None,
+    rules: Rules,
 ) -> DataFrame:
-    history = read_table(spark, data_dir, "fact_history")
-    facts = build_facts(FactInputs.read(spark, data_dir).on(days), run_day, tier)
-    return with_history(facts, history)
+    history, inputs = read_table(spark, data_dir, "fact_history"), FactInputs.read(spark, data_dir)
+    return with_history(build_facts(inputs.on(days), run_day, tier, rules), history)

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import sunday_week
+from viewtally.functions.dates import DateRange, sunday_week
 from viewtally.functions.labels import PREMIUM, ad_length
 from viewtally.functions.measures import ad_seconds, content_start, hours, record_count
+from viewtally.functions.rules import STANDARD_RULES, Rules
 from viewtally.functions.text import first_entry
 from viewtally.operators.facts import FactInputs, build_facts
 from viewtally.operators.joins import join_dimension
@@ -22,16 +23,19 @@ def history_roll_forward(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    days: DateRange | None = None,
     tier: str = PREMIUM,
-    run_day: date = date(2023, 8, 6),
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Merge newly built facts into ``fact_history`` without counting any day twice.
 
     On each day that has new facts they take the place of the tier's stored ones; other tiers stay.
-    Returns the totals of the merged table by day, tier and content type.
+    Without ``days``, all viewing is built. Returns the totals of the merged table by day, tier and
+    content type.
     """
     history = Warehouse(spark, out_dir).working_copy(data_dir, "fact_history")
-    facts = build_facts(FactInputs.read(spark, data_dir), run_day, tier)
+    facts = build_facts(FactInputs.read(spark, data_dir).on(days), run_day, tier, rules)
     history.replace_days(facts, keep=is_other_tier(tier))
     return (
         history.read()
@@ -41,7 +45,7 @@ def history_roll_forward(
 
 
 def history_duration_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Carry the corrected title lookup into ``fact_history``, rewriting only days that change.
 
@@ -50,8 +54,8 @@ def history_duration_merge(
     """
     warehouse = Warehouse(spark, out_dir)
     lookup = read_table(spark, data_dir, "title_durations")
-    warehouse.table("conflicting_durations").replace(conflicting_durations(lookup))
-    settled = settled_durations(lookup).withColumnRenamed(TITLE, "title")
+    warehouse.table("conflicting_durations").replace(conflicting_durations(lookup, rules))
+    settled = settled_durations(lookup, rules).withColumnRenamed(TITLE, "title")
 
     def looked_up(facts: DataFrame) -> DataFrame:
         return join_dimension(facts.withColumn("title", F.lower(TITLE)), settled, ["title"], "left")

@@ -1,15 +1,18 @@
 """Loads that take raw deliveries into stored tables, however late or often they come."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import DateRange, on_days
+from viewtally.functions.dates import DateRange, on_days, run_day_at
 from viewtally.functions.measures import HOUR, ad_units, content_start, hours, record_count
 from viewtally.operators.merges import add_totals
 from viewtally.operators.tiers import latest_tiers, tier_extents
 from viewtally.operators.viewing import ACCEPTED, is_late, is_reportable, load_status, on_demand
 from viewtally.schemas import ACCOUNT, DAY, TITLE, WITH_ADS
 from viewtally.sources import Mark, StoredTable, Warehouse, days_in, read_table
+from viewtally.sources.intake import take_unseen
 
 _SAMPLE_BUCKETS = 1_000_000
 
@@ -32,17 +35,23 @@ def viewing_load_validated(
 
 
 def late_rows_restatement(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, delivery: str = "first"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add a delivery of viewing to ``daily_title_totals`` and show the totals that late rows moved.
+    """Add new viewing to ``daily_title_totals`` and show the totals that late rows have moved.
 
-    Timely records are stored first and late ones merged in afterwards. ``delivery`` names the
-    input: a name that the table has seen is not added again.
+    Timely records are stored first and late ones merged in afterwards. Records that an earlier run
+    has added are recognised, whichever file or folder they come in.
     """
-    totals = Warehouse(spark, out_dir).table("daily_title_totals")
+    warehouse = Warehouse(spark, out_dir)
+    totals = warehouse.table("daily_title_totals")
+
+    def add(records: DataFrame, _run_day: date, mark: Mark) -> None:
+        add_title_totals(totals, records.where(~is_late()), Mark("timely", mark.position))
+        add_title_totals(totals, records.where(is_late()), Mark("late", mark.position))
+
     viewing = on_demand(read_table(spark, data_dir, "viewing_records"))
-    add_title_totals(totals, viewing.where(~is_late()), Mark(f"{delivery}/timely"))
-    add_title_totals(totals, viewing.where(is_late()), Mark(f"{delivery}/late"))
+    viewing = viewing.select(ACCOUNT, DAY, TITLE, WITH_ADS, "event_time", "loaded_at")
+    take_unseen(viewing, warehouse, "title_totals", run_day_at(), add)
     is_new = F.col("late_count") == F.col("record_count")
     return (
         totals.read()

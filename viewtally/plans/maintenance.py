@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.labels import current_spelling
+from viewtally.functions.rules import STANDARD_RULES, Rules
 from viewtally.operators.cells import collapse_double_loads
 from viewtally.operators.columns import with_current_spellings, with_duration_ranges
 from viewtally.operators.lookups import correct_durations
-from viewtally.sources import Warehouse, days_in
+from viewtally.sources import StoredTable, Warehouse, days_in, read_hand_kept
 
 
 def dash_relabel_content_types(
@@ -18,25 +19,36 @@ def dash_relabel_content_types(
     Only days with such labels are rewritten. Cells that end up with equal keys stay apart.
     """
     dash = Warehouse(spark, out_dir).working_copy(data_dir, "daily_dash")
+    update_spellings(dash)
+    return dash.read()
+
+
+def update_spellings(dash: StoredTable) -> bool:
+    """Rewrite the days that have legacy spellings, and tell whether there were any."""
     label = F.col("content_types")
     outdated = days_in(dash.read().where(label != current_spelling(label)))
-    return dash.update_days(outdated, with_current_spellings).read()
+    dash.update_days(outdated, with_current_spellings)
+    return bool(outdated)
 
 
 def lookup_duration_fix(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Correct the slot length 50 in ``title_durations`` to the 40 that was meant."""
+    """Correct the slips in ``title_durations``: as standard, 50 to the 40 that was meant.
+
+    Every run starts from the hand-kept list, so it also brings later edits into the stored table.
+    """
     lookup = Warehouse(spark, out_dir).working_copy(data_dir, "title_durations")
-    return lookup.replace(correct_durations(lookup.read())).read()
+    hand_kept = read_hand_kept(spark, data_dir, "title_durations")
+    return lookup.replace(correct_durations(hand_kept, rules)).read()
 
 
 def dash_duration_to_range(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Migrate ``set_duration`` in ``daily_dash`` from minutes to text ranges such as ``40-59``."""
     dash = Warehouse(spark, out_dir).working_copy(data_dir, "daily_dash")
-    return dash.replace(with_duration_ranges(dash.read())).read()
+    return dash.replace(with_duration_ranges(dash.read(), rules)).read()
 
 
 def dash_remove_double_loads(

@@ -1,16 +1,20 @@
 """The full refresh: every stored table rebuilt over all dates, in stages that survive a stop."""
 
+import zlib
 from datetime import date
 from enum import IntEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtally.operators.cells import daily_cells, title_cells
+from viewtally.functions.dates import run_day_at
+from viewtally.functions.rules import STANDARD_RULES, Rules
+from viewtally.operators.cells import daily_cells
 from viewtally.operators.columns import with_current_spellings, with_duration_ranges
-from viewtally.operators.dominant import keep_dominant_labels
+from viewtally.operators.dominant import title_cells
 from viewtally.operators.facts import FactInputs, build_facts, with_history
 from viewtally.operators.lookups import correct_durations
-from viewtally.sources import Mark, Warehouse, read_table
+from viewtally.plans.dashboards import with_archived_facts
+from viewtally.sources import Mark, Warehouse, read_hand_kept, read_table
 
 
 class Stage(IntEnum):
@@ -24,20 +28,26 @@ class Stage(IntEnum):
 
 
 class Refresh:
-    """One refresh, identified by ``run_id``.
+    """A refresh for one run day and set of rules.
 
-    A stage's table records the run in the same step that publishes its rows. A refresh with the
-    same id and folder, in this process or another, therefore picks up exactly where this one ended.
+    A stage's table records the refresh in the same step that publishes its rows. If the latest
+    refresh in the folder is an unfinished one of the same kind, from this process or another, it is
+    picked up exactly where it ended. Otherwise a new one begins.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, out_dir: str, run_day: date, run_id: str
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str,
+        run_day: date,
+        rules: Rules = STANDARD_RULES,
     ) -> None:
         self._spark = spark
         self._data_dir = data_dir
         self._warehouse = Warehouse(spark, out_dir)
         self._run_day = run_day
-        self._run_id = run_id
+        self._rules = rules
 
     def run(self, until: Stage = Stage.TITLE_DASH) -> list[Stage]:
         """Run the unfinished stages up to and including ``until``, and return those that ran."""
@@ -48,14 +58,26 @@ class Refresh:
             Stage.DASH_LABELS: ("daily_dash", self._labelled_dash),
             Stage.TITLE_DASH: ("title_dash", self._title_dash),
         }
-        ran = []
+        ran, number = [], self._number()
         for stage, (name, build) in stages.items():
-            table, mark = self._warehouse.table(name), Mark(f"refresh/{self._run_id}", stage)
+            table, mark = self._warehouse.table(name), self._mark(stage, number)
             if stage <= until and not table.has(mark):
                 table.replace(build(), mark)
                 ran.append(stage)
         return ran
 
+    def _mark(self, stage: Stage, number: int) -> Mark:
+        settings = zlib.crc32(repr(self._rules).encode())
+        return Mark(f"refresh/{self._run_day}/{settings}/{stage.name}", number)
+
+    def _number(self) -> int:
+        """Return the number of the latest refresh if this one can finish it, else the next."""
+        lookup = self._warehouse.table("title_durations")
+        latest = lookup.latest_position("refresh/")
+        is_finished = self._warehouse.table("title_dash").has(self._mark(Stage.TITLE_DASH, latest))
+        is_alike = lookup.has(self._mark(Stage.LOOKUP, latest))
+        return latest if is_alike and not is_finished else latest + 1
+
     def _input(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
@@ -63,7 +85,8 @@ class Refresh:
         return self._warehouse.table(name).read()
 
     def _lookup(self) -> DataFrame:
-        return correct_durations(self._input("title_durations"))
+        hand_kept = read_hand_kept(self._spark, self._data_dir, "title_durations")
+        return correct_durations(hand_kept, self._rules)
 
     def _facts(self) -> DataFrame:
         inputs = FactInputs(
@@ -72,16 +95,20 @@ class Refresh:
             self._stored("title_durations"),
             self._input("original_programs"),
         )
-        return with_history(build_facts(inputs, self._run_day), self._input("fact_history"))
+        facts = build_facts(inputs, self._run_day, rules=self._rules)
+        return with_history(facts, self._input("fact_history"))
+
+    def _all_facts(self) -> DataFrame:
+        return with_archived_facts(self._stored("facts"), Warehouse(self._spark, self._data_dir))
 
     def _daily_dash(self) -> DataFrame:
-        return daily_cells(self._stored("facts"))
+        return daily_cells(self._all_facts())
 
     def _labelled_dash(self) -> DataFrame:
-        return with_duration_ranges(with_current_spellings(self._stored("daily_dash")))
+        return with_duration_ranges(with_current_spellings(self._stored("daily_dash")), self._rules)
 
     def _title_dash(self) -> DataFrame:
-        return title_cells(keep_dominant_labels(self._stored("facts")))
+        return title_cells(self._all_facts())
 
 
 def full_refresh_with_restart(
@@ -89,16 +116,16 @@ def full_refresh_with_restart(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_day: date = date(2023, 8, 6),
-    run_id: str | None = None,
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
     restart_after: Stage = Stage.FACTS,
 ) -> DataFrame:
     """Rebuild the lookup, the facts and both dashboard tables, and return ``title_dash``.
 
     The refresh stops after ``restart_after`` and is resumed from the stored tables alone, just as
-    it would be after a crash. ``run_id`` is the run day unless given; a new id rebuilds everything.
+    it would be after a crash. Once it has finished, another run rebuilds everything.
     """
-    warehouse = Warehouse(spark, out_dir)
-    for until in (restart_after, Stage.TITLE_DASH):
-        Refresh(spark, data_dir, warehouse.path, run_day, run_id or str(run_day)).run(until)
+    warehouse, run_day = Warehouse(spark, out_dir), run_day or run_day_at()
+    for until in sorted({restart_after, Stage.TITLE_DASH}):
+        Refresh(spark, data_dir, warehouse.path, run_day, rules).run(until)
     return warehouse.table("title_dash").read()

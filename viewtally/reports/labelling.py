@@ -1,6 +1,6 @@
 """What the labelling rules make of the data, for those who maintain the rules."""
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +15,7 @@ from viewtally.operators.dominant import label_totals, rank_labels
 from viewtally.operators.joins import narrow_to
 from viewtally.operators.viewing import on_demand
 from viewtally.schemas import ACCOUNT, DAY, TITLE, WITH_ADS
-from viewtally.sources import read_table
-
-GENRE_REPORT_INSTANT = datetime(2023, 8, 2, 2, tzinfo=UTC)
+from viewtally.sources import materialize, read_table
 
 
 def device_class_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +42,7 @@ def genre_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secondary_genre_by_title(
-    spark: SparkSession, data_dir: str, *, run_at: datetime | None = GENRE_REPORT_INSTANT
+    spark: SparkSession, data_dir: str, *, run_at: datetime | None = None
 ) -> DataFrame:
     """Split each title's viewing into sports, kids, wrestling, recent originals and others."""
     return title_genres(
@@ -71,11 +69,10 @@ def content_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("franchise"), F.col("display_primary_genres"), F.col("secondary_genre")
     )
     stored_label = F.col("content_types").alias("stored_label")
-    return (
-        facts.groupBy(stored_label, content_type.alias("content_type"))
-        .agg(record_count(), hours())
-        .withColumn("hours_share", ratio_or_null("hours", facts.select(hours()).scalar()))
-    )
+    by_labels = facts.groupBy(stored_label, content_type.alias("content_type"))
+    mix = materialize(by_labels.agg(record_count(), hours()))
+    all_hours = mix.select(F.sum("hours")).scalar()
+    return mix.withColumn("hours_share", ratio_or_null("hours", all_hours))
 
 
 def sports_news_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +109,14 @@ def title_label_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def originals_label_drift(
-    spark: SparkSession, data_dir: str, *, rebuild_day: date = date(2023, 8, 6)
+    spark: SparkSession, data_dir: str, *, rebuild_day: date | None = None
 ) -> DataFrame:
     """Count the records per title that keep, lose or gain the recent-original label in a rebuild.
 
     "Recent" is relative to the run, so a rebuild labels a record otherwise than a timely run on
     the day after its viewing did. Sports, kids and wrestling never get the label and are left out.
     """
+    rebuild_day = rebuild_day or run_day_at()
     programs = lookups.program_days(read_table(spark, data_dir, "original_programs"))
     in_rebuild = programs.groupBy(TITLE).agg(
         (F.count_if(on_days("base_date", lookups.recent_days(rebuild_day))) > 0).alias("rebuilt")

@@ -13,8 +13,8 @@ from viewtally.operators.merges import upsert
 from viewtally.operators.tiers import ACCOUNT_DAY
 from viewtally.operators.timelines import threshold_crossings
 from viewtally.operators.viewing import is_reportable, on_demand
-from viewtally.sources import Mark, Warehouse, days_in, read_stream
-from viewtally.streaming.runner import drain
+from viewtally.sources import Mark, StoredTable, Warehouse, days_in
+from viewtally.streaming.runner import Feed
 
 
 def stream_hourly_ad_rate(
@@ -30,9 +30,9 @@ def stream_hourly_ad_rate(
     Records without a time, or loaded too long after it, go to ``set_aside_viewing``. That is judged
     from each record alone; a watermark would make it depend on how records fall into batches.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse, feed = Warehouse(spark, out_dir), Feed(spark, data_dir, files_per_batch)
     rates, set_aside = warehouse.table("hourly_ad_rates"), warehouse.table("set_aside_viewing")
-    arriving = read_stream(spark, data_dir, "viewing_records", files_per_batch)
+    arriving = feed.read("viewing_records")
     delay = F.col("loaded_at") - F.col("event_time")
     is_set_aside = delay.isNull() | (delay > F.lit(timedelta(hours=max_delay_hours)))
 
@@ -42,13 +42,13 @@ def stream_hourly_ad_rate(
         .agg(record_count(), ad_units(), hours())
         .withColumn("ads_per_hour", ratio_or_zero("ad_units", "hours"))
     )
-    drain(
+    feed.drain(
         hourly,
         warehouse.checkpoint("hourly_ad_rates"),
         lambda all_hours, _: rates.replace(all_hours),
         output_mode="complete",
     )
-    drain(
+    feed.drain(
         arriving.where(is_reportable() & is_set_aside),
         warehouse.checkpoint("set_aside_viewing"),
         set_aside.append,
@@ -67,27 +67,39 @@ def stream_ad_cap_alerts(
     """Keep one alert in ``ad_cap_alerts`` for each account and day with more ads than the cap.
 
     A late record can move the moment at which the cap was crossed, so all breaks are kept in
-    ``ad_breaks`` and the alerts of the accounts and days in a batch are worked out again.
-    Earlier alerts are not revisited, so another cap needs another ``out_dir``.
+    ``ad_breaks`` and the alerts of the accounts and days in a batch are worked out again. If the
+    cap is not that of the last run, all alerts are.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse, feed = Warehouse(spark, out_dir), Feed(spark, data_dir, files_per_batch)
     breaks, alerts = warehouse.table("ad_breaks"), warehouse.table("ad_cap_alerts")
 
+    def over_cap(rows: DataFrame) -> DataFrame:
+        crossings = threshold_crossings(rows, ACCOUNT_DAY, "event_time", "ad_seconds", cap_seconds)
+        return crossings.withColumnRenamed("event_count", "break_count")
+
     def update(records: DataFrame, mark: Mark) -> None:
         days = days_in(records)
         has_earlier_breaks = breaks.has_any_of(days)
         affected = breaks.append(records, mark).read(days)
         if has_earlier_breaks:
             affected = narrow_to(affected, records, ACCOUNT_DAY)
-        over_cap = threshold_crossings(
-            affected, ACCOUNT_DAY, "event_time", "ad_seconds", cap_seconds
-        ).withColumnRenamed("event_count", "break_count")
-        upsert(alerts, over_cap, ACCOUNT_DAY, days, mark)
+        upsert(alerts, over_cap(affected), ACCOUNT_DAY, days, mark)
+
+    cap = _cap_mark(alerts, cap_seconds)
+    if alerts.exists() and not alerts.has(cap):
+        alerts.replace(over_cap(breaks.read()), cap)
 
     with_ads = (
-        read_stream(spark, data_dir, "viewing_records", files_per_batch)
+        feed.read("viewing_records")
         .where(is_reportable() & (ad_seconds() > 0) & F.col("event_time").isNotNull())
         .select(*ACCOUNT_DAY, "event_time", ad_seconds().alias("ad_seconds"))
     )
-    drain(with_ads, warehouse.checkpoint("ad_cap_alerts"), update)
-    return alerts.read()
+    feed.drain(with_ads, warehouse.checkpoint("ad_cap_alerts"), update)
+    return alerts.note(cap).read()
+
+
+def _cap_mark(alerts: StoredTable, cap_seconds: float) -> Mark:
+    """Number the changes of the cap: the table has this mark only if the cap is its latest."""
+    latest = alerts.latest_position("cap/")
+    unchanged = Mark(f"cap/{float(cap_seconds)}", latest)
+    return unchanged if alerts.has(unchanged) else Mark(unchanged.source, latest + 1)

@@ -1,36 +1,60 @@
 """Running a stream into stored tables so that every batch takes effect exactly once."""
 
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-
-from viewtally.sources import Mark
-
-
-def drain(
-    stream: DataFrame,
-    checkpoint: str,
-    apply_batch: Callable[[DataFrame, Mark], object],
-    output_mode: str = "append",
-) -> None:
-    """Pass every batch that is available now to ``apply_batch``, then return.
-
-    After a stop Spark repeats the unfinished batch with the same rows and the same mark. Tables
-    that were given the mark the first time ignore the repeat.
-    """
-
-    def with_mark(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply_batch(batch, Mark(f"stream/{stream_id}", number))
-
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(with_mark)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from viewtally.sources import Mark, read_stream
+from viewtally.sources.inputs import check_files
+
+
+class Feed:
+    """The input tables of one streaming job."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, files_per_batch: int | None) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+        self._files_per_batch = files_per_batch
+        self._names: set[str] = set()
+
+    def read(self, name: str) -> DataFrame:
+        """Stream an input table."""
+        self._names.add(name)
+        return read_stream(self._spark, self._data_dir, name, self._files_per_batch)
+
+    def drain(
+        self,
+        stream: DataFrame,
+        checkpoint: str,
+        apply_batch: Callable[[DataFrame, Mark], object],
+        output_mode: str = "append",
+    ) -> None:
+        """Pass every batch that is available now to ``apply_batch``, then return.
+
+        After a stop Spark repeats the unfinished batch with the same rows and the same mark. Tables
+        that were given the mark the first time ignore the repeat.
+        """
+
+        # Spark settles on the files of all batches before the first, and some may be new by then.
+        @cache
+        def check_inputs() -> None:
+            for name in self._names:
+                check_files(self._spark, self._data_dir, name)
+
+        def with_mark(batch: DataFrame, number: int) -> None:
+            check_inputs()
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            apply_batch(batch, Mark(f"stream/{stream_id}", number))
+
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(with_mark)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import ad_units, content_start, hours, record_count, sums
-from viewtally.operators.cells import DAILY_KEYS, daily_sums, round_cells
-from viewtally.operators.dominant import dominant_labels, label_totals
+from viewtally.functions.rules import STANDARD_RULES, Rules
+from viewtally.operators.cells import DAILY_KEYS, daily_sums, round_cells, shown_hours
+from viewtally.operators.dominant import dominant_labels
 from viewtally.operators.facts import FactInputs, build_facts
+from viewtally.operators.joins import narrow_to, stored_for_join
 from viewtally.operators.merges import add_totals, insert_missing
 from viewtally.operators.tiers import ACCOUNT_DAY, snapshots
 from viewtally.operators.viewing import is_reportable
-from viewtally.schemas import DAY, VIEWING_RECORDS, WITH_ADS
-from viewtally.sources import Mark, Warehouse, days_in, read_stream, read_table
-from viewtally.streaming.runner import drain
+from viewtally.schemas import DAY, TITLE, VIEWING_RECORDS, WITH_ADS
+from viewtally.sources import Mark, Warehouse, days_in, materialize, read_table
+from viewtally.streaming.runner import Feed
 
-RUN_DAY = date(2023, 8, 6)
+_LEDGER_MEASURES = ("num_views_started", "ad_viewed", WITH_ADS)
 
 
 def stream_fact_append(
@@ -25,18 +27,22 @@ def stream_fact_append(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append the Premium facts of arriving viewing records to ``facts``, and return that table."""
-    warehouse = Warehouse(spark, out_dir)
-    facts = warehouse.table("facts")
+    """Append the Premium facts of arriving viewing records to ``live_facts``, and return it.
+
+    The table is the stream's own, because the batch builds replace ``facts`` as a whole.
+    """
+    warehouse, feed = Warehouse(spark, out_dir), Feed(spark, data_dir, files_per_batch)
+    facts = warehouse.table("live_facts")
 
     def append(viewing: DataFrame, mark: Mark) -> None:
-        facts.append(_facts_of(viewing, data_dir, days_in(viewing), run_day), mark)
+        facts.append(_facts_of(viewing, data_dir, days_in(viewing), run_day, rules), mark)
 
-    arriving = _fact_records(read_stream(spark, data_dir, "viewing_records", files_per_batch))
-    drain(arriving, warehouse.checkpoint("facts"), append)
+    arriving = _fact_records(feed.read("viewing_records"))
+    feed.drain(arriving, warehouse.checkpoint("live_facts"), append)
     return facts.read()
 
 
@@ -45,24 +51,25 @@ def stream_daily_dash(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
+    rules: Rules = STANDARD_RULES,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the Premium cells of ``live_daily_dash`` current, so that late days need no backfill.
 
     A batch is added to unrounded sums, from which the cells of its days are rounded anew.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse, feed = Warehouse(spark, out_dir), Feed(spark, data_dir, files_per_batch)
     cell_sums, dash = warehouse.table("live_cell_sums"), warehouse.table("live_daily_dash")
 
     def update(viewing: DataFrame, mark: Mark) -> None:
         days = days_in(viewing)
-        new_sums = daily_sums(_facts_of(viewing, data_dir, days, run_day))
+        new_sums = daily_sums(_facts_of(viewing, data_dir, days, run_day, rules))
         add_totals(cell_sums, new_sums, DAILY_KEYS, days, mark)
         dash.replace_days(round_cells(cell_sums.read(days), DAILY_KEYS), mark=mark)
 
-    arriving = _fact_records(read_stream(spark, data_dir, "viewing_records", files_per_batch))
-    drain(arriving, warehouse.checkpoint("live_daily_dash"), update)
+    arriving = _fact_records(feed.read("viewing_records"))
+    feed.drain(arriving, warehouse.checkpoint("live_daily_dash"), update)
     return dash.read()
 
 
@@ -78,7 +85,7 @@ def stream_viewing_dedup(
     Copies differ at most in ``loaded_at``. They share their day, so only that day is searched for
     them. Returns the daily totals of the kept records.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse, feed = Warehouse(spark, out_dir), Feed(spark, data_dir, files_per_batch)
     kept = warehouse.table("distinct_viewing")
     identity = [name for name in VIEWING_RECORDS.names if name != "loaded_at"]
 
@@ -86,8 +93,8 @@ def stream_viewing_dedup(
         records = viewing.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at"))
         insert_missing(kept, records, identity, days_in(viewing), mark)
 
-    arriving = read_stream(spark, data_dir, "viewing_records", files_per_batch)
-    drain(arriving, warehouse.checkpoint("distinct_viewing"), insert)
+    arriving = feed.read("viewing_records")
+    feed.drain(arriving, warehouse.checkpoint("distinct_viewing"), insert)
     return kept.read().groupBy(DAY).agg(record_count(), content_start(), ad_units(), hours())
 
 
@@ -101,28 +108,32 @@ def stream_entitlement_join(
     """Keep ``daily_tier_viewing`` current from a stream of viewing and one of tier snapshots.
 
     Either side may come first, by any margin. A join of the two streams would have to hold every
-    record for ever, so both are folded into ``account_day_ledger`` instead: per account and day,
-    one row of viewing totals, without a tier, and one row for each tier reported.
+    record for ever, so each batch appends to ``account_day_ledger`` instead: per account and day,
+    one row of viewing totals, without a tier, and one row for each tier reported. Only the batch's
+    own accounts and days are matched, and the new matches are added to the daily totals.
     """
-    warehouse = Warehouse(spark, out_dir)
+    warehouse, feed = Warehouse(spark, out_dir), Feed(spark, data_dir, files_per_batch)
     ledger, matched = warehouse.table("account_day_ledger"), warehouse.table("daily_tier_viewing")
-    keys = [*ACCOUNT_DAY, "entitlement"]
-    measures = ["num_views_started", "ad_viewed", WITH_ADS]
 
     def update(arrivals: DataFrame, mark: Mark) -> None:
-        days = days_in(arrivals)
-        entries = arrivals.groupBy(*keys).agg(record_count(), *sums(*measures))
-        add_totals(ledger, entries, keys, days, mark)
-        matched.replace_days(_viewing_by_tier(ledger.read(days)), mark=mark)
-
-    viewing = read_stream(spark, data_dir, "viewing_records", files_per_batch)
-    tiers = snapshots(read_stream(spark, data_dir, "account_days", files_per_batch))
+        by_entry = arrivals.groupBy(*ACCOUNT_DAY, "entitlement")
+        entries = materialize(by_entry.agg(record_count(), *sums(*_LEDGER_MEASURES)))
+        days, known = days_in(entries), entries.withColumn("is_new", F.lit(True))
+        if ledger.has_any_of(days):
+            earlier = narrow_to(ledger.read(days), entries, ACCOUNT_DAY)
+            known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        # The totals come first: a repeated batch must not find itself in the ledger as earlier.
+        add_totals(matched, _new_matches(known), [DAY, "entitlement"], days, mark)
+        ledger.append(entries, mark)
+
+    viewing = feed.read("viewing_records")
+    tiers = snapshots(feed.read("account_days"))
     both = (
         viewing.where(is_reportable())
-        .select(*ACCOUNT_DAY, *measures)
+        .select(*ACCOUNT_DAY, *_LEDGER_MEASURES)
         .unionByName(tiers.where(F.col("entitlement").isNotNull()), allowMissingColumns=True)
     )
-    drain(both, warehouse.checkpoint("daily_tier_viewing"), update)
+    feed.drain(both, warehouse.checkpoint("daily_tier_viewing"), update)
     return matched.read()
 
 
@@ -135,16 +146,30 @@ def stream_dominant_label(
 ) -> DataFrame:
     """Keep each title's most watched content types in ``dominant_labels`` as facts arrive.
 
-    Spark holds the running totals of all labels, so a label that is overtaken drops out.
+    Each batch appends its totals to ``label_totals``, and only its own titles are ranked again, so
+    a label that is overtaken drops out. A history that has become a stored table is refused.
     """
-    warehouse = Warehouse(spark, out_dir)
-    leaders = warehouse.table("dominant_labels")
-    drain(
-        label_totals(read_stream(spark, data_dir, "fact_history", files_per_batch)),
-        warehouse.checkpoint("dominant_labels"),
-        lambda totals, _: leaders.replace(dominant_labels(totals)),
-        output_mode="complete",
-    )
+    warehouse, feed = Warehouse(spark, out_dir), Feed(spark, data_dir, files_per_batch)
+    totals, leaders = warehouse.table("label_totals"), warehouse.table("dominant_labels")
+    label = [TITLE, "content_types"]
+
+    def update(facts: DataFrame, mark: Mark) -> None:
+        added = materialize(facts.groupBy(*label).agg(record_count(), *sums(WITH_ADS)))
+        titles = stored_for_join(added.select(TITLE))
+        ranked = dominant_labels(
+            totals.append(added, mark)
+            .read()
+            .join(titles, TITLE, "left_semi")
+            .groupBy(*label)
+            .agg(*sums("record_count"), shown_hours(F.sum(WITH_ADS)).alias("hours_watched"))
+        )
+        if leaders.exists():
+            ranked = ranked.unionByName(leaders.read().join(titles, TITLE, "left_anti"))
+        leaders.replace(ranked, mark)
+
+    facts = feed.read("fact_history").where(F.col(TITLE).isNotNull())
+    labelled = facts.select(TITLE, F.lower("content_types").alias("content_types"), WITH_ADS)
+    feed.drain(labelled, warehouse.checkpoint("label_totals"), update)
     return leaders.read()
 
 
@@ -153,22 +178,30 @@ def _fact_records(viewing: DataFrame) -> DataFrame:
     return viewing.where(is_reportable()).drop("event_time", "loaded_at")
 
 
-def _facts_of(viewing: DataFrame, data_dir: str, days: Sequence[date], run_day: date) -> DataFrame:
+def _facts_of(
+    viewing: DataFrame, data_dir: str, days: Sequence[date], run_day: date | None, rules: Rules
+) -> DataFrame:
     """Build a batch's facts from the other tables as they are now, reading only its days."""
     at_rest = [
         read_table(viewing.sparkSession, data_dir, name)
         for name in ("account_days", "title_durations", "original_programs")
     ]
-    return build_facts(FactInputs(viewing, *at_rest).on(days), run_day)
+    return build_facts(FactInputs(viewing, *at_rest).on(days), run_day, rules=rules)
 
 
-def _viewing_by_tier(ledger: DataFrame) -> DataFrame:
+def _new_matches(entries: DataFrame) -> DataFrame:
+    """Total the viewing that is new, or that meets a tier for the first time."""
     is_tier = F.col("entitlement").isNotNull()
-    tiers = ledger.where(is_tier).select(*ACCOUNT_DAY, "entitlement")
+    tiers = (
+        entries.where(is_tier)
+        .groupBy(*ACCOUNT_DAY, "entitlement")
+        .agg(F.bool_and("is_new").alias("is_new_tier"))
+    )
     return (
-        ledger.where(~is_tier)
+        entries.where(~is_tier)
         .drop("entitlement")
         .join(tiers, ACCOUNT_DAY)
+        .where(F.col("is_new") | F.col("is_new_tier"))
         .groupBy(DAY, "entitlement")
         .agg(*sums("record_count"), content_start(), ad_units(), hours())
     )
