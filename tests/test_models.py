@@ -14,11 +14,10 @@ from tests.comparing import assert_same_rows, run_sql
 from viewtally.functions.dates import DateRange
 from viewtally.functions.labels import CONTENT_TYPES
 from viewtally.models.durations import title_duration_model
-from viewtally.models.exits import premium_exit_model
 from viewtally.models.factors import ad_rate_factors, fit_factors
-from viewtally.models.forecast import ad_units_forecast
 from viewtally.models.regressions import ad_rate_effect_on_viewing
 from viewtally.models.segments import viewer_segments
+from viewtally.replays import ad_units_forecast, premium_exit_model
 
 # Records that no model may trip over or learn much from.
 ODD_RECORDS = [
@@ -48,18 +47,18 @@ def test_factors_reproduce_every_margin_and_are_a_product(spark, request, folder
     np.testing.assert_allclose(levels @ np.linalg.lstsq(levels, log_rates)[0], log_rates, atol=1e-7)
 
 
-@pytest.mark.parametrize("max_newton_levels", [0, 1000])
-def test_both_ways_of_fitting_find_the_known_answer(spark, max_newton_levels):
+def test_factors_find_the_known_answer(spark):
     rows = [("a", None, 1.0, 10.0), ("a", "y", 1.0, 30.0)]
     rows += [("", None, 1.0, 40.0), ("", "y", 1.0, 20.0)]
     cells = spark.createDataFrame(rows, "first string, second string, hours double, minutes double")
-    fitted = fit_factors(cells, ["first", "second"], "hours", "minutes", max_newton_levels)
+    fitted = fit_factors(cells, ["first", "second"], "hours", "minutes")
     assert_same_rows(fitted, [(*row, 20.0 if row[0] else 30.0) for row in rows])
 
 
-def test_factors_fit_sparse_cells_with_wildly_different_rates(spark):
+@pytest.mark.parametrize("length", [12, 1200])
+def test_factors_fit_a_sparse_chain_of_cells_with_wildly_different_rates(spark, length):
     random = Random(5)
-    sizes = [(10 ** random.uniform(-3, 6), 10 ** random.uniform(-2, 6)) for _ in range(12)]
+    sizes = [(10 ** random.uniform(-3, 6), 10 ** random.uniform(-2, 6)) for _ in range(length)]
     rows = [(f"a{(n + 1) // 2}", f"b{n // 2}", None, *size) for n, size in enumerate(sizes)]
     schema = "a string, b string, c string, hours double, minutes double"
     cells = spark.createDataFrame(rows, schema)
@@ -69,6 +68,19 @@ def test_factors_fit_sparse_cells_with_wildly_different_rates(spark):
         np.testing.assert_allclose(margins.expected, margins.minutes, 1e-7)
 
 
+def test_factors_fit_more_than_a_thousand_levels(spark):
+    random = Random(6)
+    rows = [
+        (str(random.randrange(700)), str(random.randrange(700)), 1.0, random.uniform(1, 20))
+        for _ in range(3000)
+    ]
+    cells = spark.createDataFrame(rows, "a string, b string, hours double, minutes double")
+    fitted = fit_factors(cells, ["a", "b"], "hours", "minutes").toPandas()
+    for name in "ab":
+        margins = fitted.groupby(name)[["expected", "minutes"]].sum()
+        np.testing.assert_allclose(margins.expected, margins.minutes, 1e-7)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "large_dir"])
 def test_durations_of_held_out_titles_beat_the_commonest_guess(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -260,3 +272,12 @@ def test_a_planted_effect_of_ads_is_found_despite_habits_and_seasons(spark, tmp_
         assert row.weekly_hours == pytest.approx(later_hours[genre] / 4)
         assert row.hours_change == pytest.approx(-2 * 400 * row.hours_per_ad_minute)
         assert row.hours_change_low < row.hours_change < row.hours_change_high
+
+
+def test_very_long_records_count_towards_weekly_hours(spark, tmp_path):
+    viewing = [
+        record(day=date(2023, 7, 2)),
+        record(day=date(2023, 7, 15), with_ads=36_060, no_ads=36_000),
+    ]
+    effects = ad_rate_effect_on_viewing(spark, write_tables(tmp_path, viewing_records=viewing))
+    assert effects.first().weekly_hours == 10

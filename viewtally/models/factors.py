@@ -1,20 +1,39 @@
 """Ad rates explained as a product of separate effects."""
 
+import json
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import ad_minutes, hours
 from viewtally.functions.numbers import is_positive
-from viewtally.operators.joins import join_dimension
 from viewtally.sources import materialize, read_table
 
 _TOLERANCE = 1e-9
 _MAX_PASSES = 500
 
+# Effects can trade places between dimensions. This faint ridge picks one of the equal solutions.
+_RIDGE = 1e-13
+
+# The most that one step may change an effect, on the logarithmic scale.
+_LONGEST_STEP = 10
+
+
+class _PairSums(NamedTuple):
+    """A sum for each two levels that share a cell. A level paired with itself has its own sum."""
+
+    first: np.ndarray
+    second: np.ndarray
+    sums: np.ndarray
+
+    def margins(self) -> np.ndarray:
+        return np.bincount(self.first, self.sums * (self.first == self.second))
+
 
 def ad_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each combination's ad minutes with what its tier, device, content and break imply.
@@ -37,104 +56,80 @@ def ad_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_factors(
-    cells: DataFrame,
-    dimensions: Sequence[str],
-    exposure: str,
-    observed: str,
-    max_newton_levels: int = 1000,
+    cells: DataFrame, dimensions: Sequence[str], exposure: str, observed: str
 ) -> DataFrame:
-    """Add ``expected``: the positive exposure times one factor for each text dimension's value.
+    """Add ``expected``: the positive exposure times one factor for each dimension's value.
 
-    The factors make expected and observed sums agree for every value, null included. With few
-    values Newton's method gets there in a handful of passes. It needs a matrix over all values, so
-    with more than ``max_newton_levels`` the slower proportional fitting finds the same result.
+    The factors make expected and observed sums agree for every value, null included. That is where
+    the Poisson likelihood is greatest, and Newton's method gets there in a handful of passes. Spark
+    sums the cells for each two values that occur together, and conjugate gradients solve that
+    sparse system, so the method is the same for any number of values.
     """
-    cells = materialize(cells)
-    levels = cells.unpivot([], list(dimensions), "dimension", "value").distinct()
-    levels = levels.limit(max_newton_levels + 1).collect()
-    if not levels:
-        return cells.withColumn("expected", F.col(exposure))
-    if len(levels) > max_newton_levels:
-        return _fit_proportionally(cells, dimensions, exposure, observed)
-    numbers = _level_numbers(dimensions, levels)
-    return _fit_by_newton(cells, numbers, len(levels), exposure, observed)
-
-
-def _level_numbers(dimensions: Sequence[str], levels: Sequence[tuple]) -> list[Column]:
-    """Express each dimension as the position of its value in ``levels``."""
-    numbers = []
-    for dimension in dimensions:
-        own = {value: n for n, (name, value) in enumerate(levels) if name == dimension}
-        if_null = F.lit(own.pop(None, None))
-        by_value = F.map_from_arrays(F.lit(list(own)).cast("array<string>"), F.lit([*own.values()]))
-        numbers.append(F.coalesce(by_value[F.col(dimension)], if_null))
-    return numbers
-
-
-def _fit_by_newton(
-    cells: DataFrame, numbers: Sequence[Column], level_count: int, exposure: str, observed: str
-) -> DataFrame:
-    """Maximise the Poisson likelihood, whose optimum is where the sums agree."""
-    numbered = cells.withColumn("_levels", F.array(*numbers))
-    own_levels = [F.col("_levels")[n] for n in range(len(numbers))]
-    level_pairs = [
+    numbered = _with_level_numbers(materialize(cells), dimensions)
+    own_levels = [F.col("_levels")[n] for n in range(len(dimensions))]
+    pairs = [
         F.struct(first.alias("_first"), second.alias("_second"))
-        for first, second in combinations_with_replacement(own_levels, 2)
+        for first, second in product(own_levels, repeat=2)
     ]
-    paired = numbered.select("*", F.inline(F.array(*level_pairs))).groupBy("_first", "_second")
 
     def expected(effects: np.ndarray) -> Column:
-        effect_of = F.lit(effects)
+        effect_of = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
         return F.col(exposure) * F.exp(sum(effect_of[level] for level in own_levels))
 
-    def cross_sums(*values: Column) -> np.ndarray:
-        """Sum each value for every two levels; a level's own sum lands on the diagonal."""
-        tables = np.zeros((len(values), level_count, level_count))
-        for first, second, *totals in paired.agg(*map(F.sum, values)).collect():
-            tables[:, first, second] = tables[:, second, first] = totals
-        return tables
-
-    targets, exposures = map(np.diag, cross_sums(F.col(observed), F.col(exposure)))
-    overall = np.log(targets.sum() / exposures.sum())
-    effects = np.log(targets / exposures) - overall * (1 - 1 / len(numbers))
-    step, best_loss = np.zeros(level_count), np.inf
+    def pair_sums(value: Column) -> _PairSums:
+        paired = numbered.select(value.alias("_value"), F.inline(F.array(*pairs)))
+        totals = paired.groupBy("_first", "_second").agg(F.sum("_value")).toArrow()
+        return _PairSums(*[column.to_numpy() for column in totals.columns])
+
+    targets = pair_sums(F.col(observed)).margins()
+    if not len(targets):
+        return numbered.withColumn("expected", F.col(exposure)).drop("_levels")
+    # Least squares on the logarithms of the rates start close, however uneven the cells are.
+    log_rates = pair_sums(F.log(F.col(observed) / F.col(exposure))).margins()
+    effects = _solve(pair_sums(F.lit(1.0)), log_rates)
+    step, best_loss = np.zeros(len(targets)), np.inf
     for _ in range(_MAX_PASSES):
-        (curvature,) = cross_sums(expected(effects + step))
-        fitted = np.diag(curvature)
-        loss = (fitted.sum() / len(numbers) - targets @ (effects + step)) / targets.sum()
+        curvature = pair_sums(expected(effects + step))
+        fitted = curvature.margins()
+        loss = (fitted.sum() / len(dimensions) - targets @ (effects + step)) / targets.sum()
         if not loss <= best_loss + _TOLERANCE:
             step /= 2
             continue
         effects, best_loss = effects + step, loss
         if np.abs(fitted / targets - 1).max() < _TOLERANCE:
             return numbered.withColumn("expected", expected(effects)).drop("_levels")
-        step = _newton_step(curvature, targets - fitted)
+        step = _solve(curvature, targets - fitted)
+        step /= max(1, np.abs(step).max() / _LONGEST_STEP)
     raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")
 
 
-def _newton_step(curvature: np.ndarray, shortfall: np.ndarray) -> np.ndarray:
-    """Solve by least squares, as effects can trade places; scaled, so rare levels stay precise."""
-    scale = 1 / np.sqrt(np.diag(curvature))
-    scaled = curvature * np.outer(scale, scale)
-    return scale * np.linalg.lstsq(scaled, scale * shortfall, rcond=1e-12)[0]
-
-
-def _fit_proportionally(
-    cells: DataFrame, dimensions: Sequence[str], exposure: str, observed: str
-) -> DataFrame:
-    """Scale the cells to each dimension's sums in turn, until no scaling changes anything."""
-    cells = cells.withColumn("expected", F.col(exposure))
-    for _ in range(_MAX_PASSES):
-        largest_change = 0.0
-        for dimension in dimensions:
-            keyed = cells.withColumn("_level", F.struct(dimension))
-            scale = F.sum(observed) / F.sum("expected")
-            scales = keyed.groupBy("_level").agg(scale.alias("_scale"))
-            (change,) = scales.select(F.max(F.abs(F.col("_scale") - 1))).first()
-            largest_change = max(largest_change, change)
-            scaled = join_dimension(keyed, scales, ["_level"])
-            scaled = scaled.withColumn("expected", F.col("expected") * F.col("_scale"))
-            cells = materialize(scaled.select(*cells.columns))
-        if largest_change < _TOLERANCE:
-            return cells
-    raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")
+def _with_level_numbers(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Add ``_levels``: the number of the cell's value in each dimension, counted through all."""
+    keys = [F.xxhash64(F.lit(name), F.isnull(name), name) for name in dimensions]
+    levels = cells.select(F.explode(F.array(*keys)).alias("_key")).distinct().toArrow()
+    levels = levels.append_column("_number", pa.array(range(len(levels)), pa.int32()))
+    numbers = F.broadcast(cells.sparkSession.createDataFrame(levels))
+    numbered = cells.withColumn("_levels", F.array().cast("array<int>"))
+    for key in keys:
+        joined = numbered.withColumn("_key", key).join(numbers, "_key")
+        levels_so_far = F.array_append("_levels", F.col("_number")).alias("_levels")
+        numbered = joined.select(*cells.columns, levels_so_far)
+    return materialize(numbered)
+
+
+def _solve(curvature: _PairSums, shortfall: np.ndarray) -> np.ndarray:
+    """Solve by conjugate gradients, scaled so that rare levels stay precise."""
+    scale = 1 / np.sqrt(curvature.margins())
+    entries = curvature.sums * scale[curvature.first] * scale[curvature.second]
+    residual = direction = scale * shortfall
+    step, enough = np.zeros(len(scale)), 1e-20 * (residual @ residual)
+    for _ in range(20 * len(scale)):
+        size = residual @ residual
+        if size <= enough:
+            break
+        bent = np.bincount(curvature.first, entries * direction[curvature.second])
+        bent += _RIDGE * direction
+        length = size / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        direction = residual + residual @ residual / size * direction
+    return scale * step

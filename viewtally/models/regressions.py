@@ -61,7 +61,8 @@ def ad_rate_effect_on_viewing(
     account's weeks being related. ``hours_change``, with the 95% interval ``hours_change_low`` to
     ``hours_change_high``, applies it to the ``weekly_hours`` of returning viewers. Estimates are
     null if no account's rate ever varied. Originals are not told apart, as that label depends on
-    the day of the run.
+    the day of the run. Records of any length count; those whose play times are missing, empty or
+    swapped have no ad rate and do not.
     """
     panel = _weekly_panel(
         read_table(spark, data_dir, "viewing_records"), read_table(spark, data_dir, "account_days")
