@@ -1,15 +1,17 @@
 """Where late, missing or mistyped inputs keep viewing out of the dashboards."""
 
+from collections.abc import Callable
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.labels import PREMIUM, first_match
 from viewtally.functions.measures import record_count, sums
 from viewtally.functions.numbers import HUNDREDTHS
 from viewtally.functions.text import trim_white_space
-from viewtally.operators.cells import DAILY_KEYS, MEASURES, daily_cells
+from viewtally.operators.cells import DAILY_KEYS, cells_on_both_bases
 from viewtally.operators.columns import in_form_of, with_current_spellings
 from viewtally.operators.facts import FactInputs, build_facts
 from viewtally.operators.lookups import listed_durations, program_days
@@ -18,6 +20,20 @@ from viewtally.operators.viewing import days_until_loaded, is_late, on_demand
 from viewtally.schemas import ACCOUNT, DAY, TITLE
 from viewtally.sources import read_table
 
+_LESS_ADS = "hours_less_ads"
+
+# The most by which rounding moves each measure of one cell.
+_ROUNDING = {
+    "content_start": Decimal(0),
+    "ad_unit": Decimal("0.5"),
+    "ad_minutes_watched": Decimal("0.5"),
+    "hours_watched": Decimal("0.005"),
+    _LESS_ADS: Decimal("0.005"),
+}
+
+# The label of recent originals, and those that their viewing gets when they are not recent.
+_DRIFTING = ("TV-Originals", "TV-Others", "Movies")
+
 
 def late_arrival_profile(
     spark: SparkSession, data_dir: str, *, complete_percent: int = 99
@@ -45,37 +61,52 @@ def late_arrival_profile(
 
 
 def snapshot_gap_days(spark: SparkSession, data_dir: str, *, max_gap_days: int = 3) -> DataFrame:
-    """Count per day the accounts that the tier snapshot skipped, and the viewing lost that way.
+    """Count per day the accounts that the tier snapshot left out, and the viewing lost that way.
 
-    An account was skipped if it is absent for at most ``max_gap_days`` between two snapshots; a
-    longer absence is taken for a cancellation. ``lost_records`` are those of skipped accounts that
-    were Premium before and after, which the Premium builds drop for want of a snapshot.
+    An account was *skipped* if it is missing for at most ``max_gap_days`` between snapshots, and
+    *absent* if for longer: a cancellation, or a long outage of the feed. ``lost_records`` and
+    ``absent_records`` are those of such accounts that were Premium before and after, which the
+    Premium builds drop for want of a snapshot.
     """
-    in_order = Window.partitionBy(ACCOUNT).orderBy(DAY)
-    gap_days = F.datediff(F.lead(DAY).over(in_order), DAY) - 1
-    covered_days = (
-        reported_days(read_table(spark, data_dir, "account_days"))
-        .withColumns(
-            {
-                "gap_days": F.when(gap_days <= max_gap_days, gap_days).otherwise(0),
-                "stays_premium": F.col("is_premium") & F.lead("is_premium").over(in_order),
-            }
+    viewing = on_demand(read_table(spark, data_dir, "viewing_records"))
+    timeline = reported_days(read_table(spark, data_dir, "account_days")).join(
+        viewing.groupBy(*ACCOUNT_DAY).agg(record_count()), ACCOUNT_DAY, "full"
+    )
+    report = F.when(F.isnotnull("is_premium"), F.struct(DAY, "is_premium"))
+    before, after = (
+        F.last(report, ignorenulls=True).over(
+            Window.partitionBy(ACCOUNT).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         )
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "gap_days")))
-        .withColumn(DAY, F.date_add(DAY, "days_later"))
+        for order in (F.asc(DAY), F.desc(DAY))
     )
-    viewing = on_demand(read_table(spark, data_dir, "viewing_records"))
-    is_skipped = F.col("days_later") > 0
-    lost = F.when(is_skipped & F.col("stays_premium"), F.col("record_count"))
-    return (
-        covered_days.join(viewing.groupBy(*ACCOUNT_DAY).agg(record_count()), ACCOUNT_DAY, "left")
-        .groupBy(F.col(DAY).alias("report_date"))
-        .agg(
-            F.count_if(~is_skipped).alias("reported_accounts"),
-            F.count_if(is_skipped).alias("skipped_accounts"),
-            (F.count_if(is_skipped) / F.count("*")).alias("skipped_share"),
-            F.zeroifnull(F.sum(lost)).alias("lost_records"),
+    is_lost = report.isNull() & before["is_premium"] & after["is_premium"]
+    # Gaps are counted by their start and length before they are spread over their days.
+    spells = (
+        timeline.select(
+            DAY,
+            report.isNotNull().alias("is_report"),
+            F.zeroifnull(F.datediff(after[DAY], F.coalesce(report, before)[DAY]) - 1).alias("gap"),
+            F.when(is_lost, F.col("record_count")).alias("lost"),
         )
+        .where(F.col("is_report") | F.isnotnull("lost"))
+        .groupBy(DAY, "is_report", "gap")
+        .agg(F.count_if("is_report").alias("accounts"), *sums("lost"))
+        .withColumn("spread", F.when(F.col("is_report"), F.col("gap")).otherwise(0))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "spread")))
+    )
+
+    def total(column: str, condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col(column))))
+
+    is_short, is_missing = F.col("gap") <= max_gap_days, F.col("later") > 0
+    reported, skipped = total("accounts", ~is_missing), total("accounts", is_missing & is_short)
+    return spells.groupBy(F.date_add(DAY, "later").alias("report_date")).agg(
+        reported.alias("reported_accounts"),
+        skipped.alias("skipped_accounts"),
+        F.try_divide(skipped, reported + skipped).alias("skipped_share"),
+        total("lost", is_short).alias("lost_records"),
+        total("accounts", is_missing & ~is_short).alias("absent_accounts"),
+        total("lost", ~is_short).alias("absent_records"),
     )
 
 
@@ -105,42 +136,75 @@ def title_list_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dash_reconciliation(
-    spark: SparkSession, data_dir: str, *, run_day: date = date(2023, 8, 6)
+    spark: SparkSession, data_dir: str, *, run_day: date | None = None
 ) -> DataFrame:
     """Compare the stored Premium cells with a rebuild from raw viewing, and count outcomes per day.
 
-    A cell is missing from the stored table, surplus to the rebuild, doubled, differing in a measure
-    or equal. Spelling is ignored. Days with anything but equal cells are due to be replaced, unless
-    their raw viewing is gone.
+    Three outcomes are sound. A cell is *equal*, or *backfilled* if equal with hours that leave
+    ads out. It is *relabelled* if another run day has moved viewing between originals and other
+    content, but the cells that share its other keys still add up alike, within their rounding.
+
+    The others are faults: *doubled*, *missing* from the stored table, *surplus* to the rebuild, or
+    *differing* in a measure. Such days are due to be replaced, unless their raw viewing is gone.
+    Spelling is ignored.
     """
     dash = read_table(spark, data_dir, "daily_dash")
     stored = with_current_spellings(dash.where(F.col("account_entitlement") == PREMIUM))
-    rebuilt = daily_cells(build_facts(FactInputs.read(spark, data_dir), run_day))
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        in_form_of(dash.schema, rebuilt).withColumn("is_stored", F.lit(False))
+    rebuilt = cells_on_both_bases(build_facts(FactInputs.read(spark, data_dir), run_day))
+    stored = stored.withColumns({_LESS_ADS: F.col("hours_watched"), "side": F.lit("stored")})
+    both = stored.unionByName(
+        in_form_of(dash.schema, rebuilt).withColumn("side", F.lit("rebuilt"))
     )
 
-    is_stored, hours = F.col("is_stored"), F.col("hours_watched").cast(HUNDREDTHS)
-    differences = [
-        (F.count(name) == 1) | ~F.min(name).eqNullSafe(F.max(name)) for name in MEASURES
-    ]
-    outcomes = {
-        "missing": F.count_if(is_stored) == 0,
-        "surplus": F.count_if(~is_stored) == 0,
-        "doubled": F.count_if(is_stored) > 1,
-        "differing": F.greatest(*differences),
-        "equal": F.lit(True),
-    }
+    def totals(side: str) -> Column:
+        own = F.col("side") == side
+        measures = [F.sum(F.when(own, F.col(m).cast(HUNDREDTHS))).alias(m) for m in _ROUNDING]
+        return F.struct(F.count_if(own).alias("copies"), *measures).alias(side)
+
+    outcomes = _outcomes(F.col("stored"), F.col("rebuilt"))
     return (
         both.groupBy(*DAILY_KEYS)
-        .agg(
-            first_match([(applies, name) for name, applies in outcomes.items()]).alias("outcome"),
-            F.sum(F.when(is_stored, hours)).alias("stored_hours"),
-            F.sum(F.when(~is_stored, hours)).alias("rebuilt_hours"),
-        )
+        .agg(totals("stored"), totals("rebuilt"))
+        .withColumn("outcome", first_match((applies, name) for name, applies in outcomes.items()))
         .groupBy(DAY)
         .agg(
             *[F.count_if(F.col("outcome") == name).alias(f"{name}_cells") for name in outcomes],
-            *[F.sum(name).cast("double").alias(name) for name in ("stored_hours", "rebuilt_hours")],
+            *[
+                F.sum(f"{side}.hours_watched").cast("double").alias(f"{side}_hours")
+                for side in ("stored", "rebuilt")
+            ],
         )
     )
+
+
+def _outcomes(stored: Column, rebuilt: Column) -> dict[str, Column]:
+    """Return the test for each outcome of a cell. The first that holds applies."""
+    label = F.col("content_types")
+    others = [key for key in DAILY_KEYS if key != "content_types"]
+    kindred = F.when(label.isin(*_DRIFTING), _DRIFTING[0]).otherwise(label)
+    family = Window.partitionBy(*others, kindred)
+
+    def is_same(name: str) -> Column:
+        return stored[name].eqNullSafe(rebuilt[name])
+
+    def adds_up(name: str) -> Column:
+        gap = F.sum(F.zeroifnull(stored[name]) - F.zeroifnull(rebuilt[name])).over(family)
+        roundings = F.sum(stored.copies + rebuilt.copies).over(family)
+        return F.abs(gap) <= roundings * _ROUNDING[name]
+
+    def but_for_hours(test: Callable[[str], Column]) -> Column:
+        return test("content_start") & test("ad_unit") & test("ad_minutes_watched")
+
+    has_originals = F.bool_or(label == _DRIFTING[0]).over(family)
+    has_hours = adds_up("hours_watched") | adds_up(_LESS_ADS)
+    is_on_both_sides = F.least(*[F.sum(side.copies).over(family) for side in (stored, rebuilt)]) > 0
+    is_paired = (stored.copies == 1) & (rebuilt.copies == 1)
+    return {
+        "equal": is_paired & but_for_hours(is_same) & is_same("hours_watched"),
+        "backfilled": is_paired & but_for_hours(is_same) & is_same(_LESS_ADS),
+        "doubled": (stored.copies > 1) & (rebuilt.copies > 0),
+        "relabelled": has_originals & is_on_both_sides & but_for_hours(adds_up) & has_hours,
+        "missing": stored.copies == 0,
+        "surplus": rebuilt.copies == 0,
+        "differing": F.lit(True),
+    }

@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import week_start
+from viewtally.functions.dates import seconds_between, week_start
 from viewtally.functions.labels import first_match
 from viewtally.functions.measures import MINUTE, ad_seconds, sums
 from viewtally.functions.numbers import denoised, exceeds, is_positive
 from viewtally.operators.percentiles import exact_percentiles
-from viewtally.operators.skew import within_keys
-from viewtally.operators.timelines import gaps, sessions
+from viewtally.operators.timelines import gaps, sessions, with_next_time
 from viewtally.operators.viewing import on_demand
-from viewtally.schemas import ACCOUNT, DAY, TITLE, WITH_ADS
-from viewtally.sources import read_table
+from viewtally.schemas import ACCOUNT, DAY, NO_ADS, TITLE, WITH_ADS
+from viewtally.sources import materialize, read_table
 
 # Upper limits of the bands of ads seen in a week.
 FREQUENCY_LIMITS = (10, 30, 100)
@@ -117,7 +116,7 @@ def ad_break_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     breaks = on_demand(read_table(spark, data_dir, "viewing_records")).where(
         (F.col("ad_viewed") > 0) & F.col(TITLE).isNotNull()
     )
-    spacing = gaps(breaks, [ACCOUNT, TITLE, DAY], "event_time")
+    spacing = materialize(gaps(breaks, [ACCOUNT, TITLE, DAY], "event_time").select(TITLE, "gap"))
     return exact_percentiles(spacing, [TITLE], "gap", {"median_gap": 0.5}).select(
         TITLE,
         F.col("value_count").alias("gap_count"),
@@ -128,36 +127,40 @@ def ad_break_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_break_abandonment(
-    spark: SparkSession, data_dir: str, *, band_seconds: int = 30, longest_band: int = 240
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    band_seconds: int = 30,
+    longest_band: int = 240,
+    max_pause_seconds: int = 1800,
 ) -> DataFrame:
     """Show how often viewers go no further in a title after an ad break, by its place and length.
 
-    A viewer stopped if the title has no later record of theirs that day. Plays also end by
-    themselves, so lengths are comparable only within one ``ad_pod_name``. ``seconds_from`` is the
-    lower limit of the band of lengths, and repeated records count once.
+    A viewer went on if their next record of the title, on whatever date, starts at most
+    ``max_pause_seconds`` after this one ends, or if content followed a preroll in its own record.
+    Plays also end by themselves, so lengths are comparable only within one ``ad_pod_name``.
+    ``seconds_from`` is the lower limit of the band of lengths, and repeated records count once.
     """
-    play = [ACCOUNT, TITLE, DAY]
     band = F.floor(F.least(ad_seconds(), F.lit(longest_band)) / band_seconds) * band_seconds
-    seconds_from = F.when(ad_seconds() > 0, band.cast("int")).alias("seconds_from")
-    records = (
-        on_demand(read_table(spark, data_dir, "viewing_records"))
-        .withColumnRenamed("promo_video_position", "ad_pod_name")
-        .select(*play, "event_time", "ad_pod_name", seconds_from)
-        .dropna(subset=[TITLE, "event_time"])
+    is_preroll = F.lower(F.trim("promo_video_position")).rlike("^pre[ _-]?roll")
+    records = on_demand(read_table(spark, data_dir, "viewing_records")).select(
+        ACCOUNT,
+        TITLE,
+        "event_time",
+        F.col("promo_video_position").alias("ad_pod_name"),
+        F.when(ad_seconds() > 0, band.cast("int")).alias("seconds_from"),
+        WITH_ADS,
+        (is_preroll & (F.col(NO_ADS) > 0)).alias("reached_content"),
     )
-
-    def by_kind_of_break(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*play, "ad_pod_name", "seconds_from")
-            .agg(F.count_distinct("event_time").alias("breaks"), F.max("event_time").alias("end"))
-            .withColumn("is_last", F.col("end") == F.max("end").over(Window.partitionBy(*play)))
-        )
-
+    pause = seconds_between(F.col("event_time"), F.col("next_time")) - F.col(WITH_ADS)
+    went_on = (F.col("reached_content") | ~exceeds(pause, max_pause_seconds)).eqNullSafe(True)
     return (
-        within_keys(records, play, by_kind_of_break)
+        with_next_time(records, [ACCOUNT, TITLE], "event_time")
         .where(F.col("seconds_from").isNotNull())
+        .groupBy(ACCOUNT, TITLE, "event_time", "ad_pod_name", "seconds_from")
+        .agg(F.bool_and(~went_on).alias("is_stop"))
         .groupBy("ad_pod_name", "seconds_from")
-        .agg(F.sum("breaks").alias("break_count"), F.count_if("is_last").alias("stop_count"))
+        .agg(F.count("*").alias("break_count"), F.count_if("is_stop").alias("stop_count"))
         .withColumn("stop_rate", F.col("stop_count") / F.col("break_count"))
     )
 
