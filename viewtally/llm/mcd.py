@@ -140,7 +140,7 @@ def _estimate(shells: pa.Table, tolerances: np.ndarray, support: float | None) -
     scatter = (products + np.triu(products, 1).T) / used - np.outer(centre, centre)
 
     # The inner share of a normal distribution has a smaller covariance than the whole.
-    share = used / counts.sum()
+    share = support or _REWEIGHTING_LEVEL
     consistency = share / chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2)
     root = np.linalg.cholesky(consistency * scatter + np.diag(tolerances**2))
     log_determinant = 2 * np.log(np.diag(root)).sum()
