@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.dates import DateRange, sunday_week
+from viewtally.functions.dates import DateRange, on_days, sunday_week
 from viewtally.functions.labels import PREMIUM, ad_length
 from viewtally.functions.measures import ad_seconds, content_start, hours, record_count
 from viewtally.functions.rules import STANDARD_RULES, Rules
@@ -15,7 +15,16 @@ from viewtally.operators.joins import join_dimension
 from viewtally.operators.lookups import conflicting_durations, settled_durations
 from viewtally.operators.tiers import is_other_tier
 from viewtally.schemas import DAY, TITLE
-from viewtally.sources import Warehouse, days_in, read_table
+from viewtally.sources import Mark, StoredTable, Warehouse, days_in, read_table
+
+# The marks of the two jobs that bring viewing into the history.
+ROLL_FORWARD, NIGHTLY = "roll_forward", "nightly"
+
+
+def require_sole_feeder(history: StoredTable, job: str) -> None:
+    """Refuse a history that the other job has fed, as neither knows what the other has added."""
+    for other in ({ROLL_FORWARD, NIGHTLY} - {job}) & history.marks.keys():
+        raise ValueError(f"{history.path} is fed by the {other} job; {job} would double its facts")
 
 
 def history_roll_forward(
@@ -31,12 +40,15 @@ def history_roll_forward(
     """Merge newly built facts into ``fact_history`` without counting any day twice.
 
     On each day that has new facts they take the place of the tier's stored ones; other tiers stay.
-    Without ``days``, all viewing is built. Returns the totals of the merged table by day, tier and
-    content type.
+    Without ``days``, all viewing is built, but for days that have been archived. Returns the totals
+    of the merged table by day, tier and content type.
     """
-    history = Warehouse(spark, out_dir).working_copy(data_dir, "fact_history")
+    warehouse = Warehouse(spark, out_dir)
+    history = warehouse.working_copy(data_dir, "fact_history")
+    require_sole_feeder(history, ROLL_FORWARD)
     facts = build_facts(FactInputs.read(spark, data_dir).on(days), run_day, tier, rules)
-    history.replace_days(facts, keep=is_other_tier(tier))
+    facts = facts.where(~on_days(DAY, warehouse.table("fact_archive").days()))
+    history.replace_days(facts, mark=Mark(ROLL_FORWARD, history.version), keep=is_other_tier(tier))
     return (
         history.read()
         .groupBy(DAY, "account_entitlement", "content_types")

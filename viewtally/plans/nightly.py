@@ -13,6 +13,7 @@ from viewtally.operators.columns import in_form_of
 from viewtally.operators.facts import FactInputs, build_facts
 from viewtally.operators.viewing import is_reportable
 from viewtally.plans.dashboards import Dashboards
+from viewtally.plans.history import NIGHTLY, require_sole_feeder
 from viewtally.sources import Mark, Warehouse, days_in
 from viewtally.sources.intake import take_unseen
 
@@ -45,15 +46,19 @@ def add_new_viewing(
     """Do a nightly run on tables from any source. The first copies ``history_dir``'s history."""
     today = run_day_at(run_at)
     dashboards, updates = Dashboards(warehouse, history_dir), warehouse.table("cell_updates")
+    require_sole_feeder(dashboards.history, NIGHTLY)
 
     def add(viewing: DataFrame, run_day: date, mark: Mark) -> None:
         arrived = replace(inputs, viewing_records=viewing).on(days_in(viewing))
         facts = build_facts(arrived, run_day, rules=rules).persist()
-        dashboards.history.append(facts, mark)
-        updates.append(daily_sums(facts).select(*DAILY_KEYS, F.lit(run_day).alias("run_day")), mark)
-        facts.unpersist()
+        cells = daily_sums(facts).select(*DAILY_KEYS, F.lit(run_day).alias("run_day"))
+        try:
+            dashboards.history.append(facts, mark)
+            updates.append(cells, mark)
+        finally:
+            facts.unpersist()
 
-    take_unseen(inputs.viewing_records.where(is_reportable()), warehouse, "nightly", today, add)
+    take_unseen(inputs.viewing_records.where(is_reportable()), warehouse, NIGHTLY, today, add)
     dashboards.restate_daily()
     dashboards.restate_titles()
 

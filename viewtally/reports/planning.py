@@ -73,7 +73,7 @@ def title_reach_plan(spark: SparkSession, data_dir: str, *, picks: int = 20) ->
 
     A title's audience is the accounts that saw ads in it. Ties go to the first title in code point
     order, and the plan ends early when everyone is reached. Each pick removes its audience from the
-    work, so later picks read less; only one row per pick comes to the driver.
+    work, so later picks read less; only one row per pick is collected.
     """
     audiences = unreached = materialize(
         on_demand(read_table(spark, data_dir, "viewing_records"))

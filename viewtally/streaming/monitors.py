@@ -83,7 +83,8 @@ def stream_ad_cap_alerts(
         affected = breaks.append(records, mark).read(days)
         if has_earlier_breaks:
             affected = narrow_to(affected, records, ACCOUNT_DAY)
-        upsert(alerts, over_cap(affected), ACCOUNT_DAY, days, mark)
+        # Repeating an upsert does no harm, so the first one records the cap instead of its batch.
+        upsert(alerts, over_cap(affected), ACCOUNT_DAY, days, mark if alerts.exists() else cap)
 
     cap = _cap_mark(alerts, cap_seconds)
     if alerts.exists() and not alerts.has(cap):
@@ -95,7 +96,7 @@ def stream_ad_cap_alerts(
         .select(*ACCOUNT_DAY, "event_time", ad_seconds().alias("ad_seconds"))
     )
     feed.drain(with_ads, warehouse.checkpoint("ad_cap_alerts"), update)
-    return alerts.note(cap).read()
+    return alerts.read()
 
 
 def _cap_mark(alerts: StoredTable, cap_seconds: float) -> Mark:
