@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,3 +279,12 @@ def test_restating_clears_stale_cells_but_spares_a_day_without_its_viewing(
 def test_rolling_forward_can_be_limited_to_some_days(spark, data_dir):
     totals = history.history_roll_forward(spark, data_dir, days=DateRange(AUGUST_1, AUGUST_1))
     assert {row.adobe_date for row in totals.collect()} == {MAY_20, JULY[29], AUGUST_1}
+
+
+def test_a_later_file_that_lacks_a_column_leaves_the_old_facts(spark, data_dir, out_dir, stored):
+    before = rows_of(builds.fact_table_build(spark, data_dir, out_dir))
+    file = deliver(data_dir, "viewing_records", [record()])
+    pq.write_table(pq.read_table(file).drop_columns("consumption_type_detail"), file)
+    with pytest.raises(SchemaError, match="consumption_type_detail is missing"):
+        builds.fact_table_build(spark, data_dir, out_dir)
+    assert_same_rows(stored("facts").read(), before)

@@ -61,22 +61,23 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path, read):
     ("place", "spoil", "message"),
     [
         (0, lambda table: table.drop_columns("week"), "week is missing"),
-        (1, lambda table: table.drop_columns("week"), "week is missing"),
-        (2, lambda table: table.set_column(2, "week", [["31"]]), "week is string"),
+        (3, lambda table: table.drop_columns("week"), "week is missing"),
+        (6, lambda table: table.drop_columns("week"), "week is missing"),
+        (6, lambda table: table.set_column(2, "week", [["31"]]), "week is string"),
         (2, lambda table: table.append_column("note", [["x"]]), "note is not expected"),
     ],
 )
 def test_every_file_of_a_folder_is_checked(spark, tmp_path, read, place, spoil, message):
-    files = [deliver(tmp_path / "a b", "fact_history", [fact()]) for _ in range(3)]
+    files = [deliver(tmp_path / "a b", "fact_history", [fact()]) for _ in range(7)]
     pq.write_table(spoil(pq.read_table(files[place])), files[place])
     with pytest.raises(SchemaError, match=f"{files[place].name}: {message}"):
         read(spark, str(tmp_path / "a b"), "fact_history")
 
 
 def test_files_are_checked_in_a_store_that_only_spark_can_read(spark, tmp_path):
-    files = [deliver(tmp_path, "viewing_records", [record()]) for _ in range(2)]
+    files = [deliver(tmp_path, "viewing_records", [record()]) for _ in range(7)]
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./in", tmp_path.as_uri())
-    assert read_table(spark, "viewfs://lake/in", "viewing_records").count() == 2
+    assert read_table(spark, "viewfs://lake/in", "viewing_records").count() == 7
     pq.write_table(pq.read_table(files[1]).drop_columns("franchise"), files[1])
     with pytest.raises(SchemaError, match="franchise is missing"):
         read_table(spark, "viewfs://lake/in", "viewing_records")

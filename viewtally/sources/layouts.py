@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from viewtally.sources.files import SharedPath
 
+# So few files are simply all named; sorting them by layout first would cost more than it saves.
+_FEW_FILES = 4
+
 # A file ends with its footer, the footer's length in four bytes, lowest first, and four more bytes.
 _FOOTER_LENGTH = " || ".join(f"substring(content, {place}, 1)" for place in (-5, -6, -7, -8))
 _FOOTER = f"substring(content, -8 - int(conv(hex({_FOOTER_LENGTH}), 16, 10)))"
@@ -21,8 +24,8 @@ def one_file_per_layout(spark: SparkSession, path: str) -> list[str]:
     Executors read only the footers. Where Arrow cannot reach a file system, Spark reads the files
     for them, which costs one more pass over the table.
     """
-    first_files = SharedPath(spark, path).data_files(limit=2)
-    if len(first_files) < 2:
+    first_files = SharedPath(spark, path).data_files(limit=_FEW_FILES + 1)
+    if len(first_files) <= _FEW_FILES:
         return first_files
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     tasks = spark.sparkContext.defaultParallelism
