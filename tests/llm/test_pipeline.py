@@ -10,6 +10,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from viewtally.schemas import SchemaError
 from viewtally.sources import materialize
 
 ITEM = prose(500, 30)
@@ -55,3 +56,11 @@ def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     result = run(spark, data_dir)
     assert result.columns[: len(DOCUMENTS)] == DOCUMENTS.names and result.collect() == []
+
+
+def test_a_file_without_texts_is_refused(spark, data_dir):
+    docs = documents(spark, [prose(1)])
+    for part in (docs, docs.drop("text")):
+        part.write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(SchemaError, match="lacks text"):
+        run(spark, data_dir)

@@ -1,9 +1,10 @@
-"""The text tables, read by name and held to their declared schemas."""
+"""The text tables, read by name."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from viewtally.schemas import require_columns
+from viewtally.schemas import SchemaError
+from viewtally.sources.inputs import file_schemas
 
 _SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -15,8 +16,15 @@ _SCHEMAS = {
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``. Missing or mistyped columns raise ``SchemaError``."""
-    declared = StructType.fromDDL(_SCHEMAS[name])
+    """Read the declared columns of ``<data_dir>/<name>.parquet`` in their declared types."""
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    require_columns(name, rows.schema, declared, allow_extra=True)
-    return rows.select(*declared.names)
+    declared = StructType.fromDDL(_SCHEMAS[name])
+    return rows.select(*[rows[field.name].cast(field.dataType) for field in declared])
+
+
+def check_text_files(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise ``SchemaError`` if any file lacks a column, which would be read as nulls."""
+    declared = StructType.fromDDL(_SCHEMAS[name]).names
+    for file, found in file_schemas(spark, f"{data_dir}/{name}.parquet").items():
+        if missing := sorted(set(declared) - {column.lower() for column in found.names}):
+            raise SchemaError(f"{name} in {file} lacks {', '.join(missing)}")
