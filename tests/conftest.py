@@ -22,7 +22,8 @@ def sample_tables(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = local_session(4, {"spark.driver.memory": "3g"})
+    jvm = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    session = local_session(4, {"spark.driver.memory": "3g", "spark.driver.extraJavaOptions": jvm})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

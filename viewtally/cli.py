@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from enum import Enum
 from pathlib import Path
@@ -12,15 +12,15 @@ from typing import get_args, get_origin
 
 from viewtally.functions.dates import DateRange, run_day_at
 from viewtally.functions.rules import Rules
-from viewtally.jobs import all_jobs
+from viewtally.jobs import Job, all_jobs
 from viewtally.session import build_session
 
 _FORMS = {date: "DATE|today", datetime: "TIME|now", DateRange: "FIRST..LAST", Rules: "FILE"}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then show the start of its result or save all of it."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(argv))
     job, save_to, show = options.pop("job"), options.pop("save_to"), options.pop("show")
     try:
@@ -33,11 +33,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """Describe the commands from the jobs' own signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="viewtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)

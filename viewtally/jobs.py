@@ -2,8 +2,9 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,16 @@ _PACKAGES = ("viewtally.plans", "viewtally.reports", "viewtally.streaming", "vie
 
 
 def all_jobs() -> dict[str, Job]:
-    """Return every public function of the job packages that starts with ``(spark, data_dir)``."""
-    modules = [
+    """Return the jobs of all job packages."""
+    return jobs_in(
         import_module(module.name)
         for package in _PACKAGES
         for module in pkgutil.iter_modules(import_module(package).__path__, f"{package}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Return every public function of the modules that starts with ``(spark, data_dir)``."""
     return {
         name: member
         for module in modules

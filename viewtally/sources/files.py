@@ -64,6 +64,10 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self._path.toString()} to {path}")
 
+    def delete_on_exit(self) -> None:
+        """Have a folder that this run has made deleted when the application ends."""
+        self._fs.deleteOnExit(self._path)
+
     def delete(self) -> None:
         """Delete a folder that this run has made, with all that is in it."""
         if not self._fs.delete(self._path, True):

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtally.sources.files import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -17,11 +19,13 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
-    This cuts the lineage like a checkpoint, and also lets later joins see the true size.
+    This cuts the lineage like a checkpoint, and also lets later joins see the true size. The files
+    last as long as the application.
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark, "scratch")
     rows.write.parquet(folder)
+    SharedPath(spark, folder).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 
