@@ -12,7 +12,7 @@ from viewtally.llm.jaccard import drop_near_duplicates
 from viewtally.llm.mixing import balanced_sample
 from viewtally.llm.quality_rules import drop_low_quality
 from viewtally.llm.secret_scan import redact_secrets
-from viewtally.llm.tables import read_text_table
+from viewtally.llm.tables import check_text_files, read_text_table
 from viewtally.sources import materialize
 
 
@@ -58,6 +58,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet on shared storage."""
+    for table in ("documents", "benchmark"):
+        check_text_files(spark, sf_dir, table)
     docs = read_text_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
