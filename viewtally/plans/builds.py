@@ -47,7 +47,7 @@ def daily_dash_build(
 ) -> DataFrame:
     """Replace ``daily_dash`` with the starts, ads, ad minutes and hours of a stored fact table."""
     dash = cells.daily_cells(facts_for_dashboards(source, spark, data_dir))
-    return Warehouse(spark, out_dir).table("daily_dash").replace(dash).read()
+    return Warehouse(spark, out_dir).table("daily_dash").replace(dash, origin=source).read()
 
 
 def title_dash_build(
@@ -73,7 +73,7 @@ def main_build_run(
     facts = warehouse.table("facts")
     facts.replace(_facts_with_history(spark, data_dir, days, tier, run_day, rules))
     dash = cells.daily_cells(with_archived_facts(facts.read(), Warehouse(spark, data_dir)))
-    return warehouse.table("daily_dash").replace(dash).read()
+    return warehouse.table("daily_dash").replace(dash, origin="facts").read()
 
 
 def dash_build_from_user_rules(
@@ -92,7 +92,8 @@ def dash_build_from_user_rules(
     lookup = with_duration_ranges(correct_durations(inputs.title_durations, rules), rules)
     facts = build_facts(replace(inputs, title_durations=lookup), run_day, rules=rules)
     dash = cells.daily_cells(facts).select(*RANGED_DAILY_DASH.names)
-    return Warehouse(spark, out_dir).table("daily_dash").replace(dash).read()
+    stored = Warehouse(spark, out_dir).table("daily_dash")
+    return stored.replace(dash, origin="viewing_records").read()
 
 
 def all_tier_extract(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.dates import DateRange, on_days
 from viewtally.functions.labels import first_match
+from viewtally.functions.rules import STANDARD_RULES, Rules
 from viewtally.operators.archive import as_facts
 from viewtally.operators.cells import MEASURES, TITLE_KEYS, daily_cells, title_sums
 from viewtally.operators.columns import in_form_of
@@ -25,43 +26,51 @@ from viewtally.sources.publishing import publish
 # The mark under which facts move from the history to the archive.
 RETENTION = "retention"
 
-_FROM_HISTORY, _FROM_SUMS = "follows/fact_history", "follows/title_sums"
+_FROM_SUMS = "follows/title_sums"
 
 
 class Dashboards:
-    """``fact_history`` and the tables derived from it. Existing dashboards are taken over."""
+    """The dashboard tables, and the stored facts that ``daily_dash`` was built from.
+
+    That is its ``origin``; a dashboard that is missing or has none goes with ``fact_history``.
+    """
 
     def __init__(self, warehouse: Warehouse, data_dir: str) -> None:
         self.history = warehouse.working_copy(data_dir, "fact_history")
         self.daily = warehouse.table("daily_dash")
+        self.origin = self.daily.origin or "fact_history"
+        self.facts = self.history if self.origin == "fact_history" else warehouse.table(self.origin)
         self._warehouse = warehouse
         if not self.daily.exists():
-            self.daily.replace(daily_cells(self._facts(None)), self._mark())
-        elif _FROM_HISTORY not in self.daily.marks:
+            self.daily.replace(daily_cells(self._read(None)), self._mark(), origin=self.origin)
+        elif self._mark().source not in self.daily.marks:
             self.daily.note(self._mark())
 
-    def restate_daily(self) -> list[date]:
+    def restate_daily(self, rules: Rules = STANDARD_RULES) -> list[date]:
         """Recompute the days of ``daily_dash`` whose facts have changed, and return them."""
-        days = self.history.days_changed_after(self.daily.marks[_FROM_HISTORY])
+        days = self._outdated_days(self.daily)
         if days:
-            cells = in_form_of(self.daily.schema, daily_cells(self._facts(days)))
+            cells = in_form_of(self.daily.schema, daily_cells(self._read(days)), rules)
             self.daily.replace_days(cells, days, self._mark())
         return days
 
     def restate_titles(self) -> None:
         """Do the same for ``title_dash``, and follow any title to its new leading label."""
         sums = self._warehouse.table("title_sums")
-        if _FROM_HISTORY not in sums.marks:
-            sums.replace(title_sums(self._facts(None)), self._mark())
-        elif days := self.history.days_changed_after(sums.marks[_FROM_HISTORY]):
-            sums.replace_days(title_sums(self._facts(days)), days, self._mark())
+        if self._mark().source not in sums.marks:
+            sums.replace(title_sums(self._read(None)), self._mark())
+        elif days := self._outdated_days(sums):
+            sums.replace_days(title_sums(self._read(days)), days, self._mark())
         _show_leaders(sums, self._warehouse.table("title_dash"))
 
     def _mark(self) -> Mark:
-        return Mark(_FROM_HISTORY, self.history.version)
+        return Mark(f"follows/{self.origin}", self.facts.version)
+
+    def _outdated_days(self, derived: StoredTable) -> list[date]:
+        return self.facts.days_changed_after(derived.marks[self._mark().source])
 
-    def _facts(self, days: Collection[date] | None) -> DataFrame:
-        return with_archived_facts(self.history.read(days), self._warehouse, days)
+    def _read(self, days: Collection[date] | None) -> DataFrame:
+        return with_archived_facts(self.facts.read(days), self._warehouse, days)
 
 
 def with_archived_facts(

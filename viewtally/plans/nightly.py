@@ -47,6 +47,8 @@ def add_new_viewing(
     today = run_day_at(run_at)
     dashboards, updates = Dashboards(warehouse, history_dir), warehouse.table("cell_updates")
     require_sole_feeder(dashboards.history, NIGHTLY)
+    if dashboards.facts is not dashboards.history:
+        raise ValueError(f"daily_dash is built from {dashboards.origin}, not from the history")
 
     def add(viewing: DataFrame, run_day: date, mark: Mark) -> None:
         arrived = replace(inputs, viewing_records=viewing).on(days_in(viewing))
@@ -59,7 +61,7 @@ def add_new_viewing(
             facts.unpersist()
 
     take_unseen(inputs.viewing_records.where(is_reportable()), warehouse, NIGHTLY, today, add)
-    dashboards.restate_daily()
+    dashboards.restate_daily(rules)
     dashboards.restate_titles()
 
     dash, cell = dashboards.daily.read(), F.struct(*DAILY_KEYS)

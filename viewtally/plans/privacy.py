@@ -14,24 +14,27 @@ from viewtally.plans.dashboards import RETENTION, Dashboards
 from viewtally.schemas import ACCOUNT, DAY
 from viewtally.sources import Mark, Warehouse, days_in, materialize, read_table
 
-_OTHER_FACT_TABLES = ("facts", "live_facts", "all_tier_facts")
+_FACT_TABLES = ("fact_history", "facts", "live_facts", "all_tier_facts")
 
 
 def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the accounts of ``erasure_requests`` from the stored facts and restate their days.
 
-    Only days with such facts are rewritten, in every stored fact table; ``daily_dash`` follows
-    ``fact_history``. Outdated files that this run wrote are deleted. Those of earlier runs are not
-    its to delete: they are listed in ``erasure_leftovers``, with a warning, and erasure is complete
-    once they are gone. Returns the dashboard, with ``restated`` for the days that this run changed.
+    Only days with such facts are rewritten, in every stored fact table; ``daily_dash`` follows the
+    one that it was built from. Outdated files that this run wrote are deleted. Those of earlier
+    runs are not its to delete: they are listed in ``erasure_leftovers``, with a warning, and
+    erasure is complete once they are gone. Returns the dashboard, with ``restated`` for the days
+    that this run changed.
     """
     warehouse = Warehouse(spark, out_dir)
     requests = read_table(spark, data_dir, "erasure_requests").select(ACCOUNT).dropna().distinct()
     requests = materialize(requests.withColumn("is_erased", F.lit(True)))
     dashboards = Dashboards(warehouse, data_dir)
 
+    tables = {name: warehouse.table(name) for name in _FACT_TABLES}
+    tables |= {"fact_history": dashboards.history, dashboards.origin: dashboards.facts}
     leftovers = []
-    for table in (dashboards.history, *map(warehouse.table, _OTHER_FACT_TABLES)):
+    for table in tables.values():
         if table.exists():
             touched = days_in(join_dimension(table.read(), requests, [ACCOUNT], "left_semi"))
             table.update_days(touched, partial(_without_accounts, requests))

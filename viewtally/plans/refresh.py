@@ -62,7 +62,7 @@ class Refresh:
         for stage, (name, build) in stages.items():
             table, mark = self._warehouse.table(name), self._mark(stage, number)
             if stage <= until and not table.has(mark):
-                table.replace(build(), mark)
+                table.replace(build(), mark, origin="facts" if stage > Stage.FACTS else None)
                 ran.append(stage)
         return ran
 

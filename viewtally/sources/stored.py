@@ -76,6 +76,7 @@ class StoredTable:
         self.schema = StructType()
         self._writes: list[_Write] = []
         self.marks: dict[str, int] = {}
+        self.origin: str | None = None
         self._changed_in: dict[date, int] = {}
         self._own_folders: list[str] = []
         self._load_latest()
@@ -127,9 +128,12 @@ class StoredTable:
             )
         return self._scan_days(wanted)
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> "StoredTable":
-        """Make ``rows`` the whole table. Its columns may change."""
+    def replace(
+        self, rows: DataFrame, mark: Mark | None = None, *, origin: str | None = None
+    ) -> "StoredTable":
+        """Make ``rows`` the whole table. Its columns may change, and the table it is built from."""
         if not self.has(mark):
+            self.origin = origin or self.origin
             self._publish([self._write(rows)], rows.schema, mark)
         return self
 
@@ -255,6 +259,8 @@ class StoredTable:
             "schema": schema.jsonValue(),
             "day_folders": self._day_folders,
             "marks": marks,
+            "origin": self.origin,
+            "data_folder": self._data.removeprefix(self.path),
             "changed_in": {str(day): version for day, version in changed_in.items()},
             "writes": {
                 write.folder: {"days": sorted(write.days), "replaced": sorted(write.replaced)}
@@ -275,7 +281,11 @@ class StoredTable:
         self.schema = StructType.fromJson(state["schema"])
         self._day_folders = state["day_folders"]
         self.marks = state["marks"]
-        self._changed_in = {date.fromisoformat(day): n for day, n in state["changed_in"].items()}
+        # Tables of the first layout lack these entries and have their files at the top.
+        self.origin = state.get("origin")
+        self._data = self.path + state.get("data_folder", "")
+        changed_in = state.get("changed_in", {})
+        self._changed_in = {date.fromisoformat(day): n for day, n in changed_in.items()}
         self._writes = [
             _Write(folder, _parse_days(entry["days"]), _parse_days(entry["replaced"]))
             for folder, entry in state["writes"].items()
