@@ -7,8 +7,9 @@ subsets, *heavy* sets scan the shingles' inverted lists and count, and the size
 the one with the least total cost.
 
 Copies would make either search quadratic. So equal sets are searched once, and sets that share
-their longest lists are packed into *blocks* of bounded size. Lists name blocks, not sets, and a set
-is compared with a whole block at once, on its whole text. Pairs never become rows.
+their longest lists form a *family*. Lists name families, not sets, and a set is compared with a
+family in tiles of bounded size, on its whole text. Pairs never become rows. The *core* of a large
+family, whose members are known to be linked through one of them, is not compared with itself.
 """
 
 import hashlib
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.arrays import let
 from viewtally.llm.rows import CONTENT, ID, TEXT, as_text, content_hash, without_rows
-from viewtally.llm.shingles import compare_tile, frequency_sketch, shingle_sets
+from viewtally.llm.shingles import compare_tile, contracted, frequency_sketch, shingle_sets
 from viewtally.llm.words import as_lists, per_text
 from viewtally.operators.components import connected_components
-from viewtally.operators.joins import fits_broadcast, join_dimension, narrow_to, with_true_size
+from viewtally.operators.joins import narrow_to, stored_for_join
 from viewtally.sources import materialize
 
 _SUBSET_SIZE = 2
@@ -34,11 +35,15 @@ _SUBSET_SIZE = 2
 # A heavy set must share one more shingle for every so many that it has, which chance does not give.
 _SHINGLES_PER_HIT = 50
 
-# What a set weighs in a block besides its shingles. It bounds the number of sets in one.
+# What a set weighs in a tile besides its shingles. It bounds the number of sets in one.
 _SET_WEIGHT = 256
 
 _SIZE_CLASSES_PER_DOUBLING = 4
 
+_SET = (ID, CONTENT, "size", "copies")
+_FAMILY = ("family", "in_core")
+_TILE = (*_FAMILY, "row", "column")
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -46,14 +51,14 @@ class JaccardJoin:
 
     Words are separated by ASCII white space, A to Z are lower-cased, and shingles are compared by
     64-bit hashes. The other fields change only the cost: ``sketch_cells`` counters rank the
-    shingles, a block holds about ``block_shingles``, and ``boundary`` overrides the largest size
-    that counts as light.
+    shingles, either side of a tile holds about ``tile_shingles``, and ``boundary`` overrides the
+    largest size that counts as light. A larger corpus is served better by a wider sketch.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     sketch_cells: int = 1 << 21
-    block_shingles: int = 1 << 16
+    tile_shingles: int = 1 << 16
     boundary: int | None = None
 
     def __post_init__(self) -> None:
@@ -83,7 +88,9 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     table gives no rows. Other columns are ignored.
     """
     sets = _described_sets(docs, join)
-    named = _classes(docs, sets, join).select(ID, "size", "component_id", "n_links")
+    # Jaccard distance is a metric, so sets within half of it from one set are all linked.
+    classes = _classes(docs, sets, join, core_similarity=(1 + join.share) / 2)
+    named = classes.select(ID, "size", "component_id", "n_links")
     nameless = sets.where(F.isnull(ID)).select(ID, "size", F.lit(None), F.lit(0))
     return named.union(nameless).withColumnRenamed("size", "n_shingles")
 
@@ -91,19 +98,20 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep one row, with all its columns, for each class of ``similarity_classes``.
 
-    It is the one with the smallest id; of repeated rows, the least by its other sortable columns.
+    It is the one with the smallest id; of repeated rows, the first by its other columns as text.
     Rows without an id all stay, and so does one row of each document without words.
     """
     sets = _described_sets(docs, join)
-    chosen = _classes(docs, sets, join).where(F.col(ID) == F.col("component_id"))
+    classes = _classes(docs, sets, join, core_similarity=join.share)
+    chosen = classes.where(F.col(ID) == F.col("component_id")).withColumn("stays", F.lit(True))
     names = sets.where(F.isnotnull(ID)).groupBy(ID, CONTENT).agg(F.count("*").alias("rows"))
-    fates = names.join(chosen.select(ID, CONTENT, F.lit(True).alias("stays")), [ID, CONTENT], "left")
+    fates = names.join(chosen.select(ID, CONTENT, "stays"), [ID, CONTENT], "left")
     surplus = materialize(fates.where(F.isnull("stays") | (F.col("rows") > 1)))
     kept, repeated = without_rows(docs, surplus, [TEXT]), surplus.where("stays")
     if repeated.isEmpty():
         return kept
     rows = docs.select(ID, content_hash(TEXT).alias(CONTENT), F.struct("*").alias("row"))
-    rows = join_dimension(rows, repeated.select(ID, CONTENT), [ID, CONTENT], "left_semi")
+    rows = rows.join(stored_for_join(repeated), [ID, CONTENT], "left_semi")
     once = rows.groupBy(ID).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return kept.union(once.select("row.*"))
 
@@ -147,8 +155,13 @@ def _described_sets(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     return materialize(texts.withColumn("set", described).select(ID, CONTENT, "set.*"))
 
 
-def _classes(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Search one representative of each distinct set, and hand its result to all its documents."""
+def _classes(
+    docs: DataFrame, sets: DataFrame, join: JaccardJoin, core_similarity: Fraction
+) -> DataFrame:
+    """Search one representative of each distinct set, and hand its result to all its documents.
+
+    ``n_links`` takes all sets of a core to be linked with each other.
+    """
     documents = materialize(
         sets.where(F.isnotnull(ID))
         .groupBy(ID)
@@ -162,12 +175,14 @@ def _classes(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
             F.min(ID).alias(ID), F.min_by(CONTENT, ID).alias(CONTENT), F.count("*").alias("copies")
         )
     )
-    blocked = _in_blocks(_shared_shingles(sets, representatives), join)
-    boundary = cheapest_boundary(_costs(blocked, join)) if join.boundary is None else join.boundary
-    seats = _seats(blocked, _candidates(blocked, join, boundary), join)
-    linked = _verified(_texts(docs), seats, join)
-
-    roots = connected_components(linked, ID, "lowest").withColumnRenamed("node", ID)
+    sharing = _shared_shingles(sets, representatives)
+    hopeful = materialize(sharing.where(F.size("shared") >= _hits(_part_of_size(join.share))))
+    boundary = cheapest_boundary(_costs(hopeful, join)) if join.boundary is None else join.boundary
+    grouped, core_links = _with_cores(_texts(docs), hopeful, join, core_similarity)
+    seats = _seats(_candidates(grouped, join, boundary), grouped, join)
+    linked = _verified(_texts(docs), seats, join.shingle_words, join.share).union(core_links)
+
+    roots = connected_components(contracted(linked), ID, "lowest").withColumnRenamed("node", ID)
     links = linked.groupBy(ID).agg(F.sum("links").alias("links"))
     outcomes = (
         representatives.join(links, ID, "left")
@@ -191,8 +206,8 @@ def _shared_shingles(sets: DataFrame, representatives: DataFrame) -> DataFrame:
     """
     name = [ID, CONTENT]
     named = sets.where(F.isnotnull(ID) & (F.col("size") > 0))
-    copies = materialize(named.select(*name).join(representatives, name, "anti"))
-    originals = named.join(F.broadcast(copies) if fits_broadcast(copies) else copies, name, "anti")
+    copies = stored_for_join(named.select(*name).join(representatives, name, "anti"))
+    originals = named.join(copies, name, "anti")
     postings = originals.select(ID, F.posexplode("rarest").alias("place", "shingle"))
     # Stored, so that adaptive execution may split the join on a very common shingle.
     lists = materialize(
@@ -200,12 +215,13 @@ def _shared_shingles(sets: DataFrame, representatives: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("length"), F.min(ID).alias("head"))
         .where(F.col("length") > 1)
     )
+    entry = F.struct("place", "shingle", "length", "head")
     longest_first = F.struct(-F.floor(F.log(4.0, "length")), "head")
     shared = (
         postings.join(lists, "shingle")
         .groupBy(ID)
         .agg(
-            F.sort_array(F.collect_set(F.struct("place", "shingle"))).alias("shared"),
+            F.sort_array(F.collect_set(entry)).alias("shared"),
             F.min(longest_first)["head"].alias("family"),
         )
         .where(F.size("shared") >= _SUBSET_SIZE)
@@ -213,48 +229,58 @@ def _shared_shingles(sets: DataFrame, representatives: DataFrame) -> DataFrame:
     return shared.join(representatives.drop("fingerprint"), ID)
 
 
-def _in_blocks(shared: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Drop the sets that share too little to be similar to any, and cut the families up."""
-    hopeful = materialize(shared.where(F.size("shared") >= _hits(_part_of_size(join.share))))
-    families = hopeful.groupBy("family").agg(_pieces(join).alias("pieces"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64(ID), F.col("pieces")))
-    blocked = join_dimension(hopeful, materialize(families), ["family"])
-    return blocked.select(ID, CONTENT, "size", "copies", "shared", block.alias("block"))
+def _with_cores(
+    texts: DataFrame, sets: DataFrame, join: JaccardJoin, similarity: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Make the sets that are close to a large family's most typical one a family of their own.
+
+    Returns all sets, with ``in_core``, and the links within the cores.
+    """
+    sets = sets.withColumn("in_core", F.lit(False))
+    typical = F.max_by(F.struct(*_SET), F.struct(F.size("shared") / F.col("size"), ID))
+    centres = stored_for_join(
+        sets.groupBy(*_FAMILY)
+        .agg(typical.alias("centre"), _pieces(F.lit(True), join).alias("pieces"))
+        .where(F.col("pieces") > 1)
+    )
+    if centres.isEmpty():
+        return sets, sets.select(ID, ID, "copies").limit(0)
+
+    in_large = sets.join(centres, "family", "left_semi")
+    seats = _seats(in_large, centres.select("centre.*", *_FAMILY), join)
+    close = _verified(texts, seats, join.shingle_words, similarity, either_order=True)
+    flags = close.select(ID, F.lit(True).alias("in_core")).distinct()
+    sets = materialize(sets.drop("in_core").join(flags, ID, "left").fillna({"in_core": False}))
 
+    cores = sets.where("in_core")
+    totals = cores.groupBy("family").agg(F.min(ID).alias("lowest"), F.sum("copies").alias("all"))
+    links = cores.join(stored_for_join(totals), "family")
+    return sets, links.select(ID, "lowest", F.col("all") - F.col("copies"))
 
-def _costs(blocked: DataFrame, join: JaccardJoin) -> list[tuple[int, int, int]]:
-    """Count the rows that either search would make for each of some dozens of size classes."""
+
+def _costs(sets: DataFrame, join: JaccardJoin) -> list[tuple[int, int, int]]:
+    """Estimate the rows that either search would make, for each of some dozens of size classes."""
     size = F.col("size")
-    shares = (join.share, join.share_in_larger)
-    probed, listed = (_leading(share, _hits(size)) for share in shares)
-    subsets = sum(
-        F.floor(n * (n - 1) / 2)
-        for n in (F.size(_leading(share, F.lit(_SUBSET_SIZE))).cast("long") for share in shares)
-    )
-    keys = blocked.select(
-        size, subsets.alias("subsets"), (F.size(probed) + F.size(listed)).alias("scans")
-    )
-    lengths = (
-        blocked.select("block", F.explode(listed).alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count_distinct("block").alias("length"))
-    )
-    probes = blocked.select(size, F.explode(probed).alias("shingle"))
-    # Either search meets a set's own block; the further entries of a list are what scanning adds.
-    entries = probes.join(materialize(lengths.where(F.col("length") > 1)), "shingle")
-    return (
-        keys.union(entries.select(size, F.lit(0), F.col("length") - 1))
-        .groupBy(F.floor(_SIZE_CLASSES_PER_DOUBLING * F.log2(size)).alias("size_class"))
-        .agg(F.max(size), F.sum("subsets"), F.sum("scans"))
-        .drop("size_class")
-        .collect()
-    )
+    counts = [
+        F.size(_leading(share, F.lit(_SUBSET_SIZE))).cast("long")
+        for share in (join.share, join.share_in_larger)
+    ]
+    subsets = sum(F.floor(count * (count - 1) / 2) for count in counts)
+
+    def with_list(total: Column, entry: Column) -> Column:
+        # A list that the set's own family heads names little more than that family.
+        return total + F.when(entry["head"] == F.col("family"), 2).otherwise(1 + entry["length"])
+
+    scans = F.aggregate("shared", F.lit(0).cast("long"), with_list)
+    size_class = F.floor(_SIZE_CLASSES_PER_DOUBLING * F.log2(size)).alias("size_class")
+    costs = sets.groupBy(size_class).agg(F.max(size), F.sum(subsets), F.sum(scans))
+    return costs.drop("size_class").collect()
 
 
-def _candidates(blocked: DataFrame, join: JaccardJoin, boundary: int) -> DataFrame:
-    """Pair each set with the blocks that may hold a similar set which precedes it by size and id.
+def _candidates(sets: DataFrame, join: JaccardJoin, boundary: int) -> DataFrame:
+    """Pair each set with the families that may hold a similar set which precedes it by size and id.
 
-    A light set needs one subset in common with the block. A heavy one needs enough single
+    A light set needs one subset in common with the family. A heavy one needs enough single
     shingles, so the lists also hold the light sets that are large enough to be its partners.
     """
     size, nothing = F.col("size"), F.array().cast("array<long>")
@@ -265,46 +291,57 @@ def _candidates(blocked: DataFrame, join: JaccardJoin, boundary: int) -> DataFra
         F.when(suits_heavy, _leading(join.share_in_larger, _hits(size))).otherwise(nothing),
     )
     index = (
-        blocked.select(ID, size, "block", F.explode(listed).alias("key"))
-        .groupBy("key", "block")
+        sets.select(ID, size, *_FAMILY, F.explode(listed).alias("key"))
+        .groupBy("key", *_FAMILY)
         .agg(F.min(size).alias("least"), F.max(size).alias("most"), F.min(ID).alias("first"))
     )
     probed = F.when(is_light, _subsets(join.share)).otherwise(_leading(join.share, _hits(size)))
-    probes = blocked.select(ID, size, F.explode(probed).alias("key"))
+    own_core = F.when(F.col("in_core"), F.col("family")).alias("own_core")
+    probes = sets.select(*_SET, own_core, F.explode(probed).alias("key"))
 
     smallest_partner = _part_of_size(join.share)
     precedes = (F.col("least") < size) | ((F.col("least") == size) & (F.col("first") < F.col(ID)))
-    hits = probes.join(index, "key").where(precedes & (F.col("most") >= smallest_partner))
-    needed = F.when(is_light, 1).otherwise(_hits(smallest_partner))
-    return materialize(hits.groupBy(ID, "size", "block").count().where(F.col("count") >= needed))
+    is_settled = F.col("in_core") & F.col("family").eqNullSafe(F.col("own_core"))
+    return materialize(
+        probes.join(index, "key")
+        .where(precedes & (F.col("most") >= smallest_partner) & ~is_settled)
+        .groupBy(*_SET, *_FAMILY)
+        .count()
+        .where(F.col("count") >= F.when(is_light, 1).otherwise(_hits(smallest_partner)))
+    )
 
 
-def _seats(blocked: DataFrame, candidates: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Deal the sets that probe a block over bounded tiles, and seat its members at all of them."""
-    loads = materialize(candidates.groupBy("block").agg(_pieces(join).alias("pieces")))
-    pieces = F.col("pieces")
-    guests = join_dimension(candidates, loads, ["block"]).select(
-        ID, "block", F.pmod(F.xxhash64(ID), pieces).alias("piece"), F.lit(True).alias("probes")
+def _seats(guests: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Cut a family and the sets that probe it into pieces, and seat each two pieces at a tile."""
+    roles = guests.select(*_SET, *_FAMILY, F.lit(True).alias("probes")).union(
+        members.select(*_SET, *_FAMILY, F.lit(False))
     )
-    members = join_dimension(blocked, loads, ["block"]).select(
-        ID, "block", F.explode(F.sequence(F.lit(0), pieces - 1)), F.lit(False)
+    sides = {"row": F.col("probes"), "column": ~F.col("probes")}
+    grids = stored_for_join(
+        roles.groupBy(*_FAMILY)
+        .agg(*[_pieces(is_on_side, join).alias(name) for name, is_on_side in sides.items()])
+        .where(F.col("row") > 0)
     )
-    seats = (
-        guests.union(members)
-        .groupBy(ID, "block", "piece")
-        .agg(F.bool_or("probes").alias("probes"), F.bool_or(~F.col("probes")).alias("member"))
+    seats = roles.join(grids, list(_FAMILY))
+    for name, is_on_side in sides.items():
+        own_piece = F.array(F.pmod(F.xxhash64(ID), F.col(name)))
+        pieces = F.when(is_on_side, own_piece).otherwise(F.sequence(F.lit(0), F.col(name) - 1))
+        seats = seats.withColumn(name, F.explode(pieces))
+    return materialize(
+        seats.groupBy(*_SET, *_TILE).agg(
+            F.bool_or(sides["row"]).alias("probes"), F.bool_or(sides["column"]).alias("member")
+        )
     )
-    return materialize(seats.join(blocked.select(ID, CONTENT, "copies"), ID))
 
 
-def _verified(texts: DataFrame, seats: DataFrame, join: JaccardJoin) -> DataFrame:
-    name, width, share = [ID, CONTENT], join.shingle_words, join.share
-
+def _verified(
+    texts: DataFrame, seats: DataFrame, width: int, threshold: Fraction, either_order: bool = False
+) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
-        return compare_tile(tile, width, share)
+        return compare_tile(tile, width, threshold, either_order)
 
-    wanted = narrow_to(texts, seats.select(*name).distinct(), name).dropDuplicates(name)
-    tiles = wanted.join(seats, name).groupBy("block", "piece")
+    name = [ID, CONTENT]
+    tiles = narrow_to(texts, seats, name).dropDuplicates(name).join(seats, name).groupBy(*_TILE)
     return materialize(tiles.applyInArrow(compare, f"{ID} long, lowest long, links long"))
 
 
@@ -333,5 +370,6 @@ def _subsets(share: Fraction) -> Column:
     return let(_leading(share, F.lit(_SUBSET_SIZE)), all_pairs)
 
 
-def _pieces(join: JaccardJoin) -> Column:
-    return F.least(F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / join.block_shingles), F.count("*"))
+def _pieces(is_counted: Column, join: JaccardJoin) -> Column:
+    weight = F.sum(F.when(is_counted, F.col("size") + _SET_WEIGHT))
+    return F.least(F.ceil(weight / join.tile_shingles), F.count_if(is_counted))

@@ -58,11 +58,12 @@ def frequency_sketch(texts: DataFrame, width: int, cells: int) -> np.ndarray:
     return sketch
 
 
-def compare_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+def compare_tile(tile: pa.Table, width: int, threshold: Fraction, either_order: bool) -> pa.Table:
     """Link the tile's ``probes`` to those of its ``members`` that precede them by size and id.
 
-    Returns a row for each linked set, not for each link: the smallest id that it is connected to
-    within the tile, and the number of documents in the sets that it is linked to.
+    With ``either_order`` all members count. Returns a row for each linked set, not for each link:
+    the smallest id that it is connected to within the tile, and the number of documents in the sets
+    that it is linked to.
     """
     tile = tile.sort_by(ID)
     ids, copies = tile[ID].to_numpy(), tile["copies"].to_numpy()
@@ -74,7 +75,7 @@ def compare_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     union = sizes[probes, None] + sizes[members] - shared
     order = sizes * len(sets) + np.arange(len(sets))
     is_similar = shared * threshold.denominator >= union * threshold.numerator
-    row, column = np.nonzero(is_similar & (order[probes, None] > order[members]))
+    row, column = np.nonzero(is_similar & (either_order | (order[probes, None] > order[members])))
     one = np.concatenate([probes[row], members[column]])
     other = np.concatenate([members[column], probes[row]])
 
@@ -84,6 +85,20 @@ def compare_tile(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     return pa.table({ID: ids, "lowest": lowest, "links": links}).filter(links > 0)
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """Shorten chains of links from ``doc_id`` to ``lowest`` within partitions of bounded size."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.column_stack(batch.columns) for batch in batches]
+        if pairs:
+            ids, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
+            lowest = _lowest_connected(len(ids), ends, ends.reshape(-1, 2)[:, ::-1].ravel())
+            yield pa.record_batch({ID: ids, "lowest": ids[lowest]})
+
+    edges = links.select(ID, "lowest").where(f"{ID} != lowest").hint("rebalance", "lowest")
+    return edges.mapInArrow(contract, edges.schema)
+
+
 def _overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Count common shingles by multiplying incidence matrices, a bounded slab at a time."""
     _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -104,6 +119,7 @@ def _overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) ->
 def _lowest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     lowest = np.arange(count)
     while np.any(lowest[one] != lowest[other]):
-        np.minimum.at(lowest, one, lowest[other])
-        lowest = lowest[lowest]
+        np.minimum.at(lowest, lowest[one], lowest[other])
+        while np.any(lowest != lowest[lowest]):
+            lowest = lowest[lowest]
     return lowest
