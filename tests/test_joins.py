@@ -11,6 +11,7 @@ from viewtally.operators.joins import (
     fits_broadcast,
     join_dimension,
     narrow_to,
+    stored_for_join,
     without_keys,
 )
 from viewtally.operators.skew import hot_keys
@@ -97,3 +98,13 @@ def test_keys_differ_by_where_their_nulls_and_boundaries_are(spark):
     rows = spark.createDataFrame(keys, "first string, second string")
     others = spark.createDataFrame(keys[::2], rows.schema)
     assert_same_rows(without_keys(rows, others, rows.columns), keys[1::2])
+
+
+@pytest.mark.parametrize(("size", "is_broadcast"), [(0, True), (100, True), (10_000, False)])
+def test_a_stored_table_is_broadcast_only_if_it_is_small(spark, configure, size, is_broadcast):
+    configure(BROADCAST_SETTING, 100_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = stored_for_join(spark.range(size).select(F.lit(7).alias("id")))
+    joined = spark.range(10).join(stored, "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert joined.count() == size

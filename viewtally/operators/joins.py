@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.skew import hot_keys
@@ -27,18 +27,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     """
     if _seems_large(table):
         return False
-    (measured,) = table.select(_decoded_bytes(table)).first()
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    (measured,) = table.select(F.zeroifnull(F.sum(row_bytes))).first()
     return measured <= _broadcast_limit(table)
 
 
 def stored_for_join(table: DataFrame) -> DataFrame:
-    """Store a table, measuring it on the way, and mark it for broadcast if it is small enough.
+    """Store a table, and mark it for broadcast in all its joins if it is small enough.
 
     If it is not, adaptive execution can split a skewed join with it, as it is read from files.
     """
-    size = Observation()
-    stored = materialize(table.observe(size, _decoded_bytes(table)))
-    return F.broadcast(stored) if size.get["bytes"] <= _broadcast_limit(table) else stored
+    stored = materialize(table)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def with_true_size(summary: DataFrame) -> DataFrame:
@@ -83,11 +83,6 @@ def without_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return rows.join(known, (first == F.col("_first")) & (second == F.col("_second")), "left_anti")
 
 
-def _decoded_bytes(table: DataFrame) -> Column:
-    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    return F.zeroifnull(F.sum(row_bytes)).alias("bytes")
-
-
 def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
