@@ -24,6 +24,7 @@ CASES = {
     "respaced": (ORIGINAL.replace(" ", " \n ").replace(",", " —"), True),
     "new values": (question("Émile Zoë Émile Zoë Zoë Émile", "1,200.5", "seven", "miles"), True),
     "attached units": (ORIGINAL.replace("3 km", "4m").replace("12 km", "9m"), True),
+    "one slip": (question("Alice Bob Alice Bob Alice Bob"), True),
     "long excerpt": (" ".join(prose(50, 60).split()[20:36]), True),
     "short item": (SHORT, True),
     "names in disorder": (question("Ann Tom Uma Vic Wes Xia", "4", "9"), False),

@@ -37,8 +37,8 @@ class LeakRules:
     """An item has leaked if ``min_words`` of its words, or ``min_coverage`` of them, are matched.
 
     Words are matched in runs of ``window``; a shorter item is one run, and one of under
-    ``min_item_words`` is too common to count. An alignment counts if ``min_consistency`` of its
-    replacements are one to one.
+    ``min_item_words`` is too common to count. Runs with changed values count only if
+    ``min_consistency`` of their alignment's replacements are one to one.
     """
 
     window: int = 8
@@ -84,6 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         "item",
         "item_place",
         (F.col("place") - F.col("item_place")).alias("offset"),
+        (F.col("originals") == F.col("values")).alias("is_verbatim"),
         F.posexplode(F.arrays_zip("kinds", "originals", "values")).alias("step", "pair"),
     )
     leaks = _consistent_matches(words, rules.min_consistency)
@@ -180,17 +181,21 @@ def _bitmap_sieve(items: DataFrame, n_windows: int) -> _Sieve:
 
 
 def _consistent_matches(words: DataFrame, min_consistency: float) -> DataFrame:
-    """Count the item's words in consistent alignments. The item's length bounds each list."""
+    """Count the item's verbatim or consistently reworked words. Its length bounds each list."""
+    place, sides = F.col("item_place") + F.col("step"), ("originals", "values")
+    slot = F.when(F.col("pair.kinds") != WORD, F.col("pair").dropFields("kinds"))
     alignments = words.groupBy(ID, CONTENT, "item", "offset").agg(
-        F.collect_set(F.col("item_place") + F.col("step")).alias("places"),
-        F.collect_set(F.when(F.col("pair.kinds") != WORD, F.col("pair"))).alias("slots"),
+        F.collect_set(place).alias("places"),
+        F.collect_set(F.when(F.col("is_verbatim"), place)).alias("verbatim"),
+        F.collect_set(slot).alias("slots"),
     )
-    one_to_one = F.least(*[F.size(F.array_distinct(f"slots.{s}")) for s in ("originals", "values")])
-    changed = F.size(F.filter("slots", lambda slot: slot["originals"] != slot["values"]))
+    one_to_one = F.least(*[F.size(F.array_distinct(f"slots.{side}")) for side in sides])
+    is_consistent = one_to_one >= min_consistency * F.size("slots")
+    counted = F.when(is_consistent, F.col("places")).otherwise(F.col("verbatim"))
+    changed = F.size(F.filter("slots", lambda pair: pair["originals"] != pair["values"]))
     matches = (
-        alignments.where(one_to_one >= min_consistency * F.size("slots"))
-        .withColumn("changed", changed)
-        .withColumn("place", F.explode("places"))
+        alignments.withColumn("changed", changed)
+        .withColumn("place", F.explode(counted))
         .groupBy(ID, CONTENT, "item")
         .agg(
             F.min(F.col("offset") + F.col("place")).alias("first_word"),
