@@ -341,7 +341,9 @@ def _verified(
         return compare_tile(tile, width, threshold, either_order)
 
     name = [ID, CONTENT]
-    tiles = narrow_to(texts, seats, name).dropDuplicates(name).join(seats, name).groupBy(*_TILE)
+    seated = narrow_to(texts, seats, name).dropDuplicates(name).join(seats, name)
+    # Ranges give every task about as many sets, where hashing would pile full tiles up in some.
+    tiles = seated.repartitionByRange(*_TILE).groupBy(*_TILE)
     return materialize(tiles.applyInArrow(compare, f"{ID} long, lowest long, links long"))
 
 
