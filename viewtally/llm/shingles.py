@@ -51,7 +51,8 @@ def frequency_sketch(texts: DataFrame, width: int, cells: int) -> np.ndarray:
         return as_batches(totals)
 
     partial = texts.select(TEXT).mapInArrow(count, schema)
-    stripes = partial.repartition("stripe").mapInArrow(add_up, schema).toArrow()
+    totals = partial.repartition("stripe").mapInArrow(add_up, schema)
+    stripes = totals.select("stripe", totals["counts"].cast("array<float>")).toArrow()
     sketch = np.zeros(cells, np.float32)
     for at, counts in zip(stripes["stripe"].to_pylist(), stripes["counts"]):
         sketch[at : at + _STRIPE_CELLS] = counts.values.to_numpy()
