@@ -1,6 +1,7 @@
 import base64
 import bz2
 import gzip
+import json
 import lzma
 import zlib
 from itertools import product
@@ -83,6 +84,32 @@ def test_base64_is_read_behind_a_path_and_damaged_streams_as_far_as_they_go():
     assert secrets_in(in_base64(cut_off))[0].layers == ("base64", "gzip")
 
 
+@pytest.mark.parametrize("codec", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_wide_characters_are_read_in_a_text_and_under_base64(codec):
+    wrapped = in_base64(SECRET.encode(codec))
+    assert secrets_in(f"run {wrapped}") == [("assign", 4, 4 + len(wrapped), ("base64", "utf16"))]
+    dump = f"a {SECRET} b".encode(codec).decode("latin-1")
+    ((_, start, end, _),) = secrets_in(dump)
+    assert dump[start:end:2] == SECRET
+
+
+@pytest.mark.parametrize("depth", [0, 1, 2])
+@pytest.mark.parametrize(
+    ("label", "headers", "tail"),
+    [
+        ("PRIVATE KEY", "", ""),
+        ("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\r\nDEK-Info: MADE-UP,0000\r\n\r\n", "AA==\n"),
+        ("PGP PRIVATE KEY BLOCK", "Version: made up\n\n", "AA==\n=AAAA\n"),
+    ],
+)
+def test_a_private_key_is_covered_to_its_end_also_inside_json(label, headers, tail, depth):
+    body = f"{'MadeUp00' * 8}\n" * 3
+    key = f"-----BEGIN {label}-----\n{headers}{body}{tail}-----END {label}-----"
+    for _ in range(depth):
+        key = json.dumps(key)[1:-1]
+    assert ("pem", 4, 4 + len(key)) in [secret[:3] for secret in secrets_in(f"key {key} end")]
+
+
 def test_a_decompression_bomb_is_reported_instead_of_expanded():
     bomb = in_base64(zstandard.compress(b" " * 200_000_000))
     assert ("opaque", 0, len(bomb)) in [secret[:3] for secret in secrets_in(bomb)]
@@ -103,6 +130,12 @@ def test_malformed_encodings_give_spans_within_the_text(pieces):
     assert all(0 <= secret.start < secret.end <= len(text) for secret in secrets_in(text))
 
 
+def test_texts_whose_only_sign_of_a_secret_is_their_encoding_are_redacted(spark):
+    texts = ["\0".join(SECRET), "\0".join("nothing to be seen"), r"C:\new\table"]
+    redacted = redact_secrets(documents(spark, texts))
+    assert [row.text for row in redacted.collect()] == ["[REDACTED]", *texts[1:]]
+
+
 def test_redaction_leaves_no_secret_and_nothing_else_changed(spark):
     long = prose(1, 200_000)
     rows = [

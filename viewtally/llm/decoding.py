@@ -24,18 +24,22 @@ _URL_ESCAPES = r"(?:%[0-9A-Fa-f]{2})+"
 
 # Backslash escapes, character references, invisible characters and full-width letters.
 _UNICODE_ESCAPE = (
-    r"[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[\\/\"']"
+    r"[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[\\/\"'nrt]"
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&[a-z]{2,8};"
     "|[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
 )
+_WHITE_SPACE_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+
+# ASCII text in UTF-16, of either byte order.
+_UTF16_RUN = r"(?:[\t-\r -~]\x00){8,}[ -~]?"
 
 # The shortest secret takes 18 characters in base64.
 _BASE64_RUN = "[A-Za-z0-9+/_-]{18,}"
 _BASE64 = re.compile(rf"{_BASE64_RUN}(?:(?<=[A-Za-z0-9+/]{{60}})\r?\n[A-Za-z0-9+/]+)*={{0,2}}")
-_LEGIBLE = re.compile(rb"[ -~]{8}|\xef[\xbc\xbd]")
+_LEGIBLE = re.compile(rb"[ -~]{8}|(?:[ -~]\x00){8}|\xef[\xbc\xbd]")
 
 # Every text that has an inner layer matches this pattern, which RE2 understands too.
-ENCODED = "|".join((_URL_ESCAPES, _UNICODE_ESCAPE, _BASE64_RUN))
+ENCODED = "|".join((_URL_ESCAPES, _UNICODE_ESCAPE, _UTF16_RUN, _BASE64_RUN))
 
 # The first bytes of compressed streams.
 _SIGNATURES = {
@@ -65,6 +69,8 @@ def inner_layers(text: str, max_bytes: int) -> Iterator[Unwrapped]:
         ("unicode", _UNICODE_ESCAPE, _decode_unicode),
     ):
         yield from _unescaped_lines(text, encoding, re.compile(pattern), decode)
+    if "\0" in text:
+        yield from map(_narrowed, re.finditer(_UTF16_RUN, text))
     for run in _BASE64.finditer(text):
         for data in _base64_readings(run[0]):
             yield _block("base64", data, run.span())
@@ -80,6 +86,15 @@ def _block(encoding: str, data: bytes, source: Range) -> Unwrapped:
     return Unwrapped(encoding, data.decode(errors=_RAW_BYTES), lambda _: source)
 
 
+def _narrowed(run: re.Match) -> Unwrapped:
+    start, end = run.span()
+
+    def to_outer(inner: Range) -> Range:
+        return start + 2 * inner[0], min(start + 2 * inner[1], end)
+
+    return Unwrapped("utf16", run[0][::2], to_outer)
+
+
 def _decode_url(escapes: str) -> str:
     return unquote(escapes, errors=_RAW_BYTES)
 
@@ -90,7 +105,7 @@ def _decode_unicode(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
     if len(escape) == 2:
-        return escape[1]
+        return _WHITE_SPACE_ESCAPES.get(escape[1], escape[1])
     point = int(escape[2:], 16)
     return escape if 0xD800 <= point < 0xE000 or point > 0x10FFFF else chr(point)
 

@@ -27,8 +27,10 @@ _PATTERNS = {
     "access": "AKIA[A-Z0-9]{12,}",
     "hex": "[0-9a-f]{32,}",
     "pem": (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})*"
-        r"(?:\s+[A-Za-z0-9+/=]{0,15}\s{0,9}-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:\s+(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*)*"
+        r"(?:\s+[A-Za-z0-9+/=]{16,})*"
+        r"(?:(?:\s+[A-Za-z0-9+/=]{1,15}){0,2}\s*-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----)?"
     ),
     "jwt": r"\beyJ[A-Za-z0-9_-]{8,999}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}",
     "github": r"\bgh[oprsu]_[A-Za-z0-9]{36,}",
@@ -62,7 +64,7 @@ class Secret(NamedTuple):
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets`` to every row: the ``kind``, ``start``, ``end`` and ``layers`` of each.
 
-    Places are code points of ``text``, end exclusive. A secret under URL or Unicode escapes is
+    Places are code points of ``text``, end exclusive. A secret under escapes or in UTF-16 is
     traced to its own characters, one in base64 or a compressed stream to that whole block. Spans
     are ordered by start, depth and kind. A block that would expand beyond 16 million characters and
     32 times its text is reported as ``opaque``, so it is neither followed for ever nor let through.
