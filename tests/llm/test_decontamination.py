@@ -17,18 +17,21 @@ def question(names: str, x="3", y="12", u="km") -> str:
 
 
 ORIGINAL = question("Alice Bob Alice Bob Bob Alice")
+LONGER = ORIGINAL.replace("Alice", "Mary Ann").replace("Bob", "Jean-Luc").replace("12", "forty two")
 CASES = {
     "verbatim": (ORIGINAL, True),
     "shouted": (ORIGINAL.upper(), True),
     "title case": (ORIGINAL.title(), True),
     "respaced": (ORIGINAL.replace(" ", " \n ").replace(",", " —"), True),
     "new values": (question("Émile Zoë Émile Zoë Zoë Émile", "1,200.5", "seven", "miles"), True),
+    "longer values": (LONGER, True),
     "attached units": (ORIGINAL.replace("3 km", "4m").replace("12 km", "9m"), True),
     "one slip": (question("Alice Bob Alice Bob Alice Bob"), True),
     "long excerpt": (" ".join(prose(50, 60).split()[20:36]), True),
     "short item": (SHORT, True),
     "names in disorder": (question("Ann Tom Uma Vic Wes Xia", "4", "9"), False),
     "one name for two": (question("Ann Ann Ann Ann Ann Ann", "4", "4"), False),
+    "one long name for two": (question("X " * 6, "4", "4").replace("X", "Mary Ann"), False),
     "short excerpt": (" ".join(prose(50, 60).split()[20:29]), False),
     "other numbers": (" ".join(map(str, range(100, 140))), False),
     "tiny item": ("yes it is", False),
@@ -60,6 +63,17 @@ def test_a_reworked_question_reports_its_changed_values(verdicts):
     assert (verbatim.n_items, verbatim.coverage, verbatim.changed_slots) == (1, 1.0, 0)
 
 
+@pytest.mark.parametrize(
+    ("item", "reworked", "n_words"), [(ORIGINAL, LONGER, 30), (LONGER, ORIGINAL, 37)]
+)
+def test_a_value_of_several_words_fills_one_slot(spark, item, reworked, n_words):
+    items = documents(spark, [item]).withColumnRenamed("doc_id", "item_id")
+    docs = documents(spark, ["Ada Lee", f"Dear Old Tom: {reworked}"]).coalesce(1)
+    (leak,) = find_leaks(docs, items).collect()
+    assert (leak.doc_id, leak.first_word, leak.matched_words) == (1, 3, n_words)
+    assert (leak.coverage, leak.changed_slots) == (1.0, 3)
+
+
 def test_the_sample_documents_equal_a_search_for_each_item(spark, small_dir):
     listed = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
     items = [row.text.casefold() for row in listed]

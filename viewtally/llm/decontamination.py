@@ -26,7 +26,8 @@ _BITS_PER_WINDOW = 1024
 _MAX_BITMAP_BITS = 1 << 28
 
 _WINDOW_COLUMNS = (
-    "n_words long, width int, place long, window long, values array<long>, kinds array<byte>"
+    "n_words long, width int, place long, window long, values array<long>, kinds array<byte>,"
+    " edges array<int>, is_template boolean"
 )
 
 _Sieve = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
@@ -53,7 +54,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     The columns are ``doc_id``, ``content_hash``, ``item_id``, ``first_word`` (from 0),
     ``matched_words``, ``coverage`` of the item and ``changed_slots``, the number of values that
-    were replaced. Case, punctuation and white space play no part.
+    were replaced. Case, punctuation and white space play no part, except that words of one name or
+    number stand a space or a hyphen apart. Those fill one slot, so Mary Ann may replace Bob.
 
     A null or empty text, on either side, matches nothing; texts of any length are searched whole.
     Null is an id like any other, and repeated rows count once. An empty table gives no rows. Other
@@ -65,12 +67,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
             benchmark,
             _ITEM_ID,
             range(min(rules.min_item_words, window), window + 1),
-            lambda _, n_words, width: np.minimum(n_words, window) == width,
+            lambda _, n_terms, width: np.minimum(n_terms, window) == width,
         ).selectExpr(
             f"struct({_ITEM_ID}, {CONTENT}, n_words) AS item",
             "width",
             "window",
             "place AS item_place",
+            "edges AS item_edges",
             "values AS originals",
             "kinds",
         )
@@ -82,7 +85,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         ID,
         CONTENT,
         "item",
-        "item_place",
+        "edges",
+        "item_edges",
+        "is_template",
         (F.col("place") - F.col("item_place")).alias("offset"),
         (F.col("originals") == F.col("values")).alias("is_verbatim"),
         F.posexplode(F.arrays_zip("kinds", "originals", "values")).alias("step", "pair"),
@@ -125,30 +130,21 @@ def drop_contaminated(
 
 
 def _windows(table: DataFrame, id_column: str, widths: Sequence[int], sieve: _Sieve) -> DataFrame:
-    """List the windows that pass a test of their hash, their text's word count and their width."""
+    """List the windows that pass a test of their hash, their text's term count and their width."""
     texts = table.select(id_column, content_hash(TEXT).alias(CONTENT), as_text(TEXT).alias(TEXT))
 
     def of_chunk(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = Templates.of(chunk[TEXT])
-        n_words = np.diff(words.bounds)
+        words, names = Templates.of(chunk[TEXT]), chunk.select([id_column, CONTENT])
+        joined = words.joined()
         for width in widths:
-            for starts, hashes in words.windows(width, _MIN_FIXED_WORDS):
-                passes = sieve(hashes, n_words[words.owners[starts]], width)
-                starts, hashes = starts[passes], hashes[passes]
-                owners, places = words.owners[starts], starts[:, None] + np.arange(width)
-                if len(starts):
-                    yield pa.record_batch(
-                        {
-                            id_column: chunk[id_column].take(owners),
-                            CONTENT: chunk[CONTENT].take(owners),
-                            "n_words": n_words[owners],
-                            "width": np.full(len(starts), width, np.int32),
-                            "place": starts - words.bounds[owners],
-                            "window": hashes.view(np.int64),
-                            "values": list(words.values.view(np.int64)[places]),
-                            "kinds": list(words.kinds[places]),
-                        }
-                    )
+            for terms, (starts, hashes) in (
+                (words, words.written_windows(width)),
+                (joined, joined.canonical_windows(width, _MIN_FIXED_WORDS)),
+            ):
+                passes = sieve(hashes, np.diff(terms.bounds)[terms.owners[starts]], width)
+                if passes.any():
+                    found = _described(names, terms, starts[passes], hashes[passes], width)
+                    yield found.append_column("is_template", pa.repeat(terms is joined, len(found)))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,6 +155,26 @@ def _windows(table: DataFrame, id_column: str, widths: Sequence[int], sieve: _Si
     return texts.mapInArrow(of_batches, f"{id_column} {id_type}, {CONTENT} long, {_WINDOW_COLUMNS}")
 
 
+def _described(
+    names: pa.RecordBatch, terms: Templates, starts: np.ndarray, hashes: np.ndarray, width: int
+) -> pa.RecordBatch:
+    """Give each window its text's name, its terms, and the words at which those begin and end."""
+    owners, places = terms.owners[starts], starts[:, None] + np.arange(width + 1)
+    word_bounds = terms.edges[terms.bounds]
+    return pa.record_batch(
+        {
+            **{name: names[name].take(owners) for name in names.column_names},
+            "n_words": np.diff(word_bounds)[owners],
+            "width": np.full(len(starts), width, np.int32),
+            "place": starts - terms.bounds[owners],
+            "window": hashes.view(np.int64),
+            "values": list(terms.values.view(np.int64)[places[:, :-1]]),
+            "kinds": list(terms.kinds[places[:, :-1]]),
+            "edges": list((terms.edges[places] - word_bounds[owners, None]).astype(np.int32)),
+        }
+    )
+
+
 def _bitmap_sieve(items: DataFrame, n_windows: int) -> _Sieve:
     """Pass every window of the items, and few others. A full bitmap costs time but no match."""
     bits = min(max(n_windows, 1) * _BITS_PER_WINDOW, _MAX_BITMAP_BITS)
@@ -173,7 +189,7 @@ def _bitmap_sieve(items: DataFrame, n_windows: int) -> _Sieve:
     bitmap[cells["cell"].to_numpy()] = cells["flags"].to_numpy()
     shared = items.sparkSession.sparkContext.broadcast(bitmap)
 
-    def sieve(hashes: np.ndarray, _n_words: np.ndarray, _width: int) -> np.ndarray:
+    def sieve(hashes: np.ndarray, _n_terms: np.ndarray, _width: int) -> np.ndarray:
         places = (hashes >> np.uint64(1)).view(np.int64) % bits
         return (shared.value[places >> 6] >> (places & 63)) & 1 == 1
 
@@ -182,9 +198,14 @@ def _bitmap_sieve(items: DataFrame, n_windows: int) -> _Sieve:
 
 def _consistent_matches(words: DataFrame, min_consistency: float) -> DataFrame:
     """Count the item's verbatim or consistently reworked words. Its length bounds each list."""
-    place, sides = F.col("item_place") + F.col("step"), ("originals", "values")
+    step, sides = F.col("step"), ("originals", "values")
+    place = F.struct(
+        F.col("item_edges")[step].alias("first"),
+        (F.col("item_edges")[step + 1] - 1).alias("last"),
+        F.col("edges")[step].alias("in_document"),
+    )
     slot = F.when(F.col("pair.kinds") != WORD, F.col("pair").dropFields("kinds"))
-    alignments = words.groupBy(ID, CONTENT, "item", "offset").agg(
+    alignments = words.groupBy(ID, CONTENT, "item", "is_template", "offset").agg(
         F.collect_set(place).alias("places"),
         F.collect_set(F.when(F.col("is_verbatim"), place)).alias("verbatim"),
         F.collect_set(slot).alias("slots"),
@@ -196,10 +217,11 @@ def _consistent_matches(words: DataFrame, min_consistency: float) -> DataFrame:
     matches = (
         alignments.withColumn("changed", changed)
         .withColumn("place", F.explode(counted))
+        .withColumn("item_word", F.explode(F.sequence("place.first", "place.last")))
         .groupBy(ID, CONTENT, "item")
         .agg(
-            F.min(F.col("offset") + F.col("place")).alias("first_word"),
-            F.size(F.collect_set("place")).cast("long").alias("matched_words"),
+            F.min("place.in_document").cast("long").alias("first_word"),
+            F.size(F.collect_set("item_word")).cast("long").alias("matched_words"),
             F.max("changed").cast("long").alias("changed_slots"),
         )
     )

@@ -1,7 +1,6 @@
 """Turning texts into templates, in which numbers, names and units are typed placeholders."""
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +13,7 @@ from viewtally.llm.words import (
     hash_strings,
     hash_windows,
     mix,
+    salted,
     spaced_out,
     window_starts,
 )
@@ -50,6 +50,9 @@ _PRONOUNS = "he she him her his hers himself herself".split()
 
 _WORD_BYTES = byte_table(string.ascii_letters + string.digits + "$%_", beyond_ascii=True)
 
+# What may stand between the words of one name or number: Mary Ann, twenty-five.
+_JOINING_BYTES = byte_table(" -")
+
 # Rewrites that keep 1,200.50 in one word and part 5kg and $5 into two.
 _SPACING = (
     ("_", " "),
@@ -61,16 +64,22 @@ _SPACING = (
 
 @dataclass(frozen=True)
 class Templates:
-    """The words of several texts: the hash of each in lower case, and what kind of word it is."""
+    """The terms of several texts: the hash of each in lower case, and what kind of term it is.
+
+    Term ``i`` covers the words from ``edges[i]`` to ``edges[i + 1]``. It ``continues`` the term
+    before it if both are parts of one name or number.
+    """
 
     values: np.ndarray
     kinds: np.ndarray
     owners: np.ndarray
     bounds: np.ndarray
+    edges: np.ndarray
+    continues: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Templates":
-        """Split texts into words, ignoring punctuation and white space, and classify them."""
+        """Make a term of each word, ignoring punctuation and white space, and classify it."""
         texts = spaced_out(texts)
         for pattern, replacement in _SPACING:
             texts = pc.replace_substring_regex(texts, pattern, replacement)
@@ -92,24 +101,47 @@ class Templates:
         kinds[is_number] = NUMBER
         # Upper-casing turns a sharp s into two letters.
         values = hash_strings(pc.replace_substring(folded, "ß", "ss"))
-        return cls(values, kinds, owners, words.bounds)
+        edges = np.arange(len(kinds) + 1)
+        return cls(values, kinds, owners, words.bounds, edges, _continuations(words, kinds))
+
+    def joined(self) -> "Templates":
+        """Make one term of each name or number, so that a longer one can take its place."""
+        heads, later = np.flatnonzero(~self.continues), np.flatnonzero(self.continues)
+        values, term = self.values[heads], np.searchsorted(heads, later) - 1
+        np.add.at(values, term, mix(salted(self.values[later], later - heads[term])))
+        return Templates(
+            values,
+            self.kinds[heads],
+            self.owners[heads],
+            np.searchsorted(heads, self.bounds),
+            np.append(self.edges[heads], self.edges[-1]),
+            self.continues[heads],
+        )
+
+    def written_windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return the starts and hashes of all windows, which find a passage whatever its case."""
+        starts = window_starts(self.owners, width)
+        return starts, hash_windows(self.values, width)[starts]
 
-    def windows(self, width: int, min_fixed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the starts and hashes of all windows as written, then of their templates.
+    def canonical_windows(self, width: int, min_fixed: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return the starts and hashes of windows with typed placeholders for their values.
 
-        The first find a passage whatever its case. A template needs a placeholder, and
-        ``min_fixed`` other words, without which any list of names or numbers would equal any other.
+        Such a window needs a placeholder, and ``min_fixed`` other words, without which any list of
+        names or numbers would equal any other.
         """
-        starts = window_starts(self.owners, width)
-        yield starts, hash_windows(self.values, width)[starts]
-
-        is_fixed = self.kinds == WORD
+        starts, is_fixed = window_starts(self.owners, width), self.kinds == WORD
         fixed_before = np.concatenate([[0], np.cumsum(is_fixed)])
         fixed = fixed_before[starts + width] - fixed_before[starts]
         starts = starts[(fixed >= min_fixed) & (fixed < width)]
         placeholders = mix(np.arange(UNIT + 1, dtype=np.uint64))
         canonical = np.where(is_fixed, self.values, placeholders[self.kinds])
-        yield starts, hash_windows(canonical, width)[starts]
+        return starts, hash_windows(canonical, width)[starts]
+
+
+def _continuations(words: Words, kinds: np.ndarray) -> np.ndarray:
+    earlier_ends = np.roll(words.ends, 1)
+    is_adjacent = (words.starts == earlier_ends + 1) & _JOINING_BYTES[words.data[earlier_ends]]
+    return is_adjacent & (kinds == np.roll(kinds, 1)) & ((kinds == NAME) | (kinds == NUMBER))
 
 
 def _flags(values: pa.Array) -> np.ndarray:
