@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from viewtally.llm.arrays import constant
 from viewtally.llm.rows import ID, TEXT, content_hash
 from viewtally.llm.terms import with_tokens_and_topic
+from viewtally.llm.tokens import with_token_counts
 from viewtally.sources import materialize
 
 _MAX_CELLS = 1 << 21
@@ -128,9 +129,17 @@ def draw(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     )
 
 
-def balanced_sample(docs: DataFrame, token_share: float = 0.5, seed: int = 0) -> DataFrame:
-    """``draw`` documents so that sources, languages and topics weigh by the root of their size."""
+def balanced_sample(
+    docs: DataFrame, token_share: float = 0.5, seed: int = 0, tokenizer_file: str | None = None
+) -> DataFrame:
+    """``draw`` documents so that sources, languages and topics weigh by the root of their size.
+
+    Sizes are in the tokens of ``tokenizer_file``, or else in words. The two mixes differ, as a word
+    takes more tokens in some languages than in others.
+    """
     described = with_tokens_and_topic(docs)
+    if tokenizer_file:
+        described = with_token_counts(described, tokenizer_file)
     targets = dict.fromkeys(("topic", "lang", "source"), Tempered())
     return draw(described, calibrate(described, targets, "n_tokens", token_share), seed)
 

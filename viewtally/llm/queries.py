@@ -74,9 +74,17 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw half the tokens so that sources, languages and topics are more evenly represented."""
-    drawn = balanced_sample(read_text_table(spark, data_dir, "documents"))
+def corpus_mix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    token_share: float = 0.5,
+    seed: int = 0,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Draw a share of the tokens in which sources, languages and topics are more even."""
+    docs = read_text_table(spark, data_dir, "documents")
+    drawn = balanced_sample(docs, token_share, seed, tokenizer_file)
     return drawn.select(ID, "source", "lang", "topic", "n_tokens", "probability", "sampled")
 
 
