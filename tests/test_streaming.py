@@ -7,6 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward import awkward_tables
 from tests.building import AUGUST_1, deliver, fact, frame, record, snapshot, write_tables
@@ -46,6 +47,21 @@ def test_crashes_neither_lose_nor_double_rows(spark, scattered_dir, out_dir, cra
     assert_matches_sql(result, sql_for(name), scattered_dir)
 
 
+@pytest.mark.parametrize(
+    "job", [tables.stream_fact_append, tables.stream_daily_dash, tables.stream_viewing_dedup]
+)
+def test_each_arriving_record_is_read_once(spark, tmp_path, monkeypatch, job):
+    started, start = [], DataStreamWriter.start
+
+    def recording(writer):
+        started.append(start(writer))
+        return started[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", recording)
+    job(spark, write_tables(tmp_path, viewing_records=[record()] * 3, account_days=[snapshot()]))
+    assert sum(batch.numInputRows for query in started for batch in query.recentProgress) == 3
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, viewing_records=[record()])
     tables.stream_viewing_dedup(spark, data_dir, out_dir)

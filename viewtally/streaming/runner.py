@@ -8,6 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from viewtally.sources import Mark, read_stream
 from viewtally.sources.inputs import check_files
 
+ApplyBatch = Callable[[DataFrame, Mark], object]
+
+
+def reading_once(apply_batch: ApplyBatch) -> ApplyBatch:
+    """Cache each batch while it is applied, as every use would read all its columns again.
+
+    The cache spills to disk, and what a lost executor held is read from the files once more.
+    """
+
+    def cached(batch: DataFrame, mark: Mark) -> None:
+        try:
+            apply_batch(batch.persist(), mark)
+        finally:
+            batch.unpersist()
+
+    return cached
+
 
 class Feed:
     """The input tables of one streaming job."""
@@ -27,7 +44,7 @@ class Feed:
         self,
         stream: DataFrame,
         checkpoint: str,
-        apply_batch: Callable[[DataFrame, Mark], object],
+        apply_batch: ApplyBatch,
         output_mode: str = "append",
     ) -> None:
         """Pass every batch that is available now to ``apply_batch``, then return.

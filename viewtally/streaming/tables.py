@@ -17,7 +17,7 @@ from viewtally.operators.tiers import ACCOUNT_DAY, snapshots
 from viewtally.operators.viewing import is_reportable
 from viewtally.schemas import DAY, TITLE, VIEWING_RECORDS, WITH_ADS
 from viewtally.sources import Mark, Warehouse, days_in, materialize, read_table
-from viewtally.streaming.runner import Feed
+from viewtally.streaming.runner import Feed, reading_once
 
 _LEDGER_MEASURES = ("num_views_started", "ad_viewed", WITH_ADS)
 
@@ -42,7 +42,7 @@ def stream_fact_append(
         facts.append(_facts_of(viewing, data_dir, days_in(viewing), run_day, rules), mark)
 
     arriving = _fact_records(feed.read("viewing_records"))
-    feed.drain(arriving, warehouse.checkpoint("live_facts"), append)
+    feed.drain(arriving, warehouse.checkpoint("live_facts"), reading_once(append))
     return facts.read()
 
 
@@ -69,7 +69,7 @@ def stream_daily_dash(
         dash.replace_days(round_cells(cell_sums.read(days), DAILY_KEYS), mark=mark)
 
     arriving = _fact_records(feed.read("viewing_records"))
-    feed.drain(arriving, warehouse.checkpoint("live_daily_dash"), update)
+    feed.drain(arriving, warehouse.checkpoint("live_daily_dash"), reading_once(update))
     return dash.read()
 
 
@@ -94,7 +94,7 @@ def stream_viewing_dedup(
         insert_missing(kept, records, identity, days_in(viewing), mark)
 
     arriving = feed.read("viewing_records")
-    feed.drain(arriving, warehouse.checkpoint("distinct_viewing"), insert)
+    feed.drain(arriving, warehouse.checkpoint("distinct_viewing"), reading_once(insert))
     return kept.read().groupBy(DAY).agg(record_count(), content_start(), ad_units(), hours())
 
 
