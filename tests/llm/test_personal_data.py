@@ -34,6 +34,12 @@ RULES = {
 }
 
 
+def assert_masked_as(spark, cases: dict[str, str | None]) -> None:
+    """Compare each text's masked form with the given one; ``None`` stands for no change."""
+    found = by_id(find_personal_data(documents(spark, cases)))
+    assert [found[n].masked_text for n in sorted(found)] == [v or k for k, v in cases.items()]
+
+
 def test_spans_equal_brute_force_on_the_sample_and_on_jumbles(spark, small_dir, tmp_path):
     sample = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
     texts = [None, "", *jumbles(PIECES, 3000), *[row.text for row in sample]]
@@ -60,8 +66,32 @@ def test_checksums_and_context_decide_what_is_masked(spark):
         "order 219-09-9999": None,
         "to 10.0.0.1@example.org!": "to <EMAIL>!",
     }
-    found = by_id(find_personal_data(documents(spark, cases)))
-    assert [found[n].masked_text for n in sorted(found)] == [v or k for k, v in cases.items()]
+    assert_masked_as(spark, cases)
+
+
+def test_an_iban_ends_at_the_length_of_its_country(spark):
+    cases = {
+        "BE68 5390 0754 7034 2023": "<IBAN> 2023",
+        "ES91 2100 0418 4502 0005 1332 50 EUR": "<IBAN> 50 EUR",
+        "AT61 1904 3002 3457 3201 BE68 5390 0754 7034": "<IBAN> <IBAN>",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "<IBAN>",
+        "NL91-ABNA-0417-1643-00": "<IBAN>",
+        "MN12 1234 1234 5678 9123": "<IBAN>",
+        "NL91-ABNA-0417-1643-01": None,
+    }
+    assert_masked_as(spark, cases)
+
+
+def test_ipv6_addresses_are_told_from_times_and_code(spark):
+    cases = {
+        "from 2001:db8::1: refused": "from <IPV6>: refused",
+        "[2001:0DB8:0:0:8:800:200C:417A]:443": "[<IPV6>]:443",
+        "addr:fe80::1ff:fe23:4567:890a.": "addr:<IPV6>.",
+        "on 01/Aug/2023:12:30:45": None,
+        "2001:db8::1::2 or 2001:1:2:3:4:5:6:7:8": None,
+        "face::add(2001::value)": None,
+    }
+    assert_masked_as(spark, cases)
 
 
 def test_nearby_words_move_the_score(spark):
@@ -75,6 +105,7 @@ def test_long_runs_and_many_matches_neither_overflow_nor_crawl(spark):
     found = by_id(find_personal_data(documents(spark, [*texts, "é a@b.co " * 40_000])))
     assert [len(found[n].personal_data) for n in range(5)] == [0, 0, 0, 1, 40_000]
     assert found[4].masked_text == "é <EMAIL> " * 40_000
+    assert_masked_as(spark, {"2001:" * 100_000: None})
 
 
 def test_nulls_repeated_rows_clashing_columns_and_empty_tables(spark):

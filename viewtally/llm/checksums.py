@@ -24,7 +24,7 @@ def passes_luhn(value: Column) -> Column:
 
 def passes_mod_97(value: Column) -> Column:
     """Check an IBAN: with its first four characters moved to the end, it is 1 modulo 97."""
-    moved = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)$", "$2$1")
+    moved = F.regexp_replace(F.translate(value, " -", ""), "^(.{4})(.*)$", "$2$1")
     numbers = F.transform(F.split(moved, ""), lambda symbol: F.conv(symbol, 36, 10).cast("int"))
     remainder = F.aggregate(
         numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97
@@ -42,6 +42,12 @@ def is_ip_address(value: Column) -> Column:
     return value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")
 
 
+def is_ipv6_address(value: Column) -> Column:
+    """Tell whether hexadecimal groups joined by colons are eight, or fewer with one ``::``."""
+    groups, gaps = F.size(F.split(value, "::?")), F.regexp_count(value, F.lit("::"))
+    return ((gaps == 0) & (groups == 8)) | ((gaps == 1) & (groups < 8))
+
+
 def is_social_security_number(value: Column) -> Column:
     """Rule out the area, group and serial numbers that are never issued in the US."""
     return _digits(value).rlike("^(?!000|666|9)...(?!00)..(?!0000)....$")

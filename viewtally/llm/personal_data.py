@@ -21,9 +21,31 @@ _SUPPORT_GAIN, _DOUBT_LOSS = 0.35, 0.2
 # Words which suggest that a number nearby identifies a thing rather than a person.
 _DOUBTING_WORDS = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
+_ADDRESS_WORDS = ("ip", "address", "host", "client", "login")
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "telephone", "telefon", "mobile", "cell", "call", "fax")
 
+# The countries of the IBAN registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -46,6 +68,22 @@ def _is_card(value: Column) -> Column:
     return checksums.has_digits(value, 14, 19) & checksums.passes_luhn(value)
 
 
+def _iban_pattern() -> str:
+    """End an IBAN at its country's length, so that a number after it cannot spoil the checksum.
+
+    That of an unlisted country ends where its groups of four do.
+    """
+    listed = [
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    unlisted = (
+        r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}"
+        r"(?: (?![A-Z]{4})[A-Z0-9]{4}){0,5}(?: [0-9][A-Z0-9]{0,2})?)"
+    )
+    return rf"(?=[A-Z]{{2}}[0-9])\b(?:{'|'.join([*listed, unlisted])})\b"
+
+
 # Possessive repeats and look-behinds keep the matcher's time linear and its stack flat.
 # These kinds are reported whatever words surround them.
 CORE_RECOGNIZERS = (
@@ -62,7 +100,7 @@ CORE_RECOGNIZERS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         checksums.is_ip_address,
         0.7,
-        ("ip", "address", "host", "client", "login"),
+        _ADDRESS_WORDS,
     ),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.8, _CARD_WORDS),
     Recognizer(
@@ -77,12 +115,20 @@ CORE_RECOGNIZERS = (
 RECOGNIZERS = CORE_RECOGNIZERS + (
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}"
-        r"(?: (?![A-Z]{4})[A-Z0-9]{4}){0,5}(?: [0-9][A-Z0-9]{0,2})?)\b",
+        _iban_pattern(),
         checksums.passes_mod_97,
         0.85,
         ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
     ),
+    # Global, link-local and private addresses. Other ranges name no device, and look like code.
+    Recognizer(
+        "ipv6",
+        r"(?i)(?<!\w)(?:[23][0-9a-f]{3}|fe80|f[cd][0-9a-f]{2})(?:::?[0-9a-f]{1,4}\b)++",
+        checksums.is_ipv6_address,
+        0.7,
+        _ADDRESS_WORDS,
+        sign=":[0-9A-Fa-f]{0,4}:",
+    ),
     # A card number next to other digits, such as its expiry date, which spoil the longer run.
     Recognizer(
         "pan",
