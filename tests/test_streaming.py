@@ -48,7 +48,14 @@ def test_crashes_neither_lose_nor_double_rows(spark, scattered_dir, out_dir, cra
 
 
 @pytest.mark.parametrize(
-    "job", [tables.stream_fact_append, tables.stream_daily_dash, tables.stream_viewing_dedup]
+    "job",
+    [
+        tables.stream_fact_append,
+        tables.stream_daily_dash,
+        tables.stream_viewing_dedup,
+        monitors.stream_hourly_ad_rate,
+        monitors.stream_ad_cap_alerts,
+    ],
 )
 def test_each_arriving_record_is_read_once(spark, tmp_path, monkeypatch, job):
     started, start = [], DataStreamWriter.start
@@ -128,6 +135,14 @@ def test_records_that_are_too_late_are_set_aside_once(spark, tmp_path, out_dir):
     assert_same_rows(set_aside.select("event_time"), [(None,), (at(11),)])
 
 
+def test_a_stream_that_starts_afresh_replaces_an_older_side_table(spark, tmp_path, out_dir, stored):
+    untimed = [record(event_time=None)]
+    stored("set_aside_viewing").replace(frame(spark, "viewing_records", untimed))
+    before = stored("set_aside_viewing").read().collect()
+    monitors.stream_hourly_ad_rate(spark, write_tables(tmp_path, viewing_records=untimed), out_dir)
+    assert stored("set_aside_viewing").read().collect() == before
+
+
 def test_builds_beside_the_stream_neither_double_nor_lose_facts(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, viewing_records=[record()] * 2, account_days=[snapshot()])
     for job in (builds.fact_table_build, tables.stream_fact_append) * 2:

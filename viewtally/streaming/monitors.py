@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.dates import time_slot
-from viewtally.functions.measures import HOUR, ad_seconds, ad_units, hours, record_count
+from viewtally.functions.measures import HOUR, ad_seconds, ad_units, hours, record_count, sums
 from viewtally.functions.numbers import ratio_or_zero
 from viewtally.operators.joins import narrow_to
 from viewtally.operators.merges import upsert
 from viewtally.operators.tiers import ACCOUNT_DAY
 from viewtally.operators.timelines import threshold_crossings
 from viewtally.operators.viewing import is_reportable, on_demand
+from viewtally.schemas import WITH_ADS
 from viewtally.sources import Mark, StoredTable, Warehouse, days_in
-from viewtally.streaming.runner import Feed
+from viewtally.streaming.runner import Feed, reading_once
+
+_HOURLY_KEYS = ("hour_start", "devices")
+_HOURLY_MEASURES = ("ad_viewed", WITH_ADS)
 
 
 def stream_hourly_ad_rate(
@@ -28,31 +32,35 @@ def stream_hourly_ad_rate(
     """Keep ads per hour of viewing, by clock hour and device class, in ``hourly_ad_rates``.
 
     Records without a time, or loaded too long after it, go to ``set_aside_viewing``. That is judged
-    from each record alone; a watermark would make it depend on how records fall into batches.
+    from each record alone; a watermark would make it depend on how records fall into batches. The
+    others are added to ``hourly_ad_totals``, whose size the calendar bounds.
     """
     warehouse, feed = Warehouse(spark, out_dir), Feed(spark, data_dir, files_per_batch)
     rates, set_aside = warehouse.table("hourly_ad_rates"), warehouse.table("set_aside_viewing")
-    arriving = feed.read("viewing_records")
+    totals, arriving = warehouse.table("hourly_ad_totals"), feed.read("viewing_records")
     delay = F.col("loaded_at") - F.col("event_time")
     is_set_aside = delay.isNull() | (delay > F.lit(timedelta(hours=max_delay_hours)))
 
-    hourly = (
-        on_demand(arriving.where(~is_set_aside))
-        .groupBy(time_slot("event_time", HOUR).alias("hour_start"), "devices")
-        .agg(record_count(), ad_units(), hours())
-        .withColumn("ads_per_hour", ratio_or_zero("ad_units", "hours"))
-    )
-    feed.drain(
-        hourly,
-        warehouse.checkpoint("hourly_ad_rates"),
-        lambda all_hours, _: rates.replace(all_hours),
-        output_mode="complete",
-    )
-    feed.drain(
-        arriving.where(is_reportable() & is_set_aside),
-        warehouse.checkpoint("set_aside_viewing"),
-        set_aside.append,
-    )
+    def update(viewing: DataFrame, mark: Mark) -> None:
+        # Without totals the stream is starting from its first file, so the side table does too.
+        store = set_aside.append if totals.exists() else set_aside.replace
+        store(viewing.where(F.isnotnull("set_aside")).select("set_aside.*"), mark)
+        counted = (
+            viewing.where(F.isnull("set_aside"))
+            .groupBy(time_slot("event_time", HOUR).alias("hour_start"), "devices")
+            .agg(record_count(), *sums(*_HOURLY_MEASURES))
+        )
+        if totals.exists():
+            both = counted.unionByName(totals.read())
+            counted = both.groupBy(*_HOURLY_KEYS).agg(*sums("record_count", *_HOURLY_MEASURES))
+        stored = totals.replace(counted, mark).read()
+        hourly = stored.groupBy(*_HOURLY_KEYS).agg(*sums("record_count"), ad_units(), hours())
+        rates.replace(hourly.withColumn("ads_per_hour", ratio_or_zero("ad_units", "hours")), mark)
+
+    # Only the few records that are set aside keep all their columns, so a cached batch is small.
+    marked = arriving.withColumn("set_aside", F.when(is_set_aside, F.struct(*arriving.columns)))
+    narrowed = on_demand(marked).select("event_time", "devices", *_HOURLY_MEASURES, "set_aside")
+    feed.drain(narrowed, warehouse.checkpoint("hourly_ad_totals"), reading_once(update))
     return rates.read()
 
 
@@ -95,7 +103,7 @@ def stream_ad_cap_alerts(
         .where(is_reportable() & (ad_seconds() > 0) & F.col("event_time").isNotNull())
         .select(*ACCOUNT_DAY, "event_time", ad_seconds().alias("ad_seconds"))
     )
-    feed.drain(with_ads, warehouse.checkpoint("ad_cap_alerts"), update)
+    feed.drain(with_ads, warehouse.checkpoint("ad_cap_alerts"), reading_once(update))
     return alerts.read()
 
 

@@ -40,13 +40,7 @@ class Feed:
         self._names.add(name)
         return read_stream(self._spark, self._data_dir, name, self._files_per_batch)
 
-    def drain(
-        self,
-        stream: DataFrame,
-        checkpoint: str,
-        apply_batch: ApplyBatch,
-        output_mode: str = "append",
-    ) -> None:
+    def drain(self, stream: DataFrame, checkpoint: str, apply_batch: ApplyBatch) -> None:
         """Pass every batch that is available now to ``apply_batch``, then return.
 
         After a stop Spark repeats the unfinished batch with the same rows and the same mark. Tables
@@ -65,8 +59,7 @@ class Feed:
             apply_batch(batch, Mark(f"stream/{stream_id}", number))
 
         query = (
-            stream.writeStream.outputMode(output_mode)
-            .foreachBatch(with_mark)
+            stream.writeStream.foreachBatch(with_mark)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
