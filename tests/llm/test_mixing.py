@@ -57,6 +57,41 @@ def test_a_scarce_level_gives_all_it_has_and_an_unlisted_one_nothing(skewed):
     assert web.expected + code.expected == pytest.approx(budget)
 
 
+@pytest.mark.parametrize("dimension", ["source", "lang"])
+def test_every_value_of_a_long_tail_has_a_share_of_its_own(spark, dimension):
+    docs = spark.range(1, 1001).selectExpr(
+        "id AS doc_id", "'' AS text", f"string(id) AS {dimension}", "1e6 / id AS tokens"
+    )
+    mix = calibrate(docs, {dimension: Tempered()}, "tokens")
+    drawn = draw(docs, mix).orderBy("doc_id").select("tokens", "probability")
+    sizes, probabilities = np.array(drawn.collect()).T
+    rate = probabilities[0] * sizes[0] ** 0.5
+    assert probabilities == pytest.approx(np.minimum(rate / sizes**0.5, 1))
+    assert sizes @ probabilities == pytest.approx(sizes.sum() / 2)
+    assert probabilities[[100, 999]] == pytest.approx([0.81, 1], abs=0.01)
+    assert len(mix.marginals) == 1000
+
+
+def test_cells_too_many_for_memory_get_the_same_probabilities(spark, request, monkeypatch):
+    docs = spark.range(450).selectExpr(
+        "id AS doc_id",
+        "'' AS text",
+        "nullif(id div 3, 7) AS source",
+        "array('en', 'xx', NULL)[id % 3] AS lang",
+        "(1 + id % 3) * (10 + id div 3) AS tokens",
+    )
+    targets = {"lang": {"en": 1, None: 3}, "source": Tempered()}
+
+    def probabilities():
+        drawn = draw(docs, calibrate(docs, targets, "tokens", 0.1))
+        return dict(drawn.select("doc_id", "probability").collect())
+
+    in_memory = probabilities()
+    request.getfixturevalue("no_broadcast")
+    monkeypatch.delattr("viewtally.llm.mixing.rake")
+    assert probabilities() == pytest.approx(in_memory, abs=1e-12)
+
+
 def test_contradictory_targets_are_reported(skewed):
     tied = skewed.withColumn("lang", F.col("source"))
     with pytest.warns(UserWarning, match="cannot all be met"):

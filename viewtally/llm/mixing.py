@@ -1,11 +1,10 @@
 """Sampling a corpus so that its tokens meet target shares in several dimensions at once.
 
 Spark sums the tokens of every combination of levels, such as source, language and topic.
-Iterative proportional fitting rakes that small table to the targets, and each document is then
-drawn with the probability of its combination.
+Iterative proportional fitting rakes that table to the targets, in memory if it is small and in
+Spark if not, and each document is then drawn with the probability of its combination.
 """
 
-import math
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +20,9 @@ from viewtally.llm.arrays import constant
 from viewtally.llm.rows import ID, TEXT, content_hash
 from viewtally.llm.terms import with_tokens_and_topic
 from viewtally.llm.tokens import with_token_counts
+from viewtally.operators.joins import fits_broadcast, stored_for_join
 from viewtally.sources import materialize
 
-_MAX_CELLS = 1 << 21
 _MAX_SWEEPS = 2000
 _SETTLED = 1e-9
 _TOLERATED_MISS = 0.001
@@ -32,11 +32,10 @@ _TOLERATED_MISS = 0.001
 class Tempered:
     """Shares in proportion to tokens to the power ``exponent``: 1 keeps the mix, 0 levels it.
 
-    The ``levels`` values with the most tokens get a share each; all others, and null, share one.
+    Every value gets a share of its own, however many there are, and so does null.
     """
 
     exponent: float = 0.5
-    levels: int = 100
 
 
 # Weights by value, where the key ``None`` stands for null and all unlisted values; or a rule.
@@ -55,12 +54,24 @@ class Marginal(NamedTuple):
 
 @dataclass(frozen=True)
 class Mix:
-    """The probability of each cell, which is a combination of levels, and what they add up to."""
+    """The probability of each cell, which is a combination of levels, and what they add up to.
 
-    levels: dict[str, list[str]]
-    cells: np.ndarray
-    probabilities: np.ndarray
-    marginals: list[Marginal]
+    ``cells`` has ``cell`` and ``probability``; ``levels`` has ``level`` and a marginal's figures.
+    """
+
+    targets: Mapping[str, Target]
+    cells: DataFrame
+    levels: DataFrame
+
+    @property
+    def marginals(self) -> list[Marginal]:
+        """Collect ``levels`` by dimension: null first, then as listed or else the largest first."""
+        names = list(self.targets)
+        ordered = self.levels.orderBy("level.dimension", "rank", F.desc("available"), "level.value")
+        return [
+            Marginal(names[dimension], *rest)
+            for dimension, *rest in ordered.select("level.*", *Marginal._fields[2:]).collect()
+        ]
 
 
 def calibrate(
@@ -73,41 +84,30 @@ def calibrate(
     source has only one language, the last dimension is met and a warning is given.
 
     Null or negative token counts are 0, and a cell without tokens follows its levels' factors.
-    Repeated rows count each time. Values with equal tokens are ranked by name. An empty table gives
-    a mix without cells.
+    Repeated rows count each time. An empty table gives a mix without cells.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must lie in (0, 1]")
-    values = F.struct(*[F.col(name).cast("string").alias(name) for name in targets])
-    weight = F.sum(F.greatest(F.col(tokens).cast("double"), F.lit(0.0)))
-    totals = materialize(docs.groupBy(values.alias("values")).agg(weight.alias("tokens")))
-    levels = {name: _levels(totals, name, target) for name, target in targets.items()}
-    shape = [len(listed) + 1 for listed in levels.values()]
-    if math.prod(shape) > _MAX_CELLS:
-        raise ValueError(f"the targets have over {_MAX_CELLS} combinations of levels")
-
-    cell = _cell({name: F.col("values")[name] for name in levels}, levels)
-    table = totals.groupBy(cell.alias("cell")).agg(F.sum("tokens")).toArrow().sort_by("cell")
-    cells, sizes = (column.to_numpy() for column in table.columns)
-    codes = np.unravel_index(cells, shape)
-    available = [_sums(code, sizes, count) for code, count in zip(codes, shape)]
-    weights = [_weights(*parts) for parts in zip(targets.values(), levels.values(), available)]
-    is_wanted = np.all([weight[code] > 0 for weight, code in zip(weights, codes)], axis=0)
-    usable = [_sums(code, sizes * is_wanted, count) for code, count in zip(codes, shape)]
-    budget = min(token_share * sizes.sum(), usable[0].sum())
-    goals = [_filled(budget, *parts) for parts in zip(weights, usable)]
-
-    probabilities = rake(sizes, codes, goals, start=token_share * is_wanted)
-    marginals = [
-        Marginal(name, level, *map(float, figures))
-        for (name, listed), code, has, goal in zip(levels.items(), codes, available, goals)
-        for level, *figures in zip(
-            [None, *listed], has, goal, _sums(code, sizes * probabilities, len(goal))
-        )
-    ]
-    if any(abs(m.expected - m.target) > _TOLERATED_MISS * budget for m in marginals):
+    is_wanted = F.lit(True)
+    for dimension, target in enumerate(targets.values()):
+        if not isinstance(target, Tempered):
+            is_wanted &= _listed_weight(target, F.col("cell")[dimension]) > 0
+    cells = materialize(
+        docs.groupBy(_cell(docs, targets).alias("cell"))
+        .agg(F.sum(F.greatest(F.col(tokens).cast("double"), F.lit(0.0))).alias("tokens"))
+        .withColumn("factor", is_wanted.cast("double") * token_share)
+    )
+    goals, budget = _filled(materialize(_levels(cells, targets)), token_share)
+
+    raking = _raked_in_memory if fits_broadcast(cells) else _raked_in_spark
+    raked = raking(cells, goals, len(targets))
+    expected = _by_level(raked, len(targets)).groupBy("level")
+    expected = expected.agg(F.sum(F.col("tokens") * F.col("probability")).alias("expected"))
+    levels = goals.join(expected, "level", "left").fillna(0.0, "expected")
+    miss = F.abs(F.col("expected") - F.col("target"))
+    if levels.where(miss > _TOLERATED_MISS * budget).count():
         warnings.warn("the targets cannot all be met; see Mix.marginals", stacklevel=2)
-    return Mix(levels, cells, probabilities, marginals)
+    return Mix(dict(targets), stored_for_join(raked.select("cell", "probability")), levels)
 
 
 def draw(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
@@ -117,12 +117,9 @@ def draw(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     after a lost task, also for nulls, and repeated rows share it. A combination of levels that the
     mix has not seen has probability 0. Columns named like the added ones are replaced.
     """
-    table = pa.table({"cell": pa.array(mix.cells, pa.int64()), "probability": mix.probabilities})
-    cells = docs.sparkSession.createDataFrame(table)
-    docs = docs.drop("probability", "sampled")
-    own_cell = _cell({name: docs[name].cast("string") for name in mix.levels}, mix.levels)
+    docs, cells = docs.drop("probability", "sampled"), mix.cells.toDF("cell", "probability")
     uniform = F.shiftrightunsigned(content_hash(F.lit(seed), docs[ID], docs[TEXT]), 11) / 2**53
-    return docs.join(F.broadcast(cells), own_cell == cells["cell"], "left").select(
+    return docs.join(cells, _cell(docs, mix.targets) == cells["cell"], "left").select(
         docs["*"],
         F.zeroifnull(cells["probability"]).alias("probability"),
         (uniform < F.zeroifnull(cells["probability"])).alias("sampled"),
@@ -164,41 +161,120 @@ def _sums(code: np.ndarray, amounts: np.ndarray, count: int) -> np.ndarray:
     return np.bincount(code, amounts, count).astype(float)
 
 
-def _levels(totals: DataFrame, name: str, target: Target) -> list[str]:
-    if not isinstance(target, Tempered):
-        return [level for level in target if level is not None]
-    largest = (
-        totals.groupBy(F.col("values")[name].alias("level"))
-        .agg(F.sum("tokens").alias("tokens"))
-        .where(F.isnotnull("level"))
-        .orderBy(F.desc("tokens"), "level")
+def _raked_in_memory(cells: DataFrame, goals: DataFrame, n_dimensions: int) -> DataFrame:
+    names = [f"value_{dimension}" for dimension in range(n_dimensions)]
+    values = [F.col("cell")[dimension].alias(name) for dimension, name in enumerate(names)]
+    table = cells.select(*values, "tokens", "factor").toArrow()
+    table = table.sort_by([(name, "ascending") for name in names])
+    levels = goals.select("level.*", "target").toArrow()
+    dimensions = [levels.filter(pc.field("dimension") == n) for n in range(n_dimensions)]
+    codes = [pc.index_in(table[name], own["value"]) for name, own in zip(names, dimensions)]
+    probabilities = rake(
+        table["tokens"].to_numpy(),
+        tuple(code.to_numpy() for code in codes),
+        [own["target"].to_numpy() for own in dimensions],
+        table["factor"].to_numpy(),
     )
-    return [row["level"] for row in largest.take(target.levels)]
+    table = table.append_column("probability", pa.array(probabilities))
+    raked = cells.sparkSession.createDataFrame(table)
+    return raked.select(F.array(*names).alias("cell"), "tokens", "probability")
+
+
+def _raked_in_spark(cells: DataFrame, goals: DataFrame, n_dimensions: int) -> DataFrame:
+    """Take the steps of ``rake`` on a table of any size."""
+    probability, reached = F.least("factor", F.lit(1.0)), F.col("reached")
+    ratio = F.when(reached > 0, F.col("target") / reached).otherwise(1.0).alias("ratio")
+    scaled = F.least(F.col("factor") * F.col("ratio"), F.lit(1 / _SETTLED)).alias("factor")
+    for _ in range(_MAX_SWEEPS):
+        cells = cells.withColumn("before", probability)
+        for dimension in range(n_dimensions):
+            cells = cells.withColumn("level", _level(dimension))
+            sums = cells.groupBy("level").agg(F.sum(F.col("tokens") * probability).alias("reached"))
+            ratios = stored_for_join(sums.join(goals, "level").select("level", ratio))
+            cells = cells.join(ratios, "level").select("cell", "tokens", "before", scaled)
+            cells = materialize(cells)
+        if cells.where(F.abs(probability - F.col("before")) > _SETTLED).isEmpty():
+            break
+    return cells.select("cell", "tokens", probability.alias("probability"))
 
 
-def _cell(values: Mapping[str, Column], levels: Mapping[str, list[str]]) -> Column:
-    """Number a combination of levels. Level 0 of each dimension is that of unlisted values."""
-    cell = F.lit(0).cast("long")
-    for name, listed in levels.items():
-        level = F.array_position(constant(listed, "array<string>"), values[name])
-        cell = cell * (len(listed) + 1) + F.zeroifnull(level)
-    return cell
+def _cell(docs: DataFrame, targets: Mapping[str, Target]) -> Column:
+    """List a row's level in each dimension. Values that weights do not list count as null."""
+    values = [(docs[name].cast("string"), target) for name, target in targets.items()]
+    return F.array(*[F.when(_rank(target, value) > 0, value) for value, target in values])
 
 
-def _weights(target: Target, listed: list[str], available: np.ndarray) -> np.ndarray:
+def _rank(target: Target, value: Column) -> Column:
+    """Number listed values from 1, and null and unlisted ones 0. Under a rule every value is 1."""
     if isinstance(target, Tempered):
-        return np.maximum(available, 1) ** target.exponent
-    weights = np.array([target.get(level, 0) for level in [None, *listed]], float)
-    if weights.min() < 0 or not weights.any():
+        return value.isNotNull().cast("long")
+    listed = constant([level for level in target if level is not None], "array<string>")
+    return F.zeroifnull(F.array_position(listed, value))
+
+
+def _listed_weight(target: Mapping[str | None, float], value: Column) -> Column:
+    listed = [level for level in target if level is not None]
+    weights = [float(target.get(level, 0)) for level in [None, *listed]]
+    if min(weights) < 0 or not any(weights):
         raise ValueError("target weights must not be negative, nor all 0")
-    return weights
+    return constant(weights, "array<double>")[_rank(target, value)]
+
+
+def _level(dimension: int) -> Column:
+    return F.struct(F.lit(dimension).alias("dimension"), F.col("cell")[dimension].alias("value"))
+
+
+def _by_level(cells: DataFrame, n_dimensions: int) -> DataFrame:
+    return cells.withColumn("level", F.explode(F.array(*map(_level, range(n_dimensions)))))
+
+
+def _levels(cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
+    """Give each level that occurs or is listed its tokens, those in wanted cells, and a weight."""
+    value, listed, ranks, weights = F.col("level.value"), [], [], []
+    for dimension, target in enumerate(targets.values()):
+        ranks.append(_rank(target, value))
+        if isinstance(target, Tempered):
+            weights.append(F.greatest("available", F.lit(1.0)) ** target.exponent)
+        else:
+            weights.append(_listed_weight(target, value))
+            listed += [{"dimension": dimension, "value": level} for level in [None, *target]]
+    declared = F.explode(constant(listed, "array<struct<dimension: int, value: string>>"))
+    declared = cells.sparkSession.range(1, numPartitions=1).select(declared.alias("level"))
+    return (
+        _by_level(cells, len(targets))
+        .unionByName(declared, allowMissingColumns=True)
+        .groupBy("level")
+        .agg(
+            F.zeroifnull(F.sum("tokens")).alias("available"),
+            F.zeroifnull(F.sum(F.when(F.col("factor") > 0, F.col("tokens")))).alias("usable"),
+        )
+        .withColumn("rank", F.array(*ranks)[F.col("level.dimension")])
+        .withColumn("weight", F.array(*weights)[F.col("level.dimension")])
+    )
+
 
+def _filled(levels: DataFrame, token_share: float) -> tuple[DataFrame, float]:
+    """Share the budget out by weight as each level's ``target``, and return the budget as well.
 
-def _filled(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
-    """Share the budget out by weight, beginning with the levels that run out first."""
-    goals = np.zeros(len(weights))
-    open_levels = sorted(np.flatnonzero(weights), key=lambda i: available[i] / weights[i])
-    for done, level in enumerate(open_levels):
-        fair = (budget - goals.sum()) * weights[level] / weights[open_levels[done:]].sum()
-        goals[level] = min(fair, available[level])
-    return goals
+    A dimension's rate of tokens per weight rises until no further level runs out.
+    """
+    dimension, usable, weight = F.col("level.dimension"), F.col("usable"), F.col("weight")
+    rates, budget, fair = {}, 0.0, F.lit(0.0)
+    n_open = None
+    while True:
+        is_open = (usable > fair) & (weight > 0)
+        sums = levels.groupBy(dimension).agg(
+            F.least(token_share * F.sum("available"), F.sum(usable)).alias("budget"),
+            F.sum(F.when(is_open, 0.0).otherwise(F.least(usable, fair))).alias("given"),
+            F.sum(F.when(is_open, weight)).alias("weight"),
+            F.count_if(is_open).alias("n_open"),
+        )
+        rows = sorted(sums.collect())
+        before, n_open = n_open, sum(row.n_open for row in rows)
+        if n_open == before:
+            return levels.withColumn("target", F.least(usable, fair)), budget
+        for row in rows:
+            budget = row.budget
+            rate = (budget - row.given) / row.weight if row.n_open else 0.0
+            rates[row.dimension] = max(rate, rates.get(row.dimension, 0.0))
+        fair = constant(list(rates.values()), "array<double>")[dimension] * weight
