@@ -74,6 +74,32 @@ def test_a_value_of_several_words_fills_one_slot(spark, item, reworked, n_words)
     assert (leak.coverage, leak.changed_slots) == (1.0, 3)
 
 
+def test_questions_dense_in_values_are_found_with_new_values(spark):
+    # These questions are made up for the test.
+    forms = [
+        "{0} has {5} {u}, {1} has {6} {u} and {2} has {7} {u}. Who has most?",
+        "{0} ran {5} {u}, {1} ran {6} {u}, {2} ran {7} {u}, {3} ran {8} {u}, {4} ran {9} {u}.",
+        "Find the median of {listed}.",
+        "{others}: which number is prime?",
+    ]
+
+    def filled(names, numbers, unit):
+        listed, others = (", ".join(str(n + more) for n in numbers) for more in (0, 100))
+        values = [*names.split(), *numbers]
+        return [form.format(*values, u=unit, listed=listed, others=others) for form in forms]
+
+    originals = filled("Alice Bob Carol Dan Eve", range(20), "kg")
+    reworked = filled("Uma Vic Wes Xia Yan", range(40, 60), "lb")
+    inconsistent = filled("Uma " * 5, [4] * 20, "lb")
+    mere_list = reworked[2].replace("Find the median", "A row")
+    texts = [*originals, *reworked, *inconsistent, mere_list]
+    docs = documents(spark, [f"{prose(n)} {text} {prose(n + 99)}" for n, text in enumerate(texts)])
+    items = documents(spark, originals).withColumnRenamed("doc_id", "item_id")
+    leaks = find_leaks(docs, items).select("doc_id", "item_id", "coverage", "changed_slots")
+    changed = [0, 0, 0, 0, 7, 11, 20, 20]
+    assert sorted(leaks.collect()) == [(n, n % 4, 1.0, slots) for n, slots in enumerate(changed)]
+
+
 def test_the_sample_documents_equal_a_search_for_each_item(spark, small_dir):
     listed = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
     items = [row.text.casefold() for row in listed]

@@ -19,6 +19,8 @@ from viewtally.llm.words import chunks
 from viewtally.operators.joins import stored_for_join
 
 _ITEM_ID = "item_id"
+
+# An alignment of templates with fewer fixed words is a mere list of names or numbers.
 _MIN_FIXED_WORDS = 4
 
 # A bitmap of the benchmark's windows, of 32 MB at most, keeps other windows out of the join.
@@ -39,7 +41,8 @@ class LeakRules:
 
     Words are matched in runs of ``window``; a shorter item is one run, and one of under
     ``min_item_words`` is too common to count. Runs with changed values count only if
-    ``min_consistency`` of their alignment's replacements are one to one.
+    ``min_consistency`` of their alignment's replacements are one to one, and if the alignment as a
+    whole matches four words that are no names, numbers or units.
     """
 
     window: int = 8
@@ -139,7 +142,7 @@ def _windows(table: DataFrame, id_column: str, widths: Sequence[int], sieve: _Si
         for width in widths:
             for terms, (starts, hashes) in (
                 (words, words.written_windows(width)),
-                (joined, joined.canonical_windows(width, _MIN_FIXED_WORDS)),
+                (joined, joined.canonical_windows(width)),
             ):
                 passes = sieve(hashes, np.diff(terms.bounds)[terms.owners[starts]], width)
                 if passes.any():
@@ -209,11 +212,16 @@ def _consistent_matches(words: DataFrame, min_consistency: float) -> DataFrame:
         F.collect_set(place).alias("places"),
         F.collect_set(F.when(F.col("is_verbatim"), place)).alias("verbatim"),
         F.collect_set(slot).alias("slots"),
+        F.size(F.collect_set(F.when(slot.isNull(), place["first"]))).alias("n_fixed"),
     )
+    alignments = alignments.where(~F.col("is_template") | (F.col("n_fixed") >= _MIN_FIXED_WORDS))
     one_to_one = F.least(*[F.size(F.array_distinct(f"slots.{side}")) for side in sides])
     is_consistent = one_to_one >= min_consistency * F.size("slots")
     counted = F.when(is_consistent, F.col("places")).otherwise(F.col("verbatim"))
     changed = F.size(F.filter("slots", lambda pair: pair["originals"] != pair["values"]))
+    n_matched = F.size(F.collect_set("item_word"))
+    # A verbatim copy of an item that repeats its own pattern also aligns with it at a shift.
+    is_copy = F.size(F.collect_set(F.when(F.col("changed") == 0, F.col("item_word")))) == n_matched
     matches = (
         alignments.withColumn("changed", changed)
         .withColumn("place", F.explode(counted))
@@ -221,8 +229,8 @@ def _consistent_matches(words: DataFrame, min_consistency: float) -> DataFrame:
         .groupBy(ID, CONTENT, "item")
         .agg(
             F.min("place.in_document").cast("long").alias("first_word"),
-            F.size(F.collect_set("item_word")).cast("long").alias("matched_words"),
-            F.max("changed").cast("long").alias("changed_slots"),
+            n_matched.cast("long").alias("matched_words"),
+            F.when(is_copy, 0).otherwise(F.max("changed")).cast("long").alias("changed_slots"),
         )
     )
     coverage = (F.col("matched_words") / F.col("item.n_words")).alias("coverage")

@@ -123,19 +123,29 @@ class Templates:
         starts = window_starts(self.owners, width)
         return starts, hash_windows(self.values, width)[starts]
 
-    def canonical_windows(self, width: int, min_fixed: int) -> tuple[np.ndarray, np.ndarray]:
+    def canonical_windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the starts and hashes of windows with typed placeholders for their values.
 
-        Such a window needs a placeholder, and ``min_fixed`` other words, without which any list of
-        names or numbers would equal any other.
+        Such a window needs a placeholder. One without fixed words is hashed with the nearest fixed
+        word and its distance, once for each side, or any list of numbers would equal any other.
         """
         starts, is_fixed = window_starts(self.owners, width), self.kinds == WORD
         fixed_before = np.concatenate([[0], np.cumsum(is_fixed)])
         fixed = fixed_before[starts + width] - fixed_before[starts]
-        starts = starts[(fixed >= min_fixed) & (fixed < width)]
         placeholders = mix(np.arange(UNIT + 1, dtype=np.uint64))
         canonical = np.where(is_fixed, self.values, placeholders[self.kinds])
-        return starts, hash_windows(canonical, width)[starts]
+        hashes = hash_windows(canonical, width)
+        worded, bare = starts[(fixed > 0) & (fixed < width)], starts[fixed == 0]
+        all_starts, all_hashes = [worded], [hashes[worded]]
+        fixed_places = np.concatenate([[-1], np.flatnonzero(is_fixed), [-1]])
+        for side in (0, 1):
+            nearest = fixed_places[fixed_before[bare] + side]
+            is_in_text = (nearest >= 0) & (self.owners[nearest] == self.owners[bare])
+            tied, nearest = bare[is_in_text], nearest[is_in_text]
+            anchors = mix(salted(self.values[nearest], 2 * np.abs(nearest - tied) + side))
+            all_starts.append(tied)
+            all_hashes.append(hashes[tied] ^ anchors)
+        return np.concatenate(all_starts), np.concatenate(all_hashes)
 
 
 def _continuations(words: Words, kinds: np.ndarray) -> np.ndarray:
