@@ -69,14 +69,14 @@ def test_nulls_ties_repeats_and_long_texts(spark):
         (None, 1, "a", long),
         (2, 0, "system", "nobody speaks"),
     ]
-    unnumbered, numbered = rotated(spark, turns)
-    assert masked(unnumbered) == ["last"] and unnumbered.first_turn is None
-    assert MESSAGE.findall(numbered.text) == [
+    (view,) = rotated(spark, turns)
+    assert MESSAGE.findall(view.text) == [
         ("user name=unknown", "who?"),
         ("assistant", ""),
         ("assistant", long),
+        ("assistant", "last"),
     ]
-    assert masked(numbered) == ["", long]
+    assert masked(view) == ["", long, "last"] and view.first_turn == 1
 
 
 def test_a_speaker_cannot_forge_a_message(spark):
@@ -94,6 +94,29 @@ def test_long_and_crowded_dialogues_are_split_without_losing_a_turn(spark):
     assert said == sorted(turn[3] for turn in long + crowded)
 
 
+def test_short_dialogues_stay_whole_however_they_are_numbered(spark):
+    stamped = [(conv, 10**12 + 5000 * turn, role, text) for conv, turn, role, text in MEETING]
+    expected = [view.text for view in rotated(spark, MEETING)]
+    assert [view.text for view in rotated(spark, stamped)] == expected
+    assert [view.text for view in rotated(spark, stamped * 2, segment_turns=5)] == expected
+
+
+def test_long_dialogues_are_split_by_count_and_keep_their_system_turns(spark, no_broadcast):
+    rules = {0: "Be brief.", 5: "Be kind.", 9: "Be brief."}
+    turns = [
+        (None, 5000 * n, "system" if n in rules else "a", rules.get(n, str(n))) for n in range(13)
+    ]
+    views = rotated(spark, [*turns, (None, None, "a", "end"), (1, 7, "a", "Hi.")], segment_turns=4)
+    shown = [(v.part, v.first_turn, [text for _, text in MESSAGE.findall(v.text)]) for v in views]
+    assert shown == [
+        (0, 0, ["Be brief.", "1", "2", "3"]),
+        (1, 20_000, ["Be brief.", "4", "Be kind.", "6", "7"]),
+        (2, 40_000, ["Be brief.", "Be kind.", "8", "Be brief.", "10", "11"]),
+        (3, 60_000, ["Be kind.", "Be brief.", "12", "end"]),
+        (0, 7, ["Hi."]),
+    ]
+
+
 @pytest.mark.parametrize(("turns", "examples"), [([], 0), (MEETING, 3)])
 def test_empty_tables_and_clashing_columns(spark, turns, examples):
     table = with_clashing_columns(spark.createDataFrame(turns, SCHEMA))

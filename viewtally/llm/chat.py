@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from viewtally.llm.arrays import let, running
 from viewtally.llm.rows import as_text
 from viewtally.operators.joins import stored_for_join
+from viewtally.sources import materialize
 
 _LAST_TURN = 2**63 - 1
 
@@ -44,9 +45,10 @@ def rotate_perspectives(
     ``n_loss_chars``. The spans (code points, end exclusive) are the mask: they cover the
     participant's own words and the end marker after them.
 
-    A dialogue too long for one example continues in further rows, ordered by ``first_turn`` and
-    ``part``. Each spans ``segment_turns`` turn numbers and about as many turns at most, and is
-    rendered for everyone who speaks in it. So no task gathers more, and no turn is cut off.
+    A dialogue of up to ``segment_turns`` turns stays whole, however they are numbered. A longer one
+    continues in further rows, ordered by ``part``. Each holds the next ``segment_turns`` turns,
+    from ``first_turn`` on, and is rendered for everyone who speaks in it. It opens with the system
+    turns of earlier parts, each text once, which count towards ``n_turns``. No turn is cut off.
 
     Repeated rows count once. Turns with one number are ordered by speaker and text; those without
     a number come last. A null text is empty. A turn without a speaker is shown as an unknown
@@ -55,19 +57,16 @@ def rotate_perspectives(
     """
     if segment_turns < 1:
         raise ValueError("segment_turns must be positive")
-    place = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     rows = turns.select(
-        F.struct(
-            "conv_id", F.call_function("div", place, F.lit(segment_turns)).alias("number")
-        ).alias("segment"),
-        place.alias("place"),
-        "turn",
+        F.struct("conv_id").alias("dialogue"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("place"),
         F.nullif(as_text(speaker), F.lit("")).alias("speaker"),
         template.escaped(as_text("text")).alias("text"),
+        "turn",
     )
     segments = (
-        _with_parts(rows, segment_turns)
-        .groupBy("segment", "part")
+        _with_parts(rows, segment_turns, template.system_role)
+        .groupBy("dialogue", "part")
         .agg(
             F.min("turn").alias("first_turn"),
             F.sort_array(F.collect_set(F.struct("place", "speaker", "text"))).alias("turns"),
@@ -83,7 +82,7 @@ def rotate_perspectives(
     )
     rendered = F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n")))
     examples = views.select(
-        "segment.conv_id",
+        "dialogue.conv_id",
         "first_turn",
         "part",
         "participant",
@@ -95,19 +94,50 @@ def rotate_perspectives(
     return examples.withColumn("n_loss_chars", masked.cast("long"))
 
 
-def _with_parts(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Split the segments that tied turn numbers have overfilled. All others are one part."""
-    in_segment = Window.partitionBy("segment")
-    crowded = (
-        rows.groupBy("segment", "place")
-        .agg(F.count("*").alias("tied"))
-        .withColumn("total", F.sum("tied").over(in_segment))
-        .where(F.col("total") > segment_turns)
-        .withColumn("earlier", F.sum("tied").over(in_segment.orderBy("place")) - F.col("tied"))
+def _with_parts(rows: DataFrame, segment_turns: int, system_role: str) -> DataFrame:
+    """Split the dialogues of over ``segment_turns`` turns. All others are one part."""
+    sizes = rows.groupBy("dialogue").count()
+    long = stored_for_join(sizes.where(F.col("count") > segment_turns).select("dialogue"))
+    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    if long.isEmpty():
+        return whole
+    part = F.call_function("div", F.col("rank"), F.lit(segment_turns))
+    split = _ranked(rows.join(long, "dialogue", "semi")).withColumn("part", part).drop("rank")
+    return (
+        whole.join(long, "dialogue", "anti")
+        .unionByName(split)
+        .unionByName(_carried_over(split, system_role), allowMissingColumns=True)
+    )
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Number each dialogue's distinct turns from 0, in ranges, so that no task gets them all."""
+    order = ("place", "speaker", "text", "turn")
+    ranges = rows.distinct().repartitionByRange("dialogue", *order)
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    reached = F.sum("count").over(Window.partitionBy("dialogue").orderBy("range"))
+    offsets = ranges.groupBy("dialogue", "range").count()
+    offsets = offsets.select("dialogue", "range", (reached - F.col("count")).alias("earlier"))
+    in_range = F.row_number().over(Window.partitionBy("dialogue", "range").orderBy(*order))
+    return ranges.join(offsets, ["dialogue", "range"]).select(
+        *rows.columns, (F.col("earlier") + in_range - 1).alias("rank")
+    )
+
+
+def _carried_over(split: DataFrame, system_role: str) -> DataFrame:
+    """Copy each system text to all later parts, in the place where it was last said."""
+    last_parts = split.groupBy("dialogue").agg(F.max("part").alias("last_part"))
+    said_again = F.lead("part").over(Window.partitionBy("dialogue", "text").orderBy("part"))
+    later_parts = F.explode(F.sequence(F.col("part") + 1, F.col("until")))
+    return (
+        split.where(F.col("speaker") == system_role)
+        .groupBy("dialogue", "speaker", "text", "part")
+        .agg(F.max("place").alias("place"))
+        .join(last_parts, "dialogue")
+        .withColumn("until", F.coalesce(said_again, "last_part"))
+        .where(F.col("part") < F.col("until"))
+        .select("dialogue", "place", "speaker", "text", later_parts.alias("part"))
     )
-    rank = F.col("earlier") + F.pmod(F.xxhash64("speaker", "text"), F.col("tied"))
-    placed = rows.join(stored_for_join(crowded), ["segment", "place"], "left")
-    return placed.withColumn("part", F.zeroifnull(F.floor(rank / segment_turns)))
 
 
 def _message(turn: Column, participant: Column, template: ChatTemplate) -> Column:
