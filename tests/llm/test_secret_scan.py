@@ -84,6 +84,37 @@ def test_base64_is_read_behind_a_path_and_damaged_streams_as_far_as_they_go():
     assert secrets_in(in_base64(cut_off))[0].layers == ("base64", "gzip")
 
 
+@pytest.mark.parametrize("encoding", ["gzip", "zlib", "bzip2", "xz", "zstd"])
+def test_compressed_streams_are_read_behind_a_path_or_a_name(encoding):
+    wrapped = "".join(ENCODERS[encoding](f"{SECRET} {prose(1, 300)}").split())
+    for lead, extra, tail in product(["https://example.org/a/", "state_"], range(4), ["", "/view"]):
+        text = f"{lead}{'v' * extra}{wrapped.rstrip('=')}{tail}"
+        (secret,) = secrets_in(text)
+        assert secret.layers == ("base64", encoding)
+        assert secret.start <= len(lead) and secret.end == len(text)
+
+
+def test_every_stream_of_a_block_is_read_whatever_comes_before_it():
+    packed = gzip.compress(f"{SECRET} {'and so on ' * 20}".encode())
+    harmless = gzip.compress(b"nothing to be seen " * 100)
+    halves = gzip.compress(SECRET[:5].encode()) + gzip.compress(SECRET[5:].encode())
+    # The damage to these streams is made up for the test.
+    damaged = [harmless[:-15] + packed, b"name" + packed[:-8] + bytes(8)]
+    for data in [harmless * 500 + b"gap" + packed, b"name" + halves, *damaged]:
+        assert [secret.kind for secret in secrets_in(in_base64(data))] == ["assign"]
+    escaped = quote(packed)
+    assert secrets_in(f"é?q={escaped}&p=2") == [("assign", 4, 4 + len(escaped), ("url", "gzip"))]
+
+
+def test_a_formula_that_begins_like_a_stream_is_no_secret():
+    assert secrets_in("so x^z+bkj0( k9cxyb") == []
+
+
+def test_endless_false_starts_and_bombs_behind_a_name_are_reported():
+    for data in (b"\x1f\x8b\x08\x08" * 50_000, zstandard.compress(b" " * 9_000_000) * 50):
+        assert "opaque" in [secret.kind for secret in secrets_in(f"state_{in_base64(data)}")]
+
+
 @pytest.mark.parametrize("codec", ["utf-16", "utf-16-le", "utf-16-be"])
 def test_wide_characters_are_read_in_a_text_and_under_base64(codec):
     wrapped = in_base64(SECRET.encode(codec))

@@ -2,9 +2,8 @@
 
 import base64
 import bz2
-import gzip
+import codecs
 import html
-import io
 import lzma
 import re
 import unicodedata
@@ -43,13 +42,23 @@ ENCODED = "|".join((_URL_ESCAPES, _UNICODE_ESCAPE, _UTF16_RUN, _BASE64_RUN))
 
 # The first bytes of compressed streams.
 _SIGNATURES = {
-    "gzip": (b"\x1f\x8b\x08",),
-    "zlib": (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"),
-    "bzip2": (b"BZh",),
-    "xz": (b"\xfd7zXZ\x00",),
-    "zstd": (b"\x28\xb5\x2f\xfd",),
+    "gzip": rb"\x1f\x8b\x08",
+    "zlib": rb"\x78[\x01\x5e\x9c\xda]",
+    "bzip2": rb"BZh",
+    "xz": rb"\xfd7zXZ\x00",
+    "zstd": rb"\x28\xb5\x2f\xfd",
 }
-_READ_BYTES = 1 << 16
+_COMPRESSED = re.compile(b"|".join(_SIGNATURES.values()))
+_DECOMPRESSORS = {
+    "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+
+# Zstandard takes no limit on its output, but makes only about 8 MB of this much input.
+_FEED_BYTES = 256
 
 Range = tuple[int, int]
 
@@ -60,6 +69,7 @@ class Unwrapped(NamedTuple):
     encoding: str
     text: str
     to_outer: Callable[[Range], Range]
+    is_whole: bool = True
 
 
 def inner_layers(text: str, max_bytes: int) -> Iterator[Unwrapped]:
@@ -74,16 +84,29 @@ def inner_layers(text: str, max_bytes: int) -> Iterator[Unwrapped]:
     for run in _BASE64.finditer(text):
         for data in _base64_readings(run[0]):
             yield _block("base64", data, run.span())
-    if encoding := _compression(_as_bytes(text[:8])):
-        yield _block(encoding, _expanded(_as_bytes(text), encoding, max_bytes), (0, len(text)))
+    data = _as_bytes(text)
+    for encoding in _SIGNATURES:
+        yield from _expanded_streams(data, encoding, max_bytes)
 
 
 def _as_bytes(text: str) -> bytes:
     return text.encode(errors=_RAW_BYTES)
 
 
+def _as_text(data: bytes) -> str:
+    return data.decode(errors=_RAW_BYTES)
+
+
+def _is_utf8(data: bytes) -> bool:
+    """Tell whether bytes are text, whose last character may be cut off."""
+    with suppress(UnicodeDecodeError):
+        codecs.getincrementaldecoder("utf-8")().decode(data)
+        return True
+    return False
+
+
 def _block(encoding: str, data: bytes, source: Range) -> Unwrapped:
-    return Unwrapped(encoding, data.decode(errors=_RAW_BYTES), lambda _: source)
+    return Unwrapped(encoding, _as_text(data), lambda _: source)
 
 
 def _narrowed(run: re.Match) -> Unwrapped:
@@ -148,22 +171,51 @@ def _base64_readings(run: str) -> Iterator[bytes]:
     for skipped in range(4):
         usable = symbols[skipped:]
         data = base64.urlsafe_b64decode(usable[: len(usable) - (len(usable) % 4 == 1)] + "==")
-        if _compression(data) or _LEGIBLE.search(data):
+        if _COMPRESSED.search(data) or _LEGIBLE.search(data):
             yield data
 
 
-def _compression(data: bytes) -> str | None:
-    return next((name for name, starts in _SIGNATURES.items() if data.startswith(starts)), None)
-
-
-def _expanded(data: bytes, encoding: str, max_bytes: int) -> bytes:
-    """Return as much as can be read: a damaged stream may still give its secret away."""
-    readers = {"gzip": gzip.open, "bzip2": bz2.open, "xz": lzma.open, "zstd": zstandard.open}
-    expanded = bytearray()
-    with suppress(EOFError, OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        if encoding == "zlib":
-            return zlib.decompressobj().decompress(data, max_bytes + 1)
-        with readers[encoding](io.BytesIO(data), "rb") as stream:
-            while len(expanded) <= max_bytes and (more := stream.read1(_READ_BYTES)):
-                expanded += more
-    return bytes(expanded)
+def _expanded_streams(data: bytes, encoding: str, max_bytes: int) -> Iterator[Unwrapped]:
+    """Expand all streams of one format, wherever they begin, into one layer.
+
+    Adjacent streams continue each other. What a broken stream has read is searched again, so it
+    counts towards ``max_bytes`` too; past that the layer is marked as not whole.
+    """
+    parts, sources = [], [0]
+    start = place = done = 0
+    for found in re.finditer(_SIGNATURES[encoding], data):
+        if found.start() < done:
+            continue
+        place += len(_as_text(data[start : found.start()]))
+        start = found.start()
+        expanded, end, is_sound = _expanded(data, start, encoding, max_bytes)
+        max_bytes -= len(expanded) + (0 if is_sound else end - start)
+        if max_bytes < 0:
+            unread = (place, len(_as_text(data)))
+            yield _block(encoding, expanded, unread)._replace(is_whole=False)
+            break
+        # Plain text can hold a signature, as x^2 does, and then expands to noise.
+        if expanded and (is_sound or not _is_utf8(data[start:end])):
+            parts += ["\n" if parts and start != done else "", _as_text(expanded)]
+            sources += [place, place + len(_as_text(data[start:end]))]
+        if is_sound:
+            done = end
+    if parts:
+        yield Unwrapped(encoding, "".join(parts), _way_back(parts, sources))
+
+
+def _expanded(data: bytes, start: int, encoding: str, max_bytes: int) -> tuple[bytes, int, bool]:
+    """Return what a stream holds, where reading stopped, and whether that is its proper end.
+
+    A damaged stream may still give its secret away, so it is read again byte by byte.
+    """
+    for step in (_FEED_BYTES, 1):
+        reader, expanded, end = _DECOMPRESSORS[encoding](), bytearray(), start
+        with suppress(OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            while end < len(data) and len(expanded) <= max_bytes and not reader.eof:
+                piece = data[end : end + step]
+                end += len(piece)
+                limit = [] if encoding == "zstd" else [max_bytes + 1 - len(expanded)]
+                expanded += reader.decompress(piece, *limit)
+            return bytes(expanded), end - len(reader.unused_data), reader.eof
+    return bytes(expanded), end, False

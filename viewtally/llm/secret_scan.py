@@ -111,10 +111,10 @@ def secrets_in(text: str) -> list[Secret]:
             whole, deeper = (0, len(step.text)), (*path, step)
             # The same text from the same place: a cycle, or two orders of decoding that meet.
             visit = (step.text, _traced(whole, deeper))
-            if visit in seen:
+            if step.is_whole and visit in seen:
                 continue
             allowance -= len(step.text)
-            if allowance < 0:
+            if allowance < 0 or not step.is_whole:
                 report(OPAQUE, whole, deeper)
             else:
                 seen.add(visit)
