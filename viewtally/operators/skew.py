@@ -1,10 +1,14 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Sizing tasks by their rows, and finding the keys that hold too many rows for one."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TASK_ROWS_SETTING = "spark.viewtally.rowsPerTask"
+_DEFAULT_TASK_ROWS = 250_000
+
 _SAMPLE_SHARE = 0.01
 
 # Fewer sampled rows than this say nothing about a key, and could not trouble a task anyway.
@@ -16,14 +20,27 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def partitions_for(rows: DataFrame, row_count: int | None = None) -> int:
+    """Return enough partitions to bound the rows of a task. They are counted unless that is given.
+
+    Adaptive execution only merges the session's partitions, and goes by compressed bytes, which
+    say little about the memory that a chain of groupings and sorts needs.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    needed = math.ceil((rows.count() if row_count is None else row_count) / task_rows)
+    return max(needed, min(shuffle_partitions(rows), spark.sparkContext.defaultParallelism))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int = 0) -> dict[int, int]:
     """Map the ``xxhash64`` of each hot key to the number of pieces that it should be cut into.
 
-    A key is hot if, judging by a sample, it would fill over half a shuffle partition. There are at
-    most two such keys per partition, which bounds the result. Callers use it only to spread their
-    work, so a poor sample can cost time but cannot change a result.
+    A key is hot if, judging by a sample, it would fill over half a partition: of the session's, or
+    of ``partitions`` if those are more. There are at most two such keys per partition, which bounds
+    the result. Callers use it only to spread their work, so a poor sample can cost time but cannot
+    change a result.
     """
-    halves = 2 * shuffle_partitions(rows)
+    halves = 2 * max(partitions, shuffle_partitions(rows))
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_SHARE, seed=1)
     counts = sample.groupBy("key").count()
     pieces = F.ceil(halves * F.col("count") / counts.select(F.sum("count")).scalar())
@@ -36,17 +53,31 @@ def route_hot_keys(
     keys: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
     hot: Callable[[DataFrame], DataFrame],
+    partitions: int = 0,
 ) -> DataFrame:
     """Compute one result in two ways: cheaply for ordinary keys, and in pieces for hot ones."""
-    hashes = sorted(hot_keys(rows, keys))
+    hashes = sorted(hot_keys(rows, keys, partitions))
     if not hashes:
         return ordinary(rows)
     is_hot = F.xxhash64(*keys).isin(hashes)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def in_bounded_tasks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Like ``route_hot_keys``, with the ordinary keys dealt over as many tasks as the rows need."""
+    partitions = partitions_for(rows)
+    return route_hot_keys(
+        rows, keys, lambda some: ordinary(some.repartition(partitions, *keys)), hot, partitions
+    )
+
+
 def within_keys(
     rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Run several groupings inside ``keys`` on one shuffle; hot keys get one for each instead."""
-    return route_hot_keys(rows, keys, lambda ordinary: steps(ordinary.repartition(*keys)), steps)
+    return in_bounded_tasks(rows, keys, steps, steps)

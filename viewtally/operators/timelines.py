@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.dates import seconds_between, time_slot
 from viewtally.functions.measures import sums
 from viewtally.functions.numbers import exceeds
-from viewtally.operators.skew import route_hot_keys, shuffle_partitions
+from viewtally.operators.skew import in_bounded_tasks, partitions_for
 
 _SLOT_SECONDS = 60
 
@@ -58,7 +58,7 @@ def sessions(
         return summarise(pieces.join(starts, [key, "_slot"]))
 
     timed = _timed(events, [key], time, counted, *summed).withColumn("event_count", F.lit(1))
-    return route_hot_keys(timed, [key], directly, by_slot)
+    return in_bounded_tasks(timed, [key], directly, by_slot)
 
 
 def gaps(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -75,11 +75,11 @@ def gaps(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     def by_slot(rows: DataFrame) -> DataFrame:
         slotted = rows.withColumn("_slot", time_slot(time, _SLOT_SECONDS))
         # One key's times compress so well that adaptive execution would gather them again.
-        spread = slotted.distinct().repartition(shuffle_partitions(rows), *keys, "_slot")
+        spread = slotted.distinct().repartition(partitions_for(rows), *keys, "_slot")
         inside = between(spread, [*keys, "_slot"], time, time)
         return inside.union(between(_slot_spans(slotted, keys, time), keys, "_first", "_last"))
 
-    return route_hot_keys(_timed(events, keys, time), keys, directly, by_slot)
+    return in_bounded_tasks(_timed(events, keys, time), keys, directly, by_slot)
 
 
 def with_next_time(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -91,18 +91,18 @@ def with_next_time(events: DataFrame, keys: Sequence[str], time: str) -> DataFra
         return F.min(F.when(later > F.col(times), later)).over(backwards)
 
     def directly(rows: DataFrame) -> DataFrame:
-        return rows.repartition(*keys).distinct().withColumn("next_time", next_among(keys, time))
+        return rows.distinct().withColumn("next_time", next_among(keys, time))
 
     def by_slot(rows: DataFrame) -> DataFrame:
         slotted = rows.withColumn("_slot", time_slot(time, _SLOT_SECONDS))
         slot = [*keys, "_slot"]
         spans = _slot_spans(slotted, keys, time)
         beyond = spans.select(*slot, next_among(keys, "_first").alias("_next"))
-        spread = slotted.distinct().repartition(shuffle_partitions(rows), *slot)
+        spread = slotted.distinct().repartition(partitions_for(rows), *slot)
         next_time = F.coalesce(next_among(slot, time), "_next").alias("next_time")
         return spread.join(beyond, slot).select(*rows.columns, next_time)
 
-    return route_hot_keys(events.dropna(subset=[*keys, time]), keys, directly, by_slot)
+    return in_bounded_tasks(events.dropna(subset=[*keys, time]), keys, directly, by_slot)
 
 
 def threshold_crossings(
@@ -137,7 +137,7 @@ def threshold_crossings(
         return directly(located.groupBy(*keys, moment.alias(time)).agg(*totals))
 
     timed = _timed(events, keys, time, amount).withColumn("event_count", F.lit(1))
-    return route_hot_keys(timed, keys, directly, by_slot)
+    return in_bounded_tasks(timed, keys, directly, by_slot)
 
 
 def _timed(events: DataFrame, keys: Sequence[str], time: str, *others: str) -> DataFrame:
