@@ -204,3 +204,35 @@ def test_only_the_titles_of_a_batch_are_ranked_again(spark, tmp_path, out_dir, m
     leaders = tables.stream_dominant_label(spark, data_dir, out_dir)
     assert ranked == ["b"]
     assert_same_rows(leaders.select("display_name", "record_count"), [("a", 1), ("b", 2), ("c", 1)])
+
+
+def test_whole_records_are_shuffled_once_into_even_files(
+    spark, tmp_path, out_dir, stored, configure, written_plans
+):
+    configure("spark.viewtally.rowsPerTask", 100)
+    viewing = [record(account=str(n), loaded_at=at(hour)) for n in range(500) for hour in (22, 21)]
+    written_plans.clear()
+    tables.stream_viewing_dedup(spark, write_tables(tmp_path, viewing_records=viewing), out_dir)
+    ((plan,),) = written_plans.values()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Aggregate")
+    kept = stored("distinct_viewing").read()
+    assert_same_rows(kept.groupBy("loaded_at").count(), [(at(21), 500)])
+    assert len(kept.inputFiles()) == 10
+
+
+def test_a_flood_of_copies_is_stored_once(spark, tmp_path, out_dir, stored):
+    viewing = [record(loaded_at=at(22))] * 5000 + [record(), record(account="b")]
+    tables.stream_viewing_dedup(spark, write_tables(tmp_path, viewing_records=viewing), out_dir)
+    kept = stored("distinct_viewing").read().select("adobe_tracking_id", "loaded_at")
+    assert_same_rows(kept, [("a", at(21)), ("b", at(21))])
+
+
+def test_small_splits_leave_the_session_as_it_was(spark, configure):
+    setting = "spark.sql.files.maxPartitionBytes"
+    with runner.small_splits(spark):
+        assert spark.conf.get(setting) == "16m"
+    assert spark.conf.get(setting, None) is None
+    configure(setting, "64m")
+    with runner.small_splits(spark):
+        assert spark.conf.get(setting) == "64m"
+    assert spark.conf.get(setting) == "64m"

@@ -1,14 +1,19 @@
 """Merging new rows into tables stored by day. Only the days that they touch are read or written."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import sums
 from viewtally.operators.joins import narrow_to, without_keys
+from viewtally.operators.skew import partitions_for, route_hot_keys
+from viewtally.schemas import DAY
 from viewtally.sources import Mark, StoredTable
+from viewtally.sources.stored import rows_per_day
 
 
 def add_totals(
@@ -34,9 +39,47 @@ def upsert(
 
 
 def insert_missing(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], days: Sequence[date], mark: Mark
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], mark: Mark
 ) -> StoredTable:
-    """Append those rows, one per key and all on ``days``, whose keys are not stored yet."""
-    if table.has_any_of(days):
-        rows = without_keys(rows, narrow_to(table.read(days), rows, keys), keys)
-    return table.append(rows, mark)
+    """Append one row for each key that is not stored yet, with the least of its other values.
+
+    The keys include the day, so one shuffle both brings repeats together and lays out the files.
+    ``rows`` are evaluated several times.
+    """
+    least = [F.min(name).alias(name) for name in rows.columns if name not in keys]
+
+    def collapse(repeats: DataFrame, *within: str) -> DataFrame:
+        grouped = repeats.groupBy(*within, *keys)
+        return (grouped.agg(*least) if least else repeats.distinct()).select(*rows.columns)
+
+    counts = rows_per_day(rows)
+    partitions = partitions_for(rows, sum(counts.values()))
+    # Very many repeats of one key would all go to one task, so they are collapsed beforehand.
+    missing = route_hot_keys(rows, keys, lambda ordinary: ordinary, collapse, partitions)
+    if table.has_any_of(counts):
+        missing = without_keys(missing, narrow_to(table.read(counts), rows, keys), keys)
+    dealt = _dealt_by_day(missing, keys, counts, partitions)
+    return table.append(collapse(dealt, "_task"), mark, grouped_by_day=True)
+
+
+def _dealt_by_day(
+    rows: DataFrame, keys: Sequence[str], counts: Mapping[date, int], partitions: int
+) -> DataFrame:
+    """Line the days up, each as long as its count, and cut the line into equal ``_task`` shares.
+
+    A key's hash is its place within its day. Small days share a task and large ones span several.
+    """
+    *starts, total = accumulate(counts.values(), initial=0)
+    spans = pa.table(
+        {
+            DAY: pa.array(counts.keys(), pa.date32()),
+            "_start": pa.array(starts, pa.int64()),
+            "_length": pa.array(counts.values(), pa.int64()),
+        }
+    )
+    place = F.col("_start") + F.pmod(F.xxhash64(*keys), F.col("_length"))
+    return (
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(spans)), DAY)
+        .select(*rows.columns, (place / max(total, 1) * partitions).cast("int").alias("_task"))
+        .repartitionById(partitions, F.col("_task"))
+    )

@@ -59,6 +59,12 @@ def days_in(rows: DataFrame) -> list[date]:
     return _without_nulls([row[DAY] for row in rows.select(DAY).distinct().collect()])
 
 
+def rows_per_day(rows: DataFrame) -> dict[date, int]:
+    """Count the rows of each of the ``days_in`` them, in the order of the calendar."""
+    counts = dict(rows.groupBy(DAY).count().collect())
+    return {day: counts[day] for day in _without_nulls(list(counts))}
+
+
 class StoredTable:
     """A table with one writer at a time. If it has a day column, it can be changed day by day.
 
@@ -137,11 +143,17 @@ class StoredTable:
             self._publish([self._write(rows)], rows.schema, mark)
         return self
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> "StoredTable":
-        """Add rows, matching columns by name. Other columns or types are refused."""
+    def append(
+        self, rows: DataFrame, mark: Mark | None = None, *, grouped_by_day: bool = False
+    ) -> "StoredTable":
+        """Add rows, matching columns by name. Other columns or types are refused.
+
+        Rows that are ``grouped_by_day``, with few days in each partition, are not shuffled again.
+        """
         if not self.has(mark):
             rows = self._conform(rows)
-            self._publish([*self._writes, self._write(rows)], rows.schema, mark)
+            added = self._write(rows, grouped_by_day=grouped_by_day)
+            self._publish([*self._writes, added], rows.schema, mark)
         return self
 
     def replace_days(

@@ -1,6 +1,7 @@
 """Running a stream into stored tables so that every batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,25 @@ from viewtally.sources.inputs import check_files
 
 ApplyBatch = Callable[[DataFrame, Mark], object]
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in small splits for a while, unless the session has chosen their size itself.
+
+    Whole records decode to many times their size in Parquet. A task that shuffles a split of the
+    usual size runs out of room for it, and writes it twice: first as spills, then merged.
+    """
+    is_chosen = spark.conf.get(_SPLIT_SETTING, None) is not None
+    if not is_chosen:
+        spark.conf.set(_SPLIT_SETTING, "16m")
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(_SPLIT_SETTING)
+
 
 def reading_once(apply_batch: ApplyBatch) -> ApplyBatch:
     """Cache each batch while it is applied, as every use would read all its columns again.

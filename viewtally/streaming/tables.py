@@ -17,7 +17,7 @@ from viewtally.operators.tiers import ACCOUNT_DAY, snapshots
 from viewtally.operators.viewing import is_reportable
 from viewtally.schemas import DAY, TITLE, VIEWING_RECORDS, WITH_ADS
 from viewtally.sources import Mark, Warehouse, days_in, materialize, read_table
-from viewtally.streaming.runner import Feed, reading_once
+from viewtally.streaming.runner import Feed, reading_once, small_splits
 
 _LEDGER_MEASURES = ("num_views_started", "ad_viewed", WITH_ADS)
 
@@ -90,11 +90,11 @@ def stream_viewing_dedup(
     identity = [name for name in VIEWING_RECORDS.names if name != "loaded_at"]
 
     def insert(viewing: DataFrame, mark: Mark) -> None:
-        records = viewing.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at"))
-        insert_missing(kept, records, identity, days_in(viewing), mark)
+        insert_missing(kept, viewing, identity, mark)
 
     arriving = feed.read("viewing_records")
-    feed.drain(arriving, warehouse.checkpoint("distinct_viewing"), reading_once(insert))
+    with small_splits(spark):
+        feed.drain(arriving, warehouse.checkpoint("distinct_viewing"), reading_once(insert))
     return kept.read().groupBy(DAY).agg(record_count(), content_start(), ad_units(), hours())
 
 
