@@ -4,12 +4,13 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import AUGUST_1, fact, listed, original, record, snapshot, write_tables
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 from viewtally.functions.dates import DateRange
 from viewtally.plans import backfills
-from viewtally.reports import completeness, exposure, labelling, membership, planning
+from viewtally.reports import ad_rates, completeness, exposure, labelling, membership, planning
 
 
 def july(day: int) -> date:
@@ -159,3 +160,13 @@ def test_the_reach_plan_equals_a_greedy_search_over_sets(spark, request, folder)
         share = len(reached) / len(everyone)
         plan.append((len(plan) + 1, title, len(audiences[title]), gain, len(reached), share))
     assert_same_rows(planning.title_reach_plan(spark, data_dir, picks=6), plan)
+
+
+@pytest.mark.parametrize("accounts", [50, 150])
+def test_subtotals_of_more_accounts_take_more_tasks(report, configure, accounts):
+    configure("spark.viewtally.rowsPerTask", 20)
+    facts = [fact(account=str(n), devices=kind) for n in range(accounts) for kind in ("TV", "Web")]
+    totals = report(ad_rates.ad_rate_subtotals, fact_history=facts)
+    assert f", {accounts // 10}), REPARTITION_BY_NUM" in plan_of(totals)
+    overall = totals.where(F.col("total_level") == 15).select("account_count", "ad_minutes")
+    assert_same_rows(overall, [(accounts, 2.0 * accounts)])

@@ -9,6 +9,7 @@ from viewtally.functions.measures import HOUR, MINUTE, ad_minutes, ad_minutes_pe
 from viewtally.functions.numbers import HUNDREDTHS, is_positive, ratio_or_null
 from viewtally.operators.cells import with_hourly_rates
 from viewtally.operators.columns import with_duration_ranges
+from viewtally.operators.skew import partitions_for
 from viewtally.operators.viewing import on_demand
 from viewtally.schemas import ACCOUNT, DAY, TITLE, WITH_ADS
 from viewtally.sources import read_table
@@ -46,14 +47,15 @@ def ad_rate_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
         name: F.when(F.col("total_level").bitwiseAND(bit) == 0, F.col(name))
         for name, bit in bits.items()
     }
+    facts = read_table(spark, data_dir, "fact_history")
     # ``cube`` would shuffle sixteen copies of the data to count accounts. With each account's few
-    # totals in one partition, the copies are made and reduced again without leaving it.
+    # totals in one partition, the copies are made and reduced again without leaving it. A task
+    # holds all its subtotals in memory, so the number of tasks follows the number of facts.
     return (
-        read_table(spark, data_dir, "fact_history")
-        .withColumn("content_types", F.lower("content_types"))
+        facts.withColumn("content_types", F.lower("content_types"))
         .groupBy(ACCOUNT, *bits)
         .agg(*totals)
-        .repartition(ACCOUNT)
+        .repartition(partitions_for(facts), ACCOUNT)
         .withColumn("total_level", F.explode(F.lit(list(range(2 ** len(bits))))))
         .withColumns(unless_open)
         .groupBy(ACCOUNT, "total_level", *bits)
