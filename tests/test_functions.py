@@ -167,3 +167,20 @@ def test_spellings(assert_maps):
 def test_durations(assert_maps):
     assert_maps(labels.duration_range, "int", {20: "20-39", 150: "150", 240: "240-269", None: None})
     assert_maps(labels.corrected_duration, "int", {50: 40, 40: 40, 150: 150, None: None})
+
+
+def test_trimming_knows_exactly_the_white_space_of_unicode(spark):
+    padded = [(f"{chr(n)}a{chr(n)}",) for n in range(0x3100)] + [("",), (" ",), ("a ",), (None,)]
+    by_pattern = F.regexp_replace("value", r"(?U)^\s+|\s+\z", "")
+    rows = spark.createDataFrame(padded, "value string")
+    assert rows.where(~text.trim_white_space("value").eqNullSafe(by_pattern)).isEmpty()
+
+
+@pytest.mark.parametrize(("per", "decimals"), [(1, 0), (60, 0), (3600, 2)])
+def test_rounding_agrees_with_decimal_arithmetic(spark, per, decimals):
+    n = F.col("id")
+    totals = F.array(n / 4, n * 0.1, n / 7, n / 2 - 4e-7, n / 2 - 6e-7, n * 1e7 + 0.5, F.lit(None))
+    rows, total = spark.range(-20_000, 20_000).select(F.explode(totals).alias("x")), F.col("x")
+    expected = F.round(F.round(total, 6) * 10**decimals / per) / 10**decimals
+    actual = numbers.rounded(total, per=per, decimals=decimals)
+    assert rows.where(~actual.cast("string").eqNullSafe(expected.cast("string"))).isEmpty()

@@ -26,10 +26,16 @@ def exceeds(total: Column, limit: Column | float) -> Column:
 def rounded(total: Column, *, per: int = 1, decimals: int = 0) -> Column:
     """Divide a sum by ``per`` and round it, exact halves away from zero.
 
-    The quotient is taken in units of the last decimal, where a half is exact in binary.
+    The quotient is taken in units of the last decimal, where a half is exact in binary. Spark's
+    ``round`` goes through decimal text, so it is kept for the sums that have noise to lose.
     """
-    scale = 10**decimals
-    return F.round(denoised(total) * scale / per) / scale
+    scale, trusted = 10**decimals, float(10**_TRUSTED_DECIMALS)
+    clean = F.when(F.rint(total * trusted) / trusted == total, total).otherwise(denoised(total))
+    quotient = clean * scale / per
+    nearest = F.rint(quotient)
+    away = F.when(F.abs(quotient - nearest) == 0.5, quotient + F.signum(quotient) / 2)
+    # Adding 0 turns a negative zero into the plain one.
+    return (away.otherwise(nearest) + 0.0) / scale
 
 
 def is_positive(total: Column) -> Column:

@@ -11,22 +11,37 @@ WORD_BREAKS = '[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 # Characters that separate the entries of a genre list.
 LIST_SEPARATORS = ";,&"
 
+# Every character with Unicode's White_Space property.
+_WHITE_SPACE = (
+    " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def trim_white_space(text: Column | str) -> Column:
     """Strip Unicode white space from both ends, tabs and no-break spaces included."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+    # Most text starts and ends with a visible ASCII character, and needs no search.
+    first, last = (F.ascii(F.substring(text, end, 1)).between(33, 126) for end in (1, -1))
+    whole = F.col(text) if isinstance(text, str) else text
+    return F.when(first & last, whole).otherwise(F.trim(text, F.lit(_WHITE_SPACE)))
 
 
 def title_case(text: Column | str) -> Column:
     """Lower-case the text and capitalise each word: ``sci-fi`` gives ``Sci-Fi``.
 
     ``initcap`` starts words only after a space, so one is lent to every other break and taken back.
-    That costs several times as much, and is skipped for plain words.
+    That costs several times as much, and is skipped for plain words. A single one does without
+    ``initcap`` and its slow Unicode rules altogether.
     """
     word_break = rf"(?U)([{re.escape(WORD_BREAKS)}]|[^\S ])"
     spaced = F.regexp_replace(text, word_break, "$1 ")
     punctuated = F.regexp_replace(F.initcap(spaced), f"{word_break} ", "$1")
-    return F.when(F.rlike(text, F.lit("[^A-Za-z ]")), punctuated).otherwise(F.initcap(text))
+    one_word = F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    return (
+        F.when(~F.rlike(text, F.lit("[^A-Za-z]")), one_word)
+        .when(F.rlike(text, F.lit("[^A-Za-z ]")), punctuated)
+        .otherwise(F.initcap(text))
+    )
 
 
 def first_entry(text: Column | str) -> Column:

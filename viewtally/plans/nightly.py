@@ -52,13 +52,11 @@ def add_new_viewing(
 
     def add(viewing: DataFrame, run_day: date, mark: Mark) -> None:
         arrived = replace(inputs, viewing_records=viewing).on(days_in(viewing))
-        facts = build_facts(arrived, run_day, rules=rules).persist()
-        cells = daily_sums(facts).select(*DAILY_KEYS, F.lit(run_day).alias("run_day"))
-        try:
-            dashboards.history.append(facts, mark)
-            updates.append(cells, mark)
-        finally:
-            facts.unpersist()
+        facts = build_facts(arrived, run_day, rules=rules)
+        if not dashboards.history.has(mark):
+            # Reading a few columns back costs far less than caching all of them.
+            facts = dashboards.history.append(facts, mark).read_last_write()
+        updates.append(daily_sums(facts).select(*DAILY_KEYS, F.lit(run_day).alias("run_day")), mark)
 
     take_unseen(inputs.viewing_records.where(is_reportable()), warehouse, NIGHTLY, today, add)
     dashboards.restate_daily(rules)

@@ -56,14 +56,15 @@ def take_unseen(
 
     is_first = not ledger.exists()
     if is_first:
-        entries = _counted(rows, _RECORD)
+        # Entries of one record add up, so its copies need no shuffle to bring them together.
+        entries = rows.select(*_RECORD, F.lit(1).cast("long").alias("copies"), "checksum")
     else:
         known = finished.read().groupBy(*_LOAD).agg(*sums("copies", "checksum"))
         loads = materialize(_counted(rows, _LOAD).subtract(known).select(*_LOAD))
         days = days_in(loads)
         if not days:
             return
-        rows = _in_loads(rows, loads, days)
+        rows = materialize(_in_loads(rows, loads, days))
         entries = _beyond(_counted(rows, _RECORD), _in_loads(ledger.read(days), loads, days))
     mark = Mark(job, latest.position + 1)
     entries = entries.withColumns({"batch": F.lit(mark.position), "run_day": F.lit(run_day)})
@@ -99,7 +100,7 @@ def _beyond(present: DataFrame, taken: DataFrame) -> DataFrame:
 
 
 def _listed(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Return each record of some ledger entries as often as they say."""
+    """Store each record of some ledger entries as often as they say, to be read many times."""
     records = rows.where(on_days(DAY, days_in(entries))).dropDuplicates(_RECORD)
     wanted = records.join(entries.select(*_RECORD, "copies"), _RECORD)
-    return wanted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return materialize(wanted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))

@@ -134,6 +134,10 @@ class StoredTable:
             )
         return self._scan_days(wanted)
 
+    def read_last_write(self) -> DataFrame:
+        """Return the rows that have just been written, without the others of their days."""
+        return self._scan([self._writes[-1].folder])
+
     def replace(
         self, rows: DataFrame, mark: Mark | None = None, *, origin: str | None = None
     ) -> "StoredTable":
