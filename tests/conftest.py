@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.building import write_tables
@@ -74,6 +74,25 @@ def written_plans(spark) -> Iterator[dict[SparkSession, list[str]]]:
         yield plans
 
 
+@pytest.fixture
+def passes_over(spark, monkeypatch) -> Callable[[str], list[DataFrame]]:
+    """List the DataFrames collected or written so far that read the files of a folder."""
+    evaluated, kind = [], type(spark.range(0))
+    collect, write = kind.collect, DataFrameWriter.parquet
+
+    def collecting(rows: DataFrame) -> list:
+        evaluated.append(rows)
+        return collect(rows)
+
+    def writing(writer: DataFrameWriter, *args, **options) -> None:
+        evaluated.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(kind, "collect", collecting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    return lambda folder: [rows for rows in evaluated if folder in "".join(rows.inputFiles())]
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""

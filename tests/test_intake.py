@@ -1,14 +1,19 @@
 """Taking in new viewing passes over the input as few times as it can."""
 
-from datetime import datetime
+import re
+from datetime import UTC, date, datetime
 
 import pytest
 
-from tests.building import AUGUST_1, deliver, record, snapshot, write_tables
+from tests.building import AUGUST_1, deliver, fact, record, snapshot, write_tables
+from tests.comparing import assert_same_rows, plan_of
 from viewtally.plans.nightly import nightly_incremental_run
-from viewtally.sources import Warehouse, read_table
+from viewtally.plans.privacy import fact_retention_archive
+from viewtally.sources import Warehouse, days_in, read_table
 from viewtally.sources.intake import take_unseen
 
+JULY = {n: date(2023, 7, n) for n in (1, 2, 3)}
+
 
 @pytest.fixture
 def take(spark, tmp_path, out_dir):
@@ -46,3 +51,50 @@ def test_a_night_caches_none_of_its_facts(spark, tmp_path, out_dir, written_plan
     written_plans.clear()
     assert nightly_incremental_run(spark, data_dir, out_dir).first().content_start == 2
     assert "InMemoryRelation" not in "".join(written_plans[spark])
+
+
+def test_a_night_reads_no_rows_for_days_that_it_knows(spark, tmp_path, out_dir, passes_over):
+    data_dir = write_tables(
+        tmp_path, viewing_records=[record()], account_days=[snapshot()], fact_history=[fact()]
+    )
+    nightly_incremental_run(spark, data_dir, out_dir)
+    assert len(passes_over("/viewing_records.parquet/")) == 2
+    for table in ("daily_dash", "cell_updates", "nightly_loads"):
+        assert not passes_over(f"/{table}/")
+
+
+def test_a_late_record_is_compared_only_with_its_date_of_arrival(
+    tmp_path, take, configure, passes_over
+):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    write_tables(tmp_path, viewing_records=[record()])
+    take()
+    earlier = len(passes_over("/job_records/"))
+    deliver(tmp_path, "viewing_records", [record(loaded_at=datetime(2023, 9, 9))])
+    assert take().count() == 1
+    comparison = plan_of(passes_over("/job_records/")[earlier])
+    assert re.search(r"PushedFilters: [^\n]*EqualTo\(loaded_on,2023-09-09\)", comparison)
+
+
+def test_tables_list_exactly_their_days_after_odd_nights(spark, tmp_path, out_dir, stored):
+    def night(day: int):
+        run_at = datetime(2023, 8, day, 12, tzinfo=UTC)
+        dash = nightly_incremental_run(spark, str(tmp_path), out_dir, run_at=run_at)
+        for table in map(stored, ("daily_dash", "cell_updates", "nightly_loads", "title_dash")):
+            assert table.days() == days_in(table.read())
+        return dash.select("adobe_date", "content_start", "updated_on")
+
+    untitled = record(title=None, display_secondary_genre=None, promo_video_position=None)
+    without_facts = [record(day=JULY[2]), record(day=JULY[3], account=None)]
+    write_tables(tmp_path, account_days=[snapshot()] * 2, fact_history=[fact(day=JULY[1])])
+    assert_same_rows(night(2), [(JULY[1], 1, None)])
+    deliver(tmp_path, "viewing_records", [untitled, untitled, *without_facts])
+    assert_same_rows(night(3), [(JULY[1], 1, None), (AUGUST_1, 2, date(2023, 8, 3))])
+    deliver(tmp_path, "viewing_records", [untitled, record(day=JULY[2], loaded_at=None)])
+    assert_same_rows(night(4), [(JULY[1], 1, None), (AUGUST_1, 3, date(2023, 8, 4))])
+
+
+def test_a_day_that_is_left_only_in_the_archive_stays_on_the_dashboard(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, fact_history=[fact(day=JULY[1]), fact(day=JULY[3])])
+    fact_retention_archive(spark, data_dir, out_dir, keep_days=0, run_day=JULY[2])
+    assert days_in(nightly_incremental_run(spark, data_dir, out_dir)) == [JULY[1], JULY[3]]

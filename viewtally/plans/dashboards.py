@@ -42,7 +42,8 @@ class Dashboards:
         self.facts = self.history if self.origin == "fact_history" else warehouse.table(self.origin)
         self._warehouse = warehouse
         if not self.daily.exists():
-            self.daily.replace(daily_cells(self._read(None)), self._mark(), origin=self.origin)
+            cells, row_days = daily_cells(self._read(None)), self._days_read(None)
+            self.daily.replace(cells, self._mark(), origin=self.origin, row_days=row_days)
         elif self._mark().source not in self.daily.marks:
             self.daily.note(self._mark())
 
@@ -51,7 +52,7 @@ class Dashboards:
         days = self._outdated_days(self.daily)
         if days:
             cells = in_form_of(self.daily.schema, daily_cells(self._read(days)), rules)
-            self.daily.replace_days(cells, days, self._mark())
+            self.daily.replace_days(cells, days, self._mark(), row_days=self._days_read(days))
         return days
 
     def restate_titles(self) -> None:
@@ -72,6 +73,12 @@ class Dashboards:
     def _read(self, days: Collection[date] | None) -> DataFrame:
         return with_archived_facts(self.facts.read(days), self._warehouse, days)
 
+    def _days_read(self, days: Collection[date] | None) -> list[date] | None:
+        """List the days on which ``_read`` finds facts. With an archive only its rows can tell."""
+        if self._warehouse.table("fact_archive").exists():
+            return None
+        return [day for day in self.facts.days() if days is None or day in days]
+
 
 def with_archived_facts(
     facts: DataFrame, warehouse: Warehouse, days: Collection[date] | None = None
@@ -169,6 +176,7 @@ def _show_leaders(sums: StoredTable, dash: StoredTable) -> None:
     if dash.exists():
         shown = dash.read().select(*TITLE_LABEL).distinct()
         flipped = shown.union(leaders).groupBy(*TITLE_LABEL).count().where(F.col("count") == 1)
-        moved = sums.read().join(stored_for_join(flipped), TITLE_LABEL, "left_semi")
+        unchanged = sums.read(set(sums.days()) - days)
+        moved = unchanged.join(stored_for_join(flipped), TITLE_LABEL, "left_semi")
         days.update(days_in(moved))
     dash.replace_days(leading_cells(sums.read(days), leaders), days, mark)

@@ -45,7 +45,7 @@ def late_rows_restatement(
     warehouse = Warehouse(spark, out_dir)
     totals = warehouse.table("daily_title_totals")
 
-    def add(records: DataFrame, _run_day: date, mark: Mark) -> None:
+    def add(records: DataFrame, _days: list[date], _run_day: date, mark: Mark) -> None:
         add_title_totals(totals, records.where(~is_late()), Mark("timely", mark.position))
         add_title_totals(totals, records.where(is_late()), Mark("late", mark.position))
 

@@ -14,7 +14,7 @@ from viewtally.operators.facts import FactInputs, build_facts
 from viewtally.operators.viewing import is_reportable
 from viewtally.plans.dashboards import Dashboards
 from viewtally.plans.history import NIGHTLY, require_sole_feeder
-from viewtally.sources import Mark, Warehouse, days_in
+from viewtally.sources import Mark, Warehouse
 from viewtally.sources.intake import take_unseen
 
 
@@ -50,13 +50,15 @@ def add_new_viewing(
     if dashboards.facts is not dashboards.history:
         raise ValueError(f"daily_dash is built from {dashboards.origin}, not from the history")
 
-    def add(viewing: DataFrame, run_day: date, mark: Mark) -> None:
-        arrived = replace(inputs, viewing_records=viewing).on(days_in(viewing))
-        facts = build_facts(arrived, run_day, rules=rules)
+    def add(viewing: DataFrame, days: list[date], run_day: date, mark: Mark) -> None:
+        arrived = replace(inputs, viewing_records=viewing).on(days)
+        facts, fact_days = build_facts(arrived, run_day, rules=rules), None
         if not dashboards.history.has(mark):
             # Reading a few columns back costs far less than caching all of them.
             facts = dashboards.history.append(facts, mark).read_last_write()
-        updates.append(daily_sums(facts).select(*DAILY_KEYS, F.lit(run_day).alias("run_day")), mark)
+            fact_days = dashboards.history.days_of_last_write()
+        cells = daily_sums(facts).select(*DAILY_KEYS, F.lit(run_day).alias("run_day"))
+        updates.append(cells, mark, row_days=fact_days)
 
     take_unseen(inputs.viewing_records.where(is_reportable()), warehouse, NIGHTLY, today, add)
     dashboards.restate_daily(rules)

@@ -22,9 +22,9 @@ def take_unseen(
     warehouse: Warehouse,
     job: str,
     run_day: date,
-    apply: Callable[[DataFrame, date, Mark], object],
+    apply: Callable[[DataFrame, list[date], date, Mark], object],
 ) -> None:
-    """Call ``apply`` with the records that ``job`` has not had yet, their run day and a mark.
+    """Call ``apply`` with the records that ``job`` has not had yet, their days, run day and mark.
 
     A record is known by the columns of ``viewing``, which include its day and ``loaded_at``; more
     copies of it than before are new too. Only *loads*, the records of a day that arrived on one
@@ -41,18 +41,19 @@ def take_unseen(
     )
 
     def entries_of(mark: Mark) -> DataFrame:
-        latest = ledger.read(ledger.days_changed_after(ledger.version - 1))
-        return latest.where(F.col("batch") == mark.position)
+        return ledger.read_last_write().where(F.col("batch") == mark.position)
 
     def finish(records: DataFrame, day: date, mark: Mark) -> None:
-        apply(records.select(*viewing.columns), day, mark)
-        finished.append(entries_of(mark).groupBy(*_LOAD).agg(*sums("copies", "checksum")), mark)
+        days = ledger.days_of_last_write()
+        apply(records.select(*viewing.columns), days, day, mark)
+        totals = entries_of(mark).groupBy(*_LOAD).agg(*sums("copies", "checksum"))
+        finished.append(totals, mark, row_days=days)
 
     latest = Mark(job, ledger.marks.get(job, 0))
     if ledger.exists() and not finished.has(latest):
         entries = entries_of(latest)
         began_on = entries.select(F.max("run_day")).first()[0] or run_day
-        finish(_listed(rows, entries), began_on, latest)
+        finish(_listed(rows, entries, ledger.days_of_last_write()), began_on, latest)
 
     is_first = not ledger.exists()
     if is_first:
@@ -65,11 +66,16 @@ def take_unseen(
         if not days:
             return
         rows = materialize(_in_loads(rows, loads, days))
-        entries = _beyond(_counted(rows, _RECORD), _in_loads(ledger.read(days), loads, days))
+        # One late record brings up an old day. Its date of arrival rules out that day's old files.
+        arrivals = sorted({load.loaded_on for load in loads.dropna().collect()})
+        taken = ledger.read(days).where(on_days("loaded_on", arrivals))
+        entries = _beyond(_counted(rows, _RECORD), _in_loads(taken, loads, days))
     mark = Mark(job, latest.position + 1)
     entries = entries.withColumns({"batch": F.lit(mark.position), "run_day": F.lit(run_day)})
     ledger.append(entries, mark)
-    finish(rows if is_first else _listed(rows, entries_of(mark)), run_day, mark)
+    if not is_first:
+        rows = _listed(rows, entries_of(mark), ledger.days_of_last_write())
+    finish(rows, run_day, mark)
 
 
 def _fingerprint(columns: list[str]) -> dict[str, Column]:
@@ -99,8 +105,8 @@ def _beyond(present: DataFrame, taken: DataFrame) -> DataFrame:
     return unseen.where(F.col("copies") > 0)
 
 
-def _listed(rows: DataFrame, entries: DataFrame) -> DataFrame:
+def _listed(rows: DataFrame, entries: DataFrame, days: list[date]) -> DataFrame:
     """Store each record of some ledger entries as often as they say, to be read many times."""
-    records = rows.where(on_days(DAY, days_in(entries))).dropDuplicates(_RECORD)
+    records = rows.where(on_days(DAY, days)).dropDuplicates(_RECORD)
     wanted = records.join(entries.select(*_RECORD, "copies"), _RECORD)
     return materialize(wanted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))

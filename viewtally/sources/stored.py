@@ -71,6 +71,8 @@ class StoredTable:
     With ``day_folders`` the files are partitioned by day, which suits record-level tables.
     Otherwise they are sorted by day, which spares summary tables a shuffle and many small files.
     An existing table keeps the layout that it was created with.
+
+    Sorted files are read back to list their days, unless a change names exactly its ``row_days``.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, day_folders: bool = False) -> None:
@@ -110,6 +112,10 @@ class StoredTable:
         """List the days that have gained or lost rows since a version."""
         return sorted(day for day, changed_in in self._changed_in.items() if changed_in > version)
 
+    def days_of_last_write(self) -> list[date]:
+        """List the days of the rows that have just been written, without reading any."""
+        return sorted(self._writes[-1].days)
+
     def unused_folders(self) -> list[str]:
         """List the folders of outdated, failed and still running writes, for a retention policy."""
         return self._outdated(SharedPath(self._spark, self._data).names())
@@ -139,16 +145,26 @@ class StoredTable:
         return self._scan([self._writes[-1].folder])
 
     def replace(
-        self, rows: DataFrame, mark: Mark | None = None, *, origin: str | None = None
+        self,
+        rows: DataFrame,
+        mark: Mark | None = None,
+        *,
+        origin: str | None = None,
+        row_days: Iterable[date] | None = None,
     ) -> "StoredTable":
         """Make ``rows`` the whole table. Its columns may change, and the table it is built from."""
         if not self.has(mark):
             self.origin = origin or self.origin
-            self._publish([self._write(rows)], rows.schema, mark)
+            self._publish([self._write(rows, row_days)], rows.schema, mark)
         return self
 
     def append(
-        self, rows: DataFrame, mark: Mark | None = None, *, grouped_by_day: bool = False
+        self,
+        rows: DataFrame,
+        mark: Mark | None = None,
+        *,
+        grouped_by_day: bool = False,
+        row_days: Iterable[date] | None = None,
     ) -> "StoredTable":
         """Add rows, matching columns by name. Other columns or types are refused.
 
@@ -156,7 +172,7 @@ class StoredTable:
         """
         if not self.has(mark):
             rows = self._conform(rows)
-            added = self._write(rows, grouped_by_day=grouped_by_day)
+            added = self._write(rows, row_days, grouped_by_day=grouped_by_day)
             self._publish([*self._writes, added], rows.schema, mark)
         return self
 
@@ -167,6 +183,7 @@ class StoredTable:
         mark: Mark | None = None,
         *,
         keep: Column | None = None,
+        row_days: Iterable[date] | None = None,
     ) -> "StoredTable":
         """Let ``rows`` take over their own days and ``days``; other days are not rewritten.
 
@@ -174,7 +191,7 @@ class StoredTable:
         """
         if not self.has(mark):
             rows = self._conform(rows)
-            added = [self._write(rows)]
+            added = [self._write(rows, row_days)]
             days = added[0].days.union(days)
             if keep is not None and self.has_any_of(days):
                 added.append(self._write(self.read(days).where(keep), grouped_by_day=True))
@@ -237,7 +254,9 @@ class StoredTable:
         require_columns(f"rows for {self.path}", rows.schema, self.schema)
         return rows.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, *, grouped_by_day: bool = False) -> _Write:
+    def _write(
+        self, rows: DataFrame, days: Iterable[date] | None = None, *, grouped_by_day: bool = False
+    ) -> _Write:
         folder = f"write=v{self.version + 1}-{uuid4().hex[:8]}"
         target = f"{self._data}/{folder}"
         self._own_folders.append(folder)
@@ -248,7 +267,8 @@ class StoredTable:
             days = _partition_days(SharedPath(self._spark, target).names())
         elif DAY in rows.columns:
             rows.sortWithinPartitions(DAY).write.parquet(target)
-            days = days_in(self._spark.read.schema(rows.schema).parquet(target))
+            if days is None:
+                days = days_in(self._spark.read.schema(rows.schema).parquet(target))
         else:
             rows.write.parquet(target)
             days = []
