@@ -78,6 +78,14 @@ def test_hot_keys_are_cut_in_proportion_to_their_share(spark, configure, skewed)
     assert hot_keys(spark.range(ROWS), ["id"]) == {}
 
 
+def test_a_known_row_count_finds_the_same_hot_keys(spark, configure, skewed):
+    configure("spark.sql.shuffle.partitions", 15)
+    totalled, told = hot_keys(skewed, ["key"]), hot_keys(skewed, ["key"], row_count=skewed.count())
+    assert told.keys() == totalled.keys()
+    assert all(abs(told[key] - pieces) <= 1 for key, pieces in totalled.items())
+    assert hot_keys(spark.range(0), ["id"], row_count=0) == {}
+
+
 def test_narrowing_is_skipped_rather_than_shuffled(spark, configure):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key int")
     wanted = spark.range(2).select(F.nullif(F.col("id").cast("int"), F.lit(0)).alias("key"))

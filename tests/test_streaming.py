@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input arrives and wherever they are stopped."""
 
+import math
 import os
 from datetime import date, datetime
 from random import Random
@@ -227,6 +228,26 @@ def test_a_flood_of_copies_is_stored_once(spark, tmp_path, out_dir, stored):
     assert_same_rows(kept, [("a", at(21)), ("b", at(21))])
 
 
+def test_a_batch_is_searched_for_floods_in_one_pass(spark, tmp_path, out_dir, passes_over):
+    tables.stream_viewing_dedup(spark, write_tables(tmp_path, viewing_records=[record()]), out_dir)
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in passes_over("")]
+    assert "".join(plans).count("Sample ") == 1
+
+
+def test_odd_records_are_stored_once_across_batches(spark, tmp_path, out_dir):
+    def totals():
+        kept = tables.stream_viewing_dedup(spark, str(tmp_path), out_dir)
+        return kept.select("record_count", "content_start")
+
+    nameless = record(account=None, title=None, promo_length=math.nan)
+    odd = [nameless, record(account="", title=""), record(num_views_started=None)]
+    write_tables(tmp_path)
+    assert_same_rows(totals(), [])
+    for delivery in ([nameless] * 2000 + odd, odd):
+        deliver(tmp_path, "viewing_records", delivery)
+        assert_same_rows(totals(), [(3, 2)])
+
+
 def test_small_splits_leave_the_session_as_it_was(spark, configure):
     setting = "spark.sql.files.maxPartitionBytes"
     with runner.small_splits(spark):

stream_viewing_dedup: sample each batch once

Symptom: The search for heavily repeated records decoded every cached batch twice.
Evidence: With 4 million records, two identical stages each read the 311 MB cache, one only to total the sample; in all 16 million cached rows, 1,244 MB of input and 20 stages.
Fix: Work out the sample's size from the batch's row count, which is known already; it only decides how work is spread, not which records are kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1500 -> 2059 s, shuffle 4.68 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 13.36 -> 10.24 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 9368 -> 6975 s, shuffle 28.49 -> 28.46 GB, spill 0.00 -> 0.00 GB, read 66.45 -> 51.15 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 260 -> 260 MB; with hot keys, at 1 GB of input CPU 1664 -> 1414 s, shuffle 4.65 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 13.33 -> 10.22 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -53,9 +53,10 @@ def insert_missing(
         return (grouped.agg(*least) if least else repeats.distinct()).select(*rows.columns)
 
     counts = rows_per_day(rows)
-    partitions = partitions_for(rows, sum(counts.values()))
+    row_count = sum(counts.values())
+    partitions = partitions_for(rows, row_count)
     # Very many repeats of one key would all go to one task, so they are collapsed beforehand.
-    missing = route_hot_keys(rows, keys, lambda ordinary: ordinary, collapse, partitions)
+    missing = route_hot_keys(rows, keys, lambda ordinary: ordinary, collapse, partitions, row_count)
     if table.has_any_of(counts):
         missing = without_keys(missing, narrow_to(table.read(counts), rows, keys), keys)
     dealt = _dealt_by_day(missing, keys, counts, partitions)

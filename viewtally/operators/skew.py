@@ -32,18 +32,24 @@ def partitions_for(rows: DataFrame, row_count: int | None = None) -> int:
     return max(needed, min(shuffle_partitions(rows), spark.sparkContext.defaultParallelism))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int = 0) -> dict[int, int]:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], partitions: int = 0, row_count: int | None = None
+) -> dict[int, int]:
     """Map the ``xxhash64`` of each hot key to the number of pieces that it should be cut into.
 
     A key is hot if, judging by a sample, it would fill over half a partition: of the session's, or
     of ``partitions`` if those are more. There are at most two such keys per partition, which bounds
     the result. Callers use it only to spread their work, so a poor sample can cost time but cannot
     change a result.
+
+    Give the ``row_count`` if it is known. Otherwise the sample has to be totalled, for which Spark
+    draws it a second time if the rows are cached.
     """
     halves = 2 * max(partitions, shuffle_partitions(rows))
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_SHARE, seed=1)
     counts = sample.groupBy("key").count()
-    pieces = F.ceil(halves * F.col("count") / counts.select(F.sum("count")).scalar())
+    total = row_count * _SAMPLE_SHARE if row_count else counts.select(F.sum("count")).scalar()
+    pieces = F.ceil(halves * F.col("count") / total)
     hot = counts.where((F.col("count") >= _MIN_SAMPLED_ROWS) & (pieces > 1))
     return dict(hot.select("key", pieces).collect())
 
@@ -54,9 +60,10 @@ def route_hot_keys(
     ordinary: Callable[[DataFrame], DataFrame],
     hot: Callable[[DataFrame], DataFrame],
     partitions: int = 0,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Compute one result in two ways: cheaply for ordinary keys, and in pieces for hot ones."""
-    hashes = sorted(hot_keys(rows, keys, partitions))
+    hashes = sorted(hot_keys(rows, keys, partitions, row_count))
     if not hashes:
         return ordinary(rows)
     is_hot = F.xxhash64(*keys).isin(hashes)
