@@ -70,6 +70,27 @@ def test_each_arriving_record_is_read_once(spark, tmp_path, monkeypatch, job):
     assert sum(batch.numInputRows for query in started for batch in query.recentProgress) == 3
 
 
+@pytest.mark.parametrize("job", [tables.stream_fact_append, tables.stream_daily_dash])
+def test_a_batch_reads_the_snapshots_once(spark, tmp_path, passes_over, job):
+    data_dir = write_tables(tmp_path, viewing_records=[record()], account_days=[snapshot()])
+    assert job(spark, data_dir).count() == 1
+    assert len(passes_over("/account_days.parquet/")) == 1
+
+
+def test_odd_snapshots_neither_add_nor_lose_facts(spark, tmp_path, out_dir):
+    def accounts():
+        return tables.stream_fact_append(spark, str(tmp_path), out_dir).select("adobe_tracking_id")
+
+    write_tables(tmp_path, viewing_records=[record()])
+    assert_same_rows(accounts(), [])
+    repeated = [snapshot(), snapshot(), snapshot(tier="Free")]
+    unnamed = [snapshot(None), snapshot(""), snapshot("b", tier=None)]
+    deliver(tmp_path, "account_days", repeated + unnamed)
+    viewing = [record(account=account, title=None) for account in ("a", "a", "", "b", None)]
+    deliver(tmp_path, "viewing_records", viewing)
+    assert_same_rows(accounts(), [("a",), ("a",), ("",)])
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, viewing_records=[record()])
     tables.stream_viewing_dedup(spark, data_dir, out_dir)

@@ -49,16 +49,19 @@ def build_facts(
     run_day: date | None = None,
     tier: str | None = labels.PREMIUM,
     rules: Rules = STANDARD_RULES,
+    *,
+    store_members: bool = False,
 ) -> DataFrame:
     """Build the facts of one tier's on-demand viewing, or with ``tier=None`` of everyone's.
 
     ``run_day``, by default today, decides which originals are recent. The lookup is used as it is.
+    Jobs that build batch after batch should ``store_members``, as ``keep_tier`` explains.
     """
     viewing = on_demand(inputs.viewing_records, rules)
     if tier is None:
         viewing = attach_all_tiers(viewing, inputs.account_days)
     else:
-        viewing = keep_tier(viewing, inputs.account_days, tier)
+        viewing = keep_tier(viewing, inputs.account_days, tier, store_members=store_members)
     viewing = attach_durations(viewing, inputs.title_durations)
     return classify(viewing, inputs.original_programs, run_day, rules).select(*FACTS.names)
 

@@ -41,12 +41,13 @@ def stored_for_join(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def with_true_size(summary: DataFrame) -> DataFrame:
+def with_true_size(summary: DataFrame, *, always: bool = False) -> DataFrame:
     """Give a summary of a large table its chance to be broadcast.
 
-    Spark takes an aggregate to be about as large as its input, until it has been stored.
+    Spark takes an aggregate to be about as large as its input, until it has been stored. One that
+    seems small anyway is stored only if ``always``; else a join computes it twice, once to measure.
     """
-    return materialize(summary) if _seems_large(summary) else summary
+    return materialize(summary) if always or _seems_large(summary) else summary
 
 
 def join_dimension(

@@ -43,9 +43,14 @@ def reported_days(account_days: DataFrame) -> DataFrame:
     return snapshots(account_days).groupBy(*ACCOUNT_DAY).agg(is_premium.alias("is_premium"))
 
 
-def keep_tier(viewing: DataFrame, account_days: DataFrame, tier: str = PREMIUM) -> DataFrame:
-    """Keep the viewing of accounts that held the tier that day. Snapshots never multiply it."""
-    months = with_true_size(member_months(account_days, tier))
+def keep_tier(
+    viewing: DataFrame, account_days: DataFrame, tier: str = PREMIUM, *, store_members: bool = False
+) -> DataFrame:
+    """Keep the viewing of accounts that held the tier that day. Snapshots never multiply it.
+
+    With ``store_members`` even a small table of snapshots is read once, for one write to scratch.
+    """
+    months = with_true_size(member_months(account_days, tier), always=store_members)
     return (
         join_dimension(viewing.withColumn("month_start", month_start(DAY)), months, ACCOUNT_MONTH)
         .where(is_in_mask(DAY, "held_days"))

@@ -186,7 +186,9 @@ def _facts_of(
         read_table(viewing.sparkSession, data_dir, name)
         for name in ("account_days", "title_durations", "original_programs")
     ]
-    return build_facts(FactInputs(viewing, *at_rest).on(days), run_day, rules=rules)
+    return build_facts(
+        FactInputs(viewing, *at_rest).on(days), run_day, rules=rules, store_members=True
+    )
 
 
 def _new_matches(entries: DataFrame) -> DataFrame:
