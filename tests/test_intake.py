@@ -63,6 +63,12 @@ def test_a_night_reads_no_rows_for_days_that_it_knows(spark, tmp_path, out_dir,
         assert not passes_over(f"/{table}/")
 
 
+def test_a_night_reads_the_snapshots_once(spark, tmp_path, passes_over):
+    data_dir = write_tables(tmp_path, viewing_records=[record()], account_days=[snapshot()])
+    assert nightly_incremental_run(spark, data_dir).first().content_start == 1
+    assert len(passes_over("/account_days.parquet/")) == 1
+
+
 def test_a_late_record_is_compared_only_with_its_date_of_arrival(
     tmp_path, take, configure, passes_over
 ):

@@ -52,7 +52,7 @@ def add_new_viewing(
 
     def add(viewing: DataFrame, days: list[date], run_day: date, mark: Mark) -> None:
         arrived = replace(inputs, viewing_records=viewing).on(days)
-        facts, fact_days = build_facts(arrived, run_day, rules=rules), None
+        facts, fact_days = build_facts(arrived, run_day, rules=rules, store_members=True), None
         if not dashboards.history.has(mark):
             # Reading a few columns back costs far less than caching all of them.
             facts = dashboards.history.append(facts, mark).read_last_write()
